@@ -34,15 +34,16 @@ def overflow_recall(
 ) -> DataFrame:
     """Per week, how many of the warehouses over capacity are among the k best documents for the question."""
     rank = "row_number() OVER (PARTITION BY week ORDER BY score DESC, warehouse) AS rank"
+    featured = featured.withColumn("band", capacity.band())
     found = (
         with_warehouse_text(featured)
         .withColumn("score", embedder.similarity("text", question))
-        .selectExpr("week", "forecast > capacity AS is_over", rank)
+        .selectExpr("week", "band = 'over' AS is_over", rank)
         .where(f"rank <= {k:d}")
         .groupBy("week")
         .agg(F.expr("int(count(*)) AS n_hits"), F.expr("int(count_if(is_over)) AS n_found"))
     )
-    truth = featured.groupBy("week").agg(F.expr("count_if(forecast > capacity) AS n_over"))
+    truth = featured.groupBy("week").agg(F.expr("count_if(band = 'over') AS n_over"))
     return found.join(truth, "week").selectExpr(
         "week",
         "n_hits",

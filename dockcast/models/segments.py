@@ -30,8 +30,9 @@ def year_shapes(forecasts: DataFrame) -> DataFrame:
 
 def segment(forecasts: DataFrame, n_segments: int = 4, seed: int = 42) -> DataFrame:
     """The year shapes with a ``segment`` found by k-means."""
-    shapes, size = materialize_measured(year_shapes(forecasts))
-    if not size["rows"]:
+    shape = f"struct({', '.join(QUARTERS)})"
+    shapes, size = materialize_measured(year_shapes(forecasts), differ=f"min({shape}) != max({shape})")
+    if not size["differ"]:
         return shapes.withColumn("segment", F.lit(0))
     # The seeding samples rows by position, so the layout is made to depend on the data alone.
     laid_out = shapes.repartition(size["rows"] // _PROFILES_PER_TASK + 2, "warehouse").sortWithinPartitions("warehouse")

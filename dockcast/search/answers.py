@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.search.exact import DEFAULT_RESULTS, one_question
 from dockcast.search.index import SearchIndex
 from dockcast.search.prompts import SYSTEM_PROMPT, attach_hits, with_context, with_messages
 from dockcast.session import materialize, materialize_measured
@@ -60,10 +61,10 @@ class ChatModel:
         return {"error": failure}
 
 
-def build_prompts(index: SearchIndex, questions: DataFrame, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
-    """Retrieve each question's documents and build its ``messages``, also when nothing was found."""
-    asked = attach_hits(questions.select("query_id", "question"), index.search_all(questions))
-    return with_messages(with_context(asked), system_prompt).select("query_id", "question", "n_hits", "messages")
+def build_prompts(questions: DataFrame, hits: DataFrame, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
+    """The ``messages`` for each question from its hits, also when it has none."""
+    asked = with_context(attach_hits(questions.select("query_id", "question"), hits))
+    return with_messages(asked, system_prompt).select("query_id", "question", "n_hits", "messages")
 
 
 def with_replies(prompts: DataFrame, model: ChatModel) -> DataFrame:
@@ -84,8 +85,21 @@ def answer_questions(
     index: SearchIndex, questions: DataFrame, model: ChatModel, system_prompt: str = SYSTEM_PROMPT
 ) -> DataFrame:
     """Each question with its ``n_hits``, ``messages`` and ``answer``. A model that keeps failing fails the job."""
-    replies = with_replies(build_prompts(index, questions, system_prompt), model)
-    return replies.withColumn("answer", F.expr("if(error IS NULL, answer, raise_error(error))")).drop("error")
+    return _with_answers(build_prompts(questions, index.search_all(questions), system_prompt), model)
+
+
+def ask(
+    index: SearchIndex,
+    question: str,
+    model: ChatModel,
+    num_results: int = DEFAULT_RESULTS,
+    filters: Mapping[str, object] | None = None,
+    system_prompt: str = SYSTEM_PROMPT,
+) -> str:
+    """The answer to one question."""
+    asked = one_question(index.table.store.spark, question)
+    hits = index.search(question, num_results, filters).withColumn("query_id", F.lit(0))
+    return _with_answers(build_prompts(asked, hits, system_prompt), model).first().answer
 
 
 def store_answers(
@@ -99,7 +113,8 @@ def store_answers(
     table = index.table.store.table(ANSWERS).create()
     settings = F.lit(f"{model.name}|{model.temperature}|{model.max_tokens}|")
     prompt_hash = F.sha2(F.concat(settings, F.to_json("messages")), 256)
-    prompts = materialize(build_prompts(index, questions, system_prompt).withColumn("prompt_hash", prompt_hash))
+    prompts = build_prompts(questions, index.search_all(questions), system_prompt)
+    prompts = materialize(prompts.withColumn("prompt_hash", prompt_hash))
     known = table.entries().where("error IS NULL").select("prompt_hash", "answer", "error").dropDuplicates(["prompt_hash"])
     distinct = prompts.select("prompt_hash", "messages").dropDuplicates(["prompt_hash"])
     unanswered, size = materialize_measured(distinct.join(known, "prompt_hash", "left_anti"))
@@ -112,3 +127,8 @@ def store_answers(
     )
     log.info("Stored %d answers from %d model calls; %d failed", written["rows"], size["rows"], written["failed"])
     return table.read()
+
+
+def _with_answers(prompts: DataFrame, model: ChatModel) -> DataFrame:
+    answer = F.expr("if(error IS NULL, answer, raise_error(error))")
+    return with_replies(prompts, model).withColumn("answer", answer).drop("error")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, IntegerType, StructType
@@ -22,8 +22,6 @@ from dockcast.session import materialize, materialize_measured
 
 DEFAULT_RESULTS = 5
 
-REQUEST_COLUMNS = ("query_id", "k", *FILTER_COLUMNS, "embedding")
-
 
 @dataclass(frozen=True)
 class Limits:
@@ -35,6 +33,12 @@ class Limits:
     tile_documents: int = 32_768
 
 
+def one_question(spark: SparkSession, question: str, num_results: int = DEFAULT_RESULTS) -> DataFrame:
+    """A table of a single question, whose ``query_id`` is 0."""
+    row = spark.range(1, numPartitions=1).toDF("query_id")
+    return row.withColumns({"question": F.lit(question), "num_results": F.lit(num_results)})
+
+
 def as_requests(questions: DataFrame) -> DataFrame:
     """Search requests from questions that have an ``embedding``, leaving out those that want no results.
 

@@ -47,16 +47,9 @@ class SearchIndex:
         """Whether a build has finished."""
         return self.table.version > 0
 
-    def create_if_absent(self, documents: DataFrame, **properties: object) -> "SearchIndex":
+    def create_if_absent(self, documents: DataFrame) -> "SearchIndex":
         """Build the index from the documents. One that exists, or appears in the meantime, is left untouched."""
-        if not self.exists():
-            entries = documents.withColumn("embedding", self.embedder.embed("text"))
-            self.table.initialize(
-                entries.selectExpr("*", "NULL AS version", "1 AS embedded_in"),
-                embedder=self.embedder.name,
-                dimension=self.embedder.dimension,
-                **properties,
-            )
+        self._build(documents)
         self._check()
         return self
 
@@ -82,7 +75,10 @@ class SearchIndex:
         """
         head = source.version
         feed_id = source.properties()["table_id"] if source.has_change_feed else ""
-        self.create_if_absent(source.read(head), source_id=feed_id, source_version=head, synced_version=1)
+        n_built = self._build(source.read(head), source_id=feed_id, source_version=head, synced_version=1)
+        if n_built is not None:
+            return {"rows": n_built, "deleted": 0, "embedded": n_built}
+        self._check()
         state = self.table.properties()
         if not feed_id or (state.get("source_id"), state.get("synced_version")) != (feed_id, str(self.table.version)):
             counts = self.reconcile(source.read(head))
@@ -104,8 +100,7 @@ class SearchIndex:
     ) -> DataFrame:
         """The documents closest to one query, among those whose metadata equals all ``filters``."""
         documents = filter_documents(self.read(), filters or {})
-        question = documents.sparkSession.range(1, numPartitions=1).toDF("query_id")
-        question = question.withColumns({"question": F.lit(query), "num_results": F.lit(num_results)})
+        question = exact.one_question(documents.sparkSession, query, num_results)
         hits = exact.scan_for(self._requests(question), documents, WHOLE_HITS)
         return exact.ranked(hits).drop("query_id")
 
@@ -119,6 +114,18 @@ class SearchIndex:
             raise EmbedderMismatchError(f"{self.table.name} takes vectors of {self.embedder.name}, not {embedder_name}.")
         return exact.nearest(exact.as_requests(questions), self.read(), WHOLE_HITS)
 
+    def _build(self, documents: DataFrame, **properties: object) -> int | None:
+        """The number of entries that this call stored, or None if the index was there already."""
+        if self.exists():
+            return None
+        entries = documents.withColumn("embedding", self.embedder.embed("text"))
+        return self.table.initialize(
+            entries.selectExpr("*", "NULL AS version", "1 AS embedded_in"),
+            embedder=self.embedder.name,
+            dimension=self.embedder.dimension,
+            **properties,
+        )
+
     def _requests(self, questions: DataFrame) -> DataFrame:
         return exact.as_requests(questions.withColumn("embedding", self.embedder.embed("question")))
 

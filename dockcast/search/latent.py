@@ -1,12 +1,12 @@
-"""A dense embedder trained on the documents themselves (latent semantic analysis; Deerwester et al., 1990).
+"""A dense embedder trained on the documents themselves, by correspondence analysis (Greenacre, 1984).
 
-Words that occur in the same documents end up close together, so a question can find a document with which it
-shares no word. The main directions of the weighted word counts are found by subspace iteration (Halko et al.,
-2011): a few scans, each of which sums a matrix whose size is fixed by the settings and not by the corpus.
+Words that occur in the same documents end up close together, and words that occur everywhere end up near zero,
+so a question can find a document with which it shares no word. The main directions of the table of documents and
+words are found by subspace iteration (Halko et al., 2011): a few scans, each of which sums a matrix whose size is
+bounded by the settings and not by the corpus.
 """
 
 import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from dockcast.search.embedders import Embedder, Encoder, WordEmbedder, unit_floats
-from dockcast.search.matrices import add_rows, sum_matrix
+from dockcast.search.matrices import add_product, sum_matrix
 from dockcast.search.vectors import dense_array, sparse_entries
 from dockcast.session import materialize_measured
 from dockcast.sources.tables import Store, TableSpec
@@ -24,13 +24,13 @@ WORD_VECTORS = TableSpec("word_vectors", {"slot": "int", "vector": "array<float>
 
 # Every word is hashed into one of these slots, so the model covers any vocabulary at a fixed size.
 _WORDS = WordEmbedder(dimension=2**16)
-_ENTRIES_PER_STEP = 2**16
+# The iteration converges faster if it follows a few more directions than are kept.
 _SPARE_DIRECTIONS = 8
 
 
 @dataclass(frozen=True)
 class LatentEmbedder(Embedder):
-    """Embeds a text as the sum of its words' learned vectors."""
+    """Embeds a text as the sum of the learned vectors of its distinct words."""
 
     name: str
     dimension: int
@@ -47,62 +47,54 @@ class LatentEmbedder(Embedder):
         return cls(name, matrix.shape[1], store.spark.sparkContext.broadcast(matrix))
 
     def encoder(self) -> Encoder:
-        count_words = _WORDS.encoder()
+        find_words = _WORDS.encoder()
 
         def encode(texts: pa.Array) -> pa.Array:
-            rows, slots, weights = sparse_entries(count_words(texts))
+            rows, slots, _ = sparse_entries(find_words(texts))
             sums = np.zeros((len(texts), self.dimension))
-            _add_product(sums, rows, slots.to_numpy(), weights, self.word_vectors.value)
+            add_product(sums, rows, slots.to_numpy(), np.ones(len(rows)), self.word_vectors.value)
             return unit_floats(sums)
 
         return encode
 
 
 def train_embedder(
-    store: Store, documents: DataFrame, dimension: int = 32, passes: int = 3, seed: int = 42
+    store: Store, documents: DataFrame, dimension: int = 32, passes: int = 4, damping: float = 0.3, seed: int = 42
 ) -> LatentEmbedder:
-    """Learn word vectors from the documents' ``text``, store them, and return the embedder that uses them."""
-    counts = documents.select(_WORDS.embed("text").alias("counts")).where("counts IS NOT NULL")
-    counts, size = materialize_measured(counts)
-    frequencies = counts.selectExpr("explode(map_keys(counts)) AS slot").groupBy("slot").count().toArrow()
-    frequencies = frequencies.sort_by("slot")
-    used = frequencies["slot"].to_numpy()
-    rarity = np.zeros(_WORDS.dimension)
-    rarity[used] = np.log((size["rows"] + 1) / frequencies["count"].to_numpy())
-
-    directions = np.random.default_rng(seed).standard_normal((len(used), dimension + _SPARE_DIRECTIONS))
-    for _ in range(passes if len(used) else 0):
-        directions = np.linalg.svd(_multiply_by_cooccurrence(counts, rarity, used, directions), full_matrices=False).U
-    vectors = directions[:, :dimension] * rarity[used, None]
-    rows = pa.table({"slot": used, "vector": dense_array(vectors.astype(np.float32))})
-    store.table(WORD_VECTORS).replace(store.spark.createDataFrame(rows))
+    """Learn word vectors from the documents' ``text``, store them, and return the embedder that uses them.
+
+    Every word counts as if it were in ``damping * sqrt(n)`` more of the n documents than it is, which keeps a rare
+    name or number from becoming a direction of its own.
+    """
+    words = documents.select(_WORDS.embed("text").alias("words")).where("words IS NOT NULL")
+    words, size = materialize_measured(words)
+    frequencies = words.selectExpr("explode(map_keys(words)) AS slot").groupBy("slot").count().toArrow().sort_by("slot")
+    slots = frequencies["slot"].to_numpy()
+    scale = (frequencies["count"].to_numpy() + damping * np.sqrt(size["rows"]))[:, None] ** -0.5
+
+    vectors = np.zeros((len(slots), dimension), np.float32)
+    directions = np.random.default_rng(seed).standard_normal((len(slots), dimension + _SPARE_DIRECTIONS))
+    for _ in range(passes if len(slots) else 0):
+        product = scale * _times_cooccurrence(words, slots, scale * directions)
+        directions, strengths, _ = np.linalg.svd(product, full_matrices=False)
+        # The first direction only tells how frequent a word is.
+        kept = (scale * directions * strengths)[:, 1 : dimension + 1]
+        vectors[:, : kept.shape[1]] = kept
+    store.table(WORD_VECTORS).replace(store.spark.createDataFrame(pa.table({"slot": slots, "vector": dense_array(vectors)})))
     return LatentEmbedder.load(store)
 
 
-def _multiply_by_cooccurrence(
-    counts: DataFrame, rarity: np.ndarray, used: np.ndarray, directions: np.ndarray
-) -> np.ndarray:
-    """``A'A`` times the directions, where A has a unit row of weighted counts per document and the used slots."""
-    shared = counts.sparkSession.sparkContext.broadcast((rarity, used, directions))
+def _times_cooccurrence(words: DataFrame, slots: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``A'A`` times a matrix with a row per used slot, where A marks each document's words in a unit row."""
+    shared = words.sparkSession.sparkContext.broadcast((slots, matrix))
 
     def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        slot_rarity, used_slots, current = shared.value
-        rows, slots, weights = sparse_entries(batch["counts"])
-        weights = weights * slot_rarity[slots.to_numpy()]
-        weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
-        columns = np.searchsorted(used_slots, slots.to_numpy())
-        projected = np.zeros((len(batch), current.shape[1]))
-        _add_product(projected, rows, columns, weights, current)
-        _add_product(total, columns, rows, weights, projected)
-
-    return sum_matrix(counts, directions.shape, add_batch)
-
-
-def _add_product(total: np.ndarray, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> None:
-    """Add to ``total`` the product of a sparse matrix, given by its entries, and a dense one."""
-    for part in _steps(len(rows)):
-        add_rows(total, rows[part], dense[columns[part]] * weights[part, None])
-
-
-def _steps(n_entries: int) -> Iterator[slice]:
-    return (slice(at, at + _ENTRIES_PER_STEP) for at in range(0, n_entries, _ENTRIES_PER_STEP))
+        used_slots, factor = shared.value
+        rows, present, _ = sparse_entries(batch["words"])
+        columns = np.searchsorted(used_slots, present.to_numpy())
+        weights = np.bincount(rows)[rows] ** -0.5
+        projected = np.zeros((len(batch), factor.shape[1]))
+        add_product(projected, rows, columns, weights, factor)
+        add_product(total, columns, rows, weights, projected)
+
+    return sum_matrix(words, matrix.shape, add_batch)

@@ -74,6 +74,9 @@ class Workspace:
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"A workspace name consists of letters, digits and underscores: {self.name!r}")
+        # The catalog and the file writer would resolve a relative path against different folders.
+        if not re.match(r"/|[\w+.-]+:/", self.root):
+            raise ValueError(f"A workspace root is an absolute path or a URI: {self.root!r}")
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Workspace":
@@ -101,7 +104,7 @@ class Table:
 
     def create(self) -> "Table":
         """Create the schema and the table if absent, and turn the change feed on if the table has one."""
-        if not self.store.spark.catalog.tableExists(self.name):
+        if not all(map(self.store.spark.catalog.tableExists, (self.name, self._log))):
             self._sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {quoted(self.store.location)}")
             self._create_log()
             self._sql(
@@ -162,20 +165,21 @@ class Table:
                   AND commit_kind != 'compact' AND change_type != 'unchanged'"""
         )
 
-    def initialize(self, rows: DataFrame, **properties: object) -> bool:
-        """Store the first version with its properties, unless another job gets there first."""
-        folder, _ = self._write(rows.withColumn("change_type", F.lit("insert")))
-        self.create()
-        if self.version:
-            return False
+    def initialize(self, rows: DataFrame, **properties: object) -> int | None:
+        """Store the first version with its properties. Returns its size, or None if another job was first."""
+        folder, written = self._write(rows.withColumn("change_type", F.lit("insert")))
+        if self.create().version:
+            return None
+        if not self._log_matches_spec():
+            self._recreate_log()
         self.set_properties(**properties)
         try:
             self._commit(folder, Commit(1, "replace"))
         except AnalysisException as error:
             if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
                 raise
-            return False
-        return True
+            return None
+        return written["rows"]
 
     def replace(self, rows: DataFrame, **counters: str) -> Mapping[str, int]:
         """Replace the rows and the schema. Returns ``rows``, and how many meet each named SQL condition."""
@@ -190,10 +194,7 @@ class Table:
         counts = {name: f"count_if(change_type != 'delete' AND ({sql}))" for name, sql in conditions.items()}
         folder, written = self._write(entries, **counts)
         if not same_schema:
-            # The log is external: dropping it forgets the old commits and leaves their files.
-            self._sql(f"DROP TABLE {self._log}")
-            self._create_log()
-            self.set_properties(table_id=uuid.uuid4().hex)
+            self._recreate_log()
         self._commit(folder, Commit(version + 1, "replace"))
         return written
 
@@ -248,6 +249,12 @@ class Table:
                 PARTITIONED BY (commit_version bigint, commit_kind string) LOCATION {quoted(self._folder)}"""
         )
 
+    def _recreate_log(self) -> None:
+        # The log is external: dropping it forgets the old commits and leaves their files.
+        self._sql(f"DROP TABLE {self._log}")
+        self._create_log()
+        self.set_properties(table_id=uuid.uuid4().hex)
+
     def _log_matches_spec(self) -> bool:
         wanted = [(name, data_type.replace(" ", "")) for name, data_type in self._stored.items()]
         return self.store.spark.table(self._log).dtypes[: -len(Commit._fields)] == wanted
