@@ -7,7 +7,7 @@ from dockcast.functions import capacity
 from dockcast.functions.text import tokens
 from dockcast.operators.documents import with_warehouse_text
 from dockcast.operators.forecasts import CELL
-from dockcast.operators.skew import lookup, running_max, scan
+from dockcast.operators.skew import lookup, only_matching, running_max, scan
 from dockcast.search.embedders import Embedder, WordEmbedder
 from dockcast.session import materialize
 
@@ -21,7 +21,7 @@ def with_figures(hits: DataFrame, forecasts: DataFrame, capacities: DataFrame) -
     """Each hit with the current forecast, utilization and status of the warehouse-week that it is about."""
     hits = materialize(hits.select("request_id", "rank", "id", *CELL))
     figures = (
-        forecasts.join(hits, CELL, "left_semi")
+        only_matching(forecasts, hits.select(*CELL))
         .join(capacities.where("capacity > 0"), "warehouse", "left")
         .withColumn("utilization", capacity.utilization())
         .withColumn("status", F.when(F.isnotnull("utilization"), capacity.status()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions import capacity
-from dockcast.functions.arrays import middle
+from dockcast.functions.arrays import fence, let, middle
 from dockcast.functions.weeks import END_WEEK
 from dockcast.operators.forecasts import SERIES, with_previous
 
@@ -144,13 +144,19 @@ def anomalies(forecasts: DataFrame, weeks: int = 10, fewest: int = 5, spreads: i
     ``usual`` is the median of those and ``spread`` their median distance from it, so an earlier anomaly does not
     hide the next. An anomaly is more than ``spreads`` spreads, and more than a fifth, away from usual.
     """
-    before = f"PARTITION BY warehouse ORDER BY bigint(week) RANGE BETWEEN {weeks:d} PRECEDING AND 1 PRECEDING"
+    series = "PARTITION BY warehouse ORDER BY time"
+    before = f"{series} RANGE BETWEEN {weeks:d} PRECEDING AND 1 PRECEDING"
+    # Lags cut to the number of weeks present are several times faster than a sliding collect_list.
+    lags = ", ".join(f"lag(forecast, {back}) OVER ({series})" for back in range(1, weeks + 1))
+    history = f"sort_array(slice(array({lags}), 1, int(count(*) OVER ({before}))))"
+    spread = let("distances", "sort_array(transform(history, units -> abs(units - usual)))", middle("distances"))
     return (
-        forecasts.selectExpr("*", f"sort_array(collect_list(forecast) OVER ({before})) AS history")
+        forecasts.selectExpr("*", "bigint(week) AS time")
+        .selectExpr("*", f"{history} AS history")
+        .withColumn("history", F.expr(fence("history")))
         .selectExpr("*", f"{middle('history')} AS usual")
         .where(f"size(history) >= {fewest:d} AND abs(forecast - usual) > usual / 5")
-        .selectExpr("*", "sort_array(transform(history, units -> abs(units - usual))) AS distances")
-        .selectExpr("week", "warehouse", "forecast", "usual", f"{middle('distances')} AS spread")
+        .selectExpr("week", "warehouse", "forecast", "usual", f"{spread} AS spread")
         .where(f"abs(forecast - usual) > {spreads:d} * spread")
         .selectExpr("*", "if(forecast > usual, 'spike', 'drop') AS kind")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from dockcast.functions.weeks import current_week
 from dockcast.operators.generation import DEFAULT_SEED
 from dockcast.plans.incremental import update_knowledge_base, update_network_bands
-from dockcast.plans.refresh import refresh, refresh_from_seed
+from dockcast.plans.refresh import Publishing, refresh, refresh_from_seed
 from dockcast.registry import all_queries
 from dockcast.schemas import FILTER_COLUMNS
 from dockcast.search.answers import ask
@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     from_seed.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for job in (from_feed, from_seed):
         job.add_argument("--end-week", type=int, default=current_week(), help="today's ISO week by default")
+        job.add_argument("--summary-parts", type=int, default=1, help="documents per weekly summary")
     command("catch-up", _catch_up, data, stored)
     command("search", _search, question, stored)
     answer = command("ask", _ask, question, stored)
@@ -136,7 +137,8 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
 
 
 def _run_settings(options: argparse.Namespace) -> dict[str, object]:
-    return {"end_week": options.end_week, "n_weeks": options.weeks, "embedder": options.embedder}
+    publishing = Publishing(options.embedder, options.summary_parts)
+    return {"end_week": options.end_week, "n_weeks": options.weeks, "publishing": publishing}
 
 
 def _filters(options: argparse.Namespace) -> dict[str, object]:

@@ -10,6 +10,11 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def fence(value: str) -> str:
+    """The value as a column that filters are not pushed through, and so is computed once per row."""
+    return f"explode(array({value}))"
+
+
 def middle(ascending: str) -> str:
     """The median of a sorted array without nulls: the mean of the middle two if even, and null if empty."""
     lower, upper = (f"get({ascending}, int((size({ascending}) - {less}) div 2))" for less in (1, 0))

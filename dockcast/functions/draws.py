@@ -13,6 +13,11 @@ def _unit_interval(seed: int, purpose: str, key: tuple[str, ...]) -> str:
     return f"(({bits} + 0.5D) / {2**52}D)"
 
 
+def uniform_fraction(seed: int, purpose: str, *key: str) -> Column:
+    """A number between 0 and 1."""
+    return F.expr(_unit_interval(seed, purpose, key))
+
+
 def uniform_integer(low: str, high: str, seed: int, purpose: str, *key: str) -> Column:
     """An integer from ``low`` to ``high``, both included."""
     return F.expr(f"int({low} + floor({_unit_interval(seed, purpose, key)} * ({high} - {low} + 1)))")

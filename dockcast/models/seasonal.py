@@ -48,7 +48,8 @@ def project(forecasts: DataFrame, end_week: int = END_WEEK, horizon: int = 10) -
     cutoff = end_week - horizon
     needed = f"week > {cutoff - _GROWTH_WEEKS - WEEKS_PER_YEAR} AND week <= {end_week + horizon}"
     series = (
-        forecasts.groupBy("warehouse")
+        forecasts.repartition("warehouse")
+        .groupBy("warehouse")
         .agg(
             F.expr(f"count_if(week <= {cutoff}) AS n_weeks"),
             F.expr(f"median(forecast) FILTER (WHERE week <= {cutoff}) AS usual"),

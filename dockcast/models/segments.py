@@ -19,8 +19,10 @@ def year_shapes(forecasts: DataFrame) -> DataFrame:
         F.expr(f"try_divide(median(forecast) FILTER (WHERE quarter = {number}), median(forecast)) AS {name}")
         for number, name in enumerate(QUARTERS)
     )
+    # Partial medians are as large as their rows, so the rows are shuffled as they are.
     return (
-        forecasts.withColumn("week", week_of_year())
+        forecasts.repartition("warehouse")
+        .withColumn("week", week_of_year())
         .selectExpr("*", f"(week - 1) div {WEEKS_PER_YEAR // len(QUARTERS)} AS quarter")
         .groupBy("warehouse")
         .agg(*ratios)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.operators.skew import following, running_sum, scan
+from dockcast.operators.skew import following, only_matching, running_sum, scan
 from dockcast.schemas import DOCUMENT
 
 FIELDS = [name for name in DOCUMENT if name != "id"]
@@ -53,6 +53,12 @@ def latest_changes(feed: DataFrame) -> DataFrame:
     return feed.groupBy("id").agg(latest).select("id", "latest.*")
 
 
+def net_changes(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """:func:`document_changes` from the snapshot to its replay, comparing only the ids that the feed names."""
+    touched = only_matching(snapshot, feed.select("id"))
+    return document_changes(touched, latest_changes(feed).where("change_type != 'delete'"))
+
+
 def replay(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     """The documents after all changes of the feed."""
     latest = latest_changes(feed)

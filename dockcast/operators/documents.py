@@ -35,7 +35,7 @@ TREND_PHRASES = {
     "stable": "Inbound volume is relatively stable",
 }
 SUMMARY_LAYOUT = """\
-Week {week} - Network Summary
+Week {week} - Network Summary{part}
 
 Warehouses over capacity:
 {over_capacity}
@@ -45,6 +45,7 @@ Warehouses near capacity:
 
 Underutilised warehouses:
 {underutilised}"""
+PART_LAYOUT = " (part {part} of {n_parts})"
 
 _BAND_MEMBERS = {
     "over_capacity": "if(band = 'over', warehouse, NULL)",
@@ -77,32 +78,49 @@ def band_lists(featured: DataFrame) -> DataFrame:
     return lists.withColumnRenamed("n_rows", "n_warehouses")
 
 
-def network_summaries(featured: DataFrame) -> DataFrame:
-    """Per week, one ``text`` that names the warehouses in each capacity band."""
-    return _summaries(_band_members(featured), ["week"])
+def network_summaries(featured: DataFrame, n_parts: int = 1) -> DataFrame:
+    """Per week and ``part``, one ``text`` that names the warehouses in each capacity band.
+
+    A network too large for one text takes several parts. A warehouse is always in the same one, so a revision
+    rewrites only that part.
+    """
+    members = _band_members(featured).withColumn("part", summary_part(n_parts))
+    names = join_in_order(members, ["week", "part"], ["warehouse"], ", ", **_BAND_MEMBERS)
+    lists = {band: f"coalesce({band}, 'None')" for band in _BAND_MEMBERS}
+    part = fill(PART_LAYOUT, n_parts=str(n_parts)) if n_parts > 1 else "''"
+    return names.withColumn("text", fill(SUMMARY_LAYOUT, part=part, **lists)).select("week", "part", "text")
+
+
+def summary_part(n_parts: int) -> Column:
+    """The part of the weekly summaries, from 1, that covers a warehouse."""
+    if n_parts < 1:
+        raise ValueError(f"A summary needs at least one part, not {n_parts}.")
+    return F.expr(f"int(pmod(xxhash64(warehouse), {n_parts:d})) + 1")
 
 
-def document_id() -> Column:
-    """A key that follows from a document's type, week and warehouse.
+def document_id(subject: str = "warehouse") -> Column:
+    """A key that follows from a document's type, week and subject.
 
     It survives retried tasks and reruns, so the index embeds a document again only when its text changes.
     """
-    return F.expr("md5(concat_ws('|', doc_type, string(week), warehouse))")
+    return F.expr(f"md5(concat_ws('|', doc_type, string(week), {subject}))")
 
 
 def warehouse_documents(featured: DataFrame) -> DataFrame:
     """One knowledge base row per row of the forecast table."""
-    return _as_documents(with_warehouse_text(featured), WAREHOUSE_TYPE)
+    texts = with_warehouse_text(featured).selectExpr("*", f"'{WAREHOUSE_TYPE}' AS doc_type")
+    return texts.withColumn("id", document_id()).select(*DOCUMENT)
 
 
-def summary_documents(featured: DataFrame) -> DataFrame:
-    """One knowledge base row per week of the forecast table."""
-    return _as_documents(network_summaries(featured).selectExpr("*", "string(NULL) AS warehouse"), SUMMARY_TYPE)
+def summary_documents(featured: DataFrame, n_parts: int = 1) -> DataFrame:
+    """One knowledge base row per week of the forecast table, or per week and part."""
+    texts = network_summaries(featured, n_parts).selectExpr("*", f"'{SUMMARY_TYPE}' AS doc_type", "string(NULL) AS warehouse")
+    return texts.withColumn("id", document_id("string(nullif(part, 1))")).select(*DOCUMENT)
 
 
-def knowledge_base(featured: DataFrame) -> DataFrame:
+def knowledge_base(featured: DataFrame, summary_parts: int = 1) -> DataFrame:
     """Both kinds of document. ``featured`` is read more than once, so it should be a stored table."""
-    return warehouse_documents(featured).unionByName(summary_documents(featured))
+    return warehouse_documents(featured).unionByName(summary_documents(featured, summary_parts))
 
 
 def filter_documents(documents: DataFrame, filters: Mapping[str, object]) -> DataFrame:
@@ -115,13 +133,3 @@ def filter_documents(documents: DataFrame, filters: Mapping[str, object]) -> Dat
 
 def _band_members(featured: DataFrame) -> DataFrame:
     return featured.withColumn("band", capacity.band()).select("week", "warehouse", "band")
-
-
-def _summaries(members: DataFrame, keys: list[str]) -> DataFrame:
-    names = join_in_order(members, keys, ["warehouse"], ", ", **_BAND_MEMBERS)
-    text = fill(SUMMARY_LAYOUT, **{band: f"coalesce({band}, 'None')" for band in _BAND_MEMBERS})
-    return names.withColumn("text", text).select(*keys, "text")
-
-
-def _as_documents(texts: DataFrame, doc_type: str) -> DataFrame:
-    return texts.withColumn("doc_type", F.lit(doc_type)).withColumn("id", document_id()).select(*DOCUMENT)

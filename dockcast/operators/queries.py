@@ -95,7 +95,13 @@ def warehouse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that summarises each week."""
-    return documents.network_summaries(utilization(spark, data_dir))
+    return documents.network_summaries(utilization(spark, data_dir)).drop("part")
+
+
+def network_summary_parts(spark: SparkSession, data_dir: str, warehouses_per_part: int = 100) -> DataFrame:
+    """Each week's summary in parts that stay short enough to embed and to prompt with."""
+    n_parts = read_input(spark, data_dir, "capacities").count() // warehouses_per_part + 1
+    return documents.network_summaries(utilization(spark, data_dir), n_parts)
 
 
 def knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +122,7 @@ def filter_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net effect of the change feed on the snapshot."""
-    snapshot, feed = read_inputs(spark, data_dir, "kb_documents", "kb_changes")
-    touched = snapshot.join(feed, "id", "left_semi")
-    return changes.document_changes(touched, changes.latest_changes(feed).where("change_type != 'delete'"))
+    return changes.net_changes(*read_inputs(spark, data_dir, "kb_documents", "kb_changes"))
 
 
 def current_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,13 @@ block is worked on alone, and only one summary per block is combined across the
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.text import quoted
-from dockcast.session import checkpoint
+from dockcast.session import checkpoint, materialize
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -65,7 +67,7 @@ def following(order_column: str) -> Scan:
 
 def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, over groups of non-null ``keys`` in ascending ``order``."""
-    blocks = checkpoint(_in_blocks(frame, [*keys, *order]))
+    blocks = materialize(_in_blocks(frame, [*keys, *order]))
     group = ", ".join(keys)
     across = f"PARTITION BY {group} ORDER BY _block"
     within = f"PARTITION BY {group}, _block ORDER BY {', '.join(order)}"
@@ -92,13 +94,11 @@ def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort all rows and number them from 1 in a new first column. The partitions stay in that order."""
     ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     blocks = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _id"))
-    # One row per partition.
-    shifts = (
-        blocks.groupBy("_block")
-        .agg(F.expr("count(*) AS n_rows"), F.expr("max(_id) AS last_id"))
-        .selectExpr("_block", "sum(n_rows) OVER (ORDER BY _block) - last_id AS _shift")
-    )
-    return blocks.join(F.broadcast(shifts), "_block").selectExpr(f"_id + _shift AS {name}", *frame.columns)
+    # One row per partition. Ids are consecutive within it, so a shift puts its last id at the running count.
+    sizes = blocks.groupBy("_block").agg(F.expr("count(*) AS n"), F.expr("max(_id) AS last")).toArrow().sort_by("_block")
+    shifts = pa.table({"_block": sizes["_block"], "_shift": pc.subtract(pc.cumulative_sum(sizes["n"]), sizes["last"])})
+    shifted = blocks.join(F.broadcast(frame.sparkSession.createDataFrame(shifts)), "_block")
+    return shifted.selectExpr(f"_id + _shift AS {name}", *frame.columns)
 
 
 def list_in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
@@ -129,6 +129,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def only_matching(frame: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``frame`` that agree with some row of ``keys`` in all its columns.
+
+    The keys are made distinct and stored first. From their true size Spark sees when it can filter the scan with
+    them instead of shuffling ``frame``, and otherwise it is free to split a frequent key.
+    """
+    return frame.join(materialize(keys.distinct()), keys.columns, "left_semi").select(*frame.columns)
+
+
 def _in_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the ranges of a sort order. The ranges are sampled, so use the result in one place only."""
     return frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _block")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.analytics.network import band_totals
-from dockcast.operators.documents import summary_documents, warehouse_documents
+from dockcast.operators.documents import summary_documents, summary_part, warehouse_documents
 from dockcast.operators.forecasts import CELL, features, latest_revisions
+from dockcast.operators.skew import only_matching
 from dockcast.plans.refresh import store_documents
-from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE
+from dockcast.sources.catalog import FORECAST_DATA, bootstrap
 from dockcast.sources.tables import Store, Table, TableSpec
 
 NETWORK_BANDS = TableSpec(
@@ -62,14 +63,18 @@ def follow(
 
 
 def update_knowledge_base(store: Store) -> None:
-    """Rewrite the documents of the changed forecast rows and the summaries of their weeks."""
-    forecasts = store.table(FORECAST_DATA)
+    """Rewrite the documents of the changed forecast rows, and the summaries or their parts that cover them."""
+    forecasts, documents = bootstrap(store)
+    n_parts = int(documents.properties().get("summary_parts", 1))
+    part = summary_part(n_parts).alias("part")
 
     def revise(changed: DataFrame) -> DataFrame:
-        own = warehouse_documents(forecasts.entries(changed.select(*CELL)))
-        return own.unionByName(summary_documents(forecasts.entries(changed.select("week"))))
+        rows = forecasts.read()
+        covered = only_matching(rows.select("*", part), changed.select("week", part))
+        own = warehouse_documents(only_matching(rows, changed.select(*CELL)))
+        return own.unionByName(summary_documents(covered, n_parts))
 
-    follow(forecasts, store.table(KNOWLEDGE_BASE), lambda: store_documents(store), revise)
+    follow(forecasts, documents, lambda: store_documents(store, n_parts), revise)
 
 
 def update_network_bands(store: Store) -> None:

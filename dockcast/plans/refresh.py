@@ -24,6 +24,14 @@ from dockcast.sources.tables import Store, Workspace
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Publishing:
+    """How an environment's documents are made: their embedder, and the parts of a weekly summary."""
+
+    embedder: Embedder = WordEmbedder()
+    summary_parts: int = 1
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What a run stored: forecast rows, documents per type, and the index entries that it wrote."""
@@ -41,13 +49,13 @@ def refresh(
     rules: DataFrame,
     end_week: int = END_WEEK,
     n_weeks: int | None = None,
-    embedder: Embedder = WordEmbedder(),
+    publishing: Publishing = Publishing(),
 ) -> RunReport:
     """Rebuild an environment from the feed of revisions: all its weeks, or the last ``n_weeks``."""
     store = workspace.store(environment)
     if n_weeks is not None:
         feed = feed.where(Calendar(end_week, n_weeks).covers())
-    return _publish(store, apply_scenarios(latest_revisions(feed), rules, end_week), capacities, embedder)
+    return _publish(store, apply_scenarios(latest_revisions(feed), rules, end_week), capacities, publishing)
 
 
 def refresh_from_seed(
@@ -58,12 +66,12 @@ def refresh_from_seed(
     seed: int = DEFAULT_SEED,
     end_week: int = END_WEEK,
     n_weeks: int = 10,
-    embedder: Embedder = WordEmbedder(),
+    publishing: Publishing = Publishing(),
 ) -> RunReport:
     """Rebuild an environment from capacities and forecasts generated for a list of warehouses."""
     store, calendar = workspace.store(environment), Calendar(end_week, n_weeks)
     forecasts = apply_scenarios(draw_forecasts(warehouses, calendar, seed), rules, end_week)
-    report = _publish(store, forecasts, draw_capacities(warehouses, seed), embedder)
+    report = _publish(store, forecasts, draw_capacities(warehouses, seed), publishing)
     log.info("Generated %d forecasts for weeks %d to %d", report.forecast_rows, calendar.first_week, end_week)
     return report
 
@@ -78,20 +86,22 @@ def store_forecasts(store: Store, forecasts: DataFrame, capacities: DataFrame) -
     return n_rows
 
 
-def store_documents(store: Store) -> Mapping[str, int]:
+def store_documents(store: Store, summary_parts: int = 1) -> Mapping[str, int]:
     """Replace the knowledge base with the documents of the stored forecasts. Returns their number by type."""
-    table = store.table(KNOWLEDGE_BASE)
+    forecasts, table = store.table(FORECAST_DATA), store.table(KNOWLEDGE_BASE)
+    version = forecasts.version
     by_type = {doc_type: f"doc_type = '{doc_type}'" for doc_type in (WAREHOUSE_TYPE, SUMMARY_TYPE)}
-    written = table.replace(knowledge_base(store.table(FORECAST_DATA).read()), **by_type)
+    written = table.replace(knowledge_base(forecasts.read(version), summary_parts), **by_type)
+    table.set_properties(source_version=version, summary_parts=summary_parts)
     counts = {doc_type: written[doc_type] for doc_type in by_type}
     log.info("Wrote %s documents to %s", counts, table.name)
     return counts
 
 
-def _publish(store: Store, forecasts: DataFrame, capacities: DataFrame, embedder: Embedder) -> RunReport:
+def _publish(store: Store, forecasts: DataFrame, capacities: DataFrame, publishing: Publishing) -> RunReport:
     _, documents = bootstrap(store)
     return RunReport(
         forecast_rows=store_forecasts(store, forecasts, capacities),
-        documents=store_documents(store),
-        index_entries=SearchIndex(store, embedder).sync(documents),
+        documents=store_documents(store, publishing.summary_parts),
+        index_entries=SearchIndex(store, publishing.embedder).sync(documents),
     )

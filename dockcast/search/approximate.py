@@ -1,8 +1,9 @@
 """Near-best documents when requests and documents are both too many to compare in full.
 
 The documents are divided into cells, and a request is compared only with those in the cells nearest to it
-(an inverted file; Sivic and Zisserman, 2003). Only the choice of cells is approximate; filters and scores are
-exact. Four things keep that true to its purpose on awkward data:
+(an inverted file; Sivic and Zisserman, 2003). Crowded cells are divided again, so the work per request grows
+with the logarithm of the corpus. Only the choice of cells is approximate; filters and scores are exact. Four
+things keep that true to its purpose on awkward data:
 
 * A request skips the cells that hold nothing under its filters and visits at least k others, so it always gets
   k hits if there are that many.
@@ -11,94 +12,100 @@ exact. Four things keep that true to its purpose on awkward data:
 * Of many documents with the same vector only the first k by id take part; the others could never be hits.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.operators.skew import only_matching
 from dockcast.schemas import FILTER_COLUMNS
 from dockcast.search import exact
-from dockcast.search.cells import Centres, recentred, train_centres
-from dockcast.search.exact import Limits
+from dockcast.search.cells import Centres, rough_centres, training_copy
 from dockcast.search.scoring import Scoring
-from dockcast.search.vectors import unit_rows
+from dockcast.search.subcells import PLACE, WHOLE_SCOPE, Probing, descend
+from dockcast.search.vectors import positions_in, unit_rows
 from dockcast.session import materialize, materialize_measured
 
-TARGET_RECALL = 0.98
-
-_TRAINING_PASSES = 2
-_FEWEST_PROBES = 4
 # A filter that leaves fewer documents per cell than this is cheaper to search in full.
 _FEWEST_PER_CELL = 16
-_WHOLE_SCOPE = -1
 # The exact searches that calibrate the probes: so many requests with filters and as many without.
 _TRIAL_REQUESTS = 128
 _TRIAL_RESULTS = 50
 
 
-def near_best(
-    requests: DataFrame, documents: DataFrame, recall: float = TARGET_RECALL, limits: Limits = Limits()
-) -> DataFrame:
-    """Like :func:`dockcast.search.exact.nearest`, finding about the share ``recall`` of the exact hits."""
-    documents, size = materialize_measured(documents.select("id", *FILTER_COLUMNS, "embedding"))
+def near_best(requests: DataFrame, documents: DataFrame, probing: Probing = Probing()) -> DataFrame:
+    """Like :func:`dockcast.search.exact.nearest`, finding nearly all of the exact hits."""
+    documents, n_documents = training_copy(documents.select("id", *FILTER_COLUMNS, "embedding"))
     requests, asked = materialize_measured(exact.with_scope(requests), largest_k="max(k)")
-    if not (size["rows"] and asked["rows"]):
+    if not (n_documents and asked["rows"]):
         return exact.nearest(requests.limit(0), documents)
-    centres = _centres(documents, size["rows"])
-    members = exact.in_every_scope(documents.withColumn("cell", centres.cell_of()))
-    members = members.join(requests.select("scope"), "scope", "left_semi")
-    return exact.ranked(_probe(requests, members, centres, asked["largest_k"], recall, limits))
+    centres = _top_centres(documents, n_documents, probing)
+    members = only_matching(exact.in_every_scope(_placed(documents, centres)), requests.select("scope"))
+    return exact.ranked(_probe(requests, documents, _first_copies(members, asked["largest_k"]), centres, probing))
 
 
-def related(
-    documents: DataFrame, k: int = exact.DEFAULT_RESULTS, recall: float = TARGET_RECALL, limits: Limits = Limits()
-) -> DataFrame:
+def related(documents: DataFrame, k: int = exact.DEFAULT_RESULTS, probing: Probing = Probing()) -> DataFrame:
     """For every document k similar other ones: ``id``, ``rank``, ``related_id`` and ``score``."""
-    documents, size = materialize_measured(documents.select("id", "embedding"))
+    documents, n_documents = training_copy(documents.select("id", "embedding"))
+    documents = documents.withColumn("scope", F.lit(exact.NO_FILTERS))
     # One more than wanted, since a document usually finds itself.
-    requests = exact.as_requests(documents.selectExpr("id AS query_id", f"{k + 1:d} AS num_results", "embedding"))
-    requests = exact.with_scope(requests)
-    members = requests.withColumnRenamed("query_id", "id").drop("k")
-    if size["rows"]:
-        centres = _centres(documents, size["rows"])
-        hits = _probe(requests, members.withColumn("cell", centres.cell_of()), centres, k + 1, recall, limits)
+    requests = documents.selectExpr("id AS query_id", f"{k + 1:d} AS k", "embedding", "scope")
+    if n_documents:
+        centres = _top_centres(documents, n_documents, probing)
+        hits = _probe(requests, documents, _first_copies(_placed(documents, centres), k + 1), centres, probing)
     else:
-        hits = exact.scan_for(requests, members, Scoring())
+        hits = exact.scan_for(requests.toArrow(), documents, Scoring())
     others = hits.where("id != query_id").withColumn("k", F.lit(k))
     return exact.ranked(others).selectExpr("query_id AS id", "rank", "id AS related_id", "score")
 
 
-def _centres(documents: DataFrame, n_documents: int) -> Centres:
-    centres, sums, _ = train_centres(documents, n_documents, _TRAINING_PASSES)
-    return recentred(documents.sparkSession, centres, sums)
+def _top_centres(documents: DataFrame, n_documents: int, probing: Probing) -> Centres:
+    return rough_centres(documents, min(math.isqrt(n_documents), probing.fan_out))
+
+
+def _placed(documents: DataFrame, centres: Centres) -> DataFrame:
+    """Add the ``cell``, and a 128-bit hash of the vector that is much cheaper to sort by than the vector."""
+    hashes = {"hash_a": F.expr("xxhash64(embedding)"), "hash_b": F.expr("xxhash64(1, embedding)")}
+    return documents.withColumns({"cell": centres.cell_of(), **hashes})
 
 
-def _probe(
-    requests: DataFrame, members: DataFrame, centres: Centres, largest_k: int, recall: float, limits: Limits
-) -> DataFrame:
-    """The best hits of each cell that a request visits. ``members`` are the documents by ``scope`` and ``cell``."""
-    copy = "row_number() OVER (PARTITION BY scope, embedding ORDER BY id)"
-    members = materialize(members.withColumn("copy", F.expr(copy)).where(f"copy <= {largest_k:d}").drop("copy"))
-    wide_scopes = materialize(
-        members.groupBy("scope", "cell")
+def _first_copies(members: DataFrame, k: int) -> DataFrame:
+    copy = "row_number() OVER (PARTITION BY hash_a, hash_b, scope ORDER BY id) AS copy"
+    return materialize(members.selectExpr(*PLACE, "id", "embedding", copy).where(f"copy <= {k:d}").drop("copy"))
+
+
+def _probe(requests: DataFrame, documents: DataFrame, members: DataFrame, centres: Centres, probing: Probing) -> DataFrame:
+    """The best hits of each cell that a request visits. ``members`` are the documents by scope and cell."""
+    wide_scopes, sizes = materialize_measured(_wide_scopes(members, centres), fullest="coalesce(max(fullest), 0)")
+    members = members.join(wide_scopes.select("scope", "fullest"), "scope", "left").selectExpr(
+        "scope", f"if(fullest IS NULL, {WHOLE_SCOPE}, cell) AS cell", "id", "embedding"
+    )
+    requests = requests.join(wide_scopes.select("scope", "empty_cells"), "scope", "left")
+    trial_hits = _trial_hits(requests.where("empty_cells IS NOT NULL"), documents, centres)
+    visits = _cells_to_visit(centres, probing.cells_needed(trial_hits))
+    requests = materialize(requests.select("query_id", "k", "embedding", "scope", visits.alias("cells")))
+    routes = requests.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+    if sizes["fullest"] > probing.crowded:
+        routes, members = descend(requests.drop("cells"), routes, members, trial_hits, probing)
+    return exact.in_tiles(routes, members, PLACE, Scoring(), probing.limits)
+
+
+def _wide_scopes(members: DataFrame, centres: Centres) -> DataFrame:
+    """The scopes that are worth searching by cell, with their ``empty_cells`` and the size of the ``fullest``."""
+    return (
+        members.groupBy(*PLACE)
         .count()
         .groupBy("scope")
         .agg(
             F.expr("sum(count) AS n_members"),
+            F.expr("max(count) AS fullest"),
             F.expr(f"array_except(sequence(0, {centres.count - 1}), collect_list(cell)) AS empty_cells"),
         )
         .where(f"n_members >= {_FEWEST_PER_CELL * centres.count}")
     )
-    members = (
-        members.join(wide_scopes.drop("empty_cells"), "scope", "left")
-        .withColumn("cell", F.expr(f"if(n_members IS NULL, {_WHOLE_SCOPE}, cell)"))
-        .drop("n_members")
-    )
-    requests = requests.join(wide_scopes.drop("n_members"), "scope", "left")
-    n_probes = _calibrate(requests.where("empty_cells IS NOT NULL"), members, centres, recall)
-    routes = materialize(requests.withColumn("cell", _cells_to_visit(centres, n_probes)).drop("empty_cells"))
-    return exact.in_tiles(routes.withColumn("cell", F.explode("cell")), members, ["scope", "cell"], Scoring(), limits)
 
 
 def _closeness(centres: Centres, embeddings: pa.Array, empty_cells: pa.Array) -> np.ndarray:
@@ -108,43 +115,30 @@ def _closeness(centres: Centres, embeddings: pa.Array, empty_cells: pa.Array) ->
     return cosines
 
 
-def _cells_to_visit(centres: Centres, n_probes: int) -> Column:
+def _cells_to_visit(centres: Centres, n_cells: int) -> Column:
     @F.arrow_udf("array<int>")
-    def visits(embeddings: pa.Array, empty_cells: pa.Array, n_visits: pa.Array) -> pa.Array:
-        chosen = []
-        for at in range(0, len(embeddings), centres.rows_per_step):
-            part = slice(at, at + centres.rows_per_step)
-            closeness = _closeness(centres, embeddings[part], empty_cells[part])
-            for row, count in zip(closeness, n_visits[part].to_pylist()):
-                chosen.append(np.argpartition(row, -count)[-count:].tolist() if count else [_WHOLE_SCOPE])
+    def visits(embeddings: pa.Array, empty_cells: pa.Array, counts: pa.Array) -> pa.Array:
+        nearest_first = np.argsort(-_closeness(centres, embeddings, empty_cells), axis=1)
+        chosen = (cells[:count].tolist() or [WHOLE_SCOPE] for cells, count in zip(nearest_first, counts.to_pylist()))
         return pa.array(chosen, pa.list_(pa.int32()))
 
-    count = f"if(empty_cells IS NULL, 0, least(greatest(k, {n_probes}), {centres.count} - size(empty_cells)))"
+    count = f"if(empty_cells IS NULL, 0, least(greatest(k, {n_cells}), {centres.count} - size(empty_cells)))"
     return visits("embedding", "empty_cells", F.expr(count))
 
 
-def _calibrate(requests: DataFrame, members: DataFrame, centres: Centres, recall: float) -> int:
-    """How many cells the trial requests must visit to find the share ``recall`` of their exact hits."""
-    unfiltered = " AND ".join(f"{name} IS NULL" for name in FILTER_COLUMNS)
-    turn = "row_number() OVER (PARTITION BY unfiltered ORDER BY xxhash64(query_id), query_id)"
+def _trial_hits(requests: DataFrame, documents: DataFrame, centres: Centres) -> pa.Table:
+    """The exact hits of a fixed number of requests, each with its cell's ``rank`` among the request's cells."""
+    turn = f"row_number() OVER (PARTITION BY scope = '{exact.NO_FILTERS}' ORDER BY xxhash64(query_id), query_id)"
     trials = (
-        requests.withColumns({"unfiltered": F.expr(unfiltered), "k": F.expr(f"least(k, {_TRIAL_RESULTS})")})
-        .withColumn("turn", F.expr(turn))
+        requests.withColumns({"k": F.expr(f"least(k, {_TRIAL_RESULTS})"), "turn": F.expr(turn)})
         .where(f"turn <= {_TRIAL_REQUESTS}")
         .toArrow()
     )
-    if not len(trials):
-        return _FEWEST_PROBES
-    documents = members.where(f"cell != {_WHOLE_SCOPE}").dropDuplicates(["id"])
-    candidates = exact.scan_for(requests.sparkSession.createDataFrame(trials), documents, Scoring(("id", "cell")))
-    hits = exact.ranked(candidates).toArrow()
-
-    needed = {True: [], False: []}
-    for trial in trials.to_batches(1):
-        closeness = _closeness(centres, trial["embedding"], trial["empty_cells"])[0]
-        cells = hits["cell"].filter(pc.equal(hits["query_id"], trial["query_id"][0])).to_numpy()
-        places = (closeness >= closeness[cells, None]).sum(axis=1)
-        # A request visits k cells in any case.
-        needed[trial["unfiltered"][0].as_py()] += np.where(places > trial["k"][0].as_py(), places, 0).tolist()
-    enough = (int(np.quantile(places, recall, method="higher")) for places in needed.values() if places)
-    return max(_FEWEST_PROBES, *enough)
+    hits = exact.ranked(exact.scan_for(trials, documents, Scoring(("id", "embedding")))).toArrow()
+    asked = trials.take(positions_in(hits["query_id"], trials["query_id"]))
+    ranks = np.zeros(len(hits), np.int64)
+    if len(hits):
+        closeness = _closeness(centres, asked["embedding"].combine_chunks(), asked["empty_cells"].combine_chunks())
+        cells = centres.nearest(unit_rows(hits["embedding"].combine_chunks()))
+        ranks = (closeness >= np.take_along_axis(closeness, cells[:, None], axis=1)).sum(axis=1)
+    return asked.select(["query_id", "k", "scope"]).append_column("id", hits["id"]).append_column("rank", [ranks])

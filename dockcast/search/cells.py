@@ -5,12 +5,14 @@ are chosen by hash, so the cells do not depend on how the vectors are partitione
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.functions.arrays import let
 from dockcast.search.matrices import add_rows, sum_matrix
 from dockcast.search.vectors import dense_array, normalize, unit_rows
 from dockcast.session import materialize, materialize_measured
@@ -27,6 +29,14 @@ CELL_CENTRES = TableSpec("cell_centres", {"cell": "int", "n_vectors": "bigint",
 _MATRIX_CELLS = 2**22
 
 
+class Tally(NamedTuple):
+    """Per cell the sum and the number of its unit vectors, and how many of all had another cell before."""
+
+    sums: np.ndarray
+    sizes: np.ndarray
+    n_moved: int
+
+
 class Centres:
     """The directions that define the cells: a vector belongs to the one with which it has the highest cosine."""
 
@@ -38,10 +48,9 @@ class Centres:
     def directions(self) -> np.ndarray:
         return self._shared.value
 
-    @property
-    def rows_per_step(self) -> int:
-        """How many vectors to pass to :meth:`cosines` at a time."""
-        return max(1, _MATRIX_CELLS // self.count)
+    def moved_to(self, sums: np.ndarray, spark: SparkSession) -> "Centres":
+        """The centres moved to the means of their cells; that of an empty cell stays."""
+        return Centres(spark, np.where(sums.any(axis=1, keepdims=True), sums, self.directions))
 
     def cosines(self, vectors: np.ndarray) -> np.ndarray:
         """One row per unit vector and one column per cell."""
@@ -49,7 +58,7 @@ class Centres:
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each unit vector."""
-        steps = range(0, len(vectors), self.rows_per_step)
+        steps = range(0, len(vectors), max(1, _MATRIX_CELLS // self.count))
         return np.concatenate([self.cosines(vectors[at : at + steps.step]).argmax(axis=1) for at in steps])
 
     def cell_of(self, embedding: str = "embedding") -> Column:
@@ -62,45 +71,51 @@ class Centres:
         return F.arrow_udf(cells, "int").asNondeterministic()(embedding)
 
 
-def train_centres(
-    vectors: DataFrame, n_vectors: int, max_passes: int = 50, settled: float = 0.04
-) -> tuple[Centres, np.ndarray, np.ndarray]:
-    """About ``sqrt(n_vectors)`` centres, with the sum and the number of the unit vectors in each one's cell.
+def training_copy(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The vectors stored evenly by ``id``, ready to be scanned once per pass, and their number."""
+    copy, size = materialize_measured(vectors.repartition("id"))
+    return copy, size["rows"]
 
-    Training ends once moving the centres to the means of their cells would move no more than the share
-    ``settled`` of the vectors. ``vectors`` is read once per pass and must not be empty.
-    """
-    centres = _seeds(vectors, math.isqrt(n_vectors - 1) + 1)
-    sums, sizes, _ = _tally(vectors, centres)
-    for _ in range(max_passes - 1):
-        moved_centres = recentred(vectors.sparkSession, centres, sums)
-        next_sums, next_sizes, n_moved = _tally(vectors, moved_centres, previous=centres)
-        if n_moved <= settled * n_vectors:
-            break
-        centres, sums, sizes = moved_centres, next_sums, next_sizes
-    return centres, sums, sizes
 
+def rough_centres(vectors: DataFrame, count: int, passes: int = 2) -> Centres:
+    """Up to ``count`` centres after a fixed number of passes, for one or more vectors."""
+    centres = _seeds(vectors, count)
+    for _ in range(passes):
+        centres = centres.moved_to(_tally(vectors, centres).sums, vectors.sparkSession)
+    return centres
 
-def recentred(spark: SparkSession, centres: Centres, sums: np.ndarray) -> Centres:
-    """The centres moved to the means of their cells; that of an empty cell stays."""
-    return Centres(spark, np.where(sums.any(axis=1, keepdims=True), sums, centres.directions))
+
+def settled_centres(vectors: DataFrame, count: int, tolerance: float = 0.04, max_passes: int = 50) -> tuple[Centres, Tally]:
+    """Up to ``count`` centres with the tally of their cells, for one or more vectors.
+
+    Training ends once at most the share ``tolerance`` of the vectors is nearer to another cell's mean than to its own.
+    """
+    centres = _seeds(vectors, count)
+    tally = _tally(vectors, centres)
+    for _ in range(max_passes):
+        means = centres.moved_to(tally.sums, vectors.sparkSession)
+        next_tally = _tally(vectors, means, previous=centres)
+        if next_tally.n_moved <= tolerance * tally.sizes.sum():
+            break
+        centres, tally = means, next_tally
+    return centres, tally
 
 
 def store_cells(store: Store, vectors: DataFrame) -> DataFrame:
-    """Store usable vectors clustered by cell, and the cells' centres. Returns the stored vectors.
+    """Store n usable vectors in about ``sqrt(n)`` cells, and the cells' centres. Returns the stored vectors.
 
     ``similarity`` is a vector's cosine with the mean of its cell. Files hold consecutive cells, so a reader
     that filters on ``cell`` skips the others, and a large cell spans several files.
     """
     spark = store.spark
     members, centre_table = store.table(CELL_VECTORS).create(), store.table(CELL_CENTRES).create()
-    vectors, size = materialize_measured(vectors.select("id", "embedding"))
-    if not size["rows"]:
+    vectors, n_vectors = training_copy(vectors.select("id", "embedding"))
+    if not n_vectors:
         for table in (members, centre_table):
             table.replace(table.read().limit(0))
         return members.read()
 
-    centres, sums, sizes = train_centres(vectors, size["rows"])
+    centres, (sums, sizes, _) = settled_centres(vectors, math.isqrt(n_vectors - 1) + 1)
     mean_directions = spark.sparkContext.broadcast(normalize(sums))
 
     @F.arrow_udf("cell int, similarity double")
@@ -123,22 +138,21 @@ def _on_grid(unit_vectors: np.ndarray) -> np.ndarray:
     return np.rint(unit_vectors * 2**24) / 2**24
 
 
-def _seeds(vectors: DataFrame, wanted: int) -> Centres:
+def _seeds(vectors: DataFrame, count: int) -> Centres:
     """The distinct directions with the lowest hashes, so that copies of a vector count once."""
     dimension = vectors.selectExpr("size(embedding)").first()[0]
+    scale = "32767D / greatest(array_max(embedding), -array_min(embedding))"
+    direction = let("scale", scale, "transform(embedding, element -> smallint(rint(element * scale)))")
     directions = (
-        vectors.selectExpr("embedding", "double(greatest(array_max(embedding), -array_min(embedding))) AS peak")
-        .selectExpr("transform(embedding, element -> smallint(rint(element / peak * 32767))) AS direction")
+        vectors.selectExpr(f"{direction} AS direction")
         .distinct()
         .orderBy(F.xxhash64("direction"))
-        .limit(min(wanted, MAX_CENTRE_ELEMENTS // dimension))
+        .limit(min(count, MAX_CENTRE_ELEMENTS // dimension))
     )
     return Centres(vectors.sparkSession, unit_rows(directions.toArrow()["direction"].combine_chunks()))
 
 
-def _tally(vectors: DataFrame, centres: Centres, previous: Centres | None = None) -> tuple[np.ndarray, np.ndarray, int]:
-    """Per cell the sum and number of its vectors, and how many vectors had another cell before."""
-
+def _tally(vectors: DataFrame, centres: Centres, previous: Centres | None = None) -> Tally:
     def add_batch(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         rows = unit_rows(batch["embedding"])
         cells = centres.nearest(rows)
@@ -146,4 +160,4 @@ def _tally(vectors: DataFrame, centres: Centres, previous: Centres | None = None
         add_rows(totals, cells, np.column_stack([rows, np.ones(len(rows)), moved]))
 
     totals = sum_matrix(vectors.select("embedding"), (centres.count, centres.dimension + 2), add_batch)
-    return totals[:, :-2], totals[:, -2].astype(np.int64), int(totals[:, -1].sum())
+    return Tally(totals[:, :-2], totals[:, -2].astype(np.int64), int(totals[:, -1].sum()))

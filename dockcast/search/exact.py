@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, IntegerType, StructType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StructType
 
 from dockcast.functions.embeddings import SUPPLIED_DIMENSION, is_usable
 from dockcast.schemas import FILTER_COLUMNS, check_filters
@@ -22,6 +22,9 @@ from dockcast.session import materialize, materialize_measured
 
 DEFAULT_RESULTS = 5
 
+# The scope of the requests that set no filter.
+NO_FILTERS = "{}"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -72,25 +75,26 @@ def nearest(
     """Each request's best k documents: ``query_id``, ``rank``, ``score`` and the columns of ``scoring``."""
     requests, size = materialize_measured(requests, elements="coalesce(sum(size(embedding)), 0)")
     if size["rows"] <= limits.broadcast_requests and size["elements"] <= limits.broadcast_elements:
-        return ranked(scan_for(requests, documents, scoring))
-    documents = materialize(_searchable(documents, scoring))
-    return ranked(in_tiles(with_scope(requests), in_every_scope(documents), ["scope"], scoring, limits))
+        return ranked(scan_for(requests.toArrow(), documents, scoring))
+    documents = in_every_scope(materialize(_searchable(documents, [*FILTER_COLUMNS, *scoring.columns])))
+    requests = with_scope(requests).drop(*FILTER_COLUMNS)
+    return ranked(in_tiles(requests, _searchable(documents, ["scope", *scoring.columns]), ["scope"], scoring, limits))
 
 
-def scan_for(requests: DataFrame, documents: DataFrame, scoring: Scoring) -> DataFrame:
+def scan_for(requests: pa.Table, documents: DataFrame, scoring: Scoring) -> DataFrame:
     """Each partition's best hits for requests that the caller knows to be few enough to broadcast."""
-    table = requests.toArrow()
-    documents = _searchable(documents, scoring)
-    for name in FILTER_COLUMNS:
+    filters = [name for name in FILTER_COLUMNS if name in requests.column_names]
+    documents = _searchable(documents, [*filters, *scoring.columns])
+    for name in filters:
         # Where every request filters on a column, the scan can skip the other values.
-        if table[name].null_count == 0:
-            documents = documents.where(F.col(name).isin(table[name].unique().to_pylist()))
-    shared = requests.sparkSession.sparkContext.broadcast(table)
+        if requests[name].null_count == 0:
+            documents = documents.where(F.col(name).isin(requests[name].unique().to_pylist()))
+    shared = documents.sparkSession.sparkContext.broadcast(requests)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return scoring.best(shared.value, batches)
 
-    return documents.mapInArrow(best, _hit_schema(requests, documents, scoring))
+    return documents.mapInArrow(best, _hit_schema(from_arrow_type(requests["query_id"].type), documents, scoring))
 
 
 def with_scope(requests: DataFrame) -> DataFrame:
@@ -121,16 +125,17 @@ def in_tiles(
         )
     )
 
-    def tiles(frame: DataFrame, row_id: str, own: str, other: str):
+    def tiles(frame: DataFrame, row_id: str, own: str, other: str) -> GroupedData:
         return (
-            frame.join(layout.toDF(*layout.columns), list(keys))
+            frame.join(layout, list(keys))
             .withColumn(own, F.expr(f"pmod(xxhash64({row_id}), n_{own})"))
             .withColumn(other, F.expr(f"explode(sequence(0L, n_{other} - 1))"))
+            # Fresh aliases keep the two sides of the cogroup apart when both come from one table.
             .selectExpr(*(f"{name} AS {name}" for name in (*frame.columns, own, other)))
             .groupBy(*keys, "request_block", "document_block")
         )
 
-    schema = _hit_schema(requests, documents, scoring)
+    schema = _hit_schema(requests.schema["query_id"].dataType, documents, scoring)
     no_hits = to_arrow_schema(schema).empty_table()
 
     def best(tile_requests: pa.Table, tile_documents: pa.Table) -> pa.Table:
@@ -148,13 +153,12 @@ def ranked(hits: DataFrame) -> DataFrame:
     return hits.selectExpr("query_id", rank, "* EXCEPT (query_id)").where("rank <= k").drop("k")
 
 
-def _searchable(documents: DataFrame, scoring: Scoring) -> DataFrame:
-    needed = dict.fromkeys(["id", *FILTER_COLUMNS, *scoring.columns, "embedding"])
-    return documents.where("embedding IS NOT NULL").select(*needed)
+def _searchable(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return documents.where("embedding IS NOT NULL").select(*dict.fromkeys([*columns, "embedding"]))
 
 
 def _scope(names: Sequence[str]) -> str:
-    return f"to_json(struct({', '.join(names)}), map('ignoreNullFields', 'true'))" if names else "'{}'"
+    return f"to_json(struct({', '.join(names)}), map('ignoreNullFields', 'true'))" if names else f"'{NO_FILTERS}'"
 
 
 def _scopes() -> Column:
@@ -162,9 +166,8 @@ def _scopes() -> Column:
     return F.expr(f"array_distinct(array({', '.join(map(_scope, subsets))}))")
 
 
-def _hit_schema(requests: DataFrame, documents: DataFrame, scoring: Scoring) -> StructType:
-    schema = StructType().add("query_id", requests.schema["query_id"].dataType)
-    schema.add("k", IntegerType()).add("score", DoubleType())
+def _hit_schema(query_id: DataType, documents: DataFrame, scoring: Scoring) -> StructType:
+    schema = StructType().add("query_id", query_id).add("k", IntegerType()).add("score", DoubleType())
     for name in scoring.columns:
         schema.add(name, documents.schema[name].dataType)
     return schema

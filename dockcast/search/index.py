@@ -101,7 +101,7 @@ class SearchIndex:
         """The documents closest to one query, among those whose metadata equals all ``filters``."""
         documents = filter_documents(self.read(), filters or {})
         question = exact.one_question(documents.sparkSession, query, num_results)
-        hits = exact.scan_for(self._requests(question), documents, WHOLE_HITS)
+        hits = exact.scan_for(self._requests(question).toArrow(), documents, WHOLE_HITS)
         return exact.ranked(hits).drop("query_id")
 
     def search_all(self, questions: DataFrame, limits: exact.Limits = exact.Limits()) -> DataFrame:

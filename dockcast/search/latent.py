@@ -67,7 +67,7 @@ def train_embedder(
     name or number from becoming a direction of its own.
     """
     words = documents.select(_WORDS.embed("text").alias("words")).where("words IS NOT NULL")
-    words, size = materialize_measured(words)
+    words, size = materialize_measured(words.hint("rebalance"))
     frequencies = words.selectExpr("explode(map_keys(words)) AS slot").groupBy("slot").count().toArrow().sort_by("slot")
     slots = frequencies["slot"].to_numpy()
     scale = (frequencies["count"].to_numpy() + damping * np.sqrt(size["rows"]))[:, None] ** -0.5

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from dockcast.search.vectors import dense_array
 
-_ENTRIES_PER_STEP = 2**16
-
 
 def sum_matrix(
     frame: DataFrame, shape: tuple[int, int], add_batch: Callable[[np.ndarray, pa.RecordBatch], None]
@@ -42,16 +40,13 @@ def sum_matrix(
 
 def add_rows(matrix: np.ndarray, positions: np.ndarray, rows: np.ndarray) -> None:
     """Add each of ``rows`` to the matrix row at its position; positions may repeat."""
-    order = np.argsort(positions, kind="stable")
-    distinct, starts = np.unique(positions[order], return_index=True)
-    if len(distinct):
-        matrix[distinct] += np.add.reduceat(rows[order], starts)
+    for sums, values in zip(matrix.T, rows.T):
+        sums += np.bincount(positions, values, len(matrix))
 
 
 def add_product(
     total: np.ndarray, rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense: np.ndarray
 ) -> None:
     """Add to ``total`` the product of a sparse matrix, given by its entries, and a dense one."""
-    for at in range(0, len(rows), _ENTRIES_PER_STEP):
-        part = slice(at, at + _ENTRIES_PER_STEP)
-        add_rows(total, rows[part], dense[columns[part]] * weights[part, None])
+    for sums, values in zip(total.T, np.ascontiguousarray(dense.T)):
+        sums += np.bincount(rows, values[columns] * weights, len(total))

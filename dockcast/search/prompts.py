@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.text import fill
+from dockcast.functions.text import fill, quoted
 from dockcast.operators.documents import WAREHOUSE_TYPE
-from dockcast.operators.skew import join_in_order, lookup
+from dockcast.operators.skew import join_in_order, lookup, only_matching, running_sum, scan
 from dockcast.schemas import HIT_COLUMNS
 
 # The wording that the language model sees.
@@ -79,12 +79,26 @@ def week_contexts(documents: DataFrame) -> DataFrame:
     return contexts.withColumnRenamed("n_rows", "n_documents")
 
 
+def week_context_parts(documents: DataFrame, characters: int = 16_000) -> DataFrame:
+    """:func:`week_contexts` cut between documents into parts that fit a model, however large the week is.
+
+    Part n holds the documents that begin in the n-th stretch of so many ``characters``, so a long document makes
+    its part longer and may skip numbers. Joined in order, a week's parts are its whole context.
+    """
+    length = f"length(text) + {len(DOCUMENT_SEPARATOR)}"
+    placed = scan(_readable(documents), ["week"], _READING_ORDER, stop=running_sum(length))
+    texts = "sort_array(collect_list(struct(stop, text))).text"
+    return placed.groupBy("week", F.expr(f"(stop - ({length})) div {characters:d} + 1 AS part")).agg(
+        F.expr("count(*) AS n_documents"), F.expr(f"array_join({texts}, {quoted(DOCUMENT_SEPARATOR)}) AS context")
+    )
+
+
 def week_prompts(questions: DataFrame, documents: DataFrame, layout: str = WEEK_LAYOUT) -> DataFrame:
     """For each question that is filtered to a week, a ``prompt`` with that whole week as its context."""
     asked = questions.where("question IS NOT NULL AND filters.week IS NOT NULL").select(
         "query_id", "question", "filters.week"
     )
-    contexts = week_contexts(documents.join(asked, "week", "left_semi"))
+    contexts = week_contexts(only_matching(documents, asked.select("week")))
     return (
         lookup(asked, contexts, ["week"], spread_by="query_id")
         .withColumn("prompt", fill(layout, context="coalesce(context, '')"))

@@ -123,6 +123,11 @@ def week_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return contexts.selectExpr("week", "n_documents", "bigint(length(context)) AS n_chars", "context")
 
 
+def week_context_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All texts of each week in consecutive blocks of about 16,000 characters."""
+    return prompts.week_context_parts(read_input(spark, data_dir, "kb_documents"))
+
+
 def week_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prompt with the whole week for each standing question about one week."""
     return prompts.week_prompts(*read_inputs(spark, data_dir, "questions", "kb_documents"))

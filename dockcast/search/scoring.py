@@ -1,6 +1,6 @@
 """What a search task does with its share of the work: keep each request's best documents so far.
 
-Requests have ``query_id``, ``k``, ``embedding`` and one column per filter, null where it is not set.
+Requests have ``query_id``, ``k``, ``embedding`` and any of the filter columns, null where they are not set.
 Documents have ``id``, ``embedding`` and the same metadata columns. Scores exist only as a matrix of bounded
 size; pairs of request and document never become rows unless they are among the best.
 """
@@ -48,7 +48,7 @@ class Scoring:
         merit = matrix.cosines(documents["embedding"])
         if self.positive_only:
             merit[merit <= 0] = -np.inf
-        for name in FILTER_COLUMNS:
+        for name in FILTER_COLUMNS.keys() & requests.column_names:
             _exclude_mismatches(merit, requests[name], documents[name])
         # Less than half a millionth, so it only orders equal scores, in favour of the lower id.
         merit = to_millionths(merit)

@@ -26,18 +26,16 @@ def distinct_requests(search_log: DataFrame) -> DataFrame:
 
 def decode_requests(search_log: DataFrame) -> DataFrame:
     """One row per request, with ``failed`` and the array of its ranked ``hits``, which is never null."""
-    fields = ", ".join(
-        read(f"try_variant_get(hit, '$[{place}]')") + f" AS {name}"
-        for place, (name, read) in enumerate(_HIT_FIELDS.items())
-    )
-    raw_hits = "coalesce(try_variant_get(result, '$.data_array', 'array<variant>'), array())"
+    fields = ", ".join(f"{read(f'get(hit, {place})')} AS {name}" for place, (name, read) in enumerate(_HIT_FIELDS.items()))
+    result = f"try_cast({json_object('response', ['result'])}.result AS struct<data_array: array<array<variant>>>)"
+    hit = f"(hit, place) -> struct(place + 1 AS rank, {fields})"
     return (
         distinct_requests(search_log)
-        .selectExpr("* EXCEPT (response)", f"{json_object('response', ['result'])}.result AS result")
+        .selectExpr("* EXCEPT (response)", f"{result} AS result")
         .selectExpr(
             "* EXCEPT (result)",
-            "try_cast(result AS map<string, variant>) IS NULL AS failed",
-            f"transform({raw_hits}, (hit, place) -> struct(place + 1 AS rank, {fields})) AS hits",
+            "result IS NULL AS failed",
+            f"transform(coalesce(result.data_array, array()), {hit}) AS hits",
         )
     )
 

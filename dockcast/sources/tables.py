@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.text import quoted
 from dockcast.operators.changes import compare
+from dockcast.operators.skew import only_matching
 from dockcast.schemas import Columns, ddl
 from dockcast.session import fresh_folder, materialize, write_measured
 from dockcast.sources.inputs import conform
@@ -147,11 +148,10 @@ class Table:
     def entries(self, matching: DataFrame | None = None) -> DataFrame:
         """The latest entry per key with its hidden columns and ``change_type``, deleted keys included.
 
-        ``matching`` keeps the entries that agree with one of its rows. While that frame is small, Spark
-        filters the scan with it and the table is not shuffled.
+        ``matching`` keeps the entries that agree with one of its rows, as a rule without shuffling the table.
         """
         entries = self._sql(self._entries_sql())
-        return entries if matching is None else entries.join(matching, matching.columns, "left_semi")
+        return entries if matching is None or not self.version else only_matching(entries, matching)
 
     def changes(self, after: int = 0) -> DataFrame:
         """The inserts, updates and deletes committed after a version, each with its commit's ``version``.

@@ -3,6 +3,8 @@
 Each starts in a fresh workspace, runs until it has caught up, and returns the table that it maintains.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.plans.incremental import NETWORK_BANDS, update_knowledge_base, update_network_bands
@@ -64,12 +66,19 @@ def triggered_sync(spark: SparkSession, data_dir: str, n_triggers: int = 3) -> D
     index = snapshot_index(Workspace.fresh(spark).store(), data_dir)
     feed = read_input(spark, data_dir, "kb_changes")
     inbox = fresh_folder(spark, "change-inbox")
-    instalment = f"pmod(xxhash64(version), {n_triggers:d})"
-    for trigger in range(n_triggers):
-        feed.where(f"{instalment} = {trigger}").write.mode("append").parquet(inbox)
+    for instalment in _instalments(feed, n_triggers):
+        instalment.write.mode("append").parquet(inbox)
         searches.follow_changes(index, stream_inbox(spark, inbox, "kb_changes"))
     return index.read().selectExpr(*DOCUMENT, "version", SLOTS)
 
 
+def _instalments(feed: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The whole feed in consecutive ranges of versions that are about equally large."""
+    for cut in feed.approxQuantile("version", [part / count for part in range(1, count)], 0.01):
+        yield feed.where(f"version <= {cut}D")
+        feed = feed.where(f"version > {cut}D")
+    yield feed
+
+
 def _revision_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return stream_input(spark, data_dir, "forecasts"), read_input(spark, data_dir, "capacities")

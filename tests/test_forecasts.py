@@ -1,9 +1,11 @@
 """Features, scenarios and documents on rows whose results are worked out by hand."""
 
+from collections import Counter
+
 import pytest
 
 from dockcast.functions.weeks import Calendar
-from dockcast.operators import documents, forecasts, scenarios
+from dockcast.operators import documents, forecasts, queries, scenarios
 from dockcast.sources.inputs import read_inputs
 from tests.helpers import assert_same_rows, frame, rows_of
 
@@ -54,12 +56,23 @@ def test_warehouse_texts(featured):
 
 
 def test_summary_text(featured):
-    assert dict(rows_of(documents.network_summaries(featured)))[2] == (
+    assert dict(rows_of(documents.network_summaries(featured).select("week", "text")))[2] == (
         "Week 2 - Network Summary\n\n"
         "Warehouses over capacity:\nNone\n\nWarehouses near capacity:\nB\n\nUnderutilised warehouses:\nC"
     )
 
 
+def test_the_parts_of_a_summary_name_every_warehouse_once(spark, awkward_dir):
+    def names(summaries):
+        bands = ((row.week, band.split("\n")) for row in summaries for band in row.text.split("\n\nWarehouses ")[1:2])
+        return Counter((week, name) for week, lines in bands for name in lines[1].split(", ") if name != "None")
+
+    parts = queries.network_summary_parts(spark, awkward_dir, warehouses_per_part=4).collect()
+    assert {row.part for row in parts} == {1, 2, 3}
+    assert all(row.text.startswith(f"Week {row.week} - Network Summary (part {row.part} of 3)\n\n") for row in parts)
+    assert names(parts) == names(queries.network_documents(spark, awkward_dir).collect()) != {}
+
+
 def test_names_are_listed_in_code_point_order(spark, large_plans):
     names = ["Zug", "dock", "Äpfel", "Ａ", "𠮷"]
     rows = frame(spark, {"warehouse": "string", "week": "int", "utilization": "double"}, [(n, 1, 2.0) for n in names[::-1]])

@@ -4,8 +4,8 @@ import pytest
 
 from dockcast.operators import documents, forecasts, generation, scenarios
 from dockcast.plans import queries
-from dockcast.plans.incremental import merge_revisions
-from dockcast.plans.refresh import refresh, refresh_from_seed
+from dockcast.plans.incremental import merge_revisions, update_knowledge_base
+from dockcast.plans.refresh import refresh, refresh_from_seed, store_documents
 from dockcast.schemas import DOCUMENT, FORECAST
 from dockcast.search.embedders import WordEmbedder
 from dockcast.search.index import SearchIndex
@@ -83,3 +83,14 @@ def test_merges_correct_the_next_week_and_ignore_late_revisions(spark, store):
     everything = frame(spark, "forecasts", [row for rows, _ in deliveries for row in rows])
     assert_same_rows(table.read(), forecasts.features(forecasts.current_forecasts(everything), capacities))
     assert spark.table(table.name).dtypes == list(FORECAST.items())
+
+
+def test_a_revision_rewrites_only_its_own_part_of_the_summary(spark, store):
+    names = [f"Site {number}" for number in range(40)]
+    capacities, stored = frame(spark, "capacities", [(name, 100) for name in names]), store.table(KNOWLEDGE_BASE)
+    merge_revisions(store, frame(spark, "forecasts", [(n, name, 1, 50) for n, name in enumerate(names)]), capacities)
+    assert store_documents(store, summary_parts=4) == {"warehouse": 40, "network_summary": 4}
+    merge_revisions(store, frame(spark, "forecasts", [(99, "Site 7", 1, 150)]), capacities)
+    update_knowledge_base(store)
+    assert rows_of(stored.changes(after=1).select("doc_type")) == [("network_summary",), ("warehouse",)]
+    assert_same_rows(stored.read(), documents.knowledge_base(store.table(FORECAST_DATA).read(), summary_parts=4))

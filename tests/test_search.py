@@ -1,18 +1,22 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from dockcast.portable_sql import statement
-from dockcast.search import approximate, cells, exact, queries
+from dockcast.search import approximate, cells, exact, queries, subcells
 from dockcast.search.exact import Limits
 from dockcast.search.scoring import WHOLE_HITS
+from dockcast.search.subcells import Probing
 from dockcast.search.weighted import weighted_search
 from dockcast.sources.inputs import read_input, read_inputs
+from dockcast.sources.search_log import distinct_requests
 from tests.brute_force import DOCUMENTS, BruteForce, direction
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 SMALL_TILES = Limits(broadcast_requests=0, tile_requests=4, tile_documents=9)
+HIT = ("query_id", "rank", "id", "score")
 LOGGED = "SELECT DISTINCT request_id AS query_id, num_results, filters, embedding FROM search_log"
 EVERY_DOCUMENT = f"SELECT id AS query_id, embedding {DOCUMENTS}"
 
@@ -46,7 +50,7 @@ def test_both_exact_plans_give_the_same_hits(spark, awkward_dir, store, large_pl
     results = {
         "vector_search": exact.nearest(exact.supplied_requests(questions), supplied, WHOLE_HITS, limits),
         "batch_search": queries.snapshot_index(store, awkward_dir).search_all(questions, limits),
-        "weighted_text_search": weighted_search(questions, documents, limits).select("query_id", "rank", "id", "score"),
+        "weighted_text_search": weighted_search(questions, documents, limits).select(*HIT),
     }
     for name, hits in results.items():
         assert ("CoGroup" in hits._jdf.queryExecution().toString()) == (limits is SMALL_TILES)
@@ -63,8 +67,20 @@ def test_related_documents_are_mostly_the_closest(spark, any_dir):
 
 def test_approximate_hits_do_not_depend_on_the_plan(spark, shapeless_dir, large_plans):
     documents = queries.documents_with_vectors(spark, shapeless_dir)
-    small = Limits(tile_requests=300, tile_documents=20)
-    assert_same_rows(approximate.related(documents.repartition(5), limits=small), approximate.related(documents))
+    small = Probing(limits=Limits(tile_requests=300, tile_documents=20))
+    assert_same_rows(approximate.related(documents.repartition(5), probing=small), approximate.related(documents))
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "shapeless_dir"])
+def test_cells_of_several_levels_find_most_of_the_best(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    asked = distinct_requests(read_input(spark, folder, "search_log")).withColumnRenamed("request_id", "query_id")
+    documents = queries.documents_with_vectors(spark, folder)
+    probing = Probing(fan_out=6, crowded=documents.count() // 20)
+    with mock.patch.object(subcells, "_divide", wraps=subcells._divide) as divide:
+        hits = rows_of(approximate.near_best(exact.supplied_requests(asked), documents, probing).select(*HIT))
+    assert divide.call_count >= 2
+    BruteForce.of_tables(folder, LOGGED).check(hits, recall=0.9)
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
