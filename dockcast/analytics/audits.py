@@ -51,7 +51,9 @@ def gaps(forecasts: DataFrame) -> DataFrame:
     return (
         forecasts.selectExpr("warehouse", "week", f"lag(week) OVER ({SERIES}) AS before")
         .where("before < week - 1L")
-        .selectExpr("warehouse", "before + 1 AS first_missing", "week - 1 AS last_missing", "week - 1L - before AS n_weeks")
+        .selectExpr(
+            "warehouse", "before + 1 AS first_missing", "week - 1 AS last_missing", "week - 1L - before AS n_weeks"
+        )
     )
 
 
@@ -113,7 +115,9 @@ def vector_problems(documents: DataFrame, vectors: DataFrame, dimension: int = S
         texts.join(checked, "id", "full")
         .selectExpr(
             "id",
-            "CASE WHEN has_text IS NULL THEN 'orphan' WHEN has_vector IS NULL THEN 'missing' ELSE problem END AS problem",
+            """CASE WHEN has_text IS NULL THEN 'orphan'
+                    WHEN has_vector IS NULL THEN 'missing'
+                    ELSE problem END AS problem""",
             "coalesce(has_text, false) AS has_text",
         )
         .where("problem IS NOT NULL")

@@ -26,7 +26,8 @@ def with_figures(hits: DataFrame, forecasts: DataFrame, capacities: DataFrame) -
         .withColumn("utilization", capacity.utilization())
         .withColumn("status", F.when(F.isnotnull("utilization"), capacity.status()))
     )
-    return lookup(hits, figures, CELL, spread_by="request_id").select(*hits.columns, "forecast", "utilization", "status")
+    grounded = lookup(hits, figures, CELL, spread_by="request_id")
+    return grounded.select(*hits.columns, "forecast", "utilization", "status")
 
 
 def overflow_recall(

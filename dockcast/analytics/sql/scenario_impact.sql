@@ -8,7 +8,8 @@ WITH adjusted AS (
     WHERE scenario IS NOT NULL AND isfinite(factor) AND factor >= 0
     GROUP BY scenario, week, l.warehouse, forecast, capacity
 )
-SELECT scenario, week, count(*) AS n_warehouses, sum(forecast)::BIGINT AS base_units, sum(units)::BIGINT AS scenario_units,
+SELECT scenario, week, count(*) AS n_warehouses, sum(forecast)::BIGINT AS base_units,
+       sum(units)::BIGINT AS scenario_units,
        count(*) FILTER (units > capacity AND forecast <= capacity) AS newly_over,
        count(*) FILTER (units <= capacity AND forecast > capacity) AS relieved
 FROM adjusted

@@ -147,7 +147,7 @@ def anomalies(forecasts: DataFrame, weeks: int = 10, fewest: int = 5, spreads: i
     series = "PARTITION BY warehouse ORDER BY time"
     before = f"{series} RANGE BETWEEN {weeks:d} PRECEDING AND 1 PRECEDING"
     # Lags cut to the number of weeks present are several times faster than a sliding collect_list.
-    lags = ", ".join(f"lag(forecast, {back}) OVER ({series})" for back in range(1, weeks + 1))
+    lags = ", ".join(f"coalesce(lag(forecast, {back}) OVER ({series}), 0)" for back in range(1, weeks + 1))
     history = f"sort_array(slice(array({lags}), 1, int(count(*) OVER ({before}))))"
     spread = let("distances", "sort_array(transform(history, units -> abs(units - usual)))", middle("distances"))
     return (

@@ -21,6 +21,7 @@ from dockcast.search.index import SearchIndex
 from dockcast.search.prompts import with_previews
 from dockcast.session import create_session
 from dockcast.sources.catalog import bootstrap
+from dockcast.sources.demo import demo_network
 from dockcast.sources.inputs import read_input, read_inputs, stream_input
 from dockcast.sources.tables import ENVIRONMENTS, Store, Workspace
 from dockcast.streaming.revisions import follow_revisions, raise_alerts
@@ -68,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result; without it the first rows are shown")
     from_feed = command("refresh", _refresh, data, stored)
     from_feed.add_argument("--weeks", type=int, help="keep only so many weeks; all by default")
-    from_seed = command("generate", _generate, data, stored)
+    from_seed = command("generate", _generate, stored)
+    from_seed.add_argument("--data", help="folder of the warehouses and scenario rules; a demo network by default")
     from_seed.add_argument("--weeks", type=int, default=10)
     from_seed.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for job in (from_feed, from_seed):
@@ -98,7 +100,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the tables and the index from seeded forecasts."""
-    inputs = read_inputs(spark, options.data, "warehouses", "scenario_rules")
+    inputs = read_inputs(spark, options.data, "warehouses", "scenario_rules") if options.data else demo_network(spark)
     workspace = _workspace(spark, options)
     print(refresh_from_seed(workspace, options.env, *inputs, seed=options.seed, **_run_settings(options)))
 

@@ -58,7 +58,8 @@ def overflow_risk(loads: DataFrame, calendar: Calendar = Calendar()) -> DataFram
             array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("double(overflowed) AS label")
         )
         model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30).fit(training)
-        terms = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(model.coefficients.toArray().tolist(), FEATURES))
+        weights = model.coefficients.toArray().tolist()
+        terms = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights, FEATURES))
         risk = f"1 / (1 + exp(-({model.intercept!r}D + {terms})))"
     else:
         # With one outcome or none there is nothing to separate, which leaves the smoothed base rate.

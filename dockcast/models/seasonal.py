@@ -58,7 +58,8 @@ def project(forecasts: DataFrame, end_week: int = END_WEEK, horizon: int = 10) -
         .where(f"n_weeks >= {WEEKS_PER_YEAR}")
     )
     growth = array_median(
-        f"transform(sequence(known - {_GROWTH_WEEKS - 1}, known), w -> try_divide(units[w], units[w - {WEEKS_PER_YEAR}]))"
+        f"""transform(sequence(known - {_GROWTH_WEEKS - 1}, known),
+                      w -> try_divide(units[w], units[w - {WEEKS_PER_YEAR}]))"""
     )
     season = array_median(
         f"transform(sequence(week - {_SEASON_RADIUS}, week + {_SEASON_RADIUS}), w -> units[w - {WEEKS_PER_YEAR}])"

@@ -114,7 +114,9 @@ def warehouse_documents(featured: DataFrame) -> DataFrame:
 
 def summary_documents(featured: DataFrame, n_parts: int = 1) -> DataFrame:
     """One knowledge base row per week of the forecast table, or per week and part."""
-    texts = network_summaries(featured, n_parts).selectExpr("*", f"'{SUMMARY_TYPE}' AS doc_type", "string(NULL) AS warehouse")
+    texts = network_summaries(featured, n_parts).selectExpr(
+        "*", f"'{SUMMARY_TYPE}' AS doc_type", "string(NULL) AS warehouse"
+    )
     return texts.withColumn("id", document_id("string(nullif(part, 1))")).select(*DOCUMENT)
 
 

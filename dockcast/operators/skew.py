@@ -93,9 +93,10 @@ def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: S
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort all rows and number them from 1 in a new first column. The partitions stay in that order."""
     ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _id"))
+    blocks = checkpoint(ranged.withColumns({"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     # One row per partition. Ids are consecutive within it, so a shift puts its last id at the running count.
-    sizes = blocks.groupBy("_block").agg(F.expr("count(*) AS n"), F.expr("max(_id) AS last")).toArrow().sort_by("_block")
+    sizes = blocks.groupBy("_block").agg(F.expr("count(*) AS n"), F.expr("max(_id) AS last"))
+    sizes = sizes.toArrow().sort_by("_block")
     shifts = pa.table({"_block": sizes["_block"], "_shift": pc.subtract(pc.cumulative_sum(sizes["n"]), sizes["last"])})
     shifted = blocks.join(F.broadcast(frame.sparkSession.createDataFrame(shifts)), "_block")
     return shifted.selectExpr(f"_id + _shift AS {name}", *frame.columns)

@@ -6,7 +6,6 @@ Every function can be called again with the same input, after a stop or by mista
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dockcast.analytics.network import band_totals
 from dockcast.operators.documents import summary_documents, summary_part, warehouse_documents
@@ -52,14 +51,14 @@ def follow(
     ``revise`` turns the source's merged rows into the target's rows that may differ. ``rebuild`` replaces the
     target instead, the first time and whenever the source itself was replaced.
     """
-    seen, head = int(target.create().properties().get("source_version", 0)), source.version
+    seen, head = source.version_at(target.create().properties().get("source")), source.version
     if seen == head:
         return
-    if source.replaced_after(seen):
+    if seen is None or source.replaced_after(seen):
         rebuild()
     else:
         target.upsert(revise(source.changes(after=seen)))
-    target.set_properties(source_version=head)
+    target.set_properties(source=source.bookmark(head))
 
 
 def update_knowledge_base(store: Store) -> None:
@@ -79,7 +78,7 @@ def update_knowledge_base(store: Store) -> None:
 
 def update_network_bands(store: Store) -> None:
     """Count the capacity bands again for the weeks in which a forecast row changed."""
-    forecasts, bands = store.table(FORECAST_DATA), store.table(NETWORK_BANDS)
+    forecasts, bands = store.table(FORECAST_DATA).create(), store.table(NETWORK_BANDS)
 
     def count(rows: DataFrame) -> DataFrame:
         return band_totals(rows.where("capacity > 0"))

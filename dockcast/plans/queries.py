@@ -55,7 +55,12 @@ def rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         documents.changes(after=first_run)
         .join(documents.read(first_run).selectExpr("id", "text AS old_text"), "id", "left")
         .selectExpr(
-            "doc_type", "week", "warehouse", "change_type", "old_text", "if(change_type = 'delete', NULL, text) AS new_text"
+            "doc_type",
+            "week",
+            "warehouse",
+            "change_type",
+            "old_text",
+            "if(change_type = 'delete', NULL, text) AS new_text",
         )
     )
 
@@ -77,7 +82,8 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store_with_adjusted_forecasts(spark, data_dir)
     store_documents(store)
     forecasts, documents = (
-        store.table(spec).read().selectExpr(f"'{spec.name}' AS table_name", "*") for spec in (FORECAST_DATA, KNOWLEDGE_BASE)
+        store.table(spec).read().selectExpr(f"'{spec.name}' AS table_name", "*")
+        for spec in (FORECAST_DATA, KNOWLEDGE_BASE)
     )
     stored = forecasts.unionByName(documents, allowMissingColumns=True)
     return stored.groupBy("table_name", "doc_type").count().withColumnRenamed("count", "n_rows")

@@ -92,7 +92,7 @@ def store_documents(store: Store, summary_parts: int = 1) -> Mapping[str, int]:
     version = forecasts.version
     by_type = {doc_type: f"doc_type = '{doc_type}'" for doc_type in (WAREHOUSE_TYPE, SUMMARY_TYPE)}
     written = table.replace(knowledge_base(forecasts.read(version), summary_parts), **by_type)
-    table.set_properties(source_version=version, summary_parts=summary_parts)
+    table.set_properties(source=forecasts.bookmark(version), summary_parts=summary_parts)
     counts = {doc_type: written[doc_type] for doc_type in by_type}
     log.info("Wrote %s documents to %s", counts, table.name)
     return counts

@@ -22,7 +22,14 @@ log = logging.getLogger(__name__)
 
 ANSWERS = TableSpec(
     "answers",
-    {"query_id": "bigint", "question": "string", "n_hits": "int", "model": "string", "answer": "string", "error": "string"},
+    {
+        "query_id": "bigint",
+        "question": "string",
+        "n_hits": "int",
+        "model": "string",
+        "answer": "string",
+        "error": "string",
+    },
     ("query_id",),
     hidden={"prompt_hash": "string"},
 )
@@ -115,7 +122,8 @@ def store_answers(
     prompt_hash = F.sha2(F.concat(settings, F.to_json("messages")), 256)
     prompts = build_prompts(questions, index.search_all(questions), system_prompt)
     prompts = materialize(prompts.withColumn("prompt_hash", prompt_hash))
-    known = table.entries().where("error IS NULL").select("prompt_hash", "answer", "error").dropDuplicates(["prompt_hash"])
+    answered = table.entries().where("error IS NULL")
+    known = answered.select("prompt_hash", "answer", "error").dropDuplicates(["prompt_hash"])
     distinct = prompts.select("prompt_hash", "messages").dropDuplicates(["prompt_hash"])
     unanswered, size = materialize_measured(distinct.join(known, "prompt_hash", "left_anti"))
     # Prompts are small and calls are slow, so tasks are sized by their number of calls instead of by bytes.

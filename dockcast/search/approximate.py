@@ -77,7 +77,9 @@ def _first_copies(members: DataFrame, k: int) -> DataFrame:
     return materialize(members.selectExpr(*PLACE, "id", "embedding", copy).where(f"copy <= {k:d}").drop("copy"))
 
 
-def _probe(requests: DataFrame, documents: DataFrame, members: DataFrame, centres: Centres, probing: Probing) -> DataFrame:
+def _probe(
+    requests: DataFrame, documents: DataFrame, members: DataFrame, centres: Centres, probing: Probing
+) -> DataFrame:
     """The best hits of each cell that a request visits. ``members`` are the documents by scope and cell."""
     wide_scopes, sizes = materialize_measured(_wide_scopes(members, centres), fullest="coalesce(max(fullest), 0)")
     members = members.join(wide_scopes.select("scope", "fullest"), "scope", "left").selectExpr(

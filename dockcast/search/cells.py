@@ -85,7 +85,9 @@ def rough_centres(vectors: DataFrame, count: int, passes: int = 2) -> Centres:
     return centres
 
 
-def settled_centres(vectors: DataFrame, count: int, tolerance: float = 0.04, max_passes: int = 50) -> tuple[Centres, Tally]:
+def settled_centres(
+    vectors: DataFrame, count: int, tolerance: float = 0.04, max_passes: int = 50
+) -> tuple[Centres, Tally]:
     """Up to ``count`` centres with the tally of their cells, for one or more vectors.
 
     Training ends once at most the share ``tolerance`` of the vectors is nearer to another cell's mean than to its own.

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StructType
 
 from dockcast.functions.embeddings import SUPPLIED_DIMENSION, is_usable
+from dockcast.functions.text import quoted
 from dockcast.schemas import FILTER_COLUMNS, check_filters
 from dockcast.search.scoring import Scoring
 from dockcast.session import materialize, materialize_measured
@@ -88,7 +89,8 @@ def scan_for(requests: pa.Table, documents: DataFrame, scoring: Scoring) -> Data
     for name in filters:
         # Where every request filters on a column, the scan can skip the other values.
         if requests[name].null_count == 0:
-            documents = documents.where(F.col(name).isin(requests[name].unique().to_pylist()))
+            values = (quoted(v) if isinstance(v, str) else str(v) for v in requests[name].unique().to_pylist())
+            documents = documents.where(f"{name} IN ({', '.join(values) or 'NULL'})")
     shared = documents.sparkSession.sparkContext.broadcast(requests)
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,6 @@ log = logging.getLogger(__name__)
 
 INDEX_NAME = "knowledge_base_index"
 
-_NOTHING_TO_DO = {"rows": 0, "deleted": 0, "embedded": 0}
-
 
 class MissingIndexError(LookupError):
     """The index has not been built."""
@@ -74,20 +72,21 @@ class SearchIndex:
         is read that did not change. Otherwise the two are compared in full.
         """
         head = source.version
-        feed_id = source.properties()["table_id"] if source.has_change_feed else ""
-        n_built = self._build(source.read(head), source_id=feed_id, source_version=head, synced_version=1)
+        bookmark = source.bookmark(head) if source.has_change_feed else ""
+        n_built = self._build(source.read(head), source=bookmark, synced_version=1)
         if n_built is not None:
             return {"rows": n_built, "deleted": 0, "embedded": n_built}
         self._check()
         state = self.table.properties()
-        if not feed_id or (state.get("source_id"), state.get("synced_version")) != (feed_id, str(self.table.version)):
+        seen = source.version_at(state.get("source"))
+        if seen is None or int(state["synced_version"]) != self.table.version:
             counts = self.reconcile(source.read(head))
-        elif int(state["source_version"]) < head:
-            feed = source.changes(after=int(state["source_version"]))
+        elif seen < head:
+            feed = source.changes(after=seen)
             counts = self._merge(latest_changes(feed), feed.select("id"), "true")
         else:
-            return _NOTHING_TO_DO
-        self.table.set_properties(source_id=feed_id, source_version=head, synced_version=self.table.version)
+            return {"rows": 0, "deleted": 0, "embedded": 0}
+        self.table.set_properties(source=bookmark, synced_version=self.table.version)
         return counts
 
     def read(self) -> DataFrame:
@@ -111,7 +110,7 @@ class SearchIndex:
     def search_embedded(self, questions: DataFrame, embedder_name: str) -> DataFrame:
         """Like :meth:`search_all` for questions that already have an ``embedding`` from the named embedder."""
         if embedder_name != self.embedder.name:
-            raise EmbedderMismatchError(f"{self.table.name} takes vectors of {self.embedder.name}, not {embedder_name}.")
+            raise EmbedderMismatchError(f"The index takes vectors of {self.embedder.name}, not of {embedder_name}.")
         return exact.nearest(exact.as_requests(questions), self.read(), WHOLE_HITS)
 
     def _build(self, documents: DataFrame, **properties: object) -> int | None:

@@ -80,7 +80,8 @@ def train_embedder(
         # The first direction only tells how frequent a word is.
         kept = (scale * directions * strengths)[:, 1 : dimension + 1]
         vectors[:, : kept.shape[1]] = kept
-    store.table(WORD_VECTORS).replace(store.spark.createDataFrame(pa.table({"slot": slots, "vector": dense_array(vectors)})))
+    rows = pa.table({"slot": slots, "vector": dense_array(vectors)})
+    store.table(WORD_VECTORS).replace(store.spark.createDataFrame(rows))
     return LatentEmbedder.load(store)
 
 

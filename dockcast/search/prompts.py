@@ -46,7 +46,7 @@ def with_previews(hits: DataFrame) -> DataFrame:
 def attach_hits(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """Add to every question the array of its at most k ``hits`` in rank order, empty if it has none."""
     arrays = hits.groupBy("query_id").agg(
-        F.expr(f"sort_array(collect_list(struct(rank, {', '.join(HIT_COLUMNS)}))) AS hits")
+        F.expr(f"sort_array(collect_list(struct(rank, score, {', '.join(HIT_COLUMNS)}))) AS hits")
     )
     return questions.join(arrays, "query_id", "left").withColumn("hits", F.expr("coalesce(hits, array())"))
 

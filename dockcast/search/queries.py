@@ -13,7 +13,7 @@ from dockcast.search.embedders import Embedder, WordEmbedder
 from dockcast.search.index import SearchIndex
 from dockcast.search.scoring import WHOLE_HITS
 from dockcast.sources.inputs import read_input, read_inputs
-from dockcast.sources.search_log import decode_hits, decode_requests, distinct_requests
+from dockcast.sources.search_log import decode_hits, decode_requests, distinct_requests, with_response
 from dockcast.sources.tables import Store, Workspace
 
 SLOTS = "map_keys(embedding) AS slots"
@@ -61,6 +61,12 @@ def batch_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search_all(read_input(spark, data_dir, "questions"))
 
 
+def search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each standing question's hits as one JSON response, in the format of the outside search service."""
+    questions = read_input(spark, data_dir, "questions").select("query_id")
+    return with_response(prompts.attach_hits(questions, batch_search(spark, data_dir))).drop("hits")
+
+
 def embed_with_model(spark: SparkSession, data_dir: str, embedder: Embedder = stand_ins.TRIGRAM_EMBEDDER) -> DataFrame:
     """Index the documents and search for each standing question with the caller's embedding model."""
     index = snapshot_index(Workspace.fresh(spark).store(), data_dir, embedder)

@@ -21,32 +21,41 @@ def weighted_search(questions: DataFrame, documents: DataFrame, limits: exact.Li
         _with_word_counts(documents, "text").select("id", *FILTER_COLUMNS, "word_counts"),
         with_words="count_if(size(word_counts) > 0)",
     )
-    # With its true size known, Spark broadcasts a small vocabulary and splits the common words of a large one.
-    rarity = materialize(
-        counted.selectExpr("explode(word_counts.word) AS word")
-        .groupBy("word")
-        .agg(F.expr(f"1 + ln({size['with_words'] + 1}D / (count(*) + 1)) AS rarity"))
-    )
     asked = _with_word_counts(questions.drop("embedding"), "question").drop("question")
-    return exact.nearest(
-        exact.as_requests(_weighted(asked, rarity)), _weighted(counted, rarity), Scoring(positive_only=True), limits
-    )
+    # With its true size known, Spark broadcasts a small vocabulary and splits the common words of a large one.
+    vocabulary = materialize(_vocabulary(counted, size["with_words"], asked))
+    requests = exact.as_requests(_weighted(asked, vocabulary))
+    return exact.nearest(requests, _weighted(counted, vocabulary), Scoring(positive_only=True), limits)
 
 
 def _with_word_counts(frame: DataFrame, text: str) -> DataFrame:
     return frame.withColumn("word_counts", F.expr(value_counts(tokens(text), "word")))
 
 
-def _weighted(counted: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Replace ``word_counts`` with a sparse unit ``embedding``. Rows without a known word are left out."""
+def _vocabulary(documents: DataFrame, n_documents: int, questions: DataFrame) -> DataFrame:
+    """The documents' words with their ``rarity``, and whether any question has ``asked`` for them."""
+    words = "explode(word_counts.word) AS word"
+    return (
+        documents.selectExpr(words, "false AS asked")
+        .unionByName(questions.selectExpr(words, "true AS asked"))
+        .groupBy("word")
+        .agg(F.expr("count_if(NOT asked) AS n_holding"), F.expr("bool_or(asked) AS asked"))
+        .where("n_holding > 0")
+        .selectExpr("word", "asked", f"1 + ln({n_documents + 1}D / (n_holding + 1)) AS rarity")
+    )
+
+
+def _weighted(counted: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace ``word_counts`` with a sparse ``embedding``. All words count for its length; only asked ones stay."""
     others = [name for name in counted.columns if name != "word_counts"]
     return (
         counted.selectExpr(*others, "inline_outer(word_counts)")
-        .join(rarity, "word")
+        .join(vocabulary, "word")
         .groupBy(*others)
         .agg(
-            F.expr("map_from_entries(collect_list(struct(word, n * rarity))) AS weights"),
-            F.expr("sqrt(sum(pow(n * rarity, 2))) AS length"),
+            F.expr("map_from_entries(collect_list(struct(word, n * rarity)) FILTER (WHERE asked)) AS weights"),
+            F.expr("sqrt(sum(n * rarity * n * rarity)) AS length"),
         )
+        .where("size(weights) > 0")
         .selectExpr(*others, "transform_values(weights, (word, weight) -> weight / length) AS embedding")
     )

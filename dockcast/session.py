@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job or a batch of a stream compiles more than the hundred classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,8 +13,13 @@ FORECAST_DATA = TableSpec("forecast_data", FORECAST, ("warehouse", "week"), hidd
 KNOWLEDGE_BASE = TableSpec("knowledge_base", DOCUMENT, ("id",), change_feed=True)
 
 
-def bootstrap(store: Store) -> tuple[Table, Table]:
-    """Create the schema, the forecast table and the knowledge base where absent. Stored rows stay."""
+def bootstrap(store: Store, recreate_documents: bool = False) -> tuple[Table, Table]:
+    """Create the schema, the forecast table and the knowledge base where absent.
+
+    Stored rows stay, unless ``recreate_documents`` asks to start again with an empty knowledge base.
+    """
+    if recreate_documents:
+        store.table(KNOWLEDGE_BASE).drop()
     return store.table(FORECAST_DATA).create(), store.table(KNOWLEDGE_BASE).create()
 
 

@@ -5,6 +5,7 @@ first. A field that is missing or has another type is null.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockcast.functions.parsing import json_integer, json_number, json_object, json_string
 
@@ -26,7 +27,9 @@ def distinct_requests(search_log: DataFrame) -> DataFrame:
 
 def decode_requests(search_log: DataFrame) -> DataFrame:
     """One row per request, with ``failed`` and the array of its ranked ``hits``, which is never null."""
-    fields = ", ".join(f"{read(f'get(hit, {place})')} AS {name}" for place, (name, read) in enumerate(_HIT_FIELDS.items()))
+    fields = ", ".join(
+        read(f"get(hit, {place})") + f" AS {name}" for place, (name, read) in enumerate(_HIT_FIELDS.items())
+    )
     result = f"try_cast({json_object('response', ['result'])}.result AS struct<data_array: array<array<variant>>>)"
     hit = f"(hit, place) -> struct(place + 1 AS rank, {fields})"
     return (
@@ -48,3 +51,10 @@ def decode_hits(search_log: DataFrame) -> DataFrame:
         .selectExpr("request_id", "asked_at", "inline_outer(hits)")
         .where("rank IS NOT NULL")
     )
+
+
+def with_response(requests: DataFrame) -> DataFrame:
+    """Add the array ``hits`` as a JSON ``response``, for clients that expect the service's format."""
+    fields = ", ".join(f"cast(hit.{name} AS variant)" for name in _HIT_FIELDS)
+    result = f"struct(size(hits) AS row_count, transform(hits, hit -> array({fields})) AS data_array)"
+    return requests.withColumn("response", F.expr(f"to_json(struct({result} AS result))"))

@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT *, CASE WHEN warehouse IS NULL THEN 'malformed'
-                   WHEN (numbers[1] % 1 = 0 AND numbers[1] BETWEEN -2147483648 AND 2147483647) IS NOT TRUE THEN 'bad_week'
+                   WHEN (numbers[1] % 1 = 0 AND numbers[1] BETWEEN -2147483648 AND 2147483647) IS NOT TRUE
+                       THEN 'bad_week'
                    WHEN warehouse = '' THEN 'no_warehouse'
                    WHEN (numbers[3] BETWEEN 0 AND 2147483647) IS NOT TRUE THEN 'bad_forecast' END AS defect
     FROM $upload_fields

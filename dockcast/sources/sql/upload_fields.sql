@@ -1,7 +1,8 @@
 WITH matched AS (
     SELECT line_id, file_name,
            regexp_extract(
-               line, '\A(("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*))\z', ['whole', 'a', 'b', 'c']
+               line, '\A(("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*))\z',
+               ['whole', 'a', 'b', 'c']
            ) AS m
     FROM forecast_uploads
     WHERE line != '' AND line != 'week,warehouse,forecast'
@@ -11,5 +12,6 @@ WITH matched AS (
     FROM matched
 )
 SELECT line_id, file_name, fields[2] AS warehouse,
-       [if(regexp_full_match(f, ' *-?[0-9]+(\.[0-9]+)? *'), try_cast(f AS DECIMAL(38, 18)), NULL) FOR f IN fields] AS numbers
+       [if(regexp_full_match(f, ' *-?[0-9]+(\.[0-9]+)? *'), try_cast(f AS DECIMAL(38, 18)), NULL)
+        FOR f IN fields] AS numbers
 FROM unquoted

@@ -116,6 +116,12 @@ class Table:
             self.set_properties(change_feed="true")
         return self
 
+    def drop(self) -> None:
+        """Take the table out of the catalog. Its files stay."""
+        if self.store.spark.catalog.databaseExists(self.store.schema):
+            self._sql(f"DROP VIEW IF EXISTS {self.name}")
+            self._sql(f"DROP TABLE IF EXISTS {self._log}")
+
     def properties(self) -> dict[str, str]:
         return dict(self._sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
@@ -133,6 +139,15 @@ class Table:
         """The number of the latest commit; 0 if nothing was ever stored."""
         return max((commit.version for commit in self._commits()), default=0)
 
+    def bookmark(self, version: int) -> str:
+        """A note of a version for those who follow this table, which a later table of its name will not honour."""
+        return f"{self.properties()['table_id']}:{version}"
+
+    def version_at(self, bookmark: str | None) -> int | None:
+        """The version that a bookmark notes, or None unless it is one of this table."""
+        table_id, _, version = (bookmark or "").partition(":")
+        return int(version) if table_id == self.properties()["table_id"] else None
+
     def replaced_after(self, version: int) -> bool:
         """Whether all rows were stored anew since a version, as they are by the first commit."""
         return any(commit.kind == "replace" and commit.version > version for commit in self._commits())

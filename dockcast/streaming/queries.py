@@ -50,7 +50,8 @@ def stream_overflow_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_question_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The context blocks prepared for the stream of questions."""
     store = Workspace.fresh(spark).store()
-    searches.prepare_contexts(store, stream_input(spark, data_dir, "questions"), documents_with_vectors(spark, data_dir))
+    questions = stream_input(spark, data_dir, "questions")
+    searches.prepare_contexts(store, questions, documents_with_vectors(spark, data_dir))
     return store.table(searches.QUESTION_CONTEXTS).read()
 
 

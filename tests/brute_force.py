@@ -1,4 +1,4 @@
-"""Nearest neighbours by comparing every request with every document, to judge the searches by."""
+"""Nearest neighbours by comparing every request with every document, to check the searches against."""
 
 from collections import Counter
 
@@ -23,7 +23,8 @@ class BruteForce:
         matrix = np.array([direction(row["embedding"], dimension) for row in documents])
         self.cosines, self.best, self.filtered = {}, {}, set()
         for request in requests:
-            query, vector, k = request["query_id"], direction(request["embedding"], dimension), request.get("num_results")
+            query, k = request["query_id"], request.get("num_results")
+            vector = direction(request["embedding"], dimension)
             filters = {name: value for name, value in (request.get("filters") or {}).items() if value is not None}
             if vector is None:
                 continue

@@ -1,5 +1,6 @@
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from unittest import mock
 
 import duckdb
@@ -44,6 +45,12 @@ def run_sql(data_dir, sql):
         return pa.table(connection.sql(sql))
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as sorted tuples, nulls first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

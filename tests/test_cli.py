@@ -23,6 +23,11 @@ def test_generate(awkward_dir, stored, capsys):
     assert "forecast_rows=24" in capsys.readouterr().out
 
 
+def test_generate_the_demo_network(stored, capsys):
+    main(["generate", *stored])
+    assert "forecast_rows=300, documents={'warehouse': 300, 'network_summary': 10}" in capsys.readouterr().out
+
+
 def test_catching_up_twice_does_the_work_once(awkward_dir, stored, capsys):
     main(["catch-up", "--data", awkward_dir, *stored])
     assert "'embedded': 0" not in capsys.readouterr().out

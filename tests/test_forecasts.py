@@ -75,14 +75,15 @@ def test_the_parts_of_a_summary_name_every_warehouse_once(spark, awkward_dir):
 
 def test_names_are_listed_in_code_point_order(spark, large_plans):
     names = ["Zug", "dock", "Äpfel", "Ａ", "𠮷"]
-    rows = frame(spark, {"warehouse": "string", "week": "int", "utilization": "double"}, [(n, 1, 2.0) for n in names[::-1]])
+    rows = frame(spark, VOLUMES, [(name, 1) for name in reversed(names)]).selectExpr("*", "2D AS utilization")
     assert rows_of(documents.band_lists(rows)) == [(1, 5, names, [], [])]
 
 
 @pytest.mark.parametrize("chain_limit", [1, scenarios.CHAIN_LIMIT])
 def test_rules_truncate_in_order_of_entry(spark, chain_limit):
     volumes = frame(spark, VOLUMES, [("A", 52, 45_000), ("A", 51, 3), ("B", 52, 3), ("C", 52, 9), ("D", 52, 9)])
-    rules = [("A", 0, 1.4), ("A", -1, 0.5), ("A", -1, 2.0), ("B", 0, 2.0), ("B", 0, 0.5), ("C", 0, 1e300), ("C", 0, 0.5)]
+    rules = [("A", 0, 1.4), ("A", -1, 0.5), ("A", -1, 2.0), ("B", 0, 2.0), ("B", 0, 0.5)]
+    rules += [("C", 0, 1e300), ("C", 0, 0.5)]
     rules = frame(spark, "scenario_rules", [(number, "s", *rule) for number, rule in enumerate(rules)][::-1])
     adjusted = scenarios.apply_scenarios(volumes, rules, chain_limit=chain_limit).select(*VOLUMES, "rules_applied")
     assert rows_of(adjusted) == [

@@ -5,7 +5,7 @@ import pytest
 from dockcast.search.embedders import ModelEmbedder, WordEmbedder
 from dockcast.search.index import EmbedderMismatchError, MissingIndexError, SearchIndex
 from dockcast.search.stand_ins import TRIGRAM_EMBEDDER
-from dockcast.sources.catalog import KNOWLEDGE_BASE
+from dockcast.sources.catalog import KNOWLEDGE_BASE, bootstrap
 from dockcast.sources.tables import Table
 from tests.helpers import Stopped, frame, rows_of, stop_before_commit
 
@@ -69,7 +69,8 @@ def test_only_new_or_changed_text_reaches_the_model(spark, store):
 
     index = SearchIndex(store, ModelEmbedder("counting", 2, lambda: model))
     index.create_if_absent(documents(spark, a="x", b="y", c="z"))
-    feed = changes(spark, ("a", "x", "update", 1), ("b", "y2", "update", 1), ("c", "z", "delete", 2), ("d", "w", "insert", 2))
+    rows = [("a", "x", "update", 1), ("b", "y2", "update", 1), ("c", "z", "delete", 2), ("d", "w", "insert", 2)]
+    feed = changes(spark, *rows)
     assert index.apply_changes(feed) == {"rows": 4, "deleted": 1, "embedded": 2}
     assert index.apply_changes(feed) == {"rows": 0, "deleted": 0, "embedded": 0}
     assert calls.value == 3 + 2
@@ -97,6 +98,16 @@ def test_sync_repairs_an_index_that_was_written_from_elsewhere(spark, store):
     assert texts_of(index) == {"a": "x", "b": "y"}
 
 
+def test_sync_notices_that_its_source_was_created_anew(spark, store):
+    index = SearchIndex(store)
+    for texts in ({"a": "x"}, {"b": "y"}):
+        _, source = bootstrap(store, recreate_documents=True)
+        assert source.read().isEmpty()
+        source.replace(documents(spark, **texts))
+        index.sync(source)
+        assert texts_of(index) == texts
+
+
 def test_filters_apply_before_ranking(spark, store):
     rows = [("a", 1, "A", "warehouse", "dock"), ("b", 1, "B", "warehouse", "dock dock"), ("c", 2, None, "memo", "gate")]
     index = SearchIndex(store).create_if_absent(frame(spark, "kb_documents", [*rows, ("d", 2, None, "memo", "?")]))

@@ -1,10 +1,12 @@
 """Every ready-made query against the SQL that states its result."""
 
+import re
+
 import pytest
 
 from dockcast.portable_sql import has_statement, statement
 from dockcast.registry import all_queries
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
@@ -20,7 +22,9 @@ def test_matches_its_statement(spark, data_dir, name):
 def test_matches_its_statement_on_awkward_rows(spark, awkward_dir, large_plans, name):
     expected = run_sql(awkward_dir, statement(name))
     assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    result = QUERIES[name](spark, awkward_dir)
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -11,9 +11,9 @@ from dockcast.search.scoring import WHOLE_HITS
 from dockcast.search.subcells import Probing
 from dockcast.search.weighted import weighted_search
 from dockcast.sources.inputs import read_input, read_inputs
-from dockcast.sources.search_log import distinct_requests
+from dockcast.sources.search_log import decode_hits, distinct_requests
 from tests.brute_force import DOCUMENTS, BruteForce, direction
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_tables
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of, run_sql, write_tables
 
 SMALL_TILES = Limits(broadcast_requests=0, tile_requests=4, tile_documents=9)
 HIT = ("query_id", "rank", "id", "score")
@@ -53,10 +53,17 @@ def test_both_exact_plans_give_the_same_hits(spark, awkward_dir, store, large_pl
         "weighted_text_search": weighted_search(questions, documents, limits).select(*HIT),
     }
     for name, hits in results.items():
-        assert ("CoGroup" in hits._jdf.queryExecution().toString()) == (limits is SMALL_TILES)
+        assert ("CoGroup" in plan_of(hits)) == (limits is SMALL_TILES)
         assert_same_rows(hits, run_sql(awkward_dir, statement(name)))
 
 
+def test_responses_decode_to_the_hits_that_they_were_made_from(spark, awkward_dir):
+    log = queries.search_responses(spark, awkward_dir).selectExpr("query_id AS request_id", "0 AS asked_at", "response")
+    expected = run_sql(awkward_dir, statement("batch_search"))
+    decoded = decode_hits(log).withColumnRenamed("request_id", "query_id")
+    assert_same_rows(decoded.select(expected.column_names), expected)
+
+
 def test_approximate_search_finds_most_of_the_best(spark, any_dir):
     BruteForce.of_tables(any_dir, LOGGED).check(rows_of(queries.approximate_search(spark, any_dir)), recall=0.9)
 

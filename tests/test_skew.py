@@ -27,7 +27,11 @@ def test_scans_equal_windows(rows):
         after=skew.following("position"),
     )
     over = "OVER (PARTITION BY key ORDER BY position)"
-    expected = [f"coalesce(sum(value) {over}, 0) AS total", f"max(value) {over} AS peak", f"lead(position) {over} AS after"]
+    expected = [
+        f"coalesce(sum(value) {over}, 0) AS total",
+        f"max(value) {over} AS peak",
+        f"lead(position) {over} AS after",
+    ]
     assert_same_rows(scanned, rows.selectExpr("*", *expected))
 
 

@@ -45,7 +45,11 @@ def test_revisions_reach_every_derived_table(spark, awkward_dir, store, deliver,
     capacities = read_input(spark, awkward_dir, "capacities")
     documents, index = store.table(KNOWLEDGE_BASE), SearchIndex(store)
     updates = (update_network_bands, update_knowledge_base, lambda _: index.sync(documents))
-    deliver("forecasts", lambda stream: revisions.follow_revisions(store, stream, capacities, *updates), "knowledge_base")
+
+    def trigger(stream):
+        revisions.follow_revisions(store, stream, capacities, *updates)
+
+    deliver("forecasts", trigger, "knowledge_base")
     assert_same_rows(store.table(FORECAST_DATA).read(), expected("stream_forecast_data"))
     assert_same_rows(store.table(NETWORK_BANDS).read(), expected("stream_network_bands"))
     assert_same_rows(documents.read(), expected("stream_knowledge_base"))
