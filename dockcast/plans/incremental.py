@@ -3,15 +3,17 @@
 Every function can be called again with the same input, after a stop or by mistake, and then changes nothing.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockcast.analytics.network import band_totals
 from dockcast.operators.documents import summary_documents, summary_part, warehouse_documents
-from dockcast.operators.forecasts import CELL, features, latest_revisions
+from dockcast.operators.forecasts import CELL, features, latest_revisions, valid_revisions
 from dockcast.operators.skew import only_matching
-from dockcast.plans.refresh import store_documents
+from dockcast.plans.refresh import store_documents, store_forecasts
+from dockcast.session import materialize
 from dockcast.sources.catalog import FORECAST_DATA, bootstrap
 from dockcast.sources.tables import Store, Table, TableSpec
 
@@ -22,25 +24,42 @@ NETWORK_BANDS = TableSpec(
 )
 
 
-def merge_revisions(store: Store, revisions: DataFrame, capacities: DataFrame) -> Mapping[str, int]:
-    """Merge revisions, in any order and however late, into the forecast table.
+def merge_revisions(store: Store, revisions: DataFrame, capacities: DataFrame) -> int:
+    """Merge revisions, in any order and however late, into the forecast table. Returns the rows written.
 
-    A revision also alters the change of the warehouse's next week, however far ahead that is. So the series of
-    the warehouses concerned are derived again, and the rows that come out different are committed.
+    A revision also alters the change of the warehouse's next week, however far ahead that is. So the features are
+    derived again for the revised stretch of each series, and the rows that come out different are committed.
     """
     table = store.table(FORECAST_DATA).create()
-    stored = table.entries(revisions.select("warehouse")).selectExpr(
-        *CELL, "struct(forecast, capacity, prev_forecast, revision_id) AS before"
-    )
+    if not table.version:
+        return store_forecasts(store, latest_revisions(revisions), capacities)
     newer = "before.revision_id IS NULL AND revision_id IS NOT NULL OR revision_id > before.revision_id"
-    series = latest_revisions(revisions).join(stored, CELL, "full").selectExpr(
-        *CELL, "before", *(f"if({newer}, {name}, before.{name}) AS {name}" for name in ("forecast", "revision_id"))
-    )
-    change_type = """CASE WHEN before IS NULL THEN 'insert'
+    winners = (f"if({newer}, {name}, before.{name}) AS {name}" for name in ("forecast", "revision_id"))
+    stretches = latest_revisions(revisions).join(_stored_around(table, revisions), CELL, "full")
+    change_type = """CASE WHEN precedes THEN NULL
+                          WHEN before IS NULL THEN 'insert'
                           WHEN forecast != before.forecast OR capacity != before.capacity
                             OR NOT prev_forecast <=> before.prev_forecast THEN 'update'
                           WHEN NOT revision_id <=> before.revision_id THEN 'unchanged' END AS change_type"""
-    return table.merge(features(series, capacities).selectExpr("*", change_type).where("change_type IS NOT NULL"))
+    derived = features(stretches.selectExpr(*CELL, "before", "precedes", *winners), capacities)
+    return table.merge(derived.selectExpr("*", change_type).where("change_type IS NOT NULL"))["rows"]
+
+
+def _stored_around(table: Table, revisions: DataFrame) -> DataFrame:
+    """The stored rows from each warehouse's first to its last revised week, and the nearest on either side.
+
+    The weeks outside share one group per side, which shrinks to that nearest row before anything is shuffled.
+    """
+    spans = valid_revisions(revisions).groupBy("warehouse").agg(F.expr("min(week) AS low"), F.expr("max(week) AS high"))
+    values = ("forecast", "capacity", "prev_forecast", "revision_id")
+    return (
+        table.entries()
+        .join(materialize(spans), "warehouse")
+        .selectExpr("*", "least(greatest(week, low - 1L), high + 1L) AS slot", "week < low AS precedes")
+        .groupBy("warehouse", "slot", "precedes")
+        .agg(*(F.expr(f"min_by({name}, abs(week - slot)) AS {name}") for name in ("week", *values)))
+        .selectExpr(*CELL, "precedes", f"struct({', '.join(values)}) AS before")
+    )
 
 
 def follow(
@@ -68,10 +87,9 @@ def update_knowledge_base(store: Store) -> None:
     part = summary_part(n_parts).alias("part")
 
     def revise(changed: DataFrame) -> DataFrame:
-        rows = forecasts.read()
-        covered = only_matching(rows.select("*", part), changed.select("week", part))
-        own = warehouse_documents(only_matching(rows, changed.select(*CELL)))
-        return own.unionByName(summary_documents(covered, n_parts))
+        latest = changed.groupBy(*CELL).agg(F.expr("max_by(struct(*), version) AS row")).select("row.*")
+        covered = only_matching(forecasts.read().select("*", part), changed.select("week", part))
+        return warehouse_documents(latest).unionByName(summary_documents(covered, n_parts))
 
     follow(forecasts, documents, lambda: store_documents(store, n_parts), revise)
 

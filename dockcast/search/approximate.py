@@ -34,6 +34,8 @@ _FEWEST_PER_CELL = 16
 # The exact searches that calibrate the probes: so many requests with filters and as many without.
 _TRIAL_REQUESTS = 128
 _TRIAL_RESULTS = 50
+# Up to this k Spark cuts the copies of a vector before shuffling them. Beyond it they are all kept.
+_LARGEST_GROUP_LIMIT = 1_000
 
 
 def near_best(requests: DataFrame, documents: DataFrame, probing: Probing = Probing()) -> DataFrame:
@@ -73,8 +75,10 @@ def _placed(documents: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _first_copies(members: DataFrame, k: int) -> DataFrame:
-    copy = "row_number() OVER (PARTITION BY hash_a, hash_b, scope ORDER BY id) AS copy"
-    return materialize(members.selectExpr(*PLACE, "id", "embedding", copy).where(f"copy <= {k:d}").drop("copy"))
+    if k <= _LARGEST_GROUP_LIMIT:
+        copy = "row_number() OVER (PARTITION BY hash_a, hash_b, scope ORDER BY id) AS copy"
+        members = members.selectExpr("*", copy).where(f"copy <= {k:d}")
+    return materialize(members.select(*PLACE, "id", "embedding"))
 
 
 def _probe(

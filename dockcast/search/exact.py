@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StructType
 
 from dockcast.functions.embeddings import SUPPLIED_DIMENSION, is_usable
 from dockcast.functions.text import quoted
-from dockcast.schemas import FILTER_COLUMNS, check_filters
+from dockcast.schemas import FILTER_COLUMNS, HIT_COLUMNS, check_filters
 from dockcast.search.scoring import Scoring
 from dockcast.session import materialize, materialize_measured
 
@@ -82,6 +82,14 @@ def nearest(
     return ranked(in_tiles(requests, _searchable(documents, ["scope", *scoring.columns]), ["scope"], scoring, limits))
 
 
+def search_supplied(
+    questions: DataFrame, documents: DataFrame, vectors: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
+    """Whole hits by an outside model's vectors. The texts stay out of the join and are fetched for the hits alone."""
+    hits = nearest(supplied_requests(questions), supplied_documents(documents, vectors), limits=limits)
+    return documents.join(materialize(hits), "id").select("query_id", "rank", "score", *HIT_COLUMNS)
+
+
 def scan_for(requests: pa.Table, documents: DataFrame, scoring: Scoring) -> DataFrame:
     """Each partition's best hits for requests that the caller knows to be few enough to broadcast."""
     filters = [name for name in FILTER_COLUMNS if name in requests.column_names]

@@ -72,20 +72,20 @@ class SearchIndex:
         is read that did not change. Otherwise the two are compared in full.
         """
         head = source.version
-        bookmark = source.bookmark(head) if source.has_change_feed else ""
-        n_built = self._build(source.read(head), source=bookmark, synced_version=1)
-        if n_built is not None:
-            return {"rows": n_built, "deleted": 0, "embedded": n_built}
+        n_built = self._build(source.read(head))
         self._check()
         state = self.table.properties()
         seen = source.version_at(state.get("source"))
-        if seen is None or int(state["synced_version"]) != self.table.version:
+        if n_built is not None:
+            counts = {"rows": n_built, "deleted": 0, "embedded": n_built}
+        elif seen is None or int(state["synced_version"]) != self.table.version:
             counts = self.reconcile(source.read(head))
         elif seen < head:
             feed = source.changes(after=seen)
             counts = self._merge(latest_changes(feed), feed.select("id"), "true")
         else:
             return {"rows": 0, "deleted": 0, "embedded": 0}
+        bookmark = source.bookmark(head) if source.has_change_feed else ""
         self.table.set_properties(source=bookmark, synced_version=self.table.version)
         return counts
 
@@ -113,7 +113,7 @@ class SearchIndex:
             raise EmbedderMismatchError(f"The index takes vectors of {self.embedder.name}, not of {embedder_name}.")
         return exact.nearest(exact.as_requests(questions), self.read(), WHOLE_HITS)
 
-    def _build(self, documents: DataFrame, **properties: object) -> int | None:
+    def _build(self, documents: DataFrame) -> int | None:
         """The number of entries that this call stored, or None if the index was there already."""
         if self.exists():
             return None
@@ -122,7 +122,6 @@ class SearchIndex:
             entries.selectExpr("*", "NULL AS version", "1 AS embedded_in"),
             embedder=self.embedder.name,
             dimension=self.embedder.dimension,
-            **properties,
         )
 
     def _requests(self, questions: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from dockcast.schemas import DOCUMENT
 from dockcast.search import answers, approximate, cells, compact, exact, latent, prompts, stand_ins, weighted
 from dockcast.search.embedders import Embedder, WordEmbedder
 from dockcast.search.index import SearchIndex
-from dockcast.search.scoring import WHOLE_HITS
 from dockcast.sources.inputs import read_input, read_inputs
 from dockcast.sources.search_log import decode_hits, decode_requests, distinct_requests, with_response
 from dockcast.sources.tables import Store, Workspace
@@ -94,8 +93,7 @@ def documents_with_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents nearest to each standing question by the outside model's vectors."""
-    requests = exact.supplied_requests(read_input(spark, data_dir, "questions"))
-    return exact.nearest(requests, documents_with_vectors(spark, data_dir), WHOLE_HITS)
+    return exact.search_supplied(*read_inputs(spark, data_dir, "questions", "kb_documents", "kb_vectors"))
 
 
 def compact_index_search(spark: SparkSession, data_dir: str) -> DataFrame:

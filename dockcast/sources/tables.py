@@ -13,7 +13,8 @@ table at a time.
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -108,10 +109,9 @@ class Table:
         if not all(map(self.store.spark.catalog.tableExists, (self.name, self._log))):
             self._sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {quoted(self.store.location)}")
             self._create_log()
-            self._sql(
-                f"CREATE VIEW IF NOT EXISTS {self.name} TBLPROPERTIES ('table_id' = '{uuid.uuid4().hex}') "
-                f"AS {self._rows_sql()}"
-            )
+            with _unless_overtaken("TABLE_OR_VIEW_ALREADY_EXISTS"):
+                identity = f"TBLPROPERTIES ('table_id' = '{uuid.uuid4().hex}')"
+                self._sql(f"CREATE VIEW IF NOT EXISTS {self.name} {identity} AS {self._rows_sql()}")
         if self.spec.change_feed and not self.has_change_feed:
             self.set_properties(change_feed="true")
         return self
@@ -188,13 +188,11 @@ class Table:
         if not self._log_matches_spec():
             self._recreate_log()
         self.set_properties(**properties)
-        try:
+        with _unless_overtaken("PARTITIONS_ALREADY_EXIST"):
             self._commit(folder, Commit(1, "replace"))
-        except AnalysisException as error:
-            if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
-                raise
-            return None
-        return written["rows"]
+            return written["rows"]
+        self._update_view()
+        return None
 
     def replace(self, rows: DataFrame, **counters: str) -> Mapping[str, int]:
         """Replace the rows and the schema. Returns ``rows``, and how many meet each named SQL condition."""
@@ -318,6 +316,16 @@ class Table:
             ) WHERE age = 1"""
 
 
+@contextmanager
+def _unless_overtaken(condition: str) -> Iterator[None]:
+    """Ignore the error with which the catalog says that another job has just done the same."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() != condition:
+            raise
+
+
 def _base_version(commits: list[Commit]) -> int:
     """The latest commit that holds all rows."""
     return max((commit.version for commit in commits if commit.kind != "merge"), default=0)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.plans.incremental import NETWORK_BANDS, update_knowledge_base, update_network_bands
 from dockcast.schemas import DOCUMENT
-from dockcast.search.queries import SLOTS, documents_with_vectors, snapshot_index
+from dockcast.search.queries import SLOTS, snapshot_index
 from dockcast.session import fresh_folder
 from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE
-from dockcast.sources.inputs import read_input, stream_inbox, stream_input
+from dockcast.sources.inputs import read_input, read_inputs, stream_inbox, stream_input
 from dockcast.sources.tables import Workspace
 from dockcast.streaming import revisions, searches
 
@@ -51,7 +51,7 @@ def stream_question_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The context blocks prepared for the stream of questions."""
     store = Workspace.fresh(spark).store()
     questions = stream_input(spark, data_dir, "questions")
-    searches.prepare_contexts(store, questions, documents_with_vectors(spark, data_dir))
+    searches.prepare_contexts(store, questions, *read_inputs(spark, data_dir, "kb_documents", "kb_vectors"))
     return store.table(searches.QUESTION_CONTEXTS).read()
 
 

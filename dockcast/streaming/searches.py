@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.plans.incremental import follow
-from dockcast.search import exact
+from dockcast.search.exact import search_supplied
 from dockcast.search.index import SearchIndex
 from dockcast.search.prompts import attach_hits, with_context
-from dockcast.search.scoring import WHOLE_HITS
 from dockcast.sources.search_log import decode_requests
 from dockcast.sources.tables import Store, TableSpec
 from dockcast.streaming.triggers import run_available
@@ -35,13 +34,13 @@ def follow_changes(index: SearchIndex, changes: DataFrame) -> None:
     run_available(changes, index.table, index.apply_changes)
 
 
-def prepare_contexts(store: Store, questions: DataFrame, documents: DataFrame) -> None:
-    """Store a context block for each arriving question. Questions and documents bring their ``embedding``."""
+def prepare_contexts(store: Store, questions: DataFrame, documents: DataFrame, vectors: DataFrame) -> None:
+    """Store a context block for each arriving question. The search uses an outside model's vectors."""
     contexts = store.table(QUESTION_CONTEXTS)
 
     def handle(batch: DataFrame) -> None:
         asked = batch.dropDuplicates(["query_id"])
-        hits = exact.nearest(exact.supplied_requests(asked), documents, WHOLE_HITS)
+        hits = search_supplied(asked, documents, vectors)
         blocks = with_context(attach_hits(asked.select("query_id"), hits))
         contexts.insert_new(blocks.drop("hits"))
 

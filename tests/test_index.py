@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
@@ -49,6 +50,15 @@ def test_losing_the_race_to_build_is_no_error(spark, store, step):
     assert texts_of(loser) == {"winner": "x"}
 
 
+def test_concurrent_builds_agree_on_one_index(spark, store):
+    def build(name):
+        return texts_of(SearchIndex(store).create_if_absent(documents(spark, **{name: "x"})))
+
+    with ThreadPoolExecutor(4) as pool:
+        first, *others = pool.map(build, "abcd")
+    assert len(first) == 1 and others == [first] * 3
+
+
 def test_vectors_of_another_embedder_are_refused(spark, store):
     index = SearchIndex(store).create_if_absent(documents(spark, a="x"))
     for other in (WordEmbedder(dimension=64), TRIGRAM_EMBEDDER):

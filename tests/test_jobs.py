@@ -77,9 +77,11 @@ def test_merges_correct_the_next_week_and_ignore_late_revisions(spark, store):
         # The forecast stays, but its newer revision must be remembered for the delivery after it.
         ([(40, "B", 1, 10)], 1),
         ([(30, "B", 1, 77)], 0),
+        ([(50, "A", 5, 61)], 2),
+        ([(51, "A", -9, 1), (52, "A", 99, 1)], 3),
     ]
     for rows, n_written in deliveries:
-        assert merge_revisions(store, frame(spark, "forecasts", rows), capacities)["rows"] == n_written
+        assert merge_revisions(store, frame(spark, "forecasts", rows), capacities) == n_written
     everything = frame(spark, "forecasts", [row for rows, _ in deliveries for row in rows])
     assert_same_rows(table.read(), forecasts.features(forecasts.current_forecasts(everything), capacities))
     assert spark.table(table.name).dtypes == list(FORECAST.items())

@@ -7,7 +7,6 @@ import pytest
 from dockcast.portable_sql import statement
 from dockcast.search import approximate, cells, exact, queries, subcells
 from dockcast.search.exact import Limits
-from dockcast.search.scoring import WHOLE_HITS
 from dockcast.search.subcells import Probing
 from dockcast.search.weighted import weighted_search
 from dockcast.sources.inputs import read_input, read_inputs
@@ -45,10 +44,9 @@ def any_dir(request):
 
 @pytest.mark.parametrize("limits", [Limits(), SMALL_TILES], ids=["broadcast", "tiles"])
 def test_both_exact_plans_give_the_same_hits(spark, awkward_dir, store, large_plans, small_batches, limits):
-    questions, documents = read_inputs(spark, awkward_dir, "questions", "kb_documents")
-    supplied = queries.documents_with_vectors(spark, awkward_dir)
+    questions, documents, vectors = read_inputs(spark, awkward_dir, "questions", "kb_documents", "kb_vectors")
     results = {
-        "vector_search": exact.nearest(exact.supplied_requests(questions), supplied, WHOLE_HITS, limits),
+        "vector_search": exact.search_supplied(questions, documents, vectors, limits),
         "batch_search": queries.snapshot_index(store, awkward_dir).search_all(questions, limits),
         "weighted_text_search": weighted_search(questions, documents, limits).select(*HIT),
     }

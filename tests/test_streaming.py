@@ -9,9 +9,9 @@ from dockcast.plans.incremental import NETWORK_BANDS, update_knowledge_base, upd
 from dockcast.portable_sql import statement
 from dockcast.schemas import DOCUMENT
 from dockcast.search.index import SearchIndex
-from dockcast.search.queries import SLOTS, documents_with_vectors, snapshot_index
+from dockcast.search.queries import SLOTS, snapshot_index
 from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE
-from dockcast.sources.inputs import read_input, stream_inbox
+from dockcast.sources.inputs import read_input, read_inputs, stream_inbox
 from dockcast.streaming import revisions, searches
 from tests.helpers import assert_same_rows, rows_of, run_sql, settings, stop_before_commit
 
@@ -76,8 +76,8 @@ def test_late_changes_neither_override_nor_revive(awkward_dir, store, deliver, e
 
 
 def test_each_question_gets_one_context(spark, awkward_dir, store, deliver, expected):
-    documents = documents_with_vectors(spark, awkward_dir)
-    deliver("questions", lambda stream: searches.prepare_contexts(store, stream, documents), "question_contexts")
+    corpus = read_inputs(spark, awkward_dir, "kb_documents", "kb_vectors")
+    deliver("questions", lambda stream: searches.prepare_contexts(store, stream, *corpus), "question_contexts")
     assert_same_rows(store.table(searches.QUESTION_CONTEXTS).read(), expected("stream_question_contexts"))
 
 
