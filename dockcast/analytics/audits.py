@@ -8,7 +8,8 @@ from dockcast.operators.documents import WAREHOUSE_TYPE
 from dockcast.operators.forecasts import CELL, SERIES, valid_revisions
 from dockcast.schemas import INPUTS
 from dockcast.session import materialize
-from dockcast.sources.tables import Store, TableSpec
+from dockcast.sources.tables import TableSpec
+from dockcast.sources.workspace import Store
 
 FEED_QUARANTINE = TableSpec("forecast_quarantine", {**INPUTS["forecasts"], "outcome": "string"}, ("revision_id",))
 

@@ -8,7 +8,7 @@ from dockcast.operators.queries import current_forecasts, forecast_features
 from dockcast.operators.scenarios import apply_each_scenario, apply_scenarios
 from dockcast.sources.inputs import read_input, read_inputs
 from dockcast.sources.search_log import decode_hits, decode_requests, distinct_requests
-from dockcast.sources.tables import Workspace
+from dockcast.sources.workspace import Workspace
 
 
 def current_loads(spark: SparkSession, data_dir: str) -> DataFrame:

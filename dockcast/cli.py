@@ -23,11 +23,9 @@ from dockcast.session import create_session
 from dockcast.sources.catalog import bootstrap
 from dockcast.sources.demo import demo_network
 from dockcast.sources.inputs import read_input, read_inputs, stream_input
-from dockcast.sources.tables import ENVIRONMENTS, Store, Workspace
+from dockcast.sources.workspace import ENVIRONMENTS, Store, Workspace
 from dockcast.streaming.revisions import follow_revisions, raise_alerts
 
-log = logging.getLogger(__name__)
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -133,8 +131,6 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("Spark has no persistent metastore: tables stored by one command are unknown to the next.")
     return Workspace(spark, options.root, options.workspace)
 
 

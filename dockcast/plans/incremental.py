@@ -15,7 +15,8 @@ from dockcast.operators.skew import only_matching
 from dockcast.plans.refresh import store_documents, store_forecasts
 from dockcast.session import materialize
 from dockcast.sources.catalog import FORECAST_DATA, bootstrap
-from dockcast.sources.tables import Store, Table, TableSpec
+from dockcast.sources.tables import Table, TableSpec
+from dockcast.sources.workspace import Store
 
 NETWORK_BANDS = TableSpec(
     "network_bands",

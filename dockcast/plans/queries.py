@@ -16,7 +16,7 @@ from dockcast.search.index import SearchIndex
 from dockcast.search.queries import SLOTS
 from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE
 from dockcast.sources.inputs import read_inputs
-from dockcast.sources.tables import Store, Workspace
+from dockcast.sources.workspace import Store, Workspace
 
 _REFRESH_INPUTS = ("forecasts", "capacities", "scenario_rules")
 

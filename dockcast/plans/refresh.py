@@ -19,7 +19,7 @@ from dockcast.operators.scenarios import apply_scenarios
 from dockcast.search.embedders import Embedder, WordEmbedder
 from dockcast.search.index import SearchIndex
 from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE, bootstrap
-from dockcast.sources.tables import Store, Workspace
+from dockcast.sources.workspace import Store, Workspace
 
 log = logging.getLogger(__name__)
 

@@ -134,12 +134,11 @@ def _cells_to_visit(centres: Centres, n_cells: int) -> Column:
 
 def _trial_hits(requests: DataFrame, documents: DataFrame, centres: Centres) -> pa.Table:
     """The exact hits of a fixed number of requests, each with its cell's ``rank`` among the request's cells."""
-    turn = f"row_number() OVER (PARTITION BY scope = '{exact.NO_FILTERS}' ORDER BY xxhash64(query_id), query_id)"
-    trials = (
-        requests.withColumns({"k": F.expr(f"least(k, {_TRIAL_RESULTS})"), "turn": F.expr(turn)})
-        .where(f"turn <= {_TRIAL_REQUESTS}")
-        .toArrow()
+    unfiltered, filtered = (
+        requests.where(f"scope {test} '{exact.NO_FILTERS}'").orderBy(F.xxhash64("query_id")).limit(_TRIAL_REQUESTS)
+        for test in ("=", "!=")
     )
+    trials = unfiltered.unionByName(filtered).withColumn("k", F.expr(f"least(k, {_TRIAL_RESULTS})")).toArrow()
     hits = exact.ranked(exact.scan_for(trials, documents, Scoring(("id", "embedding")))).toArrow()
     asked = trials.take(positions_in(hits["query_id"], trials["query_id"]))
     ranks = np.zeros(len(hits), np.int64)

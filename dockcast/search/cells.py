@@ -16,7 +16,8 @@ from dockcast.functions.arrays import let
 from dockcast.search.matrices import add_rows, sum_matrix
 from dockcast.search.vectors import dense_array, normalize, unit_rows
 from dockcast.session import materialize, materialize_measured
-from dockcast.sources.tables import Store, TableSpec
+from dockcast.sources.tables import TableSpec
+from dockcast.sources.workspace import Store
 
 # Bounds the broadcast of the centres, at 256 MB for 64 dimensions. Reached at 275 billion vectors.
 MAX_CENTRE_ELEMENTS = 2**25

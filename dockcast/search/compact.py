@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from dockcast.schemas import FILTER_COLUMNS
 from dockcast.search.vectors import pack
-from dockcast.sources.tables import Store, TableSpec
+from dockcast.sources.tables import TableSpec
+from dockcast.sources.workspace import Store
 
 COMPACT_INDEX = TableSpec("compact_index", {"id": "string", **FILTER_COLUMNS, "embedding": "binary"}, ("id",))
 

@@ -13,7 +13,8 @@ from dockcast.search import exact
 from dockcast.search.embedders import Embedder, WordEmbedder
 from dockcast.search.scoring import WHOLE_HITS
 from dockcast.session import materialize
-from dockcast.sources.tables import Store, Table, TableSpec
+from dockcast.sources.tables import Table, TableSpec
+from dockcast.sources.workspace import Store
 
 log = logging.getLogger(__name__)
 

@@ -18,7 +18,8 @@ from dockcast.search.embedders import Embedder, Encoder, WordEmbedder, unit_floa
 from dockcast.search.matrices import add_product, sum_matrix
 from dockcast.search.vectors import dense_array, sparse_entries
 from dockcast.session import materialize_measured
-from dockcast.sources.tables import Store, TableSpec
+from dockcast.sources.tables import TableSpec
+from dockcast.sources.workspace import Store
 
 WORD_VECTORS = TableSpec("word_vectors", {"slot": "int", "vector": "array<float>"}, ("slot",))
 

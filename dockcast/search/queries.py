@@ -13,7 +13,7 @@ from dockcast.search.embedders import Embedder, WordEmbedder
 from dockcast.search.index import SearchIndex
 from dockcast.sources.inputs import read_input, read_inputs
 from dockcast.sources.search_log import decode_hits, decode_requests, distinct_requests, with_response
-from dockcast.sources.tables import Store, Workspace
+from dockcast.sources.workspace import Store, Workspace
 
 SLOTS = "map_keys(embedding) AS slots"
 

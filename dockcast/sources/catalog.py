@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from dockcast.functions.text import quoted
 from dockcast.schemas import DOCUMENT, FORECAST
-from dockcast.sources.tables import Store, Table, TableSpec
+from dockcast.sources.tables import Table, TableSpec
+from dockcast.sources.workspace import Store
 
 # The revision behind each row lets a merge recognise revisions that arrive late.
 FORECAST_DATA = TableSpec("forecast_data", FORECAST, ("warehouse", "week"), hidden={"revision_id": "bigint"})

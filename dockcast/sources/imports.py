@@ -10,7 +10,8 @@ from dockcast.operators.changes import FIELDS
 from dockcast.schemas import DOCUMENT
 from dockcast.session import materialize
 from dockcast.sources.catalog import KNOWLEDGE_BASE
-from dockcast.sources.tables import Store, TableSpec
+from dockcast.sources.tables import TableSpec
+from dockcast.sources.workspace import Store
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from dockcast.schemas import HIT_COLUMNS
 from dockcast.session import fresh_folder
 from dockcast.sources import catalog, export, imports, search_log, uploads
 from dockcast.sources.inputs import conform, read_input
-from dockcast.sources.tables import Workspace
+from dockcast.sources.workspace import Workspace
 
 
 def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:

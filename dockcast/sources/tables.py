@@ -16,20 +16,22 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.text import quoted
 from dockcast.operators.changes import compare
 from dockcast.operators.skew import only_matching
 from dockcast.schemas import Columns, ddl
-from dockcast.session import fresh_folder, materialize, write_measured
+from dockcast.session import materialize, write_measured
+from dockcast.sources.files import make_folder
 from dockcast.sources.inputs import conform
 
-ENVIRONMENTS = ("dev", "acc", "prod")
+if TYPE_CHECKING:
+    from dockcast.sources.workspace import Store
 
 # Readers reconcile at most this many merges; then they are folded into a new base.
 MERGES_PER_BASE = 16
@@ -53,49 +55,10 @@ class Commit(NamedTuple):
     kind: str
 
 
-@dataclass(frozen=True)
-class Store:
-    """A schema in the catalog and the folder that holds its tables' files."""
-
-    spark: SparkSession
-    schema: str
-    location: str
-
-    def table(self, spec: TableSpec) -> "Table":
-        return Table(self, spec)
-
-
-@dataclass(frozen=True)
-class Workspace:
-    """A deployment's root folder and name. Each environment has the schema ``<name>_<environment>``."""
-
-    spark: SparkSession
-    root: str
-    name: str = "planning"
-
-    def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
-            raise ValueError(f"A workspace name consists of letters, digits and underscores: {self.name!r}")
-        # The catalog and the file writer would resolve a relative path against different folders.
-        if not re.match(r"/|[\w+.-]+:/", self.root):
-            raise ValueError(f"A workspace root is an absolute path or a URI: {self.root!r}")
-
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> "Workspace":
-        """An empty workspace in the shared folder, for runs that must not touch a deployment's tables."""
-        return cls(spark, fresh_folder(spark, "workspace"), f"planning_{uuid.uuid4().hex[:12]}")
-
-    def store(self, environment: str = "dev") -> Store:
-        if environment not in ENVIRONMENTS:
-            raise ValueError(f"Unknown environment {environment!r}; choose from {', '.join(ENVIRONMENTS)}.")
-        schema = f"{self.name}_{environment}"
-        return Store(self.spark, schema, f"{self.root}/{schema}")
-
-
 class Table:
     """One stored table. Its key columns are never null and identify a row."""
 
-    def __init__(self, store: Store, spec: TableSpec) -> None:
+    def __init__(self, store: "Store", spec: TableSpec) -> None:
         self.store = store
         self.spec = spec
         self.name = f"{store.schema}.{spec.name}"
@@ -103,15 +66,16 @@ class Table:
         self._folder = f"{store.location}/{spec.name}"
         self._stored = {**spec.columns, **spec.hidden, "change_type": "string"}
         self._sql = store.spark.sql
+        self._define = store.define
 
     def create(self) -> "Table":
         """Create the schema and the table if absent, and turn the change feed on if the table has one."""
         if not all(map(self.store.spark.catalog.tableExists, (self.name, self._log))):
-            self._sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {quoted(self.store.location)}")
+            self._define(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {quoted(self.store.location)}")
             self._create_log()
             with _unless_overtaken("TABLE_OR_VIEW_ALREADY_EXISTS"):
                 identity = f"TBLPROPERTIES ('table_id' = '{uuid.uuid4().hex}')"
-                self._sql(f"CREATE VIEW IF NOT EXISTS {self.name} {identity} AS {self._rows_sql()}")
+                self._define(f"CREATE VIEW IF NOT EXISTS {self.name} {identity} AS {self._rows_sql()}")
         if self.spec.change_feed and not self.has_change_feed:
             self.set_properties(change_feed="true")
         return self
@@ -119,15 +83,15 @@ class Table:
     def drop(self) -> None:
         """Take the table out of the catalog. Its files stay."""
         if self.store.spark.catalog.databaseExists(self.store.schema):
-            self._sql(f"DROP VIEW IF EXISTS {self.name}")
-            self._sql(f"DROP TABLE IF EXISTS {self._log}")
+            self._define(f"DROP VIEW IF EXISTS {self.name}")
+            self._define(f"DROP TABLE IF EXISTS {self._log}")
 
     def properties(self) -> dict[str, str]:
         return dict(self._sql(f"SHOW TBLPROPERTIES {self.name}").collect())
 
     def set_properties(self, **properties: object) -> None:
         pairs = ", ".join(f"{quoted(key)} = {quoted(str(value))}" for key, value in properties.items())
-        self._sql(f"ALTER VIEW {self.name} SET TBLPROPERTIES ({pairs})")
+        self._define(f"ALTER VIEW {self.name} SET TBLPROPERTIES ({pairs})")
 
     @property
     def has_change_feed(self) -> bool:
@@ -257,14 +221,15 @@ class Table:
         return rows, self.entries(rows.select(*self.spec.key)).where("change_type != 'delete'")
 
     def _create_log(self) -> None:
-        self._sql(
+        make_folder(self.store.spark, self._folder)
+        self._define(
             f"""CREATE TABLE IF NOT EXISTS {self._log} ({ddl(self._stored)}) USING parquet
                 PARTITIONED BY (commit_version bigint, commit_kind string) LOCATION {quoted(self._folder)}"""
         )
 
     def _recreate_log(self) -> None:
         # The log is external: dropping it forgets the old commits and leaves their files.
-        self._sql(f"DROP TABLE {self._log}")
+        self._define(f"DROP TABLE {self._log}")
         self._create_log()
         self.set_properties(table_id=uuid.uuid4().hex)
 
@@ -284,7 +249,7 @@ class Table:
         return folder, write_measured(conform(entries, self._stored), folder, **aggregates)
 
     def _commit(self, folder: str, commit: Commit) -> None:
-        self._sql(
+        self._define(
             f"""ALTER TABLE {self._log} ADD
                 PARTITION (commit_version = {commit.version}, commit_kind = '{commit.kind}')
                 LOCATION {quoted(folder)}"""
@@ -292,7 +257,7 @@ class Table:
         self._update_view()
 
     def _update_view(self) -> None:
-        self._sql(f"ALTER VIEW {self.name} AS {self._rows_sql()}")
+        self._define(f"ALTER VIEW {self.name} AS {self._rows_sql()}")
 
     def _rows_sql(self, version: int | None = None) -> str:
         columns = ", ".join(self.spec.columns)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.parsing import csv_fields, unit_count, whole_number
 from dockcast.session import materialize
-from dockcast.sources.tables import Store, TableSpec
+from dockcast.sources.tables import TableSpec
+from dockcast.sources.workspace import Store
 
 UPLOAD_COLUMNS = {"week": "int", "warehouse": "string", "forecast": "int"}
 

@@ -13,7 +13,7 @@ from dockcast.search.queries import SLOTS, snapshot_index
 from dockcast.session import fresh_folder
 from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE
 from dockcast.sources.inputs import read_input, read_inputs, stream_inbox, stream_input
-from dockcast.sources.tables import Workspace
+from dockcast.sources.workspace import Workspace
 from dockcast.streaming import revisions, searches
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dockcast.operators.forecasts import CELL, loads, valid_revisions
 from dockcast.plans.incremental import merge_revisions
 from dockcast.sources.catalog import FORECAST_DATA
-from dockcast.sources.tables import Store, TableSpec
+from dockcast.sources.tables import TableSpec
+from dockcast.sources.workspace import Store
 from dockcast.streaming.triggers import run_available
 
 OVERFLOW_ALERTS = TableSpec(

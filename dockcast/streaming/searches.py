@@ -8,7 +8,8 @@ from dockcast.search.exact import search_supplied
 from dockcast.search.index import SearchIndex
 from dockcast.search.prompts import attach_hits, with_context
 from dockcast.sources.search_log import decode_requests
-from dockcast.sources.tables import Store, TableSpec
+from dockcast.sources.tables import TableSpec
+from dockcast.sources.workspace import Store
 from dockcast.streaming.triggers import run_available
 
 QUESTION_CONTEXTS = TableSpec(

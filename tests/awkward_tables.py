@@ -14,8 +14,8 @@ START = datetime(2026, 10, 25)
 WORDS = "dock gate week capacity Überlauf pallets 30 x_y ½ é exceed Which ,, — 倉庫 😀".split()
 
 
-def write_awkward_tables(folder):
-    rng = random.Random(7)
+def write_awkward_tables(folder, seed=7):
+    rng = random.Random(seed)
     documents = _documents(rng)
     return write_tables(
         folder,

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from dockcast.session import create_session
-from dockcast.sources.tables import Workspace
+from dockcast.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
 from tests.helpers import settings, write_tables
 

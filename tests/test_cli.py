@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 import pytest
 
 from dockcast.cli import main
@@ -23,9 +27,15 @@ def test_generate(awkward_dir, stored, capsys):
     assert "forecast_rows=24" in capsys.readouterr().out
 
 
-def test_generate_the_demo_network(stored, capsys):
-    main(["generate", *stored])
-    assert "forecast_rows=300, documents={'warehouse': 300, 'network_summary': 10}" in capsys.readouterr().out
+def test_the_demo_network_generated_by_one_process_is_found_by_another(stored, tmp_path, capsys):
+    command = [sys.executable, "-m", "dockcast", "generate", "--end-week", "32", *stored]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(map(os.path.abspath, sys.path))}
+    printed = subprocess.check_output(command, cwd=tmp_path, env=environment, text=True, timeout=600)
+    assert "forecast_rows=300, documents={'warehouse': 300, 'network_summary': 10}" in printed
+    main(["search", "capacity", "--week", "32", "--warehouse", "Münster", *stored])
+    assert "Week 32 - Warehouse Münster" in capsys.readouterr().out
+    main(["generate", "--end-week", "32", *stored])
+    assert "index_entries={'rows': 0" in capsys.readouterr().out
 
 
 def test_catching_up_twice_does_the_work_once(awkward_dir, stored, capsys):

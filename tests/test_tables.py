@@ -6,7 +6,8 @@ from pyspark.errors import PySparkException
 from dockcast.sources import tables
 from dockcast.sources.catalog import KNOWLEDGE_BASE, bootstrap
 from dockcast.sources.inputs import conform
-from dockcast.sources.tables import Table, TableSpec, Workspace
+from dockcast.sources.tables import Table, TableSpec
+from dockcast.sources.workspace import Workspace
 from tests.helpers import frame, rows_of
 
 COLUMNS = {"id": "int", "label": "string"}
