@@ -130,13 +130,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
+def splittable_join(frame: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored table such that adaptive execution can split a key that is frequent in ``frame``.
+
+    Spark leaves a skewed key whole when a later window or aggregate could reuse the join's partitioning. Joining on
+    the keys' hash as well rules that out and changes no row.
+    """
+    # As text, so that equal numbers of different widths get the same hash.
+    key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)}) AS _hash"
+    left, right = (side.selectExpr("*", key_hash) for side in (frame, table))
+    joined = left.join(right, [*keys, "_hash"], how).drop("_hash")
+    return joined.select(*dict.fromkeys([*frame.columns, *joined.columns]))
+
+
 def only_matching(frame: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``frame`` that agree with some row of ``keys`` in all its columns.
 
     The keys are made distinct and stored first. From their true size Spark sees when it can filter the scan with
-    them instead of shuffling ``frame``, and otherwise it is free to split a frequent key.
+    them instead of shuffling ``frame``.
     """
-    return frame.join(materialize(keys.distinct()), keys.columns, "left_semi").select(*frame.columns)
+    return splittable_join(frame, materialize(keys.distinct()), keys.columns, "left_semi")
 
 
 def _in_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:

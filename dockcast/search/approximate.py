@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.operators.skew import only_matching
+from dockcast.operators.skew import only_matching, splittable_join
 from dockcast.schemas import FILTER_COLUMNS
 from dockcast.search import exact
-from dockcast.search.cells import Centres, rough_centres, training_copy
+from dockcast.search.cells import Centres, TrainingSet, rough_centres
 from dockcast.search.scoring import Scoring
 from dockcast.search.subcells import PLACE, WHOLE_SCOPE, Probing, descend
 from dockcast.search.vectors import positions_in, unit_rows
@@ -40,23 +40,24 @@ _LARGEST_GROUP_LIMIT = 1_000
 
 def near_best(requests: DataFrame, documents: DataFrame, probing: Probing = Probing()) -> DataFrame:
     """Like :func:`dockcast.search.exact.nearest`, finding nearly all of the exact hits."""
-    documents, n_documents = training_copy(documents.select("id", *FILTER_COLUMNS, "embedding"))
+    corpus = TrainingSet.of(documents.select("id", *FILTER_COLUMNS, "embedding"))
+    documents = corpus.vectors
     requests, asked = materialize_measured(exact.with_scope(requests), largest_k="max(k)")
-    if not (n_documents and asked["rows"]):
+    if not (corpus.size and asked["rows"]):
         return exact.nearest(requests.limit(0), documents)
-    centres = _top_centres(documents, n_documents, probing)
+    centres = _top_centres(corpus, probing)
     members = only_matching(exact.in_every_scope(_placed(documents, centres)), requests.select("scope"))
     return exact.ranked(_probe(requests, documents, _first_copies(members, asked["largest_k"]), centres, probing))
 
 
 def related(documents: DataFrame, k: int = exact.DEFAULT_RESULTS, probing: Probing = Probing()) -> DataFrame:
     """For every document k similar other ones: ``id``, ``rank``, ``related_id`` and ``score``."""
-    documents, n_documents = training_copy(documents.select("id", "embedding"))
-    documents = documents.withColumn("scope", F.lit(exact.NO_FILTERS))
+    corpus = TrainingSet.of(documents.select("id", "embedding"))
+    documents = corpus.vectors.withColumn("scope", F.lit(exact.NO_FILTERS))
     # One more than wanted, since a document usually finds itself.
     requests = documents.selectExpr("id AS query_id", f"{k + 1:d} AS k", "embedding", "scope")
-    if n_documents:
-        centres = _top_centres(documents, n_documents, probing)
+    if corpus.size:
+        centres = _top_centres(corpus, probing)
         hits = _probe(requests, documents, _first_copies(_placed(documents, centres), k + 1), centres, probing)
     else:
         hits = exact.scan_for(requests.toArrow(), documents, Scoring())
@@ -64,8 +65,8 @@ def related(documents: DataFrame, k: int = exact.DEFAULT_RESULTS, probing: Probi
     return exact.ranked(others).selectExpr("query_id AS id", "rank", "id AS related_id", "score")
 
 
-def _top_centres(documents: DataFrame, n_documents: int, probing: Probing) -> Centres:
-    return rough_centres(documents, min(math.isqrt(n_documents), probing.fan_out))
+def _top_centres(corpus: TrainingSet, probing: Probing) -> Centres:
+    return rough_centres(corpus, min(math.isqrt(corpus.size), probing.fan_out))
 
 
 def _placed(documents: DataFrame, centres: Centres) -> DataFrame:
@@ -86,10 +87,10 @@ def _probe(
 ) -> DataFrame:
     """The best hits of each cell that a request visits. ``members`` are the documents by scope and cell."""
     wide_scopes, sizes = materialize_measured(_wide_scopes(members, centres), fullest="coalesce(max(fullest), 0)")
-    members = members.join(wide_scopes.select("scope", "fullest"), "scope", "left").selectExpr(
+    members = splittable_join(members, wide_scopes.select("scope", "fullest"), ["scope"], "left").selectExpr(
         "scope", f"if(fullest IS NULL, {WHOLE_SCOPE}, cell) AS cell", "id", "embedding"
     )
-    requests = requests.join(wide_scopes.select("scope", "empty_cells"), "scope", "left")
+    requests = splittable_join(requests, wide_scopes.select("scope", "empty_cells"), ["scope"], "left")
     trial_hits = _trial_hits(requests.where("empty_cells IS NOT NULL"), documents, centres)
     visits = _cells_to_visit(centres, probing.cells_needed(trial_hits))
     requests = materialize(requests.select("query_id", "k", "embedding", "scope", visits.alias("cells")))

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.functions.arrays import let
+from dockcast.functions.arrays import fence, let
+from dockcast.functions.draws import uniform_fraction
 from dockcast.search.matrices import add_rows, sum_matrix
 from dockcast.search.vectors import dense_array, normalize, unit_rows
 from dockcast.session import materialize, materialize_measured
@@ -30,6 +31,19 @@ CELL_CENTRES = TableSpec("cell_centres", {"cell": "int", "n_vectors": "bigint",
 _MATRIX_CELLS = 2**22
 
 
+class TrainingSet(NamedTuple):
+    """Usable vectors stored evenly, ready to be scanned once per pass, with their number and length."""
+
+    vectors: DataFrame
+    size: int
+    dimension: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame) -> "TrainingSet":
+        copy, found = materialize_measured(vectors.repartition("id"), dimension="max(size(embedding))")
+        return cls(copy, found["rows"], found["dimension"])
+
+
 class Tally(NamedTuple):
     """Per cell the sum and the number of its unit vectors, and how many of all had another cell before."""
 
@@ -72,32 +86,26 @@ class Centres:
         return F.arrow_udf(cells, "int").asNondeterministic()(embedding)
 
 
-def training_copy(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """The vectors stored evenly by ``id``, ready to be scanned once per pass, and their number."""
-    copy, size = materialize_measured(vectors.repartition("id"))
-    return copy, size["rows"]
-
-
-def rough_centres(vectors: DataFrame, count: int, passes: int = 2) -> Centres:
+def rough_centres(training: TrainingSet, count: int, passes: int = 2) -> Centres:
     """Up to ``count`` centres after a fixed number of passes, for one or more vectors."""
-    centres = _seeds(vectors, count)
+    centres = _seeds(training, count)
     for _ in range(passes):
-        centres = centres.moved_to(_tally(vectors, centres).sums, vectors.sparkSession)
+        centres = centres.moved_to(_tally(training.vectors, centres).sums, training.vectors.sparkSession)
     return centres
 
 
 def settled_centres(
-    vectors: DataFrame, count: int, tolerance: float = 0.04, max_passes: int = 50
+    training: TrainingSet, count: int, tolerance: float = 0.04, max_passes: int = 50
 ) -> tuple[Centres, Tally]:
     """Up to ``count`` centres with the tally of their cells, for one or more vectors.
 
     Training ends once at most the share ``tolerance`` of the vectors is nearer to another cell's mean than to its own.
     """
-    centres = _seeds(vectors, count)
-    tally = _tally(vectors, centres)
+    centres = _seeds(training, count)
+    tally = _tally(training.vectors, centres)
     for _ in range(max_passes):
-        means = centres.moved_to(tally.sums, vectors.sparkSession)
-        next_tally = _tally(vectors, means, previous=centres)
+        means = centres.moved_to(tally.sums, training.vectors.sparkSession)
+        next_tally = _tally(training.vectors, means, previous=centres)
         if next_tally.n_moved <= tolerance * tally.sizes.sum():
             break
         centres, tally = means, next_tally
@@ -112,13 +120,13 @@ def store_cells(store: Store, vectors: DataFrame) -> DataFrame:
     """
     spark = store.spark
     members, centre_table = store.table(CELL_VECTORS).create(), store.table(CELL_CENTRES).create()
-    vectors, n_vectors = training_copy(vectors.select("id", "embedding"))
-    if not n_vectors:
+    training = TrainingSet.of(vectors.select("id", "embedding"))
+    if not training.size:
         for table in (members, centre_table):
             table.replace(table.read().limit(0))
         return members.read()
 
-    centres, (sums, sizes, _) = settled_centres(vectors, math.isqrt(n_vectors - 1) + 1)
+    centres, (sums, sizes, _) = settled_centres(training, math.isqrt(training.size - 1) + 1)
     mean_directions = spark.sparkContext.broadcast(normalize(sums))
 
     @F.arrow_udf("cell int, similarity double")
@@ -128,7 +136,7 @@ def store_cells(store: Store, vectors: DataFrame) -> DataFrame:
         similarities = (rows * mean_directions.value[cells]).sum(axis=1)
         return pa.StructArray.from_arrays([cells.astype(np.int32), similarities], ["cell", "similarity"])
 
-    assigned = materialize(vectors.withColumn("place", placed("embedding")).select("*", "place.*"))
+    assigned = materialize(training.vectors.withColumn("place", placed("embedding")).select("*", "place.*"))
     members.replace(assigned.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id"))
     used = np.flatnonzero(sizes)
     means = {"cell": used, "n_vectors": sizes[used], "centre": dense_array(sums[used] / sizes[used, None])}
@@ -141,18 +149,20 @@ def _on_grid(unit_vectors: np.ndarray) -> np.ndarray:
     return np.rint(unit_vectors * 2**24) / 2**24
 
 
-def _seeds(vectors: DataFrame, count: int) -> Centres:
-    """The distinct directions with the lowest hashes, so that copies of a vector count once."""
-    dimension = vectors.selectExpr("size(embedding)").first()[0]
+def _seeds(training: TrainingSet, count: int) -> Centres:
+    """The distinct directions with the lowest draws, so that copies of a vector count once."""
+    count = min(count, MAX_CENTRE_ELEMENTS // training.dimension)
     scale = "32767D / greatest(array_max(embedding), -array_min(embedding))"
     direction = let("scale", scale, "transform(embedding, element -> smallint(rint(element * scale)))")
-    directions = (
-        vectors.selectExpr(f"{direction} AS direction")
-        .distinct()
-        .orderBy(F.xxhash64("direction"))
-        .limit(min(count, MAX_CENTRE_ELEMENTS // dimension))
-    )
-    return Centres(vectors.sparkSession, unit_rows(directions.toArrow()["direction"].combine_chunks()))
+    drawn = training.vectors.selectExpr(f"{fence(direction)} AS direction")
+    drawn = drawn.withColumn("draw", uniform_fraction(0, "seed", "direction"))
+    # Only draws under a bound are shuffled and sorted. It rises if copies leave too few directions under it.
+    bound = 4 * count / training.size
+    while True:
+        lowest = drawn.where(f"draw < {bound}D").distinct().orderBy("draw").limit(count).toArrow()
+        if len(lowest) == count or bound >= 1:
+            return Centres(drawn.sparkSession, unit_rows(lowest["direction"].combine_chunks()))
+        bound *= 16
 
 
 def _tally(vectors: DataFrame, centres: Centres, previous: Centres | None = None) -> Tally:

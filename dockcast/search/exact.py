@@ -83,10 +83,15 @@ def nearest(
 
 
 def search_supplied(
-    questions: DataFrame, documents: DataFrame, vectors: DataFrame, limits: Limits = Limits()
+    questions: DataFrame,
+    documents: DataFrame,
+    vectors: DataFrame,
+    limits: Limits = Limits(),
+    dimension: int = SUPPLIED_DIMENSION,
 ) -> DataFrame:
     """Whole hits by an outside model's vectors. The texts stay out of the join and are fetched for the hits alone."""
-    hits = nearest(supplied_requests(questions), supplied_documents(documents, vectors), limits=limits)
+    requests = supplied_requests(questions, dimension)
+    hits = nearest(requests, supplied_documents(documents, vectors, dimension), limits=limits)
     return documents.join(materialize(hits), "id").select("query_id", "rank", "score", *HIT_COLUMNS)
 
 

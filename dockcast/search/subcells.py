@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.draws import uniform_fraction
-from dockcast.operators.skew import only_matching
+from dockcast.operators.skew import only_matching, splittable_join
 from dockcast.search import exact
 from dockcast.search.scoring import Scoring
 from dockcast.session import materialize, materialize_measured
@@ -63,7 +63,7 @@ def descend(
         if not found["rows"]:
             break
         members, leaders = _divide(members, crowded, level, probing)
-        entering = routes.join(crowded, PLACE, "left_semi")
+        entering = splittable_join(routes, crowded, PLACE, "left_semi")
 
         trials = only_matching(entering, known_hits.select("query_id"))
         in_order = _nearest_leaders(trials, leaders, str(_ALL), probing)
@@ -77,7 +77,7 @@ def descend(
 
 def _divide(members: DataFrame, crowded: DataFrame, level: int, probing: Probing) -> tuple[DataFrame, DataFrame]:
     """The members moved from crowded cells into subcells, and the leaders of the subcells that are in use."""
-    inside = members.join(crowded, PLACE)
+    inside = splittable_join(members, crowded, PLACE)
     share = f"least({probing.fan_out} / n_members, {_FEWEST_SUBCELLS} / {probing.crowded})"
     leaders = materialize(
         inside.withColumn("draw", uniform_fraction(level, "leader", "id"))

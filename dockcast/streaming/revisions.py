@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.operators.forecasts import CELL, loads, valid_revisions
+from dockcast.operators.forecasts import CELL, valid_revisions, with_status
+from dockcast.operators.skew import splittable_join
 from dockcast.plans.incremental import merge_revisions
 from dockcast.sources.catalog import FORECAST_DATA
 from dockcast.sources.tables import TableSpec
@@ -44,8 +45,10 @@ def raise_alerts(store: Store, revisions: DataFrame, capacities: DataFrame) -> N
     alerts = store.table(OVERFLOW_ALERTS)
 
     def handle(batch: DataFrame) -> None:
+        # Every revision counts here, so a busy warehouse reaches the join with all its rows.
+        judged = splittable_join(valid_revisions(batch), capacities.where("capacity > 0"), ["warehouse"])
         first_seen = (
-            loads(valid_revisions(batch), capacities)
+            with_status(judged)
             .where("forecast > capacity")
             .groupBy(*CELL, F.expr("status AS severity"), "capacity")
             .agg(F.expr("min(revision_id) AS revision_id"), F.expr("min_by(forecast, revision_id) AS forecast"))

@@ -3,7 +3,8 @@
 import pytest
 
 from dockcast.operators import skew
-from tests.helpers import assert_same_rows
+from dockcast.session import materialize
+from tests.helpers import assert_same_rows, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("large_plans")
 
@@ -63,3 +64,19 @@ def test_lookup_equals_a_left_join_and_spreads_a_hot_key(spark, rows):
     assert_same_rows(found, rows.join(table, "key", "left"))
     placed = found.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert placed[placed.key == 50].task.nunique() > 1
+
+
+def test_a_hot_key_is_split_even_before_an_aggregate_on_it(spark, rows):
+    table = materialize(spark.range(100).selectExpr("int(id) AS key", "id * id AS square"))
+    low_thresholds = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, low_thresholds):
+        split, plain = (
+            joined.groupBy("key").max("position", "square")
+            for joined in (skew.splittable_join(rows, table, ["key"]), rows.join(table, "key"))
+        )
+        assert sorted(split.collect()) == sorted(plain.collect())
+    assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
