@@ -14,7 +14,7 @@ from dockcast.plans.incremental import update_knowledge_base, update_network_ban
 from dockcast.plans.refresh import Publishing, refresh, refresh_from_seed
 from dockcast.registry import all_queries
 from dockcast.schemas import FILTER_COLUMNS
-from dockcast.search.answers import ask
+from dockcast.search.answers import ask, store_answers
 from dockcast.search.embedders import WordEmbedder
 from dockcast.search.exact import DEFAULT_RESULTS
 from dockcast.search.index import SearchIndex
@@ -78,8 +78,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--summary-parts", type=int, default=1, help="documents per weekly summary")
     command("catch-up", _catch_up, data, stored)
     command("search", _search, question, stored)
-    answer = command("ask", _ask, question, stored)
-    answer.add_argument("--model", type=pkgutil.resolve_name, required=True, metavar="MODULE:NAME")
+    for answering in (command("ask", _ask, question, stored), command("answer", _answer, data, stored)):
+        answering.add_argument("--model", type=pkgutil.resolve_name, required=True, metavar="MODULE:NAME")
     return parser
 
 
@@ -130,6 +130,12 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     print(ask(index, options.question, options.model, options.num_results, _filters(options)))
 
 
+def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Answer all standing questions with a language model and store the answers."""
+    index = SearchIndex(_store(spark, options), options.embedder)
+    store_answers(index, read_input(spark, options.data, "questions"), options.model).show(truncate=60)
+
+
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
     return Workspace(spark, options.root, options.workspace)
 

@@ -71,22 +71,19 @@ def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: S
     group = ", ".join(keys)
     across = f"PARTITION BY {group} ORDER BY _block"
     within = f"PARTITION BY {group}, _block ORDER BY {', '.join(order)}"
+    # Only a block's first and last group can reach into another block, so both broadcasts hold two rows per partition.
+    edges = blocks.groupBy("_block").agg(F.expr(f"inline(array(min(struct({group})), max(struct({group}))))"))
+    carried = (f"{s.across.format(summary=name, window=across)} AS _carry_{name}" for name, s in scans.items())
     carries = (
-        blocks.groupBy(*keys, "_block")
+        blocks.join(F.broadcast(edges), [*keys, "_block"], "left_semi")
+        .groupBy(*keys, "_block")
         .agg(*(F.expr(f"{s.summary} AS {name}") for name, s in scans.items()))
-        .selectExpr(
-            *keys,
-            "_block",
-            f"count(*) OVER (PARTITION BY {group}) AS _n_blocks",
-            *(f"{s.across.format(summary=name, window=across)} AS _carry_{name}" for name, s in scans.items()),
-        )
-        .where("_n_blocks > 1")
+        .selectExpr(*keys, "_block", *carried)
     )
     results = (
         f"{s.combine.format(within=s.within.format(window=within), carry=f'_carry_{name}')} AS {name}"
         for name, s in scans.items()
     )
-    # Only a block's first and last group can reach into another block: at most two carries per partition.
     return blocks.join(F.broadcast(carries), [*keys, "_block"], "left").selectExpr(*frame.columns, *results)
 
 

@@ -13,7 +13,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job or a batch of a stream compiles more than the hundred classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation costs more than planning the query.
@@ -68,7 +67,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     Besides surviving the loss of executors, the copy has a true size, from which Spark decides
     whether to broadcast it, and later readers scan only the columns that they need.
     """
-    return materialize_measured(frame)[0]
+    folder = fresh_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

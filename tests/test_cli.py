@@ -20,6 +20,8 @@ def test_refresh_then_search_and_ask(awkward_dir, stored, capsys):
     model = "dockcast.search.stand_ins:FIRST_LINE_MODEL"
     main(["ask", "capacity", "--week", "51", "--warehouse", "Hub", "--model", model, *stored])
     assert capsys.readouterr().out == "[1] Type: warehouse | Warehouse: Hub | Week: 51\n"
+    main(["answer", "--data", awkward_dir, "--model", model, *stored])
+    assert "stand-in-first-line" in capsys.readouterr().out
 
 
 def test_generate(awkward_dir, stored, capsys):

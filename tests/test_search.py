@@ -45,13 +45,14 @@ def any_dir(request):
 @pytest.mark.parametrize("limits", [Limits(), SMALL_TILES], ids=["broadcast", "tiles"])
 def test_both_exact_plans_give_the_same_hits(spark, awkward_dir, store, large_plans, small_batches, limits):
     questions, documents, vectors = read_inputs(spark, awkward_dir, "questions", "kb_documents", "kb_vectors")
-    results = {
-        "vector_search": exact.search_supplied(questions, documents, vectors, limits),
-        "batch_search": queries.snapshot_index(store, awkward_dir).search_all(questions, limits),
-        "weighted_text_search": weighted_search(questions, documents, limits).select(*HIT),
-    }
+    with mock.patch.object(exact, "in_tiles", wraps=exact.in_tiles) as in_tiles:
+        results = {
+            "vector_search": exact.search_supplied(questions, documents, vectors, limits),
+            "batch_search": queries.snapshot_index(store, awkward_dir).search_all(questions, limits),
+            "weighted_text_search": weighted_search(questions, documents, limits).select(*HIT),
+        }
+    assert in_tiles.call_count == (len(results) if limits is SMALL_TILES else 0)
     for name, hits in results.items():
-        assert ("CoGroup" in plan_of(hits)) == (limits is SMALL_TILES)
         assert_same_rows(hits, run_sql(awkward_dir, statement(name)))
 
 
@@ -81,7 +82,7 @@ def test_cells_of_several_levels_find_most_of_the_best(spark, request, folder):
     folder = request.getfixturevalue(folder)
     asked = distinct_requests(read_input(spark, folder, "search_log")).withColumnRenamed("request_id", "query_id")
     documents = queries.documents_with_vectors(spark, folder)
-    probing = Probing(fan_out=6, crowded=documents.count() // 20)
+    probing = Probing(fan_out=6, crowded=documents.count() // 50)
     with mock.patch.object(subcells, "_divide", wraps=subcells._divide) as divide:
         hits = rows_of(approximate.near_best(exact.supplied_requests(asked), documents, probing).select(*HIT))
     assert divide.call_count >= 2
