@@ -141,7 +141,9 @@ def unit_floats(matrix: np.ndarray) -> pa.Array:
 
 def _computed_once(function: Callable, result_type: str, text: Column | str) -> Column:
     # Otherwise Spark copies the call into any filter on its result, and every text is embedded twice.
-    return F.arrow_udf(function, result_type).asNondeterministic()(text)
+    call = F.arrow_udf(function, result_type).asNondeterministic()
+    # Spark tolerates malformed bytes in a string, but Python would fail the task on them.
+    return call(F.make_valid_utf8(text))
 
 
 def _split_at_ascii_separators(texts: pa.Array) -> pa.Array:

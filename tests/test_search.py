@@ -2,6 +2,7 @@ import math
 from unittest import mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from dockcast.portable_sql import statement
@@ -115,6 +116,7 @@ def test_cells_are_stored_with_their_centres_and_do_not_depend_on_partitioning(s
     stored = cells.store_cells(store, vectors)
     sizes = store.table(cells.CELL_CENTRES).read().select("cell", "n_vectors")
     assert rows_of(sizes) == rows_of(stored.groupBy("cell").count())
+    assert all(pq.read_table(file)["cell"].to_pandas().is_monotonic_increasing for file in stored.inputFiles())
     assert_same_rows(cells.store_cells(store, vectors.repartition(7)), stored)
 
 
