@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     from_seed.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for job in (from_feed, from_seed):
         job.add_argument("--end-week", type=int, default=current_week(), help="today's ISO week by default")
-        job.add_argument("--summary-parts", type=int, default=1, help="documents per weekly summary")
+        job.add_argument("--summary-parts", type=int, help="documents per weekly summary; one if it fits")
     command("catch-up", _catch_up, data, stored)
     command("search", _search, question, stored)
     for answering in (command("ask", _ask, question, stored), command("answer", _answer, data, stored)):

@@ -47,6 +47,9 @@ Underutilised warehouses:
 {underutilised}"""
 PART_LAYOUT = " (part {part} of {n_parts})"
 
+# A summary is one value, which tasks copy several times over. Beyond this size it is made in parts.
+SUMMARY_BYTES = 64 * 2**20
+
 _BAND_MEMBERS = {
     "over_capacity": "if(band = 'over', warehouse, NULL)",
     "near_capacity": "if(band = 'near', warehouse, NULL)",
@@ -91,6 +94,14 @@ def network_summaries(featured: DataFrame, n_parts: int = 1) -> DataFrame:
     return names.withColumn("text", fill(SUMMARY_LAYOUT, part=part, **lists)).select("week", "part", "text")
 
 
+def parts_needed(featured: DataFrame, part_bytes: int = SUMMARY_BYTES) -> int:
+    """How many parts the fullest week's summary takes: a power of two, so that it seldom changes between runs."""
+    listed = _band_members(featured).where("band IS NOT NULL")
+    weeks = listed.groupBy("week").agg(F.expr("sum(octet_length(warehouse) + 2) AS n_bytes"))
+    largest = weeks.selectExpr("coalesce(max(n_bytes), 0)").first()[0]
+    return 1 << (largest // part_bytes).bit_length()
+
+
 def summary_part(n_parts: int) -> Column:
     """The part of the weekly summaries, from 1, that covers a warehouse."""
     if n_parts < 1:

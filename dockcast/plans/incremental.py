@@ -92,7 +92,7 @@ def update_knowledge_base(store: Store) -> None:
         covered = only_matching(forecasts.read().select("*", part), changed.select("week", part))
         return warehouse_documents(latest).unionByName(summary_documents(covered, n_parts))
 
-    follow(forecasts, documents, lambda: store_documents(store, n_parts), revise)
+    follow(forecasts, documents, lambda: store_documents(store, n_parts if n_parts > 1 else None), revise)
 
 
 def update_network_bands(store: Store) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.weeks import END_WEEK, Calendar
-from dockcast.operators.documents import SUMMARY_TYPE, WAREHOUSE_TYPE, knowledge_base
+from dockcast.operators.documents import SUMMARY_TYPE, WAREHOUSE_TYPE, knowledge_base, parts_needed
 from dockcast.operators.forecasts import features, latest_revisions
 from dockcast.operators.generation import DEFAULT_SEED, draw_capacities, draw_forecasts
 from dockcast.operators.scenarios import apply_scenarios
@@ -29,7 +29,7 @@ class Publishing:
     """How an environment's documents are made: their embedder, and the parts of a weekly summary."""
 
     embedder: Embedder = WordEmbedder()
-    summary_parts: int = 1
+    summary_parts: int | None = None
 
 
 @dataclass(frozen=True)
@@ -86,12 +86,18 @@ def store_forecasts(store: Store, forecasts: DataFrame, capacities: DataFrame) -
     return n_rows
 
 
-def store_documents(store: Store, summary_parts: int = 1) -> Mapping[str, int]:
-    """Replace the knowledge base with the documents of the stored forecasts. Returns their number by type."""
+def store_documents(store: Store, summary_parts: int | None = None) -> Mapping[str, int]:
+    """Replace the knowledge base with the documents of the stored forecasts. Returns their number by type.
+
+    Unless ``summary_parts`` is given, a weekly summary is one document for as long as its size allows.
+    """
     forecasts, table = store.table(FORECAST_DATA), store.table(KNOWLEDGE_BASE)
     version = forecasts.version
+    featured = forecasts.read(version)
+    if summary_parts is None:
+        summary_parts = parts_needed(featured)
     by_type = {doc_type: f"doc_type = '{doc_type}'" for doc_type in (WAREHOUSE_TYPE, SUMMARY_TYPE)}
-    written = table.replace(knowledge_base(forecasts.read(version), summary_parts), **by_type)
+    written = table.replace(knowledge_base(featured, summary_parts), **by_type)
     table.set_properties(source=forecasts.bookmark(version), summary_parts=summary_parts)
     counts = {doc_type: written[doc_type] for doc_type in by_type}
     log.info("Wrote %s documents to %s", counts, table.name)

@@ -62,6 +62,11 @@ def test_summary_text(featured):
     )
 
 
+def test_a_summary_is_split_only_when_its_fullest_week_is_too_large(featured):
+    assert documents.parts_needed(featured) == 1
+    assert [documents.parts_needed(featured, part_bytes) for part_bytes in (7, 4, 2)] == [1, 2, 4]
+
+
 def test_the_parts_of_a_summary_name_every_warehouse_once(spark, awkward_dir):
     def names(summaries):
         bands = ((row.week, band.split("\n")) for row in summaries for band in row.text.split("\n\nWarehouses ")[1:2])
