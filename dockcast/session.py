@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.sources.files import locate
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -72,6 +74,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class Scratch:
+    """Intermediate results that live only as long as a ``with`` block, in a new folder of their own."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = fresh_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, path = locate(self._spark, self._folder)
+        system.delete(path, True)
+
+    def materialize(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`."""
+        return self.materialize_measured(frame)[0]
+
+    def materialize_measured(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`."""
+        folder = f"{self._folder}/step-{uuid.uuid4().hex}"
+        figures = write_measured(frame, folder, **aggregates)
+        return self._spark.read.schema(frame.schema).parquet(folder), figures
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks to spread work over. Unlike the number of cores, it is known before executors have started."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, keeping its partitions and their row order."""
     context = frame.sparkSession.sparkContext

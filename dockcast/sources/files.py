@@ -5,25 +5,25 @@ from pyspark.sql import SparkSession
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     system.mkdirs(path)
 
 
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Write a new file, which appears under its name only once it is complete."""
-    system, draft = _locate(spark, f"{file}.draft")
+    system, draft = locate(spark, f"{file}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not system.rename(draft, _locate(spark, file)[1]):
+    if not system.rename(draft, locate(spark, file)[1]):
         raise OSError(f"Could not write {file}.")
 
 
 def read_texts(spark: SparkSession, pattern: str) -> list[str]:
     """The contents of the files that match a glob, in order of their names."""
-    system, path = _locate(spark, pattern)
+    system, path = locate(spark, pattern)
     texts = []
     for status in sorted(system.globStatus(path) or [], key=lambda status: status.getPath().getName()):
         stream = system.open(status.getPath())
@@ -34,6 +34,7 @@ def read_texts(spark: SparkSession, pattern: str) -> list[str]:
     return texts
 
 
-def _locate(spark: SparkSession, location: str) -> tuple:
+def locate(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
