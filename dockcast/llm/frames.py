@@ -16,11 +16,6 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def let(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``value`` computed once, which Spark would otherwise repeat for every array element."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def identifier(name: str) -> str:
     """A column name as SQL."""
     return f"`{name.replace('`', '``')}`"

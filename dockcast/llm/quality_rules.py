@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.functions.arrays import let
 from dockcast.llm.decision_list import Covering, Rule, first_match
-from dockcast.llm.frames import identifier, let, sample_labelled, spare_name, with_fields
+from dockcast.llm.frames import identifier, sample_labelled, spare_name, with_fields
 from dockcast.llm.words import WORD
 
 REPEAT_WINDOW = 5
