@@ -89,7 +89,7 @@ _CREATIVE_COMMONS = {
 # A one-line statement is a subject, a verb, "under", an article and a licence's name.
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is", "Text is", "Content is")
 _VERBS = ("licensed", "released", "distributed", "published", "available")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 
 
 def licence_texts() -> Iterator[tuple[str, str, str]]:

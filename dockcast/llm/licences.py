@@ -13,6 +13,8 @@ from dockcast.llm.frames import spare_name
 from dockcast.llm.known_licences import TERMS, licence_names, licence_texts, statement_openings
 from dockcast.session import materialize_measured
 
+# Words that count as equal. The article is unified while it still stands apart, or "a GPL" would become "AGPL".
+EQUIVALENT_WORDS = {" & ": " and ", "under a ": "under the ", "under an ": "under the "}
 # Spellings that count as equal, as they stand once case, spaces and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
     "licenc": "licens",
@@ -42,14 +44,11 @@ _COPYRIGHT_LINE = (
 def canonical_lines(text: Column) -> Column:
     """A text in lower case, without copyright lines, and with only letters, digits and line feeds.
 
-    Equivalent spellings are unified. The result starts with an extra line feed, so its lines count from 1.
+    Equivalent words and spellings are unified, and the result starts with a line feed.
     """
     text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _COPYRIGHT_LINE, "\n")
-    text = F.replace(F.replace(text, F.lit(" & "), F.lit("and")), F.lit(" "), F.lit(""))
-    text = F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", "")
-    for variant, spelling in EQUIVALENT_SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return text
+    text = _replace(text, {**EQUIVALENT_WORDS, " ": ""})
+    return _replace(F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]+", ""), EQUIVALENT_SPELLINGS)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -75,10 +74,11 @@ def find_licences(
     and every row is scanned, even if it is repeated or has no id. Other columns are ignored.
     """
     known = known_licences(documents.sparkSession) if known is None else known
-    wordings = known.select("licence", "terms", F.explode(F.array(_joined(canonical_lines(F.col("text"))))))
+    canonical = _joined(canonical_lines(F.col("text")))
+    wordings = known.select("licence", "terms", F.explode(F.array(canonical)).alias("wording"))
     digests, figures = materialize_measured(
-        wordings.filter("col != ''")
-        .select("licence", "terms", _digest("col"), F.octet_length("col").alias("n_bytes"))
+        wordings.filter("wording != ''")
+        .select("licence", "terms", _digest("wording"), F.octet_length("wording").alias("n_bytes"))
         .distinct(),
         shortest="nvl(min(n_bytes), 1)",
         longest="nvl(max(n_bytes), 0)",
@@ -132,8 +132,14 @@ def with_licences(
     return documents.join(matches, F.col(id_col) == F.col(key), "left").withColumns(columns).drop(key, found)
 
 
+def _replace(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _joined(lines: Column) -> Column:
-    return F.replace(lines, F.lit("\n"), F.lit(""))
+    return _replace(lines, {"\n": ""})
 
 
 def _digest(wording: str) -> Column:
