@@ -155,10 +155,13 @@ def read_records(spark: SparkSession, folder: str, where: Column | str = "true")
 
 
 def _revisits(rows: DataFrame) -> DataFrame:
-    """Pages whose payload a page with a larger id has too. Only digests are shuffled."""
+    """Pages whose payload a page with a larger id has too.
+
+    Only digests are shuffled, and both sides of the join are stored, which lets Spark split a very common one.
+    """
     digests = materialize(rows.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
     responses = digests.groupBy("digest").agg(F.expr("max(page_id) AS refers_to"), F.expr("count(*) AS n"))
-    matched = digests.join(responses.filter("n > 1"), "digest")
+    matched = digests.join(materialize(responses.filter("n > 1")), "digest")
     return materialize(matched.filter("page_id != refers_to").select("page_id", "refers_to"))
 
 
