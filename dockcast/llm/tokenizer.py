@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import re
+import struct
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
@@ -22,6 +24,9 @@ REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED = 40
 
 _PROBE = " It's  a\ttest,\r\n\n12 345 é ́a (ΟΔΟΣ Σ) 语 言\x0b\x0cin the end . "
+_LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_CLOSING_MARKS = '.,;:!?)"#$%&*'
+_PLAIN_WORD = re.compile(f"([{_LATIN_1_LETTERS}]+)([{re.escape(_CLOSING_MARKS)}]*)")
 
 
 class TokenEncoder:
@@ -40,29 +45,81 @@ class TokenEncoder:
         self.end_id = end_id
         self.highest_id = max(end_id, *tokenizer.get_vocab().values())
         self.digest = hashlib.sha256(definition.encode()).hexdigest()
-        self.by_word = _encode(tokenizer, [_PROBE]) == [b"".join(_encode(tokenizer, _PROBE.split()))]
-        # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has added.
-        self._shared = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self.by_word = _encode(tokenizer, _PROBE) == b"".join(_encode(tokenizer, word) for word in _PROBE.split())
+        # A worker keeps its copy of a broadcast value between tasks, and with it whatever it has added.
+        self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def load(self) -> Callable[[pa.Array], list[np.ndarray]]:
         """Inside a task, the function from texts to the ids of each."""
         shared = self._shared.value
         if "tokenizer" not in shared:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared["tokenizer"] = _load(shared["definition"])
+            tokenizer = _load(shared["definition"])
+            shared.update(tokenizer=tokenizer, words=_WordIds(tokenizer) if self.by_word else None)
         end = np.array([self.end_id], ID_TYPE)
 
         def encode(texts: pa.Array) -> list[np.ndarray]:
             if self.by_word:
-                encoded = _encode_by_word(shared["tokenizer"], shared["words"], texts)
+                encoded = shared["words"].of_texts(texts)
             else:
-                whole = _encode(shared["tokenizer"], texts.fill_null("").to_pylist())
-                encoded = [np.frombuffer(ids, ID_TYPE) for ids in whole]
+                encoded = [np.frombuffer(_encode(shared["tokenizer"], text or ""), ID_TYPE) for text in texts.tolist()]
             return [np.concatenate([ids, end]) for ids in encoded]
 
         return encode
 
 
+class _WordIds(dict[str, bytes]):
+    """The ids of words, each worked out when it is first asked for.
+
+    Most new words are letters followed by a few marks. If a probe shows that the tokenizer lower-cases these letters
+    and cuts the marks off, both parts are looked up alone, and new letters go straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = _letter_spelling(tokenizer)
+        probes = [_LATIN_1_LETTERS + _CLOSING_MARKS, *(f"Word{mark}" for mark in _CLOSING_MARKS)]
+        probes += [f"{letter}a{letter}" for letter in _LATIN_1_LETTERS]
+        if any(self[word] != _encode(tokenizer, word) for word in probes):
+            self._spelling = None
+            self.clear()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = _encode(self._tokenizer, word)
+        elif (letters := plain[1].lower()) != word:
+            ids = self[letters] + self[plain[2]]
+        else:
+            ids = _serialize([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+    def of_texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        words = Words.of(texts)
+        distinct = list(map(self.__getitem__, words.vocabulary.to_numpy(zero_copy_only=False)))
+        if len(self) > REMEMBERED_WORDS:
+            # Frequent words turn up early, so the latest arrivals are the ones to forget.
+            for _ in range(len(self) - REMEMBERED_WORDS * 7 // 8):
+                self.popitem()
+        in_order = pa.array(distinct, pa.large_binary()).take(words.codes)
+        ends = offsets_of(pc.binary_length(in_order).to_numpy())[words.offsets] // ID_TYPE.itemsize
+        ids = np.frombuffer(in_order.buffers()[2] or b"", ID_TYPE, ends[-1])
+        return [ids[start:end] for start, end in pairwise(ends.tolist())]
+
+
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the model sees of each letter; None if that is unknown or an added token may lie in a plain word."""
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    in_plain_words = any(not content.strip(_LATIN_1_LETTERS + _CLOSING_MARKS) for content in added)
+    if in_plain_words or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return None
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(letter): "".join(piece for piece, _ in split(normalize(letter))) for letter in _LATIN_1_LETTERS}
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -70,30 +127,9 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [
-        np.array(encoding.ids, ID_TYPE).tobytes()
-        for start in range(0, len(texts), 256)
-        for encoding in tokenizer.encode_batch_fast(texts[start : start + 256], add_special_tokens=False)
-    ]
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _serialize(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> list[np.ndarray]:
-    words = Words.of(texts)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(known.get, vocabulary))
-    places = [place for place, ids in enumerate(encoded) if ids is None]
-    unknown = [vocabulary[place] for place in places]
-    for place, word, ids in zip(places, unknown, _encode(tokenizer, unknown)):
-        encoded[place] = ids
-        if len(word) <= _LONGEST_REMEMBERED:
-            known[word] = ids
-    if len(known) > REMEMBERED_WORDS:
-        # Frequent words turn up early, so the latest arrivals are the ones to forget.
-        while len(known) > REMEMBERED_WORDS * 3 // 4:
-            known.popitem()
-
-    in_order = pa.array(encoded, pa.large_binary()).take(words.codes)
-    ends = offsets_of(pc.binary_length(in_order).to_numpy())[words.offsets] // ID_TYPE.itemsize
-    ids = np.frombuffer(in_order.buffers()[2] or b"", ID_TYPE, ends[-1])
-    return [ids[start:end] for start, end in pairwise(ends.tolist())]
+def _serialize(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
