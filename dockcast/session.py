@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. No result depends on them."""
@@ -75,16 +77,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """Intermediate results that live only as long as a ``with`` block, in a new folder of their own."""
+    """Intermediate results that live only as long as a ``with`` block, in a new folder of their own.
+
+    Nothing needs a step's shuffle once its result is stored. So within the block Spark is asked to drop a query's
+    shuffle files when it ends, instead of whenever garbage happens to be collected.
+    """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = fresh_folder(spark, "scratch")
 
     def __enter__(self) -> "Scratch":
+        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *_) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
         system, path = locate(self._spark, self._folder)
         system.delete(path, True)
 

@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from dockcast.session import materialize, shared_folder
+from dockcast.session import Scratch, materialize, shared_folder
+from dockcast.sources.files import exists
 
 
 def session(master, settings):
@@ -28,3 +29,11 @@ def test_local_mode_keeps_one_temporary_folder():
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_scratch_releases_its_own_files_and_no_others(spark):
+    with Scratch(spark) as scratch:
+        passing = scratch.materialize(spark.range(3))
+        files, kept = passing.inputFiles(), materialize(passing)
+    assert files and not any(exists(spark, file) for file in files)
+    assert kept.count() == 3
