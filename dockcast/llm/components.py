@@ -36,5 +36,5 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         if not figures["inner"]:
             return nodes.select("node", "root")
         lifted = edges.join(nodes, F.expr("low = node")).selectExpr("high", "root AS low")
-        lowest = lifted.groupBy("high").agg(F.min("low").alias("root"))
+        lowest = scratch.materialize(lifted.groupBy("high").agg(F.min("low").alias("root")))
         edges = lifted.join(lowest, "high").selectExpr("if(low = root, high, low) AS high", "root AS low")

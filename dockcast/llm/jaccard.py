@@ -9,7 +9,8 @@
 4. A task loads the levels below for one page, probes them with a bounded number of sets, and checks the surviving
    pairs exactly. A large group of near copies thus spreads over many tasks, and its pairs need never become rows.
 
-No step is approximate, except that shingles are compared by 64-bit hashes.
+No step is approximate, except that shingles are compared by 64-bit hashes. An aggregate is stored before it is joined
+back on its key, because only then can Spark split a hot key of that join.
 """
 
 from collections.abc import Iterator
@@ -71,7 +72,7 @@ class JaccardJoin:
             roots = connected_components(forests.select("node", "root"), scratch)
             linked = forests.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node")
             return materialize(
-                members.join(linked, F.expr("representative = node"), "left").selectExpr(
+                members.join(scratch.materialize(linked), F.expr("representative = node"), "left").selectExpr(
                     "doc_id",
                     "size AS n_shingles",
                     "coalesce(root, representative) AS component_id",
@@ -112,12 +113,12 @@ class JaccardJoin:
         with Scratch(documents.sparkSession) as early:
             schema = "doc_id long, size long, digest binary, witnesses array<long>"
             sketches = early.materialize(texts.mapInArrow(self._sketch, schema))
-            members = scratch.materialize(_classes(sketches))
+            members = scratch.materialize(_classes(sketches, early))
             open_classes = scratch.materialize(self._without_loners(members, sketches))
         open_texts = filter_by_ids(texts, "doc_id", open_classes.select("doc_id"))
         schema = "doc_id long, size long, counts array<int>, shingles array<long>"
         sets = scratch.materialize(open_texts.mapInArrow(self._describe, schema))
-        seats = self._seats(sets, scratch.materialize(self._routes(sets)), scratch)
+        seats = self._seats(sets, scratch.materialize(self._routes(sets, scratch)), scratch)
         return members, seats.join(sets.join(open_classes, "doc_id"), "doc_id")
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +164,7 @@ class JaccardJoin:
         classes = members.filter("doc_id = representative AND size > 0").join(unshared, "doc_id", "left")
         return classes.filter(F.expr("size - nvl(n_unshared, 0)") >= self._least_overlap).select("doc_id", "copies")
 
-    def _routes(self, sets: DataFrame) -> DataFrame:
+    def _routes(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Give sets ``anchors`` such that any two similar ones have an anchor in common, and the lowest as ``home``.
 
         With all shingles in one order, rarest first, the first shingle that two similar sets share is followed in
@@ -171,8 +172,9 @@ class JaccardJoin:
         each being the lowest id among the sets with that shingle. Boilerplate comes last and so anchors little.
         """
         shingles = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-        shared = shingles.groupBy("shingle").agg(F.expr("count(*) AS n_sets"), F.expr("min(doc_id) AS anchor"))
-        runs = shingles.join(shared.filter("n_sets > 1"), "shingle").groupBy("doc_id", "n_sets", "anchor").count()
+        counted = shingles.groupBy("shingle").agg(F.expr("count(*) AS n_sets"), F.expr("min(doc_id) AS anchor"))
+        shared = scratch.materialize(counted.filter("n_sets > 1"))
+        runs = shingles.join(shared, "shingle").groupBy("doc_id", "n_sets", "anchor").count()
         from_here = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("n_sets"), F.desc("anchor")))
         return (
             runs.withColumn("from_here", from_here)
@@ -202,7 +204,8 @@ class JaccardJoin:
             .filter(reaches(self._fraction, F.col("bound"), F.col("size"), F.greatest("bound", "smallest")))
             .select("cell", "page", "doc_id", "size")
         )
-        loads = visitors.groupBy("cell", "page").agg(F.expr(f"ceil(sum({weight}) / {self.page_shingles}) AS n_tiles"))
+        n_tiles = F.expr(f"ceil(sum({weight}) / {self.page_shingles}) AS n_tiles")
+        loads = scratch.materialize(visitors.groupBy("cell", "page").agg(n_tiles))
         visitors = visitors.join(loads, ["cell", "page"]).selectExpr(
             "cell", "page", "pmod(xxhash64(doc_id), n_tiles) AS tile", "doc_id", "false AS member"
         )
@@ -229,7 +232,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of([len(array) for array in arrays]), np.concatenate(arrays))
 
 
-def _classes(sketches: DataFrame) -> DataFrame:
+def _classes(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """Each document's ``representative``, and the number of ``copies`` in its class. An empty set stays alone."""
     repeated = (
         sketches.filter("size > 0")
@@ -237,7 +240,7 @@ def _classes(sketches: DataFrame) -> DataFrame:
         .agg(F.expr("min(doc_id) AS lowest"), F.expr("count(*) AS n"))
         .filter("n > 1")
     )
-    return sketches.join(repeated, "digest", "left").selectExpr(
+    return sketches.join(scratch.materialize(repeated), "digest", "left").selectExpr(
         "doc_id", "size", "nvl(lowest, doc_id) AS representative", "nvl(n, 1) AS copies"
     )
 
