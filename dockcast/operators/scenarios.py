@@ -1,12 +1,11 @@
 """What-if rules, each of which multiplies the forecast of one warehouse in one week.
 
-Several rules on one forecast apply in order of ``rule_id``, and the result is truncated after each, so
-their factors cannot be multiplied out beforehand.
+Several rules on one forecast apply in order of ``rule_id``, and the result is truncated after each, so their factors
+cannot be multiplied out beforehand. They are gathered per forecast, as ids and factors only, and folded in the JVM.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +14,19 @@ from dockcast.operators.forecasts import CELL
 
 MAX_UNITS = 2**31 - 1
 
-# The most rules on one forecast that are held in an array; longer chains are streamed.
-CHAIN_LIMIT = 10_000
 
-
-def apply_scenarios(
-    forecasts: DataFrame, rules: DataFrame, end_week: int = END_WEEK, chain_limit: int = CHAIN_LIMIT
-) -> DataFrame:
+def apply_scenarios(forecasts: DataFrame, rules: DataFrame, end_week: int = END_WEEK) -> DataFrame:
     """Apply all rules together. Every row stays, and gains ``base_forecast`` and ``rules_applied``.
 
     A rule's ``week_offset`` counts from ``end_week``. Rules whose factor is negative or not finite are ignored.
     """
-    return _adjust(forecasts, _valid_rules(rules, end_week), CELL, "left", chain_limit)
+    return _adjust(forecasts, _valid_rules(rules, end_week), CELL, "left")
 
 
-def apply_each_scenario(
-    forecasts: DataFrame, rules: DataFrame, end_week: int = END_WEEK, chain_limit: int = CHAIN_LIMIT
-) -> DataFrame:
+def apply_each_scenario(forecasts: DataFrame, rules: DataFrame, end_week: int = END_WEEK) -> DataFrame:
     """Apply every named scenario on its own: one row per ``scenario`` and forecast that it touches."""
     named = _valid_rules(rules, end_week).where("scenario IS NOT NULL")
-    return _adjust(forecasts, named, [*CELL, "scenario"], "inner", chain_limit)
+    return _adjust(forecasts, named, [*CELL, "scenario"], "inner")
 
 
 def _valid_rules(rules: DataFrame, end_week: int) -> DataFrame:
@@ -44,50 +36,16 @@ def _valid_rules(rules: DataFrame, end_week: int) -> DataFrame:
     )
 
 
-def _adjust(forecasts: DataFrame, rules: DataFrame, chain: Sequence[str], how: str, limit: int) -> DataFrame:
+def _adjust(forecasts: DataFrame, rules: DataFrame, chain: Sequence[str], how: str) -> DataFrame:
     """Fold each chain of rules, the rules that agree in the ``chain`` columns, into its forecast."""
-    base = forecasts.withColumnRenamed("forecast", "base_forecast")
-    if rules.groupBy(*chain).count().where(f"count > {limit:d}").isEmpty():
-        factors = rules.groupBy(*chain).agg(
-            F.expr("sort_array(collect_list(struct(rule_id, factor))).factor AS factors")
-        )
-        step = f"(units, factor) -> int(least(units * double(factor), {MAX_UNITS}D))"
-        adjusted = (
-            base.join(factors, CELL, how)
-            .selectExpr("*", f"aggregate(factors, base_forecast, {step}) AS forecast")
-            .selectExpr("* EXCEPT (factors)", "array_size(factors) AS rules_applied")
-        )
-    else:
-        adjusted = base.join(_stream_chains(base, rules, chain), CELL, how)
-    return adjusted.withColumns(
-        {
-            "forecast": F.expr("coalesce(forecast, base_forecast)"),
-            "rules_applied": F.expr("coalesce(rules_applied, 0)"),
-        }
-    )
-
-
-def _stream_chains(base: DataFrame, rules: DataFrame, chain: Sequence[str]) -> DataFrame:
-    """The result of each chain, from a sorted pass over its rules that needs constant memory."""
-    position = f"row_number() OVER (PARTITION BY {', '.join(chain)} ORDER BY rule_id) AS position"
-    steps = (
-        rules.join(base.select(*CELL, "base_forecast"), CELL)
-        .selectExpr(*chain, position, "double(factor) AS factor", "base_forecast AS forecast")
-        .sortWithinPartitions(*chain, "position")
-    )
+    factors = rules.groupBy(*chain).agg(F.expr("sort_array(collect_list(struct(rule_id, factor))).factor AS factors"))
+    step = f"(units, factor) -> int(least(units * double(factor), {MAX_UNITS}D))"
     return (
-        steps.mapInArrow(_multiply_in_order, steps.schema)
-        .groupBy(*chain)
-        .agg(F.expr("max_by(forecast, position) AS forecast"), F.expr("max(position) AS rules_applied"))
+        forecasts.withColumnRenamed("forecast", "base_forecast")
+        .join(factors, CELL, how)
+        .selectExpr(
+            "* EXCEPT (factors)",
+            f"coalesce(aggregate(factors, base_forecast, {step}), base_forecast) AS forecast",
+            "coalesce(array_size(factors), 0) AS rules_applied",
+        )
     )
-
-
-def _multiply_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each step's base forecast, its last column, with the units after the step."""
-    units = 0
-    for batch in batches:
-        results = []
-        for position, factor, base in zip(*(column.to_pylist() for column in batch.columns[-3:])):
-            units = int(min((base if position == 1 else units) * factor, MAX_UNITS))
-            results.append(units)
-        yield batch.set_column(batch.num_columns - 1, "forecast", pa.array(results, pa.int32()))
