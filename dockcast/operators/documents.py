@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions import capacity
 from dockcast.functions.text import fill, phrase_for
-from dockcast.operators.skew import join_in_order, list_in_order
+from dockcast.operators.skew import cut_by_size, join_in_order, list_in_order
 from dockcast.schemas import DOCUMENT, check_filters
 
 WAREHOUSE_TYPE = "warehouse"
@@ -46,9 +46,7 @@ Warehouses near capacity:
 Underutilised warehouses:
 {underutilised}"""
 PART_LAYOUT = " (part {part} of {n_parts})"
-
-# A summary is one value, which tasks copy several times over. Beyond this size it is made in parts.
-SUMMARY_BYTES = 64 * 2**20
+SIZED_PART_LAYOUT = " (part {part})"
 
 _BAND_MEMBERS = {
     "over_capacity": "if(band = 'over', warehouse, NULL)",
@@ -84,22 +82,29 @@ def band_lists(featured: DataFrame) -> DataFrame:
 def network_summaries(featured: DataFrame, n_parts: int = 1) -> DataFrame:
     """Per week and ``part``, one ``text`` that names the warehouses in each capacity band.
 
-    A network too large for one text takes several parts. A warehouse is always in the same one, so a revision
-    rewrites only that part.
+    There is one part at any size unless the caller asks for more. A warehouse is then always in the same one, so a
+    revision rewrites only that part.
     """
     members = _band_members(featured).withColumn("part", summary_part(n_parts))
-    names = join_in_order(members, ["week", "part"], ["warehouse"], ", ", **_BAND_MEMBERS)
-    lists = {band: f"coalesce({band}, 'None')" for band in _BAND_MEMBERS}
-    part = fill(PART_LAYOUT, n_parts=str(n_parts)) if n_parts > 1 else "''"
-    return names.withColumn("text", fill(SUMMARY_LAYOUT, part=part, **lists)).select("week", "part", "text")
+    advice = "Pass a larger summary_parts (--summary-parts)."
+    names = join_in_order(members, ["week", "part"], ["warehouse"], ", ", advice, **_BAND_MEMBERS)
+    return _summary_texts(names, fill(PART_LAYOUT, n_parts=str(n_parts)) if n_parts > 1 else F.lit(""))
 
 
-def parts_needed(featured: DataFrame, part_bytes: int = SUMMARY_BYTES) -> int:
-    """How many parts the fullest week's summary takes: a power of two, so that it seldom changes between runs."""
-    listed = _band_members(featured).where("band IS NOT NULL")
-    weeks = listed.groupBy("week").agg(F.expr("sum(octet_length(warehouse) + 2) AS n_bytes"))
-    largest = weeks.selectExpr("coalesce(max(n_bytes), 0)").first()[0]
-    return 1 << (largest // part_bytes).bit_length()
+def sized_summaries(featured: DataFrame, characters: int) -> DataFrame:
+    """Like :func:`network_summaries`, in as many parts of at most so many ``characters`` as each week needs.
+
+    The parts cover consecutive ranges of names. A name that is too long for any part gets one of its own.
+    """
+    members = _band_members(featured).selectExpr("week", "if(band IS NULL, NULL, warehouse) AS warehouse", "band")
+    longest_heading = {"week": -(2**31), "part": SIZED_PART_LAYOUT.format(part=2**31)}
+    room = characters - len(SUMMARY_LAYOUT.format(**longest_heading, **dict.fromkeys(_BAND_MEMBERS, "None")))
+    parts = cut_by_size(members.distinct(), ["week"], ["warehouse"], "coalesce(length(warehouse) + 2, 0)", room)
+    names = (
+        F.expr(f"if(count({member}) > 0, array_join(sort_array(collect_list({member})), ', '), NULL) AS {band}")
+        for band, member in _BAND_MEMBERS.items()
+    )
+    return _summary_texts(parts.groupBy("week", "part").agg(*names), fill(SIZED_PART_LAYOUT))
 
 
 def summary_part(n_parts: int) -> Column:
@@ -144,5 +149,10 @@ def filter_documents(documents: DataFrame, filters: Mapping[str, object]) -> Dat
     return documents
 
 
+def _summary_texts(names: DataFrame, part: Column) -> DataFrame:
+    lists = {band: f"coalesce({band}, 'None')" for band in _BAND_MEMBERS}
+    return names.withColumn("text", fill(SUMMARY_LAYOUT, part=part, **lists)).select("week", "part", "text")
+
+
 def _band_members(featured: DataFrame) -> DataFrame:
     return featured.withColumn("band", capacity.band()).select("week", "warehouse", "band")

@@ -98,10 +98,9 @@ def network_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.network_summaries(utilization(spark, data_dir)).drop("part")
 
 
-def network_summary_parts(spark: SparkSession, data_dir: str, warehouses_per_part: int = 100) -> DataFrame:
-    """Each week's summary in parts that stay short enough to embed and to prompt with."""
-    n_parts = read_input(spark, data_dir, "capacities").count() // warehouses_per_part + 1
-    return documents.network_summaries(utilization(spark, data_dir), n_parts)
+def network_summary_parts(spark: SparkSession, data_dir: str, characters: int = 2_000) -> DataFrame:
+    """Each week's summary in parts of at most 2,000 characters, short enough to embed and to prompt with."""
+    return documents.sized_summaries(utilization(spark, data_dir), characters)
 
 
 def knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.text import quoted
-from dockcast.session import checkpoint, materialize
+from dockcast.session import checkpoint, materialize, materialize_measured, shuffle_partitions
+
+# The most values of a column that a look-up names one by one to the scan. Of more, it names the range.
+PUSHED_VALUES = 128
+# Spark cannot hold a value of 2 GiB; this leaves room for the rest of its row.
+LARGEST_TEXT_BYTES = 2**31 - 2**20
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -87,6 +92,25 @@ def scan(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: S
     return blocks.join(F.broadcast(carries), [*keys, "_block"], "left").selectExpr(*frame.columns, *results)
 
 
+def cut_by_size(frame: DataFrame, keys: Sequence[str], order: Sequence[str], size: str, limit: int) -> DataFrame:
+    """Add ``part``, which numbers from 1 consecutive runs of a group whose SQL ``size`` adds up to ``limit`` at most.
+
+    A row above the limit is a part of its own. So that no task has to walk a whole group, rows go by the stretch of
+    seven eighths of the limit in which they start, and one that would reach beyond the limit goes alone.
+    """
+    if limit < 1:
+        raise ValueError("The size of a part leaves no room for its content.")
+    stretch = limit - limit // 8
+    placed = (
+        scan(frame, keys, order, _stop=running_sum(size))
+        .selectExpr("*", f"(_stop - ({size})) div {stretch} AS _stretch")
+        .selectExpr(*frame.columns, f"2 * _stretch + int(_stop > _stretch * {stretch} + {limit}) AS _run")
+    )
+    placed = materialize(placed)
+    numbers = scan(placed.select(*keys, "_run").distinct(), keys, ["_run"], part=running_sum("1"))
+    return placed.join(numbers, [*keys, "_run"]).drop("_run")
+
+
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort all rows and number them from 1 in a new first column. The partitions stay in that order."""
     ranged = frame.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -105,14 +129,23 @@ def list_in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 
 def join_in_order(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], separator: str, **values: str
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], separator: str, advice: str = "", **values: str
 ) -> DataFrame:
-    """Like :func:`list_in_order`, with each list joined into a text; null if the list is empty."""
+    """Like :func:`list_in_order`, with each list joined into a text; null if the list is empty.
+
+    Texts that together are too large for a row are an error, which ends with the caller's ``advice``.
+    """
 
     def joined(items: str) -> str:
         return f"if(size({items}) > 0, array_join({items}, {quoted(separator)}), NULL)"
 
-    return _gather(frame, keys, order, values, joined, joined)
+    n_bytes = " + ".join(f"nvl(sum(octet_length({name}) + {len(separator.encode())}), 0)" for name in values)
+    message = quoted(f"The text for one {keys[0]} is larger than a Spark value can be. {advice}")
+
+    def connected(pieces: str) -> str:
+        return f"if({n_bytes} > {LARGEST_TEXT_BYTES}, raise_error({message}), {joined(pieces)})"
+
+    return _gather(frame, keys, order, values, joined, connected)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -121,7 +154,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     The rows of a key are salted by ``spread_by``, and a table row is copied only for the salts that ask for
     it, so rare keys cost nothing extra. ``rows`` is read twice.
     """
-    salts = rows.sparkSession.sparkContext.defaultParallelism
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS _salt")
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
@@ -149,6 +182,33 @@ def only_matching(frame: DataFrame, keys: DataFrame) -> DataFrame:
     return splittable_join(frame, materialize(keys.distinct()), keys.columns, "left_semi")
 
 
+def read_matching(stored: DataFrame, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+    """Like :func:`only_matching` in the columns ``on``, by default all, for Parquet files that are kept in order.
+
+    The values of all columns of ``wanted`` are also pushed into the scan, which skips the row groups and pages
+    that lie outside them.
+    """
+    bounds = {f"{end}_{name}": f"string({end}({name}))" for name in wanted.columns for end in ("min", "max")}
+    missing = {f"null_{name}": f"bool_or({name} IS NULL)" for name in wanted.columns}
+    variety = {f"n_{name}": f"approx_count_distinct({name}, 0.15)" for name in wanted.columns}
+    wanted, found = materialize_measured(wanted.distinct(), **bounds, **missing, **variety)
+    for name, data_type in wanted.dtypes:
+        values = None
+        if found[f"n_{name}"] <= 2 * PUSHED_VALUES:
+            values = wanted.selectExpr(f"string({name})").dropna().distinct().take(PUSHED_VALUES + 1)
+        if values is not None and len(values) <= PUSHED_VALUES:
+            tests = [f"{name} = cast({quoted(value)} AS {data_type})" for (value,) in values]
+        else:
+            low, high = (f"cast({quoted(found[f'{end}_{name}'])} AS {data_type})" for end in ("min", "max"))
+            tests = [f"{name} >= {low} AND {name} <= {high}"]
+        condition = " OR ".join([*tests, f"{name} IS NULL" if found[f"null_{name}"] else "false"])
+        # Malformed bytes do not survive the way through Python, so such a value could not be named.
+        if "\ufffd" not in condition:
+            stored = stored.where(condition)
+    on = list(on or wanted.columns)
+    return splittable_join(stored, wanted.select(*on), on, "left_semi")
+
+
 def _in_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the ranges of a sort order. The ranges are sampled, so use the result in one place only."""
     return frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _block")

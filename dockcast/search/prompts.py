@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.text import fill, quoted
 from dockcast.operators.documents import WAREHOUSE_TYPE
-from dockcast.operators.skew import join_in_order, lookup, only_matching, running_sum, scan
+from dockcast.operators.skew import cut_by_size, join_in_order, lookup, only_matching
 from dockcast.schemas import HIT_COLUMNS
 
 # The wording that the language model sees.
@@ -75,20 +75,21 @@ def with_messages(requests: DataFrame, system_prompt: str = SYSTEM_PROMPT, layou
 
 def week_contexts(documents: DataFrame) -> DataFrame:
     """Per week, ``n_documents`` and the ``context`` of all its texts: warehouse documents first, by name."""
-    contexts = join_in_order(_readable(documents), ["week"], _READING_ORDER, DOCUMENT_SEPARATOR, context="text")
+    advice = "Use week_context_parts."
+    contexts = join_in_order(_readable(documents), ["week"], _READING_ORDER, DOCUMENT_SEPARATOR, advice, context="text")
     return contexts.withColumnRenamed("n_rows", "n_documents")
 
 
 def week_context_parts(documents: DataFrame, characters: int = 16_000) -> DataFrame:
     """:func:`week_contexts` cut between documents into parts that fit a model, however large the week is.
 
-    Part n holds the documents that begin in the n-th stretch of so many ``characters``, so a long document makes
-    its part longer and may skip numbers. Joined in order, a week's parts are its whole context.
+    A part has at most so many ``characters``, except that a longer document stands whole in a part of its own.
+    Parts are numbered from 1, and joined in that order they are the week's whole context.
     """
-    length = f"length(text) + {len(DOCUMENT_SEPARATOR)}"
-    placed = scan(_readable(documents), ["week"], _READING_ORDER, stop=running_sum(length))
-    texts = "sort_array(collect_list(struct(stop, text))).text"
-    return placed.groupBy("week", F.expr(f"(stop - ({length})) div {characters:d} + 1 AS part")).agg(
+    gap = len(DOCUMENT_SEPARATOR)
+    placed = cut_by_size(_readable(documents), ["week"], _READING_ORDER, f"length(text) + {gap}", characters + gap)
+    texts = f"sort_array(collect_list(struct({', '.join(_READING_ORDER)}, text))).text"
+    return placed.groupBy("week", "part").agg(
         F.expr("count(*) AS n_documents"), F.expr(f"array_join({texts}, {quoted(DOCUMENT_SEPARATOR)}) AS context")
     )
 

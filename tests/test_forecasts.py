@@ -1,13 +1,15 @@
 """Features, scenarios and documents on rows whose results are worked out by hand."""
 
+import re
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 from dockcast.functions.weeks import Calendar
-from dockcast.operators import documents, forecasts, queries, scenarios
-from dockcast.sources.inputs import read_inputs
-from tests.helpers import assert_same_rows, frame, rows_of
+from dockcast.operators import documents, forecasts, scenarios, skew
+from dockcast.search import prompts
+from tests.helpers import frame, plan_of, rows_of
 
 VOLUMES = {"warehouse": "string", "week": "int", "forecast": "int"}
 
@@ -62,20 +64,53 @@ def test_summary_text(featured):
     )
 
 
-def test_a_summary_is_split_only_when_its_fullest_week_is_too_large(featured):
-    assert documents.parts_needed(featured) == 1
-    assert [documents.parts_needed(featured, part_bytes) for part_bytes in (7, 4, 2)] == [1, 2, 4]
+def test_a_summary_that_no_value_can_hold_is_an_error_that_names_the_option(featured, monkeypatch):
+    monkeypatch.setattr(skew, "LARGEST_TEXT_BYTES", 4)
+    with pytest.raises(PySparkException, match="summary_parts"):
+        documents.knowledge_base(featured).collect()
 
 
-def test_the_parts_of_a_summary_name_every_warehouse_once(spark, awkward_dir):
-    def names(summaries):
-        bands = ((row.week, band.split("\n")) for row in summaries for band in row.text.split("\n\nWarehouses ")[1:2])
-        return Counter((week, name) for week, lines in bands for name in lines[1].split(", ") if name != "None")
+def listed_names(summaries):
+    bands = ((row.week, *band.split(":\n")) for row in summaries for band in row.text.split("\n\n")[1:])
+    return Counter((week, band, name) for week, band, names in bands for name in names.split(", ") if name != "None")
 
-    parts = queries.network_summary_parts(spark, awkward_dir, warehouses_per_part=4).collect()
+
+@pytest.fixture(scope="module")
+def large_network(spark):
+    sites = spark.range(1_200).selectExpr(
+        "int(id % 2) AS week",
+        "concat('Site ', id, repeat('é', if(id = 500, 900, id % 70))) AS warehouse",
+        "array(0.1D, 0.8D, 0.95D, 2D, 2D)[id % 5] AS utilization",
+    )
+    return sites.union(spark.sql("SELECT 7, 'Comfortable', 0.8D"))
+
+
+def test_parts_by_number_name_every_warehouse_once(large_network):
+    parts = documents.network_summaries(large_network, n_parts=3).collect()
     assert {row.part for row in parts} == {1, 2, 3}
     assert all(row.text.startswith(f"Week {row.week} - Network Summary (part {row.part} of 3)\n\n") for row in parts)
-    assert names(parts) == names(queries.network_documents(spark, awkward_dir).collect()) != {}
+    assert listed_names(parts) == listed_names(documents.network_summaries(large_network).collect()) != {}
+
+
+def test_parts_by_size_keep_their_bound_and_name_every_warehouse_once(large_network, large_plans):
+    parts = documents.sized_summaries(large_network, characters=800).collect()
+    assert listed_names(parts) == listed_names(documents.network_summaries(large_network).collect())
+    assert [len(listed_names([row])) for row in parts if len(row.text) > 800] == [1]
+    numbers = [sorted(row.part for row in parts if row.week == week) for week in (0, 1, 7)]
+    assert all(found == list(range(1, len(found) + 1)) for found in numbers) and numbers[2] == [1]
+    assert sum(len(row.text) for row in parts) > 0.7 * 800 * len(parts)
+
+
+def test_context_parts_keep_their_bound_and_add_up_to_the_whole_context(spark, large_plans):
+    lengths = [0, 100, 101, 5_000, *(number * 7 % 60 for number in range(300))]
+    rows = [(f"{number:03}", number % 2, None, None, "é" * length) for number, length in enumerate(lengths)]
+    stored = frame(spark, "kb_documents", rows)
+    parts = rows_of(prompts.week_context_parts(stored, characters=100))
+    assert sorted((count, len(text)) for *_, count, text in parts if len(text) > 100) == [(1, 101), (1, 5_000)]
+    for week, n_documents, context in rows_of(prompts.week_contexts(stored)):
+        _, numbers, counts, texts = zip(*(part for part in parts if part[0] == week))
+        assert numbers == tuple(range(1, len(numbers) + 1))
+        assert (sum(counts), "\n\n".join(texts)) == (n_documents, context)
 
 
 def test_names_are_listed_in_code_point_order(spark, large_plans):
@@ -84,13 +119,12 @@ def test_names_are_listed_in_code_point_order(spark, large_plans):
     assert rows_of(documents.band_lists(rows)) == [(1, 5, names, [], [])]
 
 
-@pytest.mark.parametrize("chain_limit", [1, scenarios.CHAIN_LIMIT])
-def test_rules_truncate_in_order_of_entry(spark, chain_limit):
+def test_rules_truncate_in_order_of_entry(spark):
     volumes = frame(spark, VOLUMES, [("A", 52, 45_000), ("A", 51, 3), ("B", 52, 3), ("C", 52, 9), ("D", 52, 9)])
     rules = [("A", 0, 1.4), ("A", -1, 0.5), ("A", -1, 2.0), ("B", 0, 2.0), ("B", 0, 0.5)]
     rules += [("C", 0, 1e300), ("C", 0, 0.5)]
     rules = frame(spark, "scenario_rules", [(number, "s", *rule) for number, rule in enumerate(rules)][::-1])
-    adjusted = scenarios.apply_scenarios(volumes, rules, chain_limit=chain_limit).select(*VOLUMES, "rules_applied")
+    adjusted = scenarios.apply_scenarios(volumes, rules).select(*VOLUMES, "rules_applied")
     assert rows_of(adjusted) == [
         ("A", 51, 2, 2),
         ("A", 52, 62_999, 1),
@@ -101,10 +135,15 @@ def test_rules_truncate_in_order_of_entry(spark, chain_limit):
 
 
 @pytest.mark.parametrize("apply", [scenarios.apply_scenarios, scenarios.apply_each_scenario])
-def test_streamed_chains_equal_collected_ones(spark, awkward_dir, large_plans, small_batches, apply):
-    feed, rules = read_inputs(spark, awkward_dir, "forecasts", "scenario_rules")
-    current = forecasts.current_forecasts(feed)
-    assert_same_rows(apply(current, rules, chain_limit=2), apply(current, rules))
+def test_a_very_long_chain_keeps_its_order_and_stays_in_the_jvm(spark, large_plans, apply):
+    factors, units = [1.5, 0.6669, 1.0001] * 10_000, 45_000
+    for factor in factors:
+        units = int(units * factor)
+    rules = [(number, "s", "A", 0, factor) for number, factor in enumerate(factors)] + [(-1, "s", "B", 0, 0.5)]
+    volumes = frame(spark, VOLUMES, [("A", 52, 45_000), ("B", 52, 9)])
+    adjusted = apply(volumes, frame(spark, "scenario_rules", rules).repartition(5))
+    assert rows_of(adjusted.select("warehouse", "forecast", "rules_applied")) == [("A", units, 30_000), ("B", 4, 1)]
+    assert not re.search("Python|Arrow", plan_of(adjusted).partition("Scan")[0])
 
 
 def test_calendar_does_not_wrap(spark):
