@@ -1,36 +1,17 @@
-"""A small network with a few what-if rules, for trying the jobs without any input tables."""
+"""A made-up network of any size with what-if rules, for trying the jobs without input tables."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.schemas import INPUTS, ddl
 
-# Thirty German cities, by the tier of their warehouse.
-CITIES = {
-    "large": "Berlin Hamburg Munich Frankfurt",
-    "medium": "Cologne Stuttgart Düsseldorf",
-    "small": """Leipzig Dortmund Essen Bremen Dresden Hannover Nuremberg Duisburg Bochum Wuppertal Bielefeld Bonn
-                Münster Karlsruhe Mannheim Augsburg Wiesbaden Gelsenkirchen Mönchengladbach Braunschweig Chemnitz
-                Kiel Aachen""",
-}
+def demo_network(spark: SparkSession, n_warehouses: int = 24) -> tuple[DataFrame, DataFrame]:
+    """The ``warehouses`` named Depot 1, Depot 2 and so on, and their ``scenario_rules``.
 
-# Each scenario's name, weeks from the end week, factor and warehouses.
-SCENARIOS = (
-    ("overflow", 0, 1.5, "Berlin Leipzig Dresden"),
-    ("low_use", 0, 0.6, "Bremen Kiel Augsburg"),
-    ("spike", -1, 1.4, "Berlin"),
-    ("near_capacity", 0, 1.1, "Frankfurt Cologne"),
-)
-
-
-def demo_network(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """The ``warehouses`` and the ``scenario_rules`` of the demo network."""
-    warehouses = [(city, tier) for tier, cities in CITIES.items() for city in cities.split()]
-    rules = [(name, city, offset, factor) for name, offset, factor, cities in SCENARIOS for city in cities.split()]
-    numbered = [(rule_id, *rule) for rule_id, rule in enumerate(rules, start=1)]
-    return _as_input(spark, "warehouses", warehouses), _as_input(spark, "scenario_rules", numbered)
-
-
-def _as_input(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
-    table = pa.Table.from_pylist([dict(zip(INPUTS[name], row)) for row in rows])
-    return spark.createDataFrame(table, ddl(INPUTS[name]))
+    Every eighth depot is large and every other even one medium. A promotion lifts every fifth by a third in the end
+    week, and roadworks halve every seventh two weeks earlier.
+    """
+    depots = spark.range(1, n_warehouses + 1).selectExpr("id", "concat('Depot ', id) AS warehouse")
+    tier = "CASE WHEN id % 8 = 0 THEN 'large' WHEN id % 2 = 0 THEN 'medium' ELSE 'small' END AS tier"
+    promotion = depots.where("id % 5 = 0").selectExpr("2 * id", "'promotion'", "warehouse", "0", "4D / 3")
+    roadworks = depots.where("id % 7 = 0").selectExpr("2 * id + 1", "'roadworks'", "warehouse", "-2", "0.5D")
+    rules = promotion.union(roadworks).toDF("rule_id", "scenario", "warehouse", "week_offset", "factor")
+    return depots.selectExpr("warehouse", tier), rules
