@@ -3,19 +3,21 @@
 Every function can be called again with the same input, after a stop or by mistake, and then changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.analytics.network import band_totals
 from dockcast.operators.documents import summary_documents, summary_part, warehouse_documents
-from dockcast.operators.forecasts import CELL, features, latest_revisions, valid_revisions
+from dockcast.operators.forecasts import CELL, features, latest_revisions
 from dockcast.operators.skew import only_matching
-from dockcast.plans.refresh import store_documents, store_forecasts
-from dockcast.session import materialize
+from dockcast.plans.refresh import Run, store_documents, store_forecasts
+from dockcast.search.embedders import Embedder, WordEmbedder
+from dockcast.search.index import SearchIndex
+from dockcast.session import Scratch
 from dockcast.sources.catalog import FORECAST_DATA, bootstrap
-from dockcast.sources.tables import Table, TableSpec
+from dockcast.sources.tables import Notes, Table, TableSpec
 from dockcast.sources.workspace import Store
 
 NETWORK_BANDS = TableSpec(
@@ -25,37 +27,59 @@ NETWORK_BANDS = TableSpec(
 )
 
 
+def catch_up(
+    store: Store, revisions: DataFrame, capacities: DataFrame, embedder: Embedder = WordEmbedder()
+) -> Mapping[str, int]:
+    """Carry revisions into the forecast table, the knowledge base and the index. Returns the index's counts.
+
+    The result is what the last refresh would have stored had it known them, and the earlier feed is not needed.
+    """
+    _, documents = bootstrap(store)
+    merge_revisions(store, revisions, capacities)
+    update_knowledge_base(store)
+    return SearchIndex(store, embedder).sync(documents)
+
+
 def merge_revisions(store: Store, revisions: DataFrame, capacities: DataFrame) -> int:
     """Merge revisions, in any order and however late, into the forecast table. Returns the rows written.
 
+    If a refresh stored the table, only its weeks count and its what-if rules apply.
+
     A revision also alters the change of the warehouse's next week, however far ahead that is. So the features are
-    derived again for the revised stretch of each series, and the rows that come out different are committed.
+    derived again for the revised stretch of each series, and the rows that come out different are published.
     """
-    table = store.table(FORECAST_DATA).create()
-    if not table.version:
-        return store_forecasts(store, latest_revisions(revisions), capacities)
+    table, latest = store.table(FORECAST_DATA).ready_to_merge(), latest_revisions(revisions)
+    if not table.is_written:
+        return store_forecasts(store, latest, capacities)
+    if run := table.notes.get("run"):
+        latest = Run(**run).forecasts(store, latest)
+    with Scratch(store.spark) as scratch:
+        return table.merge(_revised_rows(table, scratch.materialize(latest), capacities))["rows"]
+
+
+def _revised_rows(table: Table, latest: DataFrame, capacities: DataFrame) -> DataFrame:
     newer = "before.revision_id IS NULL AND revision_id IS NOT NULL OR revision_id > before.revision_id"
     winners = (f"if({newer}, {name}, before.{name}) AS {name}" for name in ("forecast", "revision_id"))
-    stretches = latest_revisions(revisions).join(_stored_around(table, revisions), CELL, "full")
+    stretches = latest.join(_stored_around(table, latest), CELL, "full")
     change_type = """CASE WHEN precedes THEN NULL
                           WHEN before IS NULL THEN 'insert'
                           WHEN forecast != before.forecast OR capacity != before.capacity
                             OR NOT prev_forecast <=> before.prev_forecast THEN 'update'
                           WHEN NOT revision_id <=> before.revision_id THEN 'unchanged' END AS change_type"""
     derived = features(stretches.selectExpr(*CELL, "before", "precedes", *winners), capacities)
-    return table.merge(derived.selectExpr("*", change_type).where("change_type IS NOT NULL"))["rows"]
+    return derived.selectExpr("*", change_type).where("change_type IS NOT NULL")
 
 
-def _stored_around(table: Table, revisions: DataFrame) -> DataFrame:
+def _stored_around(table: Table, latest: DataFrame) -> DataFrame:
     """The stored rows from each warehouse's first to its last revised week, and the nearest on either side.
 
-    The weeks outside share one group per side, which shrinks to that nearest row before anything is shuffled.
+    The scan skips other warehouses. The weeks outside share one group per side, which shrinks to that nearest row.
     """
-    spans = valid_revisions(revisions).groupBy("warehouse").agg(F.expr("min(week) AS low"), F.expr("max(week) AS high"))
+    spans = latest.groupBy("warehouse").agg(F.expr("min(week) AS low"), F.expr("max(week) AS high"))
     values = ("forecast", "capacity", "prev_forecast", "revision_id")
     return (
-        table.entries()
-        .join(materialize(spans), "warehouse")
+        table.entries(latest.select("warehouse"))
+        .join(spans, "warehouse")
         .selectExpr("*", "least(greatest(week, low - 1L), high + 1L) AS slot", "week < low AS precedes")
         .groupBy("warehouse", "slot", "precedes")
         .agg(*(F.expr(f"min_by({name}, abs(week - slot)) AS {name}") for name in ("week", *values)))
@@ -64,40 +88,42 @@ def _stored_around(table: Table, revisions: DataFrame) -> DataFrame:
 
 
 def follow(
-    source: Table, target: Table, rebuild: Callable[[], object], revise: Callable[[DataFrame], DataFrame]
+    source: Table, target: Table, rebuild: Callable[[Notes], object], revise: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Bring a derived table up to its source's latest version.
 
     ``revise`` turns the source's merged rows into the target's rows that may differ. ``rebuild`` replaces the
-    target instead, the first time and whenever the source itself was replaced.
+    target instead, with the notes that it is given, the first time and whenever the source itself was replaced.
     """
-    seen, head = source.version_at(target.create().properties().get("source")), source.version
-    if seen == head:
+    seen, head = target.create().notes.get("source"), source.bookmark()
+    if seen and seen == head:
         return
-    if seen is None or source.replaced_after(seen):
-        rebuild()
+    changes = source.changes_since(seen)
+    if changes is None:
+        rebuild({"source": head})
     else:
-        target.upsert(revise(source.changes(after=seen)))
-    target.set_properties(source=source.bookmark(head))
+        target.upsert(revise(changes), {"source": head})
 
 
 def update_knowledge_base(store: Store) -> None:
     """Rewrite the documents of the changed forecast rows, and the summaries or their parts that cover them."""
     forecasts, documents = bootstrap(store)
-    n_parts = int(documents.properties().get("summary_parts", 1))
+    n_parts = documents.notes.get("summary_parts", 1)
     part = summary_part(n_parts).alias("part")
 
     def revise(changed: DataFrame) -> DataFrame:
         latest = changed.groupBy(*CELL).agg(F.expr("max_by(struct(*), version) AS row")).select("row.*")
-        covered = only_matching(forecasts.read().select("*", part), changed.select("week", part))
+        covered = forecasts.entries(changed.select("week"))
+        if n_parts > 1:
+            covered = only_matching(covered.select("*", part), changed.select("week", part))
         return warehouse_documents(latest).unionByName(summary_documents(covered, n_parts))
 
-    follow(forecasts, documents, lambda: store_documents(store, n_parts if n_parts > 1 else None), revise)
+    follow(forecasts, documents, lambda _: store_documents(store, n_parts), revise)
 
 
 def update_network_bands(store: Store) -> None:
     """Count the capacity bands again for the weeks in which a forecast row changed."""
-    forecasts, bands = store.table(FORECAST_DATA).create(), store.table(NETWORK_BANDS)
+    forecasts, bands = store.table(FORECAST_DATA), store.table(NETWORK_BANDS)
 
     def count(rows: DataFrame) -> DataFrame:
         return band_totals(rows.where("capacity > 0"))
@@ -105,6 +131,6 @@ def update_network_bands(store: Store) -> None:
     follow(
         forecasts,
         bands,
-        rebuild=lambda: bands.replace(count(forecasts.read())),
+        rebuild=lambda notes: bands.replace(count(forecasts.read()), notes),
         revise=lambda changed: count(forecasts.entries(changed.select("week"))),
     )

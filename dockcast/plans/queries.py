@@ -9,7 +9,7 @@ from dockcast.functions.weeks import END_WEEK
 from dockcast.operators.forecasts import CELL, latest_revisions
 from dockcast.operators.generation import draw_forecasts
 from dockcast.operators.scenarios import apply_scenarios
-from dockcast.plans.incremental import merge_revisions
+from dockcast.plans.incremental import catch_up, merge_revisions
 from dockcast.plans.refresh import refresh, refresh_from_seed, store_documents, store_forecasts
 from dockcast.schemas import DOCUMENT, FORECAST
 from dockcast.search.index import SearchIndex
@@ -19,6 +19,8 @@ from dockcast.sources.inputs import read_inputs
 from dockcast.sources.workspace import Store, Workspace
 
 _REFRESH_INPUTS = ("forecasts", "capacities", "scenario_rules")
+_STORED_UNTIL = "2026-11-02 00:00:00"
+_ACTION = "decode(change_type, 'insert', 'inserted', 'update', 'updated', 'unchanged')"
 
 
 def refresh_job(spark: SparkSession, data_dir: str, environment: str = "dev") -> DataFrame:
@@ -49,11 +51,11 @@ def rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_inputs(spark, data_dir, *_REFRESH_INPUTS)
     documents = workspace.store("dev").table(KNOWLEDGE_BASE)
     refresh(workspace, "dev", *inputs, end_week=END_WEEK - 1, n_weeks=10)
-    first_run = documents.version
+    first_run, first_documents = documents.version, documents.read()
     refresh(workspace, "dev", *inputs, end_week=END_WEEK, n_weeks=10)
     return (
         documents.changes(after=first_run)
-        .join(documents.read(first_run).selectExpr("id", "text AS old_text"), "id", "left")
+        .join(first_documents.selectExpr("id", "text AS old_text"), "id", "left")
         .selectExpr(
             "doc_type",
             "week",
@@ -65,6 +67,25 @@ def rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catch_up_refresh(spark: SparkSession, data_dir: str, stored_until: str = _STORED_UNTIL) -> DataFrame:
+    """Run the ten-week job on the revisions issued before a time, catch up with the others, and show the index."""
+    workspace = Workspace.fresh(spark)
+    store = workspace.store("dev")
+    documents = store.table(KNOWLEDGE_BASE)
+    feed, capacities, rules = read_inputs(spark, data_dir, *_REFRESH_INPUTS)
+    early = f"issued_at < TIMESTAMP_NTZ '{stored_until}'"
+    refresh(workspace, "dev", feed.where(early), capacities, rules, n_weeks=10)
+    first_run = documents.version
+    catch_up(store, feed.where(f"NOT {early}"), capacities)
+    return (
+        SearchIndex(store)
+        .read()
+        .join(documents.changes(after=first_run).select("id", "change_type"), "id", "left")
+        .join(store.table(FORECAST_DATA).read(), CELL, "left")
+        .selectExpr("doc_type", "week", "warehouse", "forecast", "status", "text", SLOTS, f"{_ACTION} AS action")
+    )
+
+
 def write_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current forecasts, after scenarios, with their features."""
     return _store_with_adjusted_forecasts(spark, data_dir).table(FORECAST_DATA).read()
@@ -97,7 +118,7 @@ def preview_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(FORECAST_DATA).read().select(*CELL, "utilization", "status").orderBy(*CELL).limit(10)
 
 
-def upsert_forecast_data(spark: SparkSession, data_dir: str, stored_until: str = "2026-11-02 00:00:00") -> DataFrame:
+def upsert_forecast_data(spark: SparkSession, data_dir: str, stored_until: str = _STORED_UNTIL) -> DataFrame:
     """Store the revisions issued before a time, merge in the others, and show what that did to each row."""
     store = Workspace.fresh(spark).store()
     table = store.table(FORECAST_DATA)
@@ -106,9 +127,8 @@ def upsert_forecast_data(spark: SparkSession, data_dir: str, stored_until: str =
     store_forecasts(store, latest_revisions(feed.where(early)), capacities)
     first_store = table.version
     merge_revisions(store, feed.where(f"NOT {early}"), capacities)
-    action = "decode(change_type, 'insert', 'inserted', 'update', 'updated', 'unchanged') AS merge_action"
     merged = table.changes(after=first_store).select(*CELL, "change_type")
-    return table.read().join(merged, CELL, "left").selectExpr(*FORECAST, action)
+    return table.read().join(merged, CELL, "left").selectExpr(*FORECAST, f"{_ACTION} AS merge_action")
 
 
 def _store_with_adjusted_forecasts(spark: SparkSession, data_dir: str) -> Store:

@@ -5,14 +5,15 @@ anywhere is simply started again and ends with the same content.
 """
 
 import logging
+import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.weeks import END_WEEK, Calendar
-from dockcast.operators.documents import SUMMARY_TYPE, WAREHOUSE_TYPE, knowledge_base, parts_needed
+from dockcast.operators.documents import SUMMARY_TYPE, WAREHOUSE_TYPE, knowledge_base
 from dockcast.operators.forecasts import features, latest_revisions
 from dockcast.operators.generation import DEFAULT_SEED, draw_capacities, draw_forecasts
 from dockcast.operators.scenarios import apply_scenarios
@@ -29,7 +30,29 @@ class Publishing:
     """How an environment's documents are made: their embedder, and the parts of a weekly summary."""
 
     embedder: Embedder = WordEmbedder()
-    summary_parts: int | None = None
+    summary_parts: int = 1
+
+
+@dataclass(frozen=True)
+class Run:
+    """The weeks and the what-if rules behind a forecast table. It is noted with the table, and merges keep to it."""
+
+    end_week: int
+    n_weeks: int | None
+    rules_folder: str
+
+    @classmethod
+    def start(cls, store: Store, rules: DataFrame, end_week: int, n_weeks: int | None) -> "Run":
+        """A run with its own copy of the rules, which later edits do not reach."""
+        run = cls(end_week, n_weeks, f"_rules/{uuid.uuid4().hex}")
+        rules.write.parquet(f"{store.location}/{run.rules_folder}")
+        return run
+
+    def forecasts(self, store: Store, latest: DataFrame) -> DataFrame:
+        """Of one forecast per warehouse-week, those in the run's weeks, after its rules."""
+        if self.n_weeks is not None:
+            latest = latest.where(Calendar(self.end_week, self.n_weeks).covers())
+        return apply_scenarios(latest, store.spark.read.parquet(f"{store.location}/{self.rules_folder}"), self.end_week)
 
 
 @dataclass(frozen=True)
@@ -53,9 +76,8 @@ def refresh(
 ) -> RunReport:
     """Rebuild an environment from the feed of revisions: all its weeks, or the last ``n_weeks``."""
     store = workspace.store(environment)
-    if n_weeks is not None:
-        feed = feed.where(Calendar(end_week, n_weeks).covers())
-    return _publish(store, apply_scenarios(latest_revisions(feed), rules, end_week), capacities, publishing)
+    run = Run.start(store, rules, end_week, n_weeks)
+    return _publish(store, run, latest_revisions(feed), capacities, publishing)
 
 
 def refresh_from_seed(
@@ -70,44 +92,40 @@ def refresh_from_seed(
 ) -> RunReport:
     """Rebuild an environment from capacities and forecasts generated for a list of warehouses."""
     store, calendar = workspace.store(environment), Calendar(end_week, n_weeks)
-    forecasts = apply_scenarios(draw_forecasts(warehouses, calendar, seed), rules, end_week)
-    report = _publish(store, forecasts, draw_capacities(warehouses, seed), publishing)
+    run, forecasts = Run.start(store, rules, end_week, n_weeks), draw_forecasts(warehouses, calendar, seed)
+    report = _publish(store, run, forecasts, draw_capacities(warehouses, seed), publishing)
     log.info("Generated %d forecasts for weeks %d to %d", report.forecast_rows, calendar.first_week, end_week)
     return report
 
 
-def store_forecasts(store: Store, forecasts: DataFrame, capacities: DataFrame) -> int:
+def store_forecasts(store: Store, forecasts: DataFrame, capacities: DataFrame, run: Run | None = None) -> int:
     """Replace the forecast table with the features of one forecast per warehouse-week. Returns its size."""
     if "revision_id" not in forecasts.columns:
         forecasts = forecasts.withColumn("revision_id", F.expr("bigint(NULL)"))
     table = store.table(FORECAST_DATA)
-    n_rows = table.replace(features(forecasts, capacities))["rows"]
+    n_rows = table.replace(table.arrange(features(forecasts, capacities)), {"run": run and asdict(run)})["rows"]
     log.info("Wrote %d rows to %s", n_rows, table.name)
     return n_rows
 
 
-def store_documents(store: Store, summary_parts: int | None = None) -> Mapping[str, int]:
+def store_documents(store: Store, summary_parts: int = 1) -> Mapping[str, int]:
     """Replace the knowledge base with the documents of the stored forecasts. Returns their number by type.
 
-    Unless ``summary_parts`` is given, a weekly summary is one document for as long as its size allows.
+    The documents inherit the order of the forecast table, so they need no sorting of their own.
     """
     forecasts, table = store.table(FORECAST_DATA), store.table(KNOWLEDGE_BASE)
-    version = forecasts.version
-    featured = forecasts.read(version)
-    if summary_parts is None:
-        summary_parts = parts_needed(featured)
+    notes = {"source": forecasts.bookmark(), "summary_parts": summary_parts}
     by_type = {doc_type: f"doc_type = '{doc_type}'" for doc_type in (WAREHOUSE_TYPE, SUMMARY_TYPE)}
-    written = table.replace(knowledge_base(featured, summary_parts), **by_type)
-    table.set_properties(source=forecasts.bookmark(version), summary_parts=summary_parts)
+    written = table.replace(knowledge_base(forecasts.read(), summary_parts), notes, **by_type)
     counts = {doc_type: written[doc_type] for doc_type in by_type}
     log.info("Wrote %s documents to %s", counts, table.name)
     return counts
 
 
-def _publish(store: Store, forecasts: DataFrame, capacities: DataFrame, publishing: Publishing) -> RunReport:
+def _publish(store: Store, run: Run, latest: DataFrame, capacities: DataFrame, publishing: Publishing) -> RunReport:
     _, documents = bootstrap(store)
     return RunReport(
-        forecast_rows=store_forecasts(store, forecasts, capacities),
+        forecast_rows=store_forecasts(store, run.forecasts(store, latest), capacities, run),
         documents=store_documents(store, publishing.summary_parts),
         index_entries=SearchIndex(store, publishing.embedder).sync(documents),
     )

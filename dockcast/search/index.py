@@ -6,13 +6,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.operators.changes import FIELDS, document_changes, latest_changes
+from dockcast.operators.changes import FIELDS, compare, latest_changes
 from dockcast.operators.documents import filter_documents
-from dockcast.schemas import DOCUMENT
+from dockcast.schemas import DOCUMENT, FILTER_COLUMNS
 from dockcast.search import exact
 from dockcast.search.embedders import Embedder, WordEmbedder
 from dockcast.search.scoring import WHOLE_HITS
-from dockcast.session import materialize
+from dockcast.session import Scratch
+from dockcast.sources.catalog import KNOWLEDGE_BASE
+from dockcast.sources.inputs import conform
 from dockcast.sources.tables import Table, TableSpec
 from dockcast.sources.workspace import Store
 
@@ -20,6 +22,9 @@ log = logging.getLogger(__name__)
 
 INDEX_NAME = "knowledge_base_index"
 
+_HIDDEN = {"version": "bigint", "embedded_in": "bigint", "text_hash": "binary"}
+_TEXT_HASH = "unhex(md5(text)) AS text_hash"
+
 
 class MissingIndexError(LookupError):
     """The index has not been built."""
@@ -32,23 +37,24 @@ class EmbedderMismatchError(ValueError):
 class SearchIndex:
     """An index in a store, opened with the embedder that it was or will be built with.
 
-    Besides the document and its ``embedding``, an entry remembers the ``version`` of the change that last set it
-    and the commit of the index that computed its vector, ``embedded_in``. A document without words has a null
-    vector and is never a hit.
+    Besides the document and its ``embedding``, an entry remembers the ``version`` of the change that last set it, the
+    version of the index that computed its vector, ``embedded_in``, and a hash of its text, so that a sync need not
+    read texts or vectors. Entries are kept in the order of their metadata, so a filtered search skips most of them.
+    A document without words has a null vector and is never a hit.
     """
 
     def __init__(self, store: Store, embedder: Embedder = WordEmbedder(), name: str = INDEX_NAME) -> None:
         self.embedder = embedder
         columns = {**DOCUMENT, "embedding": embedder.vector_type}
-        self.table = store.table(TableSpec(name, columns, ("id",), {"version": "bigint", "embedded_in": "bigint"}))
+        self.table = store.table(TableSpec(name, columns, ("id",), _HIDDEN, order=(*KNOWLEDGE_BASE.order, "id")))
 
     def exists(self) -> bool:
         """Whether a build has finished."""
-        return self.table.version > 0
+        return self.table.is_written
 
     def create_if_absent(self, documents: DataFrame) -> "SearchIndex":
         """Build the index from the documents. One that exists, or appears in the meantime, is left untouched."""
-        self._build(documents)
+        self._build(self.table.arrange(documents))
         self._check()
         return self
 
@@ -59,36 +65,54 @@ class SearchIndex:
         late, twice or in any order. Returns how many ``rows`` were merged, ``deleted`` and ``embedded``.
         """
         self._check()
-        return self._merge(latest_changes(feed), feed.select("id"), "old_version IS NULL OR version > old_version")
+        changes = latest_changes(feed).join(self._stored(feed.select("id")), "id", "left")
+        return self._merge(changes.where("old.version IS NULL OR version > old.version"))
+
+    def reconcile(self, documents: DataFrame, source: str | None = None) -> Mapping[str, int]:
+        """Make the index hold exactly these documents, by comparing all their hashes with those of its entries.
 
-    def reconcile(self, documents: DataFrame) -> Mapping[str, int]:
-        """Make the index hold exactly these documents, by comparing all of them with its entries."""
-        changes = materialize(document_changes(self.read(), documents).selectExpr("*", "bigint(NULL) AS version"))
-        return self._merge(changes, changes.select("id"), "true")
+        ``documents`` is read again for the texts of those that differ. ``source`` is a bookmark to note.
+        """
+        hashed = documents.selectExpr("id", *FILTER_COLUMNS, _TEXT_HASH)
+        differences = compare(self.read(), hashed, ["id"], [*FILTER_COLUMNS, "text_hash"])
+        with Scratch(documents.sparkSession) as scratch:
+            changed = scratch.materialize(differences.where("change_type != 'unchanged'").select("id", "change_type"))
+            changes = documents.select(*DOCUMENT).join(changed, "id")
+            changes = changes.unionByName(changed.where("change_type = 'delete'"), allowMissingColumns=True)
+            changes = changes.selectExpr("*", "bigint(NULL) AS version")
+            return self._merge(changes.join(self._stored(changed.select("id")), "id", "left"), source)
 
     def sync(self, source: Table) -> Mapping[str, int]:
-        """Bring the index into line with a document table, creating it first if it is absent.
+        """Bring the index into line with a stored document table, creating it first if it is absent.
 
         While nothing else has written to the index, the source's change feed tells what to do and no document
         is read that did not change. Otherwise the two are compared in full.
         """
-        head = source.version
-        n_built = self._build(source.read(head))
+        head = source.bookmark()
+        if head is None:
+            return self.follow(source.name)
+        if counts := self._build(source.read(), head):
+            return counts
         self._check()
-        state = self.table.properties()
-        seen = source.version_at(state.get("source"))
-        if n_built is not None:
-            counts = {"rows": n_built, "deleted": 0, "embedded": n_built}
-        elif seen is None or int(state["synced_version"]) != self.table.version:
-            counts = self.reconcile(source.read(head))
-        elif seen < head:
-            feed = source.changes(after=seen)
-            counts = self._merge(latest_changes(feed), feed.select("id"), "true")
-        else:
+        seen = self.table.notes["source"]
+        if seen == head:
             return {"rows": 0, "deleted": 0, "embedded": 0}
-        bookmark = source.bookmark(head) if source.has_change_feed else ""
-        self.table.set_properties(source=bookmark, synced_version=self.table.version)
-        return counts
+        feed = source.changes_since(seen)
+        if feed is None:
+            return self.reconcile(source.read(), head)
+        return self._merge(latest_changes(feed).join(self._stored(feed.select("id")), "id", "left"), head)
+
+    def follow(self, table_name: str) -> Mapping[str, int]:
+        """Like :meth:`sync` for any catalog table with the document columns, which is only read.
+
+        A null or repeated id is an error, and leaves the index as it was.
+        """
+        spark = self.table.store.spark
+        spark.catalog.refreshTable(table_name)
+        documents = conform(spark.table(table_name), DOCUMENT)
+        if faulty := documents.groupBy("id").count().where("id IS NULL OR count > 1").first():
+            raise ValueError(f"{table_name} has a null or repeated id: {faulty.id!r}")
+        return self._build(self.table.arrange(documents)) or self.reconcile(documents)
 
     def read(self) -> DataFrame:
         """The entries of the documents that exist."""
@@ -114,52 +138,58 @@ class SearchIndex:
             raise EmbedderMismatchError(f"The index takes vectors of {self.embedder.name}, not of {embedder_name}.")
         return exact.nearest(exact.as_requests(questions), self.read(), WHOLE_HITS)
 
-    def _build(self, documents: DataFrame) -> int | None:
-        """The number of entries that this call stored, or None if the index was there already."""
+    def _build(self, documents: DataFrame, source: str | None = None) -> Mapping[str, int] | None:
+        """The counts of the entries that this call stored, or None if the index was there already."""
         if self.exists():
             return None
-        entries = documents.withColumn("embedding", self.embedder.embed("text"))
-        return self.table.initialize(
-            entries.selectExpr("*", "NULL AS version", "1 AS embedded_in"),
-            embedder=self.embedder.name,
-            dimension=self.embedder.dimension,
+        entries = documents.select(*DOCUMENT).withColumn("embedding", self.embedder.embed("text"))
+        n_rows = self.table.initialize(
+            entries.selectExpr("*", "NULL AS version", "1 AS embedded_in", _TEXT_HASH),
+            {"embedder": self.embedder.name, "dimension": self.embedder.dimension, "source": source},
         )
+        return None if n_rows is None else {"rows": n_rows, "deleted": 0, "embedded": n_rows}
 
     def _requests(self, questions: DataFrame) -> DataFrame:
         return exact.as_requests(questions.withColumn("embedding", self.embedder.embed("question")))
 
     def _check(self) -> None:
-        if not self.exists():
+        stored = self.table.notes
+        if not stored:
             raise MissingIndexError(f"{self.table.name} has not been built.")
-        stored = self.table.properties()
-        if (stored["embedder"], int(stored["dimension"])) != (self.embedder.name, self.embedder.dimension):
+        if (stored["embedder"], stored["dimension"]) != (self.embedder.name, self.embedder.dimension):
             raise EmbedderMismatchError(
                 f"{self.table.name} holds vectors of {stored['embedder']} in {stored['dimension']} dimensions, "
                 f"not of {self.embedder.name} in {self.embedder.dimension}."
             )
 
-    def _merge(self, changes: DataFrame, ids: DataFrame, applies: str) -> Mapping[str, int]:
-        """Commit the changes, one per id, that meet the SQL condition ``applies``."""
-        commit = self.table.version + 1
-        stored = self.table.entries(ids).selectExpr(
-            "id",
-            "change_type != 'delete' AS existed",
-            *(f"{name} AS old_{name}" for name in ("text", "embedding", "version", "embedded_in")),
+    def _stored(self, ids: DataFrame) -> DataFrame:
+        """As the struct ``old``, what the index holds under these ids apart from texts and vectors."""
+        old = f"struct(change_type != 'delete' AS existed, {', '.join([*FILTER_COLUMNS, *_HIDDEN])}) AS old"
+        return self.table.entries(ids).selectExpr("id", old)
+
+    def _merge(self, changes: DataFrame, source: str | None = None) -> Mapping[str, int]:
+        """Publish changes, one per id, that carry their ``old`` entry."""
+        version = self.table.version + 1
+        decided = changes.selectExpr("*", _TEXT_HASH, "change_type != 'delete' AS stays").selectExpr(
+            "*", "stays AND old.existed IS TRUE AND text_hash <=> old.text_hash AS same_text"
         )
-        entries = (
-            changes.join(stored, "id", "left")
-            .where(applies)
-            .selectExpr("*", "change_type != 'delete' AS stays", "existed IS TRUE AND text <=> old_text AS same_text")
-            .withColumn("new_embedding", self.embedder.embed(F.expr("if(stays AND NOT same_text, text, NULL)")))
-            .selectExpr(
+        with Scratch(changes.sparkSession) as scratch:
+            decided, found = scratch.materialize_measured(decided, reused="count_if(same_text)")
+            new_vector = self.embedder.embed(F.expr("if(stays, text, NULL)"))
+            embedded = decided.where("NOT same_text").withColumn("embedding", new_vector)
+            if found["reused"]:
+                reusing = decided.where("same_text")
+                vectors = self.table.entries(reusing.select("id", "old.week", "old.warehouse"), ["id"])
+                embedded = embedded.unionByName(reusing.join(vectors.select("id", "embedding"), "id"))
+            entries = embedded.selectExpr(
                 "id",
                 "version",
-                *(f"if(stays, {name}, NULL) AS {name}" for name in FIELDS),
-                "if(stays AND same_text, old_embedding, new_embedding) AS embedding",
-                f"if(stays, if(same_text, old_embedded_in, {commit}), NULL) AS embedded_in",
-                "CASE WHEN NOT stays THEN 'delete' WHEN existed THEN 'update' ELSE 'insert' END AS change_type",
+                "embedding",
+                *(f"if(stays, {name}, NULL) AS {name}" for name in (*FIELDS, "text_hash")),
+                f"if(stays, if(same_text, old.embedded_in, {version}), NULL) AS embedded_in",
+                "CASE WHEN NOT stays THEN 'delete' WHEN old.existed THEN 'update' ELSE 'insert' END AS change_type",
             )
-        )
-        counts = self.table.merge(entries, deleted="change_type = 'delete'", embedded=f"embedded_in = {commit}")
+            counters = {"deleted": "change_type = 'delete'", "embedded": f"embedded_in = {version}"}
+            counts = self.table.merge(entries, {"source": source}, **counters)
         log.info("Synced %s: %s", self.table.name, counts)
         return counts

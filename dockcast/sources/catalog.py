@@ -1,29 +1,43 @@
 """The two tables that every environment has."""
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.functions.text import quoted
 from dockcast.schemas import DOCUMENT, FORECAST
+from dockcast.session import fresh_folder
 from dockcast.sources.tables import Table, TableSpec
 from dockcast.sources.workspace import Store
 
 # The revision behind each row lets a merge recognise revisions that arrive late.
-FORECAST_DATA = TableSpec("forecast_data", FORECAST, ("warehouse", "week"), hidden={"revision_id": "bigint"})
-KNOWLEDGE_BASE = TableSpec("knowledge_base", DOCUMENT, ("id",), change_feed=True)
+FORECAST_DATA = TableSpec(
+    "forecast_data", FORECAST, ("warehouse", "week"), hidden={"revision_id": "bigint"}, order=("week", "warehouse")
+)
+KNOWLEDGE_BASE = TableSpec(
+    "knowledge_base", DOCUMENT, ("id",), change_feed=True, order=("doc_type", "week", "warehouse")
+)
 
 
 def bootstrap(store: Store, recreate_documents: bool = False) -> tuple[Table, Table]:
     """Create the schema, the forecast table and the knowledge base where absent.
 
-    Stored rows stay, unless ``recreate_documents`` asks to start again with an empty knowledge base.
+    Stored rows stay, also in ordinary tables that someone else made, unless ``recreate_documents`` asks to start
+    again with an empty knowledge base.
     """
     if recreate_documents:
-        store.table(KNOWLEDGE_BASE).drop()
+        store.table(KNOWLEDGE_BASE).clear()
     return store.table(FORECAST_DATA).create(), store.table(KNOWLEDGE_BASE).create()
 
 
+def fresh_schema(spark: SparkSession) -> str:
+    """Create an empty schema for ordinary tables in the shared folder, and return its name."""
+    name = f"ordinary_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE SCHEMA {name} LOCATION {quoted(fresh_folder(spark, 'schema'))}")
+    return name
+
+
 def describe(*tables: Table) -> DataFrame:
     """The tables as the catalog shows them: one row per column, with the table's change feed and size."""
     return reduce(DataFrame.unionByName, map(_describe, tables))

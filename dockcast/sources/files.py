@@ -1,40 +1,45 @@
-"""Folders and small text files on any file system that Spark can reach."""
+"""Small text files on any file system that Spark can reach."""
+
+import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder unless it exists."""
-    system, path = locate(spark, folder)
-    system.mkdirs(path)
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = locate(spark, location)
+    return system.exists(path)
 
 
-def write_text(spark: SparkSession, file: str, text: str) -> None:
-    """Write a new file, which appears under its name only once it is complete."""
-    system, draft = locate(spark, f"{file}.draft")
-    stream = system.create(draft, False)
+def read_text(spark: SparkSession, file: str) -> str:
+    """The content of a file."""
+    system, path = locate(spark, file)
+    stream = system.open(path)
     try:
-        stream.write(text.encode())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
-    if not system.rename(draft, locate(spark, file)[1]):
-        raise OSError(f"Could not write {file}.")
 
 
-def read_texts(spark: SparkSession, pattern: str) -> list[str]:
-    """The contents of the files that match a glob, in order of their names."""
-    system, path = locate(spark, pattern)
-    texts = []
-    for status in sorted(system.globStatus(path) or [], key=lambda status: status.getPath().getName()):
-        stream = system.open(status.getPath())
-        try:
-            texts.append(stream.readAllBytes().decode())
-        finally:
-            stream.close()
-    return texts
+def publish_text(spark: SparkSession, file: str, text: str) -> bool:
+    """Make a file appear complete, together with its folder. False if another writer made that folder first.
+
+    It is the folder that is renamed into place, because a local file system would let one file replace another.
+    """
+    folder, name = posixpath.split(file)
+    draft = f"{posixpath.dirname(folder)}/_draft-{uuid.uuid4().hex}"
+    system, path = locate(spark, f"{draft}/{name}")
+    stream = system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    system.rename(path.getParent(), locate(spark, folder)[1])
+    return read_text(spark, file) == text
 
 
 def locate(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,12 +4,17 @@ Those that store something do so in a fresh workspace, and return what they read
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockcast.operators.forecasts import latest_revisions
 from dockcast.operators.queries import current_forecasts
+from dockcast.operators.scenarios import apply_scenarios
+from dockcast.plans.refresh import store_documents, store_forecasts
 from dockcast.schemas import HIT_COLUMNS
-from dockcast.session import fresh_folder
+from dockcast.session import fresh_folder, materialize
 from dockcast.sources import catalog, export, imports, search_log, uploads
-from dockcast.sources.inputs import conform, read_input
+from dockcast.sources.inputs import conform, read_input, read_inputs
+from dockcast.sources.tables import Table
 from dockcast.sources.workspace import Workspace
 
 
@@ -21,6 +26,25 @@ def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.describe(*catalog.bootstrap(store))
 
 
+def adopt_existing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap over someone else's ordinary tables, then replace them, and total both by week at either stage."""
+    feed, capacities, rules = read_inputs(spark, data_dir, "forecasts", "capacities", "scenario_rules")
+    schema = catalog.fresh_schema(spark)
+    feed.write.saveAsTable(f"{schema}.{catalog.FORECAST_DATA.name}")
+    read_input(spark, data_dir, "kb_documents").write.saveAsTable(f"{schema}.{catalog.KNOWLEDGE_BASE.name}")
+
+    store = Workspace.fresh(spark, dev=schema).store("dev")
+    forecasts, documents = catalog.bootstrap(store)
+
+    def totals(stage: str) -> DataFrame:
+        return _weekly_totals(stage, forecasts, "forecast").union(_weekly_totals(stage, documents, "length(text)"))
+
+    adopted = materialize(totals("adopted"))
+    store_forecasts(store, apply_scenarios(latest_revisions(feed), rules), capacities)
+    store_documents(store)
+    return adopted.union(totals("refreshed"))
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the document snapshot as the knowledge base and read three of its columns by table name."""
     table = Workspace.fresh(spark).store().table(catalog.KNOWLEDGE_BASE)
@@ -53,3 +77,11 @@ def rank_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all current forecasts, numbered in order of warehouse and week."""
     return export.export_sorted(current_forecasts(spark, data_dir), fresh_folder(spark, "sorted-forecasts"))
+
+
+def _weekly_totals(stage: str, table: Table, value: str) -> DataFrame:
+    rows = table.store.spark.table(table.name)
+    totals = rows.groupBy("week").agg(F.expr("count(*) AS n_rows"), F.expr(f"coalesce(sum({value}), 0) AS total"))
+    return totals.selectExpr(f"'{stage}' AS stage", f"'{table.spec.name}' AS table_name", "*").withColumns(
+        {"column_names": F.lit(rows.columns), "change_feed": F.lit(table.has_change_feed)}
+    )

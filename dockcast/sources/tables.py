@@ -1,58 +1,70 @@
-"""Keyed tables in the session's catalog that can be replaced and merged into safely, on plain Parquet.
+"""Keyed Parquet tables that are written first and published after, and can be merged into repeatably.
 
-Parquet tables have no ``MERGE``, and overwriting one destroys it if the job stops halfway. So a table is
-kept in the usual base-and-increments form:
+Overwriting a Parquet table destroys it if the job stops halfway, and rewriting it for a few changes costs as much as
+building it. So every write goes to a new folder, and a small release file then says which folders are the table: its
+``base`` and, after merges, the ``recent`` rows that take the place of those with their keys. The catalog has a view of
+them under the table's name. Nothing is overwritten or deleted, and one job writes a table at a time.
 
-* ``<name>_log`` is an external table with one partition per commit, holding all rows or only changed ones.
-* ``<name>`` is a view of the latest row per key, for anyone who reads with SQL.
-
-A commit writes a new folder and only then adds it as a partition, so it happens entirely or not at all,
-and a merge writes no more than what changed. Nothing is ever overwritten or deleted. One job writes a
-table at a time.
+An ordinary table that already has the name is adopted: it stays as it is, and is what gets read, until the first
+replacement. Then it is renamed to ``<name>_adopted_<version>``, for its owner to drop.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from bisect import bisect_left
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import TYPE_CHECKING, NamedTuple
+from typing import TYPE_CHECKING, Any, NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.text import quoted
 from dockcast.operators.changes import compare
-from dockcast.operators.skew import only_matching
+from dockcast.operators.skew import read_matching
 from dockcast.schemas import Columns, ddl
-from dockcast.session import materialize, write_measured
-from dockcast.sources.files import make_folder
+from dockcast.session import Scratch, write_measured
+from dockcast.sources.files import exists, publish_text, read_text
 from dockcast.sources.inputs import conform
 
 if TYPE_CHECKING:
     from dockcast.sources.workspace import Store
 
-# Readers reconcile at most this many merges; then they are folded into a new base.
-MERGES_PER_BASE = 16
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, visible columns and key, and the columns that only the jobs themselves read."""
+    """A table's name, visible columns and key, and the columns that only the jobs themselves read.
+
+    A table that is merged into is kept in an ``order``, so that a look-up by those columns skips most of it.
+    """
 
     name: str
     columns: Columns
     key: tuple[str, ...]
     hidden: Columns = field(default_factory=dict)
     change_feed: bool = False
+    order: tuple[str, ...] = ()
+
 
+class Release(NamedTuple):
+    """A version of a table: its folders, and the ``notes`` that its job keeps with the rows.
 
-class Commit(NamedTuple):
-    """One partition of a log. Its kind is ``replace``, ``merge`` or ``compact``."""
+    The ``changes`` of all versions after ``feed_start`` are complete. Merges may write ``allowance`` more rows into
+    ``recent`` before that has cost as much as a new base.
+    """
 
     version: int
-    kind: str
+    columns: Columns
+    hidden: Columns
+    notes: Notes
+    base: str | None = None
+    recent: str | None = None
+    changes: str | None = None
+    allowance: int = 0
+    feed_start: int = 0
+    cleared_in: int = 0
 
 
 class Table:
@@ -62,235 +74,266 @@ class Table:
         self.store = store
         self.spec = spec
         self.name = f"{store.schema}.{spec.name}"
-        self._log = f"{self.name}_log"
-        self._folder = f"{store.location}/{spec.name}"
+        self.folder = f"{store.location}/{spec.name}"
+        self._spark = store.spark
         self._stored = {**spec.columns, **spec.hidden, "change_type": "string"}
-        self._sql = store.spark.sql
-        self._define = store.define
 
     def create(self) -> "Table":
-        """Create the schema and the table if absent, and turn the change feed on if the table has one."""
-        if not all(map(self.store.spark.catalog.tableExists, (self.name, self._log))):
-            self._define(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {quoted(self.store.location)}")
-            self._create_log()
-            with _unless_overtaken("TABLE_OR_VIEW_ALREADY_EXISTS"):
-                identity = f"TBLPROPERTIES ('table_id' = '{uuid.uuid4().hex}')"
-                self._define(f"CREATE VIEW IF NOT EXISTS {self.name} {identity} AS {self._rows_sql()}")
-        if self.spec.change_feed and not self.has_change_feed:
-            self.set_properties(change_feed="true")
+        """Put the schema and the table into the catalog where absent, and turn on the change feed if it has one."""
+        if not self.is_adopted:
+            self._register(self._latest())
+        elif self.spec.change_feed and not self.has_change_feed:
+            self._spark.sql(f"ALTER {self._kind()} {self.name} SET TBLPROPERTIES ('change_feed' = 'true')")
         return self
 
-    def drop(self) -> None:
-        """Take the table out of the catalog. Its files stay."""
-        if self.store.spark.catalog.databaseExists(self.store.schema):
-            self._define(f"DROP VIEW IF EXISTS {self.name}")
-            self._define(f"DROP TABLE IF EXISTS {self._log}")
+    def clear(self) -> None:
+        """Start again without rows. The files stay."""
+        version = self.version + 1
+        self._commit(self._blank(version)._replace(feed_start=version, cleared_in=version))
 
-    def properties(self) -> dict[str, str]:
-        return dict(self._sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+    @property
+    def version(self) -> int:
+        """The number of the latest release; 0 if there is none."""
+
+        def missing(version: int) -> bool:
+            return not exists(self._spark, self._release_file(version))
 
-    def set_properties(self, **properties: object) -> None:
-        pairs = ", ".join(f"{quoted(key)} = {quoted(str(value))}" for key, value in properties.items())
-        self._define(f"ALTER VIEW {self.name} SET TBLPROPERTIES ({pairs})")
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=missing) - 1
 
     @property
-    def has_change_feed(self) -> bool:
-        """Whether :meth:`replace` records what it changed, so that :meth:`changes` is complete."""
-        return self.properties().get("change_feed") == "true"
+    def is_written(self) -> bool:
+        """Whether a job has stored its result, be it empty."""
+        return self._latest().base is not None
 
     @property
-    def version(self) -> int:
-        """The number of the latest commit; 0 if nothing was ever stored."""
-        return max((commit.version for commit in self._commits()), default=0)
+    def is_adopted(self) -> bool:
+        """Whether the name still belongs to a table that someone else made."""
+        properties = self._properties()
+        return properties is not None and "dockcast_release" not in properties
 
-    def bookmark(self, version: int) -> str:
-        """A note of a version for those who follow this table, which a later table of its name will not honour."""
-        return f"{self.properties()['table_id']}:{version}"
+    @property
+    def has_change_feed(self) -> bool:
+        """Whether the catalog marks the table as publishing what each :meth:`replace` changes."""
+        return (self._properties() or {}).get("change_feed") == "true"
+
+    @property
+    def notes(self) -> Notes:
+        """What the last replacement noted, as updated by the merges since."""
+        return self._latest().notes
 
-    def version_at(self, bookmark: str | None) -> int | None:
-        """The version that a bookmark notes, or None unless it is one of this table."""
-        table_id, _, version = (bookmark or "").partition(":")
-        return int(version) if table_id == self.properties()["table_id"] else None
+    def bookmark(self) -> str | None:
+        """The present state, for a follower to note. An adopted table has none, since it can change unseen."""
+        return None if self.is_adopted else f"{self.folder}@{self.version}"
 
-    def replaced_after(self, version: int) -> bool:
-        """Whether all rows were stored anew since a version, as they are by the first commit."""
-        return any(commit.kind == "replace" and commit.version > version for commit in self._commits())
+    def changes_since(self, bookmark: str | None) -> DataFrame | None:
+        """The :meth:`changes` that lead from a bookmark to the present rows, or None if they are not all known."""
+        folder, _, version = (bookmark or "").rpartition("@")
+        known = folder == self.folder and int(version) >= self._latest().feed_start and not self.is_adopted
+        return self.changes(after=int(version)) if known else None
 
     def progress_folder(self) -> str:
-        """Where the stream that feeds this table keeps its progress. A table created anew starts afresh."""
-        return f"{self._folder}/_stream-{self.properties()['table_id']}"
+        """Where the stream that feeds this table keeps its progress. A cleared table starts afresh."""
+        return f"{self.folder}/_stream-{self._latest().cleared_in}"
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest. Later commits do not alter the result."""
-        return self._sql(self._rows_sql(version))
+    def read(self) -> DataFrame:
+        """The rows as they are now. Later writes do not alter the result, unless the table is adopted."""
+        if self.is_adopted:
+            return self._spark.table(self.name)
+        return self.entries().where("change_type != 'delete'").selectExpr(*self.spec.columns)
 
-    def entries(self, matching: DataFrame | None = None) -> DataFrame:
-        """The latest entry per key with its hidden columns and ``change_type``, deleted keys included.
+    def entries(self, matching: DataFrame | None = None, on: Sequence[str] | None = None) -> DataFrame:
+        """What jobs last wrote for each key, with the hidden columns and ``change_type``, deleted keys included.
 
-        ``matching`` keeps the entries that agree with one of its rows, as a rule without shuffling the table.
+        ``matching`` and ``on`` choose some of them, as in :func:`dockcast.operators.skew.read_matching`.
         """
-        entries = self._sql(self._entries_sql())
-        return entries if matching is None or not self.version else only_matching(entries, matching)
+        release = self._latest()
+        entries = self._overlaid(release.base, release.recent)
+        return entries if matching is None or not release.base else read_matching(entries, matching, on)
 
     def changes(self, after: int = 0) -> DataFrame:
-        """The inserts, updates and deletes committed after a version, each with its commit's ``version``.
+        """The inserts, updates and deletes published after a version, each with its ``version``.
 
         Without a change feed, a replacement appears as inserts of all its rows.
         """
-        return self._sql(
-            f"""SELECT {", ".join(self.spec.columns)}, change_type, commit_version AS version
-                FROM {self._log}
-                WHERE commit_version > {after:d} AND commit_version <= {self.version}
-                  AND commit_kind != 'compact' AND change_type != 'unchanged'"""
-        )
-
-    def initialize(self, rows: DataFrame, **properties: object) -> int | None:
-        """Store the first version with its properties. Returns its size, or None if another job was first."""
-        folder, written = self._write(rows.withColumn("change_type", F.lit("insert")))
-        if self.create().version:
+        latest = self._latest()
+        folders = (self._release(n + 1).changes for n in range(max(after, latest.cleared_in), latest.version))
+        changed = self._read(*folders, written_in="bigint").where("change_type != 'unchanged'")
+        return changed.selectExpr(*self.spec.columns, "change_type", "written_in AS version")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Rows in the table's order, to pass to :meth:`replace` unless they have it already. They are read twice."""
+        order = self.spec.order or self.spec.key
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    def initialize(self, rows: DataFrame, notes: Notes) -> int | None:
+        """Store the first rows. Returns their number, or None if another job was first."""
+        latest = self._latest()
+        if latest.base:
             return None
-        if not self._log_matches_spec():
-            self._recreate_log()
-        self.set_properties(**properties)
-        with _unless_overtaken("PARTITIONS_ALREADY_EXIST"):
-            self._commit(folder, Commit(1, "replace"))
-            return written["rows"]
-        self._update_view()
-        return None
-
-    def replace(self, rows: DataFrame, **counters: str) -> Mapping[str, int]:
-        """Replace the rows and the schema. Returns ``rows``, and how many meet each named SQL condition."""
-        version = self.create().version
-        same_schema = self._log_matches_spec()
-        if version and same_schema and self.has_change_feed:
-            stored = self.entries().where("change_type != 'delete'")
-            entries = compare(stored, rows, self.spec.key, self._values())
-        else:
+        folder, written = self._write(rows.withColumn("change_type", F.lit("insert")), latest)
+        try:
+            self._commit(self._replacement(latest, folder, written["rows"], notes))
+        except FileExistsError:
+            return None
+        return written["rows"]
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None, **counters: str) -> Mapping[str, int]:
+        """Replace the rows, the schema and the notes. Returns ``rows``, and how many meet each named SQL condition."""
+        latest = self._latest()
+        before = self._comparable_rows(latest) if self.spec.change_feed or self.has_change_feed else None
+        if before is None:
             entries = rows.withColumn("change_type", F.lit("insert"))
+        else:
+            entries = self.arrange(compare(before, rows, self.spec.key, self._values()))
         conditions = {"rows": "true", **counters}
         counts = {name: f"count_if(change_type != 'delete' AND ({sql}))" for name, sql in conditions.items()}
-        folder, written = self._write(entries, **counts)
-        if not same_schema:
-            self._recreate_log()
-        self._commit(folder, Commit(version + 1, "replace"))
+        folder, written = self._write(entries, latest, **counts)
+        release = self._replacement(latest, folder, written["rows"], notes or {})
+        if before is not None and not self.is_adopted:
+            release = release._replace(feed_start=latest.feed_start)
+        self._commit(release)
         return written
 
-    def merge(self, changes: DataFrame, **counters: str) -> Mapping[str, int]:
-        """Commit at most one change per key, and count them like :meth:`replace`.
+    def merge(self, changes: DataFrame, notes: Notes | None = None, **counters: str) -> Mapping[str, int]:
+        """Publish at most one change per key, and count them like :meth:`replace`.
 
-        ``change_type`` is ``insert``, ``update``, ``delete``, or ``unchanged`` for a row of which only hidden
-        columns differ. No changes make no commit.
+        ``change_type`` is ``insert``, ``update``, ``delete``, or ``unchanged`` for a row of which only hidden columns
+        differ. A deleted key keeps its entry, so late changes can be told apart. Nothing new makes no release.
         """
-        commits = self.create()._commits()
-        folder, written = self._write(changes, **{name: f"count_if({sql})" for name, sql in counters.items()})
-        if not written["rows"]:
-            self._update_view()
-            return written
-        version = commits[-1].version + 1 if commits else 1
-        self._commit(folder, Commit(version, "merge" if commits else "replace"))
-        if version - _base_version(commits) >= MERGES_PER_BASE:
-            self.compact()
+        latest = self.ready_to_merge()._latest()
+        in_order = changes.sortWithinPartitions(*self.spec.order or self.spec.key)
+        folder, written = self._write(in_order, latest, **{name: f"count_if({sql})" for name, sql in counters.items()})
+        release = latest._replace(version=latest.version + 1, changes=folder, notes={**latest.notes, **(notes or {})})
+        if written["rows"]:
+            self._commit(self._with_changes(release, written["rows"]))
+        elif release.notes != latest.notes:
+            self._commit(release)
+        else:
+            self._register(latest)
         return written
 
-    def upsert(self, rows: DataFrame) -> Mapping[str, int]:
-        """Merge the rows that are new or differ from the stored ones."""
-        rows, stored = self._with_stored(rows)
-        changes = compare(stored, rows, self.spec.key, self._values(), deletes=False)
-        return self.merge(changes.where("change_type != 'unchanged'"))
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> Mapping[str, int]:
+        """Merge the rows that are new or differ from the stored ones. A key's place in the order must not change."""
+        return self._merge_compared(rows, "change_type != 'unchanged'", notes)
 
     def insert_new(self, rows: DataFrame) -> Mapping[str, int]:
-        """Merge the rows whose key is not stored yet."""
-        rows, stored = self._with_stored(rows)
-        new = rows.join(stored, list(self.spec.key), "left_anti")
-        return self.merge(new.withColumn("change_type", F.lit("insert")))
+        """Merge the rows whose key is not stored yet. A key's place in the order must not change."""
+        return self._merge_compared(rows, "change_type = 'insert'", None)
 
-    def compact(self) -> None:
-        """Fold the merges into a new base. Deleted keys keep their entry, so late changes can be told apart."""
-        version = self.version
-        folder, _ = self._write(self.entries())
-        self._commit(folder, Commit(version + 1, "compact"))
+    def ready_to_merge(self) -> "Table":
+        """Refuse an adopted table, whose key need not be unique and which lacks the hidden columns."""
+        if self.is_adopted:
+            raise ValueError(f"{self.name} was not written by this library. Replace it once before merging into it.")
+        return self
 
     def _values(self) -> list[str]:
         return [name for name in (*self.spec.columns, *self.spec.hidden) if name not in self.spec.key]
 
-    def _with_stored(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows, safe to read twice, and the stored rows that have their keys."""
-        if not self.create().version:
-            return rows, self.entries()
-        rows = materialize(rows)
-        return rows, self.entries(rows.select(*self.spec.key)).where("change_type != 'delete'")
-
-    def _create_log(self) -> None:
-        make_folder(self.store.spark, self._folder)
-        self._define(
-            f"""CREATE TABLE IF NOT EXISTS {self._log} ({ddl(self._stored)}) USING parquet
-                PARTITIONED BY (commit_version bigint, commit_kind string) LOCATION {quoted(self._folder)}"""
+    def _merge_compared(self, rows: DataFrame, wanted: str, notes: Notes | None) -> Mapping[str, int]:
+        if not self.is_written:
+            return self.merge(self.arrange(rows).withColumn("change_type", F.lit("insert")), notes)
+        with Scratch(self._spark) as scratch:
+            rows = scratch.materialize(rows)
+            places = rows.select(*dict.fromkeys([*self.spec.order, *self.spec.key]))
+            stored = self.entries(places, self.spec.key).where("change_type != 'delete'")
+            return self.merge(compare(stored, rows, self.spec.key, self._values(), deletes=False).where(wanted), notes)
+
+    def _comparable_rows(self, latest: Release) -> DataFrame | None:
+        """The present rows, if there are any and they have this table's columns."""
+        if self.is_adopted:
+            rows, key = self._spark.table(self.name), list(self.spec.key)
+            fits = {**self.spec.columns, **self.spec.hidden}.items() <= set(rows.dtypes)
+            return rows.dropna(subset=key).dropDuplicates(key) if fits else None
+        fits = latest.base and (latest.columns, latest.hidden) == (self.spec.columns, self.spec.hidden)
+        return self.entries().where("change_type != 'delete'") if fits else None
+
+    def _replacement(self, latest: Release, folder: str, n_rows: int, notes: Notes) -> Release:
+        release = self._blank(latest.version + 1)._replace(base=folder, changes=folder, allowance=n_rows, notes=notes)
+        return release._replace(feed_start=release.version, cleared_in=latest.cleared_in)
+
+    def _with_changes(self, release: Release, n_rows: int) -> Release:
+        """Make a merge's changes part of the recent rows, or of a new base when the allowance is spent."""
+        if not release.base:
+            return release._replace(base=release.changes, allowance=n_rows)
+        if not release.recent:
+            return release._replace(recent=release.changes)
+        if release.allowance > 0:
+            folder, written = self._write(self.arrange(self._overlaid(release.recent, release.changes)), release)
+            return release._replace(recent=folder, allowance=release.allowance - written["rows"])
+        everything = self._overlaid(release.base, release.recent, release.changes)
+        folder, written = self._write(self.arrange(everything), release)
+        return release._replace(base=folder, recent=None, allowance=written["rows"])
+
+    def _overlaid(self, oldest: str | None, *newer: str | None) -> DataFrame:
+        entries = self._read(oldest)
+        for rows in map(self._read, filter(None, newer)):
+            entries = rows.unionByName(entries.join(rows, list(self.spec.key), "left_anti"))
+        return entries
+
+    def _read(self, *folders: str | None, **more_columns: str) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in folders if folder]
+        columns = {**self._stored, **more_columns}
+        return self._spark.read.schema(ddl(columns)).parquet(*paths) if paths else self._spark.sql(_no_rows(columns))
+
+    def _write(self, entries: DataFrame, latest: Release, **aggregates: str) -> tuple[str, Mapping[str, int]]:
+        folder = uuid.uuid4().hex
+        stamped = conform(entries, self._stored).selectExpr("*", f"{latest.version + 1}L AS written_in")
+        return folder, write_measured(stamped, f"{self.folder}/{folder}", **aggregates)
+
+    def _commit(self, release: Release) -> None:
+        if not publish_text(self._spark, self._release_file(release.version), json.dumps(release._asdict())):
+            raise FileExistsError(f"Another job has published version {release.version} of {self.name}.")
+        self._register(release)
+
+    def _register(self, release: Release) -> None:
+        """Point the catalog at a release, unless it does already."""
+        mark, properties = f"{self.folder}@{release.version}", self._properties()
+        change_feed = "true" if self.spec.change_feed else (properties or {}).get("change_feed", "false")
+        if properties is None:
+            self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.store.schema} LOCATION {quoted(self.store.managed)}")
+        elif "dockcast_release" not in properties:
+            aside = [*self._spark.catalog.getTable(self.name).namespace, f"{self.spec.name}_adopted_{release.version}"]
+            self._spark.sql(f"ALTER {self._kind()} {self.name} RENAME TO `{'`.`'.join(aside)}`")
+        elif (properties["dockcast_release"], properties["change_feed"]) == (mark, change_feed):
+            return
+        self._spark.sql(
+            f"""CREATE OR REPLACE VIEW {self.name}
+                TBLPROPERTIES ('dockcast_release' = {quoted(mark)}, 'change_feed' = '{change_feed}')
+                AS {self._view(release)}"""
         )
 
-    def _recreate_log(self) -> None:
-        # The log is external: dropping it forgets the old commits and leaves their files.
-        self._define(f"DROP TABLE {self._log}")
-        self._create_log()
-        self.set_properties(table_id=uuid.uuid4().hex)
-
-    def _log_matches_spec(self) -> bool:
-        wanted = [(name, data_type.replace(" ", "")) for name, data_type in self._stored.items()]
-        return self.store.spark.table(self._log).dtypes[: -len(Commit._fields)] == wanted
-
-    def _commits(self) -> list[Commit]:
-        if not self.store.spark.catalog.tableExists(self._log):
-            return []
-        partitions = self._sql(f"SHOW PARTITIONS {self._log}").collect()
-        values = (re.findall(r"=(\w+)", partition) for (partition,) in partitions)
-        return sorted(Commit(int(version), kind) for version, kind in values)
-
-    def _write(self, entries: DataFrame, **aggregates: str) -> tuple[str, Mapping[str, int]]:
-        folder = f"{self._folder}/{uuid.uuid4().hex}"
-        return folder, write_measured(conform(entries, self._stored), folder, **aggregates)
-
-    def _commit(self, folder: str, commit: Commit) -> None:
-        self._define(
-            f"""ALTER TABLE {self._log} ADD
-                PARTITION (commit_version = {commit.version}, commit_kind = '{commit.kind}')
-                LOCATION {quoted(folder)}"""
-        )
-        self._update_view()
-
-    def _update_view(self) -> None:
-        self._define(f"ALTER VIEW {self.name} AS {self._rows_sql()}")
-
-    def _rows_sql(self, version: int | None = None) -> str:
-        columns = ", ".join(self.spec.columns)
-        return f"SELECT {columns} FROM ({self._entries_sql(version)}) WHERE change_type != 'delete'"
-
-    def _entries_sql(self, version: int | None = None) -> str:
-        commits = [commit for commit in self._commits() if version is None or commit.version <= version]
-        columns, key = ", ".join(self._stored), ", ".join(self.spec.key)
-        if not commits:
-            return f"SELECT {columns} FROM {self._log} WHERE false"
-        base, last = _base_version(commits), commits[-1].version
-        base_rows = f"SELECT {columns} FROM {self._log} WHERE commit_version = {base}"
-        if base == last:
-            return base_rows
-        merged = f"FROM {self._log} WHERE commit_version > {base} AND commit_version <= {last}"
-        return f"""
-            SELECT {columns} FROM ({base_rows}) LEFT ANTI JOIN (SELECT {key} {merged}) USING ({key})
-            UNION ALL
-            SELECT {columns} FROM (
-                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY commit_version DESC) AS age {merged}
-            ) WHERE age = 1"""
-
-
-@contextmanager
-def _unless_overtaken(condition: str) -> Iterator[None]:
-    """Ignore the error with which the catalog says that another job has just done the same."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() != condition:
-            raise
-
-
-def _base_version(commits: list[Commit]) -> int:
-    """The latest commit that holds all rows."""
-    return max((commit.version for commit in commits if commit.kind != "merge"), default=0)
+    def _view(self, release: Release) -> str:
+        if not release.base:
+            return _no_rows(release.columns)
+        base, recent = (f"parquet.`{self.folder}/{folder}`" for folder in (release.base, release.recent))
+        key, columns = ", ".join(self.spec.key), ", ".join(release.columns)
+        sources = [f"{base} ANTI JOIN {recent} USING ({key})", recent] if release.recent else [base]
+        return " UNION ALL ".join(f"SELECT {columns} FROM {source} WHERE change_type != 'delete'" for source in sources)
+
+    def _properties(self) -> dict[str, str] | None:
+        if not self._spark.catalog.tableExists(self.name):
+            return None
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+
+    def _kind(self) -> str:
+        return "VIEW" if self._spark.catalog.getTable(self.name).tableType == "VIEW" else "TABLE"
+
+    def _latest(self) -> Release:
+        version = self.version
+        return self._release(version) if version else self._blank(0)
+
+    def _blank(self, version: int) -> Release:
+        return Release(version, self.spec.columns, self.spec.hidden, notes={})
+
+    def _release(self, version: int) -> Release:
+        return Release(**json.loads(read_text(self._spark, self._release_file(version))))
+
+    def _release_file(self, version: int) -> str:
+        return f"{self.folder}/_releases/{version}/release.json"
+
+
+def _no_rows(columns: Columns) -> str:
+    return f"SELECT {', '.join(f'cast(NULL AS {kind}) AS {name}' for name, kind in columns.items())} WHERE false"

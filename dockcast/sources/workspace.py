@@ -1,14 +1,13 @@
 """Where tables are stored: a workspace has one store, a catalog schema with its folder, per environment."""
 
 import re
-import time
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from dockcast.session import fresh_folder
-from dockcast.sources.files import read_texts, write_text
 from dockcast.sources.tables import Table, TableSpec
 
 ENVIRONMENTS = ("dev", "acc", "prod")
@@ -16,42 +15,36 @@ ENVIRONMENTS = ("dev", "acc", "prod")
 
 @dataclass(frozen=True)
 class Store:
-    """A schema in the catalog and the folder that holds its tables' files.
+    """A schema in the catalog, named as in SQL, and the folder that holds its tables' files.
 
-    Without a metastore, Spark forgets the schema when the process ends. A store then ``keeps_definitions``: it saves
-    the statements that define its tables as SQL files, for the next process to run again.
+    Jobs find a table by its folder, so they need no metastore. :meth:`Table.create` shows it to SQL in a new session.
     """
 
     spark: SparkSession
     schema: str
     location: str
-    keeps_definitions: bool = False
+
+    @property
+    def managed(self) -> str:
+        """The location given to a schema that has to be created, which keeps other people's tables apart."""
+        return f"{self.location}/_managed"
 
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec)
 
-    def define(self, statement: str) -> None:
-        """Run a statement that changes the catalog."""
-        self.spark.sql(statement)
-        if self.keeps_definitions:
-            write_text(self.spark, f"{self.location}/_definitions/{time.time_ns()}.sql", statement)
-
-    def restore(self) -> "Store":
-        """Run the saved definitions if the catalog does not know the schema."""
-        if self.keeps_definitions and not self.spark.catalog.databaseExists(self.schema):
-            for statement in read_texts(self.spark, f"{self.location}/_definitions/*.sql"):
-                self.spark.sql(statement)
-        return self
-
 
 @dataclass(frozen=True)
 class Workspace:
-    """A deployment's root folder and name. Each environment has the schema ``<name>_<environment>``."""
+    """A deployment's root folder and name.
+
+    An environment has the schema ``<name>_<environment>`` of the current catalog, unless ``schemas`` names another
+    for it, such as ``{"prod": "main.inbound"}``.
+    """
 
     spark: SparkSession
     root: str
     name: str = "planning"
-    lasting: bool = True
+    schemas: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
@@ -61,13 +54,12 @@ class Workspace:
             raise ValueError(f"A workspace root is an absolute path or a URI: {self.root!r}")
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> "Workspace":
+    def fresh(cls, spark: SparkSession, **schemas: str) -> "Workspace":
         """An empty workspace in the shared folder, for one run that must not touch a deployment's tables."""
-        return cls(spark, fresh_folder(spark, "workspace"), f"planning_{uuid.uuid4().hex[:12]}", lasting=False)
+        return cls(spark, fresh_folder(spark, "workspace"), f"planning_{uuid.uuid4().hex[:12]}", schemas)
 
     def store(self, environment: str = "dev") -> Store:
         if environment not in ENVIRONMENTS:
             raise ValueError(f"Unknown environment {environment!r}; choose from {', '.join(ENVIRONMENTS)}.")
-        schema = f"{self.name}_{environment}"
-        forgetful = self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        return Store(self.spark, schema, f"{self.root}/{schema}", self.lasting and forgetful).restore()
+        own = f"{self.name}_{environment}"
+        return Store(self.spark, self.schemas.get(environment, own), f"{self.root}/{own}")

@@ -74,11 +74,8 @@ def triggered_sync(spark: SparkSession, data_dir: str, n_triggers: int = 3) -> D
 
 
 def _instalments(feed: DataFrame, count: int) -> Iterator[DataFrame]:
-    """The whole feed in consecutive ranges of versions that are about equally large."""
-    for cut in feed.approxQuantile("version", [part / count for part in range(1, count)], 0.01):
-        yield feed.where(f"version <= {cut}D")
-        feed = feed.where(f"version > {cut}D")
-    yield feed
+    """The whole feed in parts of about equal size, cut by hash, so that older changes also arrive after newer ones."""
+    return (feed.where(f"pmod(xxhash64(id, version), {count:d}) = {part}") for part in range(count))
 
 
 def _revision_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -24,6 +24,7 @@ OVERFLOW_ALERTS = TableSpec(
         "forecast": "int",
     },
     ("warehouse", "week", "severity"),
+    order=("week", "warehouse"),
 )
 
 

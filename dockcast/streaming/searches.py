@@ -19,6 +19,7 @@ SEEN_REQUESTS = TableSpec(
     "seen_requests",
     {"request_id": "bigint", "hour_start": "timestamp_ntz", "failed": "boolean", "n_hits": "int"},
     ("request_id",),
+    order=("hour_start", "request_id"),
 )
 SEARCH_TRAFFIC = TableSpec(
     "search_traffic",
@@ -60,7 +61,7 @@ def monitor_traffic(store: Store, search_log: DataFrame) -> None:
         follow(
             seen,
             traffic,
-            rebuild=lambda: traffic.replace(_hourly(seen.read())),
+            rebuild=lambda notes: traffic.replace(_hourly(seen.read()), notes),
             revise=lambda added: _hourly(seen.entries(added.select("hour_start"))),
         )
 

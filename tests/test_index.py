@@ -6,7 +6,7 @@ import pytest
 from dockcast.search.embedders import ModelEmbedder, WordEmbedder
 from dockcast.search.index import EmbedderMismatchError, MissingIndexError, SearchIndex
 from dockcast.search.stand_ins import TRIGRAM_EMBEDDER
-from dockcast.sources.catalog import KNOWLEDGE_BASE, bootstrap
+from dockcast.sources.catalog import KNOWLEDGE_BASE, bootstrap, fresh_schema
 from dockcast.sources.tables import Table
 from tests.helpers import Stopped, frame, rows_of, stop_before_commit
 
@@ -88,10 +88,13 @@ def test_only_new_or_changed_text_reaches_the_model(spark, store):
     assert index.read().where("embedding IS NULL OR week != 2").isEmpty()
 
 
-def test_a_deletion_is_remembered_through_compaction(spark, store):
+def test_a_deletion_is_remembered_when_the_index_is_rewritten(spark, store):
     index = SearchIndex(store).create_if_absent(documents(spark, a="x"))
     index.apply_changes(changes(spark, ("a", None, "delete", 5), ("unknown", None, "delete", 5)))
-    index.table.compact()
+    first_base = index.table._latest().base
+    for version in (1, 2):
+        index.apply_changes(changes(spark, ("other", None, "delete", version)))
+    assert index.table._latest().base != first_base
     index.apply_changes(changes(spark, ("a", "late", "update", 4), ("unknown", "late", "insert", 4)))
     assert texts_of(index) == {}
     index.apply_changes(changes(spark, ("a", "again", "insert", 6)))
@@ -118,6 +121,25 @@ def test_sync_notices_that_its_source_was_created_anew(spark, store):
         assert texts_of(index) == texts
 
 
+def test_following_an_ordinary_table_embeds_only_changes_and_refuses_bad_ids(spark, store):
+    index, source = SearchIndex(store), f"{fresh_schema(spark)}.notes"
+
+    def follow(rows):
+        rows.selectExpr("'ignored' AS version", "*").write.saveAsTable(source, mode="overwrite")
+        return index.follow(source)
+
+    assert follow(documents(spark, a="x", b="y", c="z")) == {"rows": 3, "deleted": 0, "embedded": 3}
+    edited = documents(spark, b="y2", d="w").union(frame(spark, "kb_documents", [("a", None, "B", "memo", "x")]))
+    assert follow(edited) == {"rows": 4, "deleted": 1, "embedded": 2}
+    version = index.table.version
+    assert follow(edited) == {"rows": 0, "deleted": 0, "embedded": 0}
+    for faulty in ([(None,)], [("e",), ("e",)]):
+        with pytest.raises(ValueError, match="null or repeated id"):
+            follow(frame(spark, "kb_documents", faulty))
+    assert (index.table.version, texts_of(index)) == (version, {"a": "x", "b": "y2", "d": "w"})
+    assert index.search("x", 1).first()[:3] == (1, 1.0, "a")
+
+
 def test_filters_apply_before_ranking(spark, store):
     rows = [("a", 1, "A", "warehouse", "dock"), ("b", 1, "B", "warehouse", "dock dock"), ("c", 2, None, "memo", "gate")]
     index = SearchIndex(store).create_if_absent(frame(spark, "kb_documents", [*rows, ("d", 2, None, "memo", "?")]))

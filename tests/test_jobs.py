@@ -1,17 +1,21 @@
 """The batch jobs over tables that earlier runs, finished or not, have left."""
 
+from unittest import mock
+
 import pytest
 
 from dockcast.operators import documents, forecasts, generation, scenarios
 from dockcast.plans import queries
-from dockcast.plans.incremental import merge_revisions, update_knowledge_base
+from dockcast.plans.incremental import catch_up, merge_revisions, update_knowledge_base
 from dockcast.plans.refresh import refresh, refresh_from_seed, store_documents
 from dockcast.schemas import DOCUMENT, FORECAST
 from dockcast.search.embedders import WordEmbedder
 from dockcast.search.index import SearchIndex
 from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE
 from dockcast.sources.inputs import read_inputs
-from tests.helpers import Stopped, assert_same_rows, frame, rows_of, stop_before_commit
+from dockcast.sources.workspace import Workspace
+from dockcast.streaming.queries import stream_knowledge_base
+from tests.helpers import Stopped, assert_same_rows, frame, rows_of, stop_before_commit, write_tables
 
 FIRST_FEED = [(1, "A", 50, 50), (2, "A", 51, 95), (3, "B", 51, 60), (4, "B", 49, 10)]
 SECOND_FEED = [(1, "A", 50, 50), (2, "A", 51, 95), (5, "A", 52, 80), (6, "B", 51, 120)]
@@ -68,6 +72,59 @@ def test_the_generated_dataset_follows_from_its_draws(spark, data_dir):
     assert_same_rows(stored, expected.select(*stored.columns))
 
 
+def test_the_generated_dataset_agrees_with_plain_arithmetic(spark, tmp_path):
+    rules = [(1, "sale", "North", 0, 2.0), (2, "sale", "North", 0, 0.75), (3, "strike", "South", -9, 0.0)]
+    folder = write_tables(tmp_path, warehouses=[("North", "large"), ("South", None)], scenario_rules=rules)
+    rows = {(row.warehouse, row.week): row for row in queries.generate_dataset(spark, folder).collect()}
+    assert sorted(rows) == [(name, week) for name in ("North", "South") for week in range(43, 53)]
+    for (name, week), row in rows.items():
+        factor = {("North", 52): 1.5, ("South", 43): 0}.get((name, week), 1)
+        previous = rows[name, week - 1].forecast if week > 43 else None
+        assert row.capacity in (range(110_000, 140_001) if name == "North" else range(70_000, 95_001))
+        assert (row.forecast, row.prev_forecast) == (int(row.base_forecast * factor), previous)
+        assert row.change_pct == ((row.forecast - previous) / previous if previous else None)
+        assert row.utilization == row.forecast / row.capacity
+        assert f"volume: {row.forecast:,} units.\nCapacity: {row.capacity:,} units." in row.text
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.write_knowledge_base,
+        queries.refresh_job,
+        queries.generate_dataset,
+        queries.rolling_refresh,
+        stream_knowledge_base,
+    ],
+)
+def test_there_is_one_document_per_forecast_and_one_summary_per_week(spark, awkward_dir, workspace, store, query):
+    with mock.patch.object(Workspace, "fresh", return_value=workspace):
+        query(spark, awkward_dir)
+    cells = rows_of(store.table(FORECAST_DATA).read().select("week", "warehouse"))
+    summaries = sorted({("network_summary", week, None) for week, _ in cells})
+    stored = store.table(KNOWLEDGE_BASE).read().select("doc_type", "week", "warehouse")
+    assert rows_of(stored) == summaries + [("warehouse", *cell) for cell in cells]
+
+
+@pytest.mark.parametrize("stop_at", ["forecast_data", "knowledge_base", "knowledge_base_index"])
+def test_a_refresh_and_a_catch_up_equal_one_refresh_of_the_whole_feed(spark, workspace, store, stop_at):
+    capacities = frame(spark, "capacities", [("A", 100), ("B", 100)])
+    rules = frame(spark, "scenario_rules", [(1, "sale", "A", 0, 1.5), (2, "sale", "B", -1, 2.0)])
+    early = [(10, "A", 30, 80), (11, "A", 28, 50), (12, "B", 30, 70), (13, "A", 1, 5)]
+    # The same units again under a rule, a late lower revision, a new week under a rule, and two weeks outside.
+    late = [(20, "A", 30, 80), (5, "A", 28, 99), (21, "B", 29, 30), (22, "A", 1, 6), (23, "B", 31, 9)]
+    for environment, feed in (("dev", early), ("acc", early + late)):
+        refresh(workspace, environment, frame(spark, "forecasts", feed), capacities, rules, end_week=30, n_weeks=3)
+    with stop_before_commit(stop_at), pytest.raises(Stopped):
+        catch_up(store, frame(spark, "forecasts", late), capacities)
+    assert catch_up(store, frame(spark, "forecasts", late), capacities) == {"rows": 3, "deleted": 0, "embedded": 3}
+    assert catch_up(store, frame(spark, "forecasts", late), capacities) == {"rows": 0, "deleted": 0, "embedded": 0}
+    stored = store.table(FORECAST_DATA).read()
+    assert [row[:3] for row in rows_of(stored)] == [(28, "A", 50), (29, "B", 60), (30, "A", 120), (30, "B", 70)]
+    assert_same_rows(stored, workspace.store("acc").table(FORECAST_DATA).read())
+    assert_consistent(store)
+
+
 def test_merges_correct_the_next_week_and_ignore_late_revisions(spark, store):
     capacities, table = frame(spark, "capacities", [("A", 100), ("B", 100)]), store.table(FORECAST_DATA)
     deliveries = [

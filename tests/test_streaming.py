@@ -53,7 +53,7 @@ def test_revisions_reach_every_derived_table(spark, awkward_dir, store, deliver,
     assert_same_rows(store.table(FORECAST_DATA).read(), expected("stream_forecast_data"))
     assert_same_rows(store.table(NETWORK_BANDS).read(), expected("stream_network_bands"))
     assert_same_rows(documents.read(), expected("stream_knowledge_base"))
-    assert_same_rows(replay(documents.read(0), documents.changes()), documents.read())
+    assert_same_rows(replay(documents.read().limit(0), documents.changes()), documents.read())
     assert documents.changes().where("change_type = 'insert'").count() == documents.read().count()
     assert_same_rows(index.read().select(*DOCUMENT), documents.read())
 

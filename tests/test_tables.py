@@ -1,14 +1,16 @@
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from dockcast.sources import tables
-from dockcast.sources.catalog import KNOWLEDGE_BASE, bootstrap
+from dockcast.plans.incremental import merge_revisions
+from dockcast.plans.refresh import store_documents, store_forecasts
+from dockcast.sources.catalog import KNOWLEDGE_BASE, bootstrap, fresh_schema
 from dockcast.sources.inputs import conform
 from dockcast.sources.tables import Table, TableSpec
 from dockcast.sources.workspace import Workspace
-from tests.helpers import frame, rows_of
+from tests.helpers import Stopped, frame, rows_of, stop_before_commit
 
 COLUMNS = {"id": "int", "label": "string"}
 ITEMS = TableSpec("items", COLUMNS, ("id",), change_feed=True)
@@ -25,18 +27,19 @@ def replayed(table):
     return sorted(state.items())
 
 
-def test_any_sequence_of_writes_behaves_like_a_dictionary(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "MERGES_PER_BASE", 3)
-    rng, table, expected, versions = random.Random(1), store.table(ITEMS), {}, {}
+def test_any_sequence_of_writes_behaves_like_a_dictionary(spark, store):
+    rng, table, expected, snapshots, bases = random.Random(1), store.table(ITEMS), {}, [], set()
     for step in ["upsert", "insert_new", "upsert", "upsert", "upsert", "replace", "insert_new", "replace"]:
         rows = {id: rng.choice(["a", "b", None]) for id in rng.sample(range(20), 8)}
         getattr(table, step)(frame(spark, COLUMNS, rows.items()))
         expected = {"replace": rows, "upsert": expected | rows, "insert_new": rows | expected}[step]
-        versions[table.version] = sorted(expected.items())
+        snapshots.append((table.read(), sorted(expected.items())))
+        bases.add(table._latest().base)
         assert rows_of(spark.table(table.name)) == sorted(expected.items())
-    assert table.version == 9
+    # Three writes stored all rows, and one merge folded the recent rows into a new base.
+    assert (table.version, len(bases)) == (8, 4)
     assert replayed(table) == sorted(expected.items())
-    assert all(rows_of(table.read(version)) == rows for version, rows in versions.items())
+    assert all(rows_of(snapshot) == rows for snapshot, rows in snapshots)
 
 
 def test_a_merge_writes_only_what_differs(spark, store):
@@ -58,7 +61,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, store):
 def test_a_rerun_repairs_a_view_that_missed_its_commit(spark, store, monkeypatch):
     table, rows = store.table(ITEMS), frame(spark, COLUMNS, [(1, "a")])
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "_update_view", lambda self: None)
+        patch.setattr(Table, "_register", lambda *_: None)
         table.upsert(rows)
     table.upsert(rows)
     assert rows_of(spark.table(table.name)) == [(1, "a")]
@@ -75,6 +78,56 @@ def test_replace_also_replaces_the_schema(spark, store):
     assert rows_of(spark.table(table.name)) == [(1, "a"), (2, None)]
 
 
+def test_a_stopped_change_of_schema_leaves_the_old_rows(spark, store):
+    old = store.table(TableSpec("items", {"id": "bigint"}, ("id",)))
+    old.replace(spark.range(2))
+    with stop_before_commit("items"), pytest.raises(Stopped):
+        store.table(ITEMS).replace(frame(spark, COLUMNS, [(1, "a")]))
+    assert rows_of(old.read()) == rows_of(spark.table(old.name)) == [(0,), (1,)]
+
+
+def test_a_catalog_that_has_forgotten_a_table_learns_it_from_its_folder(spark, store):
+    table = store.table(ITEMS)
+    table.replace(frame(spark, COLUMNS, [(1, "a"), (2, "b")]))
+    table.upsert(frame(spark, COLUMNS, [(2, "c")]))
+    spark.sql(f"DROP VIEW {table.name}")
+    assert rows_of(table.read()) == rows_of(spark.table(table.create().name)) == [(1, "a"), (2, "c")]
+
+
+@pytest.fixture
+def owned_store(spark):
+    """A store in a schema where someone else has made ordinary tables."""
+    schema = fresh_schema(spark)
+    frame(spark, "forecasts", [(1, "A", 1, 5)] * 2).write.saveAsTable(f"{schema}.forecast_data")
+    frame(spark, "kb_documents", [("theirs",)]).write.saveAsTable(f"{schema}.knowledge_base")
+    spark.range(3).write.saveAsTable(f"{schema}.unrelated")
+    return Workspace.fresh(spark, prod=f"spark_catalog.{schema}").store("prod")
+
+
+def test_bootstrap_adopts_ordinary_tables_as_they_are(spark, owned_store):
+    for _ in range(2):
+        forecasts, documents = bootstrap(owned_store)
+        assert rows_of(forecasts.read()) == rows_of(spark.table(forecasts.name)) == [(1, "A", 1, 5, None)] * 2
+        assert documents.read().count() == 1 and documents.has_change_feed and not forecasts.has_change_feed
+    with pytest.raises(ValueError, match="Replace it once"):
+        merge_revisions(owned_store, frame(spark, "forecasts", []), frame(spark, "capacities", []))
+
+
+@pytest.mark.parametrize("step", ["_commit", "_register", "_view"])
+def test_replacing_ordinary_tables_survives_a_stop_and_destroys_nothing(spark, owned_store, step):
+    volumes, capacities = frame(spark, "forecasts", [(1, "B", 2, 50)]), frame(spark, "capacities", [("B", 100)])
+    forecasts, documents = bootstrap(owned_store)
+    with mock.patch.object(Table, step, side_effect=Stopped), pytest.raises(Stopped):
+        store_forecasts(owned_store, volumes, capacities)
+    store_forecasts(owned_store, volumes, capacities)
+    store_documents(owned_store)
+    assert rows_of(spark.table(forecasts.name)) == [(2, "B", 50, 100, None, None, 0.5, "normal")]
+    assert spark.table(documents.name).count() == 2 and documents.has_change_feed
+    assert rows_of(documents.changes().where("change_type != 'insert'").select("id")) == [("theirs",)]
+    others = {table.name for table in spark.catalog.listTables(owned_store.schema) if table.tableType == "MANAGED"}
+    assert sorted(spark.table(f"{owned_store.schema}.{name}").count() for name in others) == [1, 2, 3]
+
+
 def test_bootstrap_turns_the_feed_on_and_keeps_rows(spark, store):
     without_feed = store.table(TableSpec(KNOWLEDGE_BASE.name, KNOWLEDGE_BASE.columns, KNOWLEDGE_BASE.key))
     without_feed.replace(frame(spark, "kb_documents", [("a",)]))
