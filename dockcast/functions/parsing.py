@@ -13,6 +13,8 @@ _WHOLE_NUMBER = r"\A *(-?[0-9]+)(?:\.0+)? *\z"
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 
+# A JSON string, or a JSON number where a value may stand.
+_JSON_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)'
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
 
 
@@ -43,18 +45,35 @@ def csv_fields(line: str, count: int) -> str:
 
 
 def json_object(text: str, keys: Sequence[str]) -> str:
-    """A struct of the values under ``keys``, as variants; null unless the text is exactly one JSON object.
+    """A struct of the values under ``keys``, as variants; null unless the text is exactly one JSON object."""
+    return _one_object(text, text, ", ".join(f"{key}: variant" for key in keys))
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    element of a list, and it was one complete value only if the second element is the text's own hash.
+
+def json_scalars(text: str, keys: Sequence[str]) -> str:
+    """Like :func:`json_object`, with a struct of ``string`` and ``number`` per key, the latter as it was written.
+
+    Both are null for a value of another type. A variant would refuse a nested object with a repeated key, and round a
+    number with an exponent. So every scalar is first rewritten as the string ``"<number>:<string>"``.
     """
-    mark = f"string(xxhash64({text}))"
-    wrapped = f"""concat('{{"items":[', {text}, ',{{"_mark":"', {mark}, '"}}]}}')"""
-    fields = ", ".join(f"{key}: variant" for key in keys)
-    schema = f"items array<struct<{fields}, _mark: string>>, _corrupt_record string"
-    complete = f"parsed._corrupt_record IS NULL AND get(parsed.items, 1)._mark = {mark}"
-    parsed = f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
-    return let("parsed", parsed, f"if({complete}, parsed.items[0], NULL)")
+    tagged = f"""regexp_replace({text}, r'{_JSON_SCALAR}', '"$2:$1"')"""
+
+    def scalar(value: str) -> str:
+        string = f"if(startswith({value}, ':'), substr({value}, 2), NULL)"
+        return f"named_struct('string', {string}, 'number', nullif(regexp_extract({value}, '^([-0-9][^:]*):'), ''))"
+
+    values = ", ".join(f"{scalar(f'found.`:{key}`')} AS {key}" for key in keys)
+    found = _one_object(text, tagged, ", ".join(f"`:{key}`: string" for key in keys))
+    return let("found", found, f"if(found IS NULL, NULL, struct({values}))")
+
+
+def exact_integer(number: str) -> str:
+    """The 32-bit integer that the text of a JSON number equals exactly, as ``30.0`` and ``3e1`` do."""
+    digits = f"regexp_replace({number}, '[-.]|[eE].*', '')"
+    decimals = rf"length(regexp_extract({number}, r'\.([0-9]+)'))"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS double), 0)"
+    significant = f"length(trim(TRAILING '0' FROM {digits}))"
+    whole = f"{significant} = 0 OR {exponent} + length({digits}) - {significant} >= {decimals}"
+    return f"if({whole}, try_cast(try_cast({number} AS double) AS int), NULL)"
 
 
 def json_string(value: str) -> str:
@@ -70,4 +89,19 @@ def json_number(value: str) -> str:
 def json_integer(value: str) -> str:
     """The value of a variant that is a whole JSON number within 32 bits; ``30.0`` counts."""
     number = json_number(value)
-    return f"if({number} % 1 = 0, try_cast({number} AS int), NULL)"
+    # A double would swallow the fraction of 30.0000000000000000001, which the variant still has.
+    return f"if({number} % 1 = 0 AND try_cast({value} AS decimal(38, 28)) % 1 = 0, try_cast({number} AS int), NULL)"
+
+
+def _one_object(original: str, text: str, fields: str) -> str:
+    """Spark's parser stops after the first value and ignores what follows.
+
+    So the text is parsed as the first element of a list, and it was one complete value only if the second element
+    is the original's own hash.
+    """
+    mark = f"string(xxhash64({original}))"
+    wrapped = f"""concat('{{"items":[', {text}, ',{{"_mark":"', {mark}, '"}}]}}')"""
+    schema = f"items array<struct<{fields}, _mark: string>>, _corrupt_record string"
+    complete = f"parsed._corrupt_record IS NULL AND get(parsed.items, 1)._mark = {mark}"
+    parsed = f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
+    return let("parsed", parsed, f"if({complete}, parsed.items[0], NULL)")

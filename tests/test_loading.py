@@ -43,6 +43,21 @@ def test_only_standard_json_is_accepted(spark):
     assert rows_of(parsed.where("NOT rejected").select("import_id", "week")) == [(0, 2)]
 
 
+def test_a_value_of_another_type_is_null_and_weeks_are_read_exactly(spark):
+    # Made-up payloads.
+    payloads = ['{"id": "a", "text": {"x": 1, "x": 2}}', '{"id": 7, "text": ":1 \\"2\\" \\\\", "more": [1e999]}']
+    parsed = parse_payloads(frame(spark, "document_imports", enumerate([*payloads, "{1: 2}"])))
+    assert rows_of(parsed.select("import_id", "rejected", "given_id", "text")) == [
+        (0, False, "a", None),
+        (1, False, None, ':1 "2" \\'),
+        (2, True, None, None),
+    ]
+    weeks = {"3e1": 30, "300E-1": 30, "-0.5e+1": -5, "0e-400": 0, '" 4.0"': 4, "-2147483648": -(2**31)}
+    weeks |= dict.fromkeys(["1e-400", "30.000000000000000000001", "1e400", "2147483648", '"3e1"', "true", "[3]"])
+    parsed = parse_payloads(frame(spark, "document_imports", enumerate(f'{{"week": {week}}}' for week in weeks)))
+    assert [row[1:] for row in rows_of(parsed["import_id", "rejected", "week"])] == [(False, n) for n in weeks.values()]
+
+
 def test_the_audit_quarantines_each_unusable_revision_once(spark, store):
     feed = [(1, "A", 1, 5), (2, "A", 1, 6), (3, None, 1, 5), (3, None, 1, 5), (4, "A", None, 5), (5, "A", 1, -1)]
     feed += [(6, "B", 1, 5), (7, "B", 1, 8)]
