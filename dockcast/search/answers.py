@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dockcast.search.exact import DEFAULT_RESULTS, one_question
 from dockcast.search.index import SearchIndex
 from dockcast.search.prompts import SYSTEM_PROMPT, attach_hits, with_context, with_messages
-from dockcast.session import materialize, materialize_measured
+from dockcast.session import Scratch, materialize, shuffle_partitions
 from dockcast.sources.tables import TableSpec
 
 log = logging.getLogger(__name__)
@@ -29,12 +29,14 @@ ANSWERS = TableSpec(
         "model": "string",
         "answer": "string",
         "error": "string",
+        "messages": "array<struct<role: string, content: string>>",
+        "hit_ids": "array<string>",
     },
     ("query_id",),
     hidden={"prompt_hash": "string"},
 )
 
-_PROMPTS_PER_TASK = 64
+_PROMPTS_PER_TASK = 16
 
 
 class Completion(Protocol):
@@ -71,7 +73,8 @@ class ChatModel:
 def build_prompts(questions: DataFrame, hits: DataFrame, system_prompt: str = SYSTEM_PROMPT) -> DataFrame:
     """The ``messages`` for each question from its hits, also when it has none."""
     asked = with_context(attach_hits(questions.select("query_id", "question"), hits))
-    return with_messages(asked, system_prompt).select("query_id", "question", "n_hits", "messages")
+    prompts = with_messages(asked, system_prompt)
+    return prompts.selectExpr("query_id", "question", "n_hits", "messages", "hits.id AS hit_ids")
 
 
 def with_replies(prompts: DataFrame, model: ChatModel) -> DataFrame:
@@ -91,8 +94,13 @@ def with_replies(prompts: DataFrame, model: ChatModel) -> DataFrame:
 def answer_questions(
     index: SearchIndex, questions: DataFrame, model: ChatModel, system_prompt: str = SYSTEM_PROMPT
 ) -> DataFrame:
-    """Each question with its ``n_hits``, ``messages`` and ``answer``. A model that keeps failing fails the job."""
-    return _with_answers(build_prompts(questions, index.search_all(questions), system_prompt), model)
+    """Each question with its ``n_hits``, ``messages`` and ``answer``. A model that keeps failing fails the job.
+
+    The model is called here, in many tasks, and not again however often the result is read.
+    """
+    prompts = build_prompts(questions, index.search_all(questions), system_prompt)
+    with Scratch(questions.sparkSession) as scratch:
+        return materialize(_with_answers(_spread(prompts, "query_id", scratch), model))
 
 
 def ask(
@@ -121,22 +129,26 @@ def store_answers(
     settings = F.lit(f"{model.name}|{model.temperature}|{model.max_tokens}|")
     prompt_hash = F.sha2(F.concat(settings, F.to_json("messages")), 256)
     prompts = build_prompts(questions, index.search_all(questions), system_prompt)
-    prompts = materialize(prompts.withColumn("prompt_hash", prompt_hash))
     answered = table.entries().where("error IS NULL")
     known = answered.select("prompt_hash", "answer", "error").dropDuplicates(["prompt_hash"])
-    distinct = prompts.select("prompt_hash", "messages").dropDuplicates(["prompt_hash"])
-    unanswered, size = materialize_measured(distinct.join(known, "prompt_hash", "left_anti"))
-    # Prompts are small and calls are slow, so tasks are sized by their number of calls instead of by bytes.
-    n_tasks = min(size["rows"] // _PROMPTS_PER_TASK + 1, 4 * prompts.sparkSession.sparkContext.defaultParallelism)
-    fresh = with_replies(unanswered.repartition(n_tasks, "prompt_hash"), model).drop("messages")
-    replies = materialize(known.unionByName(fresh))
-    written = table.replace(
-        prompts.join(replies, "prompt_hash").withColumn("model", F.lit(model.name)), failed="error IS NOT NULL"
-    )
-    log.info("Stored %d answers from %d model calls; %d failed", written["rows"], size["rows"], written["failed"])
+    with Scratch(questions.sparkSession) as scratch:
+        prompts = scratch.materialize(prompts.withColumn("prompt_hash", prompt_hash))
+        distinct = prompts.select("prompt_hash", "messages").dropDuplicates(["prompt_hash"])
+        unanswered = _spread(distinct.join(known, "prompt_hash", "left_anti"), "prompt_hash", scratch)
+        fresh, calls = scratch.materialize_measured(with_replies(unanswered, model).drop("messages"))
+        rows = prompts.join(known.unionByName(fresh), "prompt_hash").withColumn("model", F.lit(model.name))
+        written = table.replace(rows, failed="error IS NOT NULL")
+    log.info("Stored %d answers from %d model calls; %d failed", written["rows"], calls["rows"], written["failed"])
     return table.read()
 
 
+def _spread(prompts: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Prompts are small and calls are slow, so tasks are sized by their number of calls instead of by bytes."""
+    prompts, size = scratch.materialize_measured(prompts)
+    n_tasks = min(size["rows"] // _PROMPTS_PER_TASK + 1, shuffle_partitions(prompts.sparkSession))
+    return prompts.repartition(n_tasks, key)
+
+
 def _with_answers(prompts: DataFrame, model: ChatModel) -> DataFrame:
     answer = F.expr("if(error IS NULL, answer, raise_error(error))")
     return with_replies(prompts, model).withColumn("answer", answer).drop("error")

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from dockcast.portable_sql import statement
@@ -67,6 +68,34 @@ def test_stored_answers_are_reused_and_failures_made_good(spark, index):
         answer_questions(index, questions, model("dock")).collect()
 
 
+def test_the_model_is_called_in_several_tasks_and_not_again_by_a_second_action(spark, index):
+    calls = spark.sparkContext.accumulator(0)
+
+    def load():
+        task = str(TaskContext.get().partitionId())
+        return lambda messages, **settings: calls.add(1) or task
+
+    # Half of the questions have no words, and so no hits.
+    questions = frame(spark, "questions", [(number, "gate" if number % 2 else "?") for number in range(100)])
+    answered = answer_questions(index, questions, ChatModel("counting", load, calls_in_flight=1))
+    first, second = (rows_of(answered.select("query_id", "n_hits", "answer")) for _ in range(2))
+    assert first == second and calls.value == len(first) == 100
+    assert {n_hits for _, n_hits, _ in first} == {0, 2} and len({task for *_, task in first}) > 3
+
+
+def test_only_a_changed_prompt_is_asked_again(spark, index):
+    calls = spark.sparkContext.accumulator(0)
+    model = ChatModel("counting", lambda: lambda messages, **settings: calls.add(1) or "fine", calls_in_flight=1)
+    questions = frame(spark, "questions", [(1, "gate", 1), (2, "dock", 1)])
+    store_answers(index, questions, model)
+    index.apply_changes(frame(spark, "kb_changes", [("b", 4, None, "memo", "The dock is full.", "update", 1)]))
+    for _ in range(2):
+        store_answers(index, questions, model).collect()
+        assert calls.value == 2 + 1
+    store_answers(index, questions, model, system_prompt="Be brief.")
+    assert calls.value == 3 + 2
+
+
 def test_every_standing_question_is_answered_from_its_own_context(spark, data_dir):
     prompts = {row["query_id"]: row for row in run_sql(data_dir, statement("rag_answers")).to_pylist()}
     answers = rag_model_answers(spark, data_dir).collect()
