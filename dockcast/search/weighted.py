@@ -14,6 +14,9 @@ from dockcast.search import exact
 from dockcast.search.scoring import Scoring
 from dockcast.session import materialize, materialize_measured
 
+# So many of the commonest words, if no longer than 64 bytes, are broadcast. No other word is a hot key.
+COMMON_WORDS = 100_000
+
 
 def weighted_search(questions: DataFrame, documents: DataFrame, limits: exact.Limits = exact.Limits()) -> DataFrame:
     """Each question's best documents among those that share a word with it."""
@@ -22,10 +25,10 @@ def weighted_search(questions: DataFrame, documents: DataFrame, limits: exact.Li
         with_words="count_if(size(word_counts) > 0)",
     )
     asked = _with_word_counts(questions.drop("embedding"), "question").drop("question")
-    # With its true size known, Spark broadcasts a small vocabulary and splits the common words of a large one.
     vocabulary = materialize(_vocabulary(counted, size["with_words"], asked))
-    requests = exact.as_requests(_weighted(asked, vocabulary))
-    return exact.nearest(requests, _weighted(counted, vocabulary), Scoring(positive_only=True), limits)
+    common = materialize(vocabulary.where("octet_length(word) <= 64").orderBy("rarity", "word").limit(COMMON_WORDS))
+    requests = exact.as_requests(_weighted(asked, "query_id", vocabulary, common))
+    return exact.nearest(requests, _weighted(counted, "id", vocabulary, common), Scoring(positive_only=True), limits)
 
 
 def _with_word_counts(frame: DataFrame, text: str) -> DataFrame:
@@ -45,17 +48,22 @@ def _vocabulary(documents: DataFrame, n_documents: int, questions: DataFrame) ->
     )
 
 
-def _weighted(counted: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace ``word_counts`` with a sparse ``embedding``. All words count for its length; only asked ones stay."""
-    others = [name for name in counted.columns if name != "word_counts"]
-    return (
-        counted.selectExpr(*others, "inline_outer(word_counts)")
-        .join(vocabulary, "word")
-        .groupBy(*others)
+def _weighted(counted: DataFrame, key: str, vocabulary: DataFrame, common: DataFrame) -> DataFrame:
+    """Replace ``word_counts`` with a sparse ``embedding``. All words count for its length; only asked ones stay.
+
+    Common words are weighed where they lie. Only the others are shuffled, and with nothing but their text's key.
+    """
+    words = counted.selectExpr(key, "inline_outer(word_counts)").where("word IS NOT NULL")
+    rare = words.join(F.broadcast(common), "word", "left_anti").join(vocabulary, "word")
+    vectors = (
+        words.join(F.broadcast(common), "word")
+        .unionByName(rare)
+        .groupBy(key)
         .agg(
             F.expr("map_from_entries(collect_list(struct(word, n * rarity)) FILTER (WHERE asked)) AS weights"),
             F.expr("sqrt(sum(n * rarity * n * rarity)) AS length"),
         )
         .where("size(weights) > 0")
-        .selectExpr(*others, "transform_values(weights, (word, weight) -> weight / length) AS embedding")
+        .selectExpr(key, "transform_values(weights, (word, weight) -> weight / length) AS embedding")
     )
+    return counted.drop("word_counts").join(vectors, key)
