@@ -31,55 +31,71 @@ from dockcast.session import materialize, materialize_measured
 
 # A filter that leaves fewer documents per cell than this is cheaper to search in full.
 _FEWEST_PER_CELL = 16
-# The exact searches that calibrate the probes: so many requests with filters and as many without.
-_TRIAL_REQUESTS = 128
-_TRIAL_RESULTS = 50
-# Up to this k Spark cuts the copies of a vector before shuffling them. Beyond it they are all kept.
-_LARGEST_GROUP_LIMIT = 1_000
 
 
 def near_best(requests: DataFrame, documents: DataFrame, probing: Probing = Probing()) -> DataFrame:
     """Like :func:`dockcast.search.exact.nearest`, finding nearly all of the exact hits."""
     corpus = TrainingSet.of(documents.select("id", *FILTER_COLUMNS, "embedding"))
-    documents = corpus.vectors
-    requests, asked = materialize_measured(exact.with_scope(requests), largest_k="max(k)")
-    if not (corpus.size and asked["rows"]):
-        return exact.nearest(requests.limit(0), documents)
-    centres = _top_centres(corpus, probing)
-    members = only_matching(exact.in_every_scope(_placed(documents, centres)), requests.select("scope"))
-    return exact.ranked(_probe(requests, documents, _first_copies(members, asked["largest_k"]), centres, probing))
-
+    documents, usual = corpus.vectors, f"k <= {probing.largest_k:d}"
+    requests, asked = materialize_measured(
+        exact.with_scope(requests),
+        n_usual=f"count_if({usual})",
+        largest_k=f"max(if({usual}, k, NULL))",
+        filter_sets=exact.FILTER_SETS,
+    )
+    if not (corpus.size and asked["n_usual"]):
+        return exact.nearest(requests, documents, limits=probing.limits)
+    centres, probes = _top_centres(corpus, probing), requests.where(usual)
+    members = only_matching(exact.in_scopes(_placed(documents, centres), asked["filter_sets"]), probes.select("scope"))
+    hits = exact.ranked(_probe(probes, documents, _first_copies(members, asked["largest_k"]), centres, probing))
+    if asked["n_usual"] == asked["rows"]:
+        return hits
+    return hits.unionByName(exact.nearest(requests.where(f"NOT {usual}"), documents, limits=probing.limits))
+
+
+def related(
+    documents: DataFrame, k: int = exact.DEFAULT_RESULTS, probing: Probing = Probing(), centres: Centres | None = None
+) -> DataFrame:
+    """For every document k similar other ones: ``id``, ``rank``, ``related_id`` and ``score``.
 
-def related(documents: DataFrame, k: int = exact.DEFAULT_RESULTS, probing: Probing = Probing()) -> DataFrame:
-    """For every document k similar other ones: ``id``, ``rank``, ``related_id`` and ``score``."""
+    Each distinct vector is searched for once. Given the ``centres`` of a stored cell index, none are trained.
+    """
     corpus = TrainingSet.of(documents.select("id", "embedding"))
     documents = corpus.vectors.withColumn("scope", F.lit(exact.NO_FILTERS))
     # One more than wanted, since a document usually finds itself.
-    requests = documents.selectExpr("id AS query_id", f"{k + 1:d} AS k", "embedding", "scope")
+    as_request = "vector_hash AS query_id", f"{k + 1:d} AS k", "embedding", "scope"
     if corpus.size:
-        centres = _top_centres(corpus, probing)
-        hits = _probe(requests, documents, _first_copies(_placed(documents, centres), k + 1), centres, probing)
+        centres = centres or _top_centres(corpus, probing)
+        members = _first_copies(_placed(documents, centres), k + 1)
+        hits = _probe(members.where("copy = 1").selectExpr(*as_request), documents, members, centres, probing)
     else:
-        hits = exact.scan_for(requests.toArrow(), documents, Scoring())
-    others = hits.where("id != query_id").withColumn("k", F.lit(k))
-    return exact.ranked(others).selectExpr("query_id AS id", "rank", "id AS related_id", "score")
+        hits = exact.scan_for(_hashed(documents).selectExpr(*as_request).toArrow(), documents, Scoring())
+    in_order = F.expr("sort_array(collect_list(struct(rank, id, score))) AS best")
+    best = exact.ranked(hits).groupBy("query_id").agg(in_order)
+    return (
+        _hashed(documents)
+        .join(materialize(best), F.expr("vector_hash = query_id"))
+        .selectExpr("id", f"posexplode(slice(filter(best, hit -> hit.id != id), 1, {k:d})) AS (place, hit)")
+        .selectExpr("id", "place + 1 AS rank", "hit.id AS related_id", "hit.score")
+    )
 
 
 def _top_centres(corpus: TrainingSet, probing: Probing) -> Centres:
     return rough_centres(corpus, min(math.isqrt(corpus.size), probing.fan_out))
 
 
+def _hashed(documents: DataFrame) -> DataFrame:
+    """Add a 128-bit hash of the vector, which is much cheaper to sort and join by than the vector."""
+    return documents.selectExpr("*", "hex(xxhash64(embedding)) || '-' || hex(xxhash64(1, embedding)) AS vector_hash")
+
+
 def _placed(documents: DataFrame, centres: Centres) -> DataFrame:
-    """Add the ``cell``, and a 128-bit hash of the vector that is much cheaper to sort by than the vector."""
-    hashes = {"hash_a": F.expr("xxhash64(embedding)"), "hash_b": F.expr("xxhash64(1, embedding)")}
-    return documents.withColumns({"cell": centres.cell_of(), **hashes})
+    return _hashed(documents).withColumn("cell", centres.cell_of())
 
 
 def _first_copies(members: DataFrame, k: int) -> DataFrame:
-    if k <= _LARGEST_GROUP_LIMIT:
-        copy = "row_number() OVER (PARTITION BY hash_a, hash_b, scope ORDER BY id) AS copy"
-        members = members.selectExpr("*", copy).where(f"copy <= {k:d}")
-    return materialize(members.select(*PLACE, "id", "embedding"))
+    copy = "row_number() OVER (PARTITION BY vector_hash, scope ORDER BY id) AS copy"
+    return materialize(members.selectExpr(*PLACE, "id", "embedding", "vector_hash", copy).where(f"copy <= {k:d}"))
 
 
 def _probe(
@@ -91,7 +107,7 @@ def _probe(
         "scope", f"if(fullest IS NULL, {WHOLE_SCOPE}, cell) AS cell", "id", "embedding"
     )
     requests = splittable_join(requests, wide_scopes.select("scope", "empty_cells"), ["scope"], "left")
-    trial_hits = _trial_hits(requests.where("empty_cells IS NOT NULL"), documents, centres)
+    trial_hits = _trial_hits(requests.where("empty_cells IS NOT NULL"), documents, centres, probing)
     visits = _cells_to_visit(centres, probing.cells_needed(trial_hits))
     requests = materialize(requests.select("query_id", "k", "embedding", "scope", visits.alias("cells")))
     routes = requests.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
@@ -133,13 +149,13 @@ def _cells_to_visit(centres: Centres, n_cells: int) -> Column:
     return visits("embedding", "empty_cells", F.expr(count))
 
 
-def _trial_hits(requests: DataFrame, documents: DataFrame, centres: Centres) -> pa.Table:
+def _trial_hits(requests: DataFrame, documents: DataFrame, centres: Centres, probing: Probing) -> pa.Table:
     """The exact hits of a fixed number of requests, each with its cell's ``rank`` among the request's cells."""
     unfiltered, filtered = (
-        requests.where(f"scope {test} '{exact.NO_FILTERS}'").orderBy(F.xxhash64("query_id")).limit(_TRIAL_REQUESTS)
-        for test in ("=", "!=")
+        requests.where(f"scope {test} '{exact.NO_FILTERS}'").orderBy(F.xxhash64("query_id")) for test in ("=", "!=")
     )
-    trials = unfiltered.unionByName(filtered).withColumn("k", F.expr(f"least(k, {_TRIAL_RESULTS})")).toArrow()
+    trials = unfiltered.limit(probing.trial_requests).unionByName(filtered.limit(probing.trial_requests))
+    trials = trials.withColumn("k", F.expr(f"least(k, {probing.trial_results:d})")).toArrow()
     hits = exact.ranked(exact.scan_for(trials, documents, Scoring(("id", "embedding")))).toArrow()
     asked = trials.take(positions_in(hits["query_id"], trials["query_id"]))
     ranks = np.zeros(len(hits), np.int64)

@@ -1,10 +1,10 @@
 """Cells of similar vectors, found by spherical k-means (Dhillon and Modha, 2001).
 
-Every pass is one scan that multiplies batches of vectors with the centres and sums them per cell. The seeds
-are chosen by hash, so the cells do not depend on how the vectors are partitioned.
+Every pass multiplies the vectors with the centres once, in batches, and sums them per cell. The seeds are chosen
+by hash, so the cells do not depend on how the vectors are partitioned.
 """
 
-import math
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -15,19 +15,12 @@ from pyspark.sql import functions as F
 from dockcast.functions.arrays import fence, let
 from dockcast.functions.draws import uniform_fraction
 from dockcast.search.matrices import add_rows, sum_matrix
-from dockcast.search.vectors import dense_array, normalize, unit_rows
-from dockcast.session import materialize, materialize_measured
-from dockcast.sources.tables import TableSpec
-from dockcast.sources.workspace import Store
+from dockcast.search.vectors import normalize, unit_rows
+from dockcast.session import Scratch, materialize, materialize_measured
 
-# Bounds the broadcast of the centres, at 256 MB for 64 dimensions. Reached at 275 billion vectors.
+# The most numbers in a broadcast of centres, 256 MB. More centres than that are an error.
 MAX_CENTRE_ELEMENTS = 2**25
 
-CELL_VECTORS = TableSpec(
-    "cell_vectors", {"id": "string", "cell": "int", "similarity": "double", "embedding": "array<float>"}, ("id",)
-)
-CELL_CENTRES = TableSpec("cell_centres", {"cell": "int", "n_vectors": "bigint", "centre": "array<double>"}, ("cell",))
-
 _MATRIX_CELLS = 2**22
 
 
@@ -45,11 +38,10 @@ class TrainingSet(NamedTuple):
 
 
 class Tally(NamedTuple):
-    """Per cell the sum and the number of its unit vectors, and how many of all had another cell before."""
+    """Per cell the sum and the number of its unit vectors."""
 
     sums: np.ndarray
     sizes: np.ndarray
-    n_moved: int
 
 
 class Centres:
@@ -64,7 +56,8 @@ class Centres:
         return self._shared.value
 
     def moved_to(self, sums: np.ndarray, spark: SparkSession) -> "Centres":
-        """The centres moved to the means of their cells; that of an empty cell stays."""
+        """The centres moved to the means of their cells; that of an empty cell stays. Executors drop the old ones."""
+        self._shared.unpersist()
         return Centres(spark, np.where(sums.any(axis=1, keepdims=True), sums, self.directions))
 
     def cosines(self, vectors: np.ndarray) -> np.ndarray:
@@ -90,58 +83,34 @@ def rough_centres(training: TrainingSet, count: int, passes: int = 2) -> Centres
     """Up to ``count`` centres after a fixed number of passes, for one or more vectors."""
     centres = _seeds(training, count)
     for _ in range(passes):
-        centres = centres.moved_to(_tally(training.vectors, centres).sums, training.vectors.sparkSession)
+        tally = _tally(training.vectors.select("embedding"), centres)
+        centres = centres.moved_to(tally.sums, training.vectors.sparkSession)
     return centres
 
 
-def settled_centres(
+def settled_cells(
     training: TrainingSet, count: int, tolerance: float = 0.04, max_passes: int = 50
-) -> tuple[Centres, Tally]:
-    """Up to ``count`` centres with the tally of their cells, for one or more vectors.
+) -> tuple[DataFrame, Tally]:
+    """One or more vectors with a ``cell`` below ``count`` each, and the tally of those cells.
 
-    Training ends once at most the share ``tolerance`` of the vectors is nearer to another cell's mean than to its own.
+    Training ends once at most the share ``tolerance`` of the vectors is nearer to another cell's mean than to its
+    own. Not getting there in ``max_passes`` is an error.
     """
-    centres = _seeds(training, count)
-    tally = _tally(training.vectors, centres)
-    for _ in range(max_passes):
-        means = centres.moved_to(tally.sums, training.vectors.sparkSession)
-        next_tally = _tally(training.vectors, means, previous=centres)
-        if next_tally.n_moved <= tolerance * tally.sizes.sum():
-            break
-        centres, tally = means, next_tally
-    return centres, tally
-
-
-def store_cells(store: Store, vectors: DataFrame) -> DataFrame:
-    """Store n usable vectors in about ``sqrt(n)`` cells, and the cells' centres. Returns the stored vectors.
-
-    ``similarity`` is a vector's cosine with the mean of its cell. Files hold consecutive cells, so a reader
-    that filters on ``cell`` skips the others, and a large cell spans several files.
-    """
-    spark = store.spark
-    members, centre_table = store.table(CELL_VECTORS).create(), store.table(CELL_CENTRES).create()
-    training = TrainingSet.of(vectors.select("id", "embedding"))
-    if not training.size:
-        for table in (members, centre_table):
-            table.replace(table.read().limit(0))
-        return members.read()
-
-    centres, (sums, sizes, _) = settled_centres(training, math.isqrt(training.size - 1) + 1)
-    mean_directions = spark.sparkContext.broadcast(normalize(sums))
-
-    @F.arrow_udf("cell int, similarity double")
-    def placed(embeddings: pa.Array) -> pa.Array:
-        rows = unit_rows(embeddings)
-        cells = centres.nearest(rows)
-        similarities = (rows * mean_directions.value[cells]).sum(axis=1)
-        return pa.StructArray.from_arrays([cells.astype(np.int32), similarities], ["cell", "similarity"])
-
-    assigned = materialize(training.vectors.withColumn("place", placed("embedding")).select("*", "place.*"))
-    members.replace(assigned.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id"))
-    used = np.flatnonzero(sizes)
-    means = {"cell": used, "n_vectors": sizes[used], "centre": dense_array(sums[used] / sizes[used, None])}
-    centre_table.replace(spark.createDataFrame(pa.table(means)))
-    return members.read()
+    spark = training.vectors.sparkSession
+    centres = rough_centres(training, count)
+    with ExitStack() as held:
+        placed = held.enter_context(Scratch(spark)).materialize(training.vectors.withColumn("cell", centres.cell_of()))
+        for _ in range(max_passes):
+            tally = _tally(placed.select("embedding", "cell"), centres)
+            centres = centres.moved_to(tally.sums, spark)
+            # The copy from the pass before is released as soon as the new one is written.
+            with held.pop_all():
+                moved = placed.withColumn("old_cell", F.col("cell")).withColumn("cell", centres.cell_of())
+                scratch = held.enter_context(Scratch(spark))
+                placed, found = scratch.materialize_measured(moved, moved="count_if(cell != old_cell)")
+            if found["moved"] <= tolerance * training.size:
+                return materialize(placed.selectExpr(*training.vectors.columns, "old_cell AS cell")), tally
+    raise RuntimeError(f"The cells have not settled in {max_passes} passes. Raise max_passes or the tolerance.")
 
 
 def _on_grid(unit_vectors: np.ndarray) -> np.ndarray:
@@ -151,7 +120,8 @@ def _on_grid(unit_vectors: np.ndarray) -> np.ndarray:
 
 def _seeds(training: TrainingSet, count: int) -> Centres:
     """The distinct directions with the lowest draws, so that copies of a vector count once."""
-    count = min(count, MAX_CENTRE_ELEMENTS // training.dimension)
+    if count * training.dimension > MAX_CENTRE_ELEMENTS:
+        raise ValueError(f"{count} centres of {training.dimension} dimensions are too many to broadcast.")
     scale = "32767D / greatest(array_max(embedding), -array_min(embedding))"
     direction = let("scale", scale, "transform(embedding, element -> smallint(rint(element * scale)))")
     drawn = training.vectors.selectExpr(f"{fence(direction)} AS direction")
@@ -165,12 +135,13 @@ def _seeds(training: TrainingSet, count: int) -> Centres:
         bound *= 16
 
 
-def _tally(vectors: DataFrame, centres: Centres, previous: Centres | None = None) -> Tally:
+def _tally(vectors: DataFrame, centres: Centres) -> Tally:
+    """Sum the vectors by their ``cell``, or without that column by their nearest centre."""
+
     def add_batch(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         rows = unit_rows(batch["embedding"])
-        cells = centres.nearest(rows)
-        moved = cells != (cells if previous is None else previous.nearest(rows))
-        add_rows(totals, cells, np.column_stack([rows, np.ones(len(rows)), moved]))
+        cells = batch["cell"].to_numpy() if "cell" in batch.schema.names else centres.nearest(rows)
+        add_rows(totals, cells, np.column_stack([rows, np.ones(len(rows))]))
 
-    totals = sum_matrix(vectors.select("embedding"), (centres.count, centres.dimension + 2), add_batch)
-    return Tally(totals[:, :-2], totals[:, -2].astype(np.int64), int(totals[:, -1].sum()))
+    totals = sum_matrix(vectors, (centres.count, centres.dimension + 1), add_batch)
+    return Tally(totals[:, :-1], totals[:, -1].astype(np.int64))

@@ -7,10 +7,9 @@ each partition's best hits. Beyond that, requests and documents meet by filter v
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StructType
@@ -26,6 +25,11 @@ DEFAULT_RESULTS = 5
 # The scope of the requests that set no filter.
 NO_FILTERS = "{}"
 
+# An aggregate over requests: the combinations of filter columns that they set, eight at most.
+FILTER_SETS = "collect_set(array_compact(array({})))".format(
+    ", ".join(f"if({name} IS NULL, NULL, '{name}')" for name in FILTER_COLUMNS)
+)
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -74,10 +78,10 @@ def nearest(
     requests: DataFrame, documents: DataFrame, scoring: Scoring = Scoring(), limits: Limits = Limits()
 ) -> DataFrame:
     """Each request's best k documents: ``query_id``, ``rank``, ``score`` and the columns of ``scoring``."""
-    requests, size = materialize_measured(requests, elements="coalesce(sum(size(embedding)), 0)")
+    requests, size = materialize_measured(requests, elements="nvl(sum(size(embedding)), 0)", filter_sets=FILTER_SETS)
     if size["rows"] <= limits.broadcast_requests and size["elements"] <= limits.broadcast_elements:
         return ranked(scan_for(requests.toArrow(), documents, scoring))
-    documents = in_every_scope(materialize(_searchable(documents, [*FILTER_COLUMNS, *scoring.columns])))
+    documents = in_scopes(materialize(_searchable(documents, [*FILTER_COLUMNS, *scoring.columns])), size["filter_sets"])
     requests = with_scope(requests).drop(*FILTER_COLUMNS)
     return ranked(in_tiles(requests, _searchable(documents, ["scope", *scoring.columns]), ["scope"], scoring, limits))
 
@@ -117,9 +121,12 @@ def with_scope(requests: DataFrame) -> DataFrame:
     return requests.withColumn("scope", F.expr(_scope(FILTER_COLUMNS)))
 
 
-def in_every_scope(documents: DataFrame) -> DataFrame:
-    """Repeat each document for every ``scope`` whose filters it passes, eight at most."""
-    return documents.withColumn("scope", F.explode(_scopes()))
+def in_scopes(documents: DataFrame, filter_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """Repeat each document with its ``scope`` under each of the ``FILTER_SETS`` in whose columns it has values."""
+    complete = (" AND ".join(["true", *(f"{name} IS NOT NULL" for name in names)]) for names in filter_sets)
+    scopes = (f"if({test}, {_scope(names)}, NULL)" for test, names in zip(complete, filter_sets))
+    scope = F.expr(f"explode(array({', '.join(scopes) or 'string(NULL)'}))")
+    return documents.withColumn("scope", scope).where("scope IS NOT NULL")
 
 
 def in_tiles(
@@ -176,11 +183,6 @@ def _scope(names: Sequence[str]) -> str:
     return f"to_json(struct({', '.join(names)}), map('ignoreNullFields', 'true'))" if names else f"'{NO_FILTERS}'"
 
 
-def _scopes() -> Column:
-    subsets = (names for size in range(len(FILTER_COLUMNS) + 1) for names in combinations(FILTER_COLUMNS, size))
-    return F.expr(f"array_distinct(array({', '.join(map(_scope, subsets))}))")
-
-
 def _hit_schema(query_id: DataType, documents: DataFrame, scoring: Scoring) -> StructType:
     schema = StructType().add("query_id", query_id).add("k", IntegerType()).add("score", DoubleType())
     for name in scoring.columns:

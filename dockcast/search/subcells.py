@@ -34,12 +34,18 @@ class Probing:
     """The settings of an approximate search.
 
     ``recall`` is the share of the exact hits to keep at each level, ``fan_out`` the most cells into which one is
-    divided, and ``crowded`` the number of members above which that happens.
+    divided, and ``crowded`` the number of members above which that happens. How many cells reach that recall is
+    measured on ``trial_requests`` requests with filters and as many without, by their first ``trial_results`` exact
+    hits. A request for more than ``largest_k`` hits is searched exactly, apart from all others; up to the default,
+    Spark can cut the copies of a vector before it shuffles them.
     """
 
     recall: float = 0.98
     fan_out: int = 1_024
     crowded: int = 8_192
+    trial_requests: int = 128
+    trial_results: int = 1_000
+    largest_k: int = 1_000
     limits: exact.Limits = exact.Limits()
 
     def cells_needed(self, trial_hits: pa.Table) -> int:

@@ -7,13 +7,15 @@ import pytest
 
 from dockcast.portable_sql import statement
 from dockcast.search import approximate, cells, exact, queries, subcells
+from dockcast.search.cell_index import CellIndex
 from dockcast.search.exact import Limits
+from dockcast.search.index import MissingIndexError
 from dockcast.search.subcells import Probing
 from dockcast.search.weighted import weighted_search
 from dockcast.sources.inputs import read_input, read_inputs
 from dockcast.sources.search_log import decode_hits, distinct_requests
 from tests.brute_force import DOCUMENTS, BruteForce, direction
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql, write_tables
+from tests.helpers import Stopped, assert_same_rows, frame, rows_of, run_sql, stop_before_commit, write_tables
 
 SMALL_TILES = Limits(broadcast_requests=0, tile_requests=4, tile_documents=9)
 HIT = ("query_id", "rank", "id", "score")
@@ -113,11 +115,96 @@ def test_vectors_lie_in_the_cell_with_the_nearest_centre(spark, any_dir):
 
 def test_cells_are_stored_with_their_centres_and_do_not_depend_on_partitioning(spark, shapeless_dir, store):
     vectors = read_input(spark, shapeless_dir, "kb_vectors")
-    stored = cells.store_cells(store, vectors)
-    sizes = store.table(cells.CELL_CENTRES).read().select("cell", "n_vectors")
+    index = CellIndex(store).build(vectors)
+    stored, sizes = index.vectors.read(), index.centre_table.read().select("cell", "n_vectors")
     assert rows_of(sizes) == rows_of(stored.groupBy("cell").count())
     assert all(pq.read_table(file)["cell"].to_pandas().is_monotonic_increasing for file in stored.inputFiles())
-    assert_same_rows(cells.store_cells(store, vectors.repartition(7)), stored)
+    assert_same_rows(index.build(vectors.repartition(7)).vectors.read(), stored)
+
+
+def test_cells_that_cannot_be_made_as_asked_are_an_error(spark, shapeless_dir, monkeypatch):
+    training = cells.TrainingSet.of(read_input(spark, shapeless_dir, "kb_vectors"))
+    with pytest.raises(RuntimeError, match="not settled"):
+        cells.settled_cells(training, 20, tolerance=0, max_passes=1)
+    monkeypatch.setattr(cells, "MAX_CENTRE_ELEMENTS", 19 * 64)
+    with pytest.raises(ValueError, match="too many"):
+        cells.settled_cells(training, 20)
+
+
+def test_large_requests_keep_their_recall_and_a_huge_one_leaves_the_others_alone(spark, shapeless_dir):
+    documents = queries.documents_with_vectors(spark, shapeless_dir)
+    vectors = np.random.default_rng(5).standard_normal((41, 64)).tolist()
+    rows = [(number, None, 5_000 if number == 40 else 120, None, vector) for number, vector in enumerate(vectors)]
+    questions = frame(spark, "questions", rows)
+    with mock.patch.object(approximate, "_first_copies", wraps=approximate._first_copies) as first_copies:
+        hits = rows_of(approximate.near_best(exact.supplied_requests(questions), documents).select(*HIT))
+    assert first_copies.call_args.args[1] == 120
+    BruteForce(questions.toArrow().to_pylist(), documents.toArrow().to_pylist()).check(hits, recall=0.9)
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_stored_cells_answer_the_questions(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    hits = queries.stored_cell_search(spark, folder)
+    BruteForce.of_tables(folder, "FROM questions").check(rows_of(hits.select(*HIT)), recall=0.9)
+    assert set(rows_of(hits["id", "cell"])) <= set(rows_of(queries.index_cells(spark, folder)["id", "cell"]))
+
+
+def test_searches_use_stored_cells_without_training_or_writing(spark, shapeless_dir, store):
+    documents, index = queries.documents_with_vectors(spark, shapeless_dir), CellIndex(store)
+    logged = read_input(spark, shapeless_dir, "search_log")
+    asked = exact.supplied_requests(logged.withColumnRenamed("request_id", "query_id"))
+    with stop_before_commit("cell_centres"), pytest.raises(Stopped):
+        index.build(documents)
+    with pytest.raises(MissingIndexError):
+        index.search(asked, documents)
+    index.build(documents)
+    with mock.patch.object(cells, "_seeds", side_effect=AssertionError), stop_before_commit("cell_vectors"):
+        hits = rows_of(index.search(asked, documents).select(*HIT))
+        related = rows_of(approximate.related(documents, centres=index.centres()))
+    BruteForce.of_tables(shapeless_dir, LOGGED).check(hits, recall=0.9)
+    BruteForce.of_tables(shapeless_dir, EVERY_DOCUMENT).check(related, recall=0.9)
+
+
+def test_a_question_meets_only_some_of_the_stored_cells(spark, store):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((30, 64)).repeat(100, axis=0) + 0.2 * rng.standard_normal((3_000, 64))
+    index = CellIndex(store).build(frame(spark, "kb_vectors", [(f"d{n}", v) for n, v in enumerate(vectors.tolist())]))
+    question = exact.supplied_requests(frame(spark, "questions", [(1, None, 3, None, vectors[7].tolist())]))
+    with mock.patch.object(exact, "in_tiles", wraps=exact.in_tiles) as in_tiles:
+        hits = index.search(question, frame(spark, "kb_documents", [(f"d{n}",) for n in range(3_000)]))
+    assert rows_of(hits.select(*HIT))[0] == (1, 1, "d7", 1.0)
+    assert in_tiles.call_args.args[1].count() < 3_000 / 4
+
+
+def test_a_sync_adds_to_the_nearest_cell_and_moves_no_centre(spark, data_dir):
+    documents = run_sql(data_dir, f"SELECT id, week, embedding {DOCUMENTS}").to_pylist()
+    usable = {row["id"]: direction(row["embedding"]) for row in documents if direction(row["embedding"]) is not None}
+    early = {row["id"] for row in documents if row["week"] is not None and row["week"] <= 42} & usable.keys()
+    kept = set(run_sql(data_dir, statement("current_documents"))["id"].to_pylist()) & usable.keys()
+    rows = rows_of(queries.sync_cells(spark, data_dir))
+    assert [(id, old is not None, new is not None) for id, old, new, _ in rows] == [
+        (id, id in early, id in kept) for id in sorted(early | kept)
+    ]
+    used = {old for _, old, *_ in rows} - {None}
+    centres = {cell: direction(np.mean([usable[id] for id, old, *_ in rows if old == cell], axis=0)) for cell in used}
+    for id, old, new, similarity in rows:
+        assert None in (old, new) or old == new
+        assert similarity == pytest.approx(usable[id] @ centres[old if new is None else new], abs=1e-9)
+        assert old is not None or similarity >= max(usable[id] @ centre for centre in centres.values()) - 1e-6
+
+
+def test_a_search_follows_a_sync_that_was_stopped_and_repeated(spark, store):
+    def vectors(ids):
+        return frame(spark, "kb_vectors", [(id, np.eye(64)[ord(id) % 64].tolist()) for id in ids])
+
+    index = CellIndex(store).build(vectors("abcd"))
+    with stop_before_commit("cell_vectors"), pytest.raises(Stopped):
+        index.sync(vectors("bcde"))
+    assert [index.sync(vectors("bcde")) for _ in range(2)] == [{"rows": 2, "deleted": 1}, {"rows": 0, "deleted": 0}]
+    question = exact.supplied_requests(frame(spark, "questions", [(1, None, 9, None, [1.0] * 64)]))
+    hits = index.search(question, frame(spark, "kb_documents", "abcde"))
+    assert rows_of(hits.select("id")) == [("b",), ("c",), ("d",), ("e",)] and index.centre_table.version == 1
 
 
 def test_questions_may_omit_optional_columns_but_not_invent_filters(spark):
