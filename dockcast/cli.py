@@ -18,7 +18,7 @@ from dockcast.search.answers import ask, store_answers
 from dockcast.search.embedders import WordEmbedder
 from dockcast.search.exact import DEFAULT_RESULTS
 from dockcast.search.index import SearchIndex
-from dockcast.search.prompts import with_previews
+from dockcast.search.prompts import SYSTEM_PROMPT, with_previews
 from dockcast.session import create_session
 from dockcast.sources.catalog import bootstrap
 from dockcast.sources.demo import demo_network
@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--root", required=True, help="folder of the stored tables")
     stored.add_argument("--workspace", default=Workspace.name, help="prefix of the schema names")
     stored.add_argument("--env", default="dev", choices=ENVIRONMENTS)
+    stored.add_argument("--schema", metavar="[CATALOG.]SCHEMA", help="the environment's schema, if it has one already")
     stored.add_argument("--embedder", type=pkgutil.resolve_name, default=WordEmbedder(), metavar="MODULE:NAME")
 
     question = argparse.ArgumentParser(add_help=False)
@@ -75,11 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     from_seed.add_argument("--seed", type=int, default=DEFAULT_SEED)
     for job in (from_feed, from_seed):
         job.add_argument("--end-week", type=int, default=current_week(), help="today's ISO week by default")
-        job.add_argument("--summary-parts", type=int, help="documents per weekly summary; one if it fits")
+        job.add_argument("--summary-parts", type=int, default=1, help="documents per weekly summary")
     command("catch-up", _catch_up, data, stored)
+    command("follow", _follow, stored).add_argument("table", help="a catalog table with the document columns")
     command("search", _search, question, stored)
     for answering in (command("ask", _ask, question, stored), command("answer", _answer, data, stored)):
         answering.add_argument("--model", type=pkgutil.resolve_name, required=True, metavar="MODULE:NAME")
+        answering.add_argument("--system-prompt", default=SYSTEM_PROMPT)
     return parser
 
 
@@ -116,6 +119,11 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     print(SearchIndex(store, options.embedder).sync(documents))
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the index into line with a document table of your own."""
+    print(SearchIndex(_store(spark, options), options.embedder).follow(options.table))
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the documents closest to a question."""
     index = SearchIndex(_store(spark, options), options.embedder)
@@ -127,17 +135,18 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a question with a language model, from the closest documents."""
     index = SearchIndex(_store(spark, options), options.embedder)
-    print(ask(index, options.question, options.model, options.num_results, _filters(options)))
+    print(ask(index, options.question, options.model, options.num_results, _filters(options), options.system_prompt))
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer all standing questions with a language model and store the answers."""
     index = SearchIndex(_store(spark, options), options.embedder)
-    store_answers(index, read_input(spark, options.data, "questions"), options.model).show(truncate=60)
+    answers = store_answers(index, read_input(spark, options.data, "questions"), options.model, options.system_prompt)
+    answers.drop("messages", "hit_ids").show(truncate=60)
 
 
 def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
-    return Workspace(spark, options.root, options.workspace)
+    return Workspace(spark, options.root, options.workspace, {options.env: options.schema} if options.schema else {})
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:

@@ -6,11 +6,14 @@ Those that need a stored index build it in a fresh workspace first.
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.functions.embeddings import is_usable
+from dockcast.operators.changes import FIELDS, compare, latest_changes, replay
 from dockcast.operators.documents import SUMMARY_TYPE
 from dockcast.schemas import DOCUMENT
-from dockcast.search import answers, approximate, cells, compact, exact, latent, prompts, stand_ins, weighted
+from dockcast.search import answers, approximate, compact, exact, latent, mentions, prompts, stand_ins, weighted
+from dockcast.search.cell_index import CellIndex
 from dockcast.search.embedders import Embedder, WordEmbedder
 from dockcast.search.index import SearchIndex
+from dockcast.sources.catalog import fresh_schema
 from dockcast.sources.inputs import read_input, read_inputs
 from dockcast.sources.search_log import decode_hits, decode_requests, distinct_requests, with_response
 from dockcast.sources.workspace import Store, Workspace
@@ -42,6 +45,22 @@ def sync_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read().selectExpr(*DOCUMENT, SLOTS, f"embedded_in > {built} AS embedded")
 
 
+def follow_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index an ordinary table of the snapshot, let its owner overwrite it, and show what the next sync does."""
+    snapshot, feed = read_inputs(spark, data_dir, "kb_documents", "kb_changes")
+    index, source = SearchIndex(Workspace.fresh(spark).store()), f"{fresh_schema(spark)}.documents"
+    states = []
+    for documents in (snapshot, replay(snapshot, feed)):
+        documents.write.saveAsTable(source, mode="overwrite")
+        index.follow(source)
+        states.append(index.read().selectExpr(*DOCUMENT, SLOTS))
+    action = """CASE change_type WHEN 'insert' THEN 'inserted' WHEN 'delete' THEN 'deleted'
+                                 WHEN 'update' THEN if(text <=> before.text, 'fields_changed', 'text_changed')
+                                 ELSE 'unchanged' END AS action"""
+    final = (f"if(change_type = 'delete', NULL, {name}) AS {name}" for name in (*FIELDS, "slots"))
+    return compare(*states, ["id"], [*FIELDS, "slots"]).selectExpr("id", action, *final)
+
+
 def similarity_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five documents closest to a question about capacity risk."""
     index = snapshot_index(Workspace.fresh(spark).store(), data_dir)
@@ -118,7 +137,33 @@ def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the outside model's usable vectors into cells, and store them by cell with the centres."""
     vectors = read_input(spark, data_dir, "kb_vectors").where(is_usable())
-    return cells.store_cells(Workspace.fresh(spark).store(), vectors).drop("embedding")
+    return CellIndex(Workspace.fresh(spark).store()).build(vectors).vectors.read().drop("embedding")
+
+
+def stored_cell_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cells once, then answer the standing questions from some of them without training again."""
+    store = Workspace.fresh(spark).store()
+    questions, documents, vectors = read_inputs(spark, data_dir, "questions", "kb_documents", "kb_vectors")
+    CellIndex(store).build(vectors.where(is_usable()))
+    hits = CellIndex(store).search(exact.supplied_requests(questions), documents)
+    return hits.select("query_id", "rank", "id", "cell", "score")
+
+
+def sync_cells(spark: SparkSession, data_dir: str, built_until: int = 42) -> DataFrame:
+    """Build cells from the documents up to a week, sync them with all that are not deleted, and show the cells."""
+    documents = documents_with_vectors(spark, data_dir)
+    deleted = latest_changes(read_input(spark, data_dir, "kb_changes")).where("change_type = 'delete'")
+    index = CellIndex(Workspace.fresh(spark).store()).build(documents.where(f"week <= {built_until:d}"))
+    before = index.vectors.read().selectExpr("id", "cell AS old_cell", "similarity AS old_similarity")
+    index.sync(documents.join(deleted, "id", "left_anti"))
+    return before.join(index.vectors.read(), "id", "full").selectExpr(
+        "id", "old_cell", "cell AS new_cell", "coalesce(similarity, old_similarity) AS similarity"
+    )
+
+
+def warehouse_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouses that each document's text names, by which summaries too can be found."""
+    return mentions.warehouse_mentions(*read_inputs(spark, data_dir, "kb_documents", "warehouses"))
 
 
 def week_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +173,7 @@ def week_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def week_context_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All texts of each week in consecutive blocks of about 16,000 characters."""
+    """All texts of each week in consecutive blocks of at most 16,000 characters."""
     return prompts.week_context_parts(read_input(spark, data_dir, "kb_documents"))
 
 
@@ -173,4 +218,29 @@ def rag_model_answers(
 ) -> DataFrame:
     """Answer the standing questions with the caller's language model and store the answers."""
     index = snapshot_index(Workspace.fresh(spark).store(), data_dir)
-    return answers.store_answers(index, read_input(spark, data_dir, "questions"), model)
+    return answers.store_answers(index, read_input(spark, data_dir, "questions"), model).drop("messages", "hit_ids")
+
+
+def refresh_answers(
+    spark: SparkSession,
+    data_dir: str,
+    model: answers.ChatModel = stand_ins.FIRST_LINE_MODEL,
+    system_prompt: str = prompts.SYSTEM_PROMPT,
+) -> DataFrame:
+    """Store answers over the snapshot, sync the index, and ask again only where the retrieved context changed."""
+    index = snapshot_index(Workspace.fresh(spark).store(), data_dir)
+    questions, feed = read_inputs(spark, data_dir, "questions", "kb_changes")
+    before = answers.store_answers(index, questions, model, system_prompt)
+    index.apply_changes(feed)
+    return (
+        answers.store_answers(index, questions, model, system_prompt)
+        .join(before.selectExpr("query_id", "messages AS old_messages", "hit_ids AS old_hit_ids"), "query_id")
+        .selectExpr(
+            "query_id",
+            "n_hits",
+            "size(array_except(hit_ids, old_hit_ids)) AS n_new_hits",
+            "messages != old_messages AS asked_again",
+            "messages[1].content AS user_message",
+            "answer",
+        )
+    )

@@ -1,10 +1,17 @@
 import os
+import re
 import subprocess
 import sys
+from pathlib import Path
 
 import pytest
 
 from dockcast.cli import main
+from dockcast.search.answers import ChatModel
+from dockcast.sources.catalog import fresh_schema
+from tests.helpers import frame
+
+REPEATS_ITS_INSTRUCTIONS = ChatModel("parrot", lambda: lambda messages, **_: messages[0]["content"])
 
 
 @pytest.fixture
@@ -33,9 +40,9 @@ def test_the_demo_network_generated_by_one_process_is_found_by_another(stored, t
     command = [sys.executable, "-m", "dockcast", "generate", "--end-week", "32", *stored]
     environment = os.environ | {"PYTHONPATH": os.pathsep.join(map(os.path.abspath, sys.path))}
     printed = subprocess.check_output(command, cwd=tmp_path, env=environment, text=True, timeout=600)
-    assert "forecast_rows=300, documents={'warehouse': 300, 'network_summary': 10}" in printed
-    main(["search", "capacity", "--week", "32", "--warehouse", "Münster", *stored])
-    assert "Week 32 - Warehouse Münster" in capsys.readouterr().out
+    assert "forecast_rows=240, documents={'warehouse': 240, 'network_summary': 10}" in printed
+    main(["search", "capacity", "--week", "32", "--warehouse", "Depot 17", *stored])
+    assert "Week 32 - Warehouse Depot 17" in capsys.readouterr().out
     main(["generate", "--end-week", "32", *stored])
     assert "index_entries={'rows': 0" in capsys.readouterr().out
 
@@ -52,3 +59,20 @@ def test_queries_are_listed_and_written(spark, awkward_dir, tmp_path, capsys):
     assert "week_calendar" in capsys.readouterr().out
     main(["query", "week_calendar", "--data", awkward_dir, "--output", str(tmp_path / "weeks")])
     assert spark.read.parquet(str(tmp_path / "weeks")).count() == 10
+
+
+def test_an_own_schema_table_and_system_prompt(spark, stored, capsys):
+    schema = fresh_schema(spark)
+    frame(spark, "kb_documents", [("a", 1, "A", "memo", "The gate is shut.")]).write.saveAsTable(f"{schema}.notes")
+    main(["follow", f"{schema}.notes", "--schema", schema, *stored])
+    assert spark.table(f"{schema}.knowledge_base_index").count() == 1
+    model = "tests.test_cli:REPEATS_ITS_INSTRUCTIONS"
+    main(["ask", "gate", "--model", model, "--system-prompt", "Be brief.", "--schema", schema, *stored])
+    assert capsys.readouterr().out.endswith("Be brief.\n")
+
+
+def test_the_first_example_of_the_readme_runs(spark, tmp_path, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = re.search("```python\n(.*?)```", readme, re.DOTALL)[1]
+    exec(example.replace("/tmp/dockcast-demo", str(tmp_path)), {})
+    assert "Warehouse: Depot 5 | Week: 32: Utilization:" in capsys.readouterr().out
