@@ -3,41 +3,66 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns of ``docs``. The two filters learn from the labelled documents in ``sf_dir`` rather than from ``docs``,
 in which an earlier stage may have left no bad example.
+
+Every stage takes texts of any length whole, turns no rows into no rows, and is not disturbed by further columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.llm.jaccard import JaccardJoin
 from dockcast.llm.mixing import cycle_weights
+from dockcast.llm.packing import pack
 from dockcast.llm.quality_classifier import QualityClassifier
 from dockcast.llm.quality_rules import QualityRules
-from dockcast.llm.queries import SOURCE_MIX, SOURCE_WEIGHTS, place_in_sequences, read_table, training_labels
+from dockcast.llm.queries import (
+    SEQUENCE_TOKENS,
+    SOURCE_MIX,
+    SOURCE_WEIGHTS,
+    read_table,
+    tokenized_pieces,
+    training_labels,
+)
 from dockcast.session import materialize
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier scores below 0.5."""
+    """Drop the documents that the quality classifier scores below 0.5.
+
+    Only the text counts, a null one as empty, so repeated rows stay or go together.
+    """
     return QualityClassifier.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)).keep(docs)
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or too repetitive, or that a learned rule rejects."""
+    """Drop the documents that are too short or too repetitive, or that a learned rule rejects.
+
+    Null and empty texts are too short. Only the text counts, so repeated rows stay or go together.
+    """
     return QualityRules().fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir)).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of documents linked by sharing 80% of their five-word shingles."""
+    """Keep the lowest id of each group of documents linked by sharing 80% of their five-word shingles.
+
+    Null and empty texts link to nothing and stay. A repeated row stays once, and a row without an id goes.
+    """
     return JaccardJoin(width=5, threshold=0.8).deduplicate(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share. A repeated document keeps its id."""
+    """Repeat or drop documents until each source has its share. A repeated document keeps its id.
+
+    A null source is a source of its own, a null text has no words, and repeated rows are taken equally often.
+    """
     return SOURCE_MIX.apply(docs, cycle_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a training sequence."""
-    return place_in_sequences(docs)
+    """One row per piece of a document, with its token ``ids`` and its ``sequence_id`` and ``offset``.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is just the end id.
+    """
+    return pack(tokenized_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

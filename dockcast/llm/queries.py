@@ -67,7 +67,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Give every document, or every piece of a long one, its place in a sequence of at most 2,048 tokens."""
-    return place_in_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = tokenized_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +117,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").filter(~_held_out()).selectExpr("doc_id", "quality AS label")
 
 
-def place_in_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The span of every piece in its document and in its sequence, with the checksum of its ids."""
-    pieces = cut_into_pieces(documents, _encoder(documents.sparkSession, tokenizer_dir, end_id=0), SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def tokenized_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ids of the documents, each ending in id 0, in pieces that fit a sequence."""
+    return cut_into_pieces(documents, _encoder(documents.sparkSession, tokenizer_dir, end_id=0), SEQUENCE_TOKENS)
 
 
 def _held_out() -> Column:

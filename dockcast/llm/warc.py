@@ -178,8 +178,8 @@ def _page_record(page: dict[str, Any], collection: str, date: str) -> bytes:
     }
     if page["refers_to"] is None:
         return format_record(fields, head + payload)
-    reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:dockcast:{collection}:{page['refers_to']}>"}
-    return format_record(fields | reference, head)
+    revisit = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<urn:dockcast:{collection}:{page['refers_to']}>"}
+    return format_record(fields | revisit, head)
 
 
 def _normalise(source: str, folder: str, level: int, salvage: bool) -> dict[str, Any]:

@@ -131,7 +131,7 @@ def test_stored_ids_are_the_tokenizers(spark, data_dir, texts, plain_ids):
     assert rows_of(queries.stored_token_ids(spark, data_dir)) == list(expected)
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, held_out):
+def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, held_out, plain_ids):
     docs, results = queries.read_table(spark, data_dir, "documents"), []
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
@@ -148,7 +148,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, held_ou
     words = [sum(len(words_of(texts[id])) * copies for id, copies in kept.items()) for kept in (distinct, mixed)]
     assert mixed.keys() <= distinct.keys() and max(mixed.values()) == 2
     assert words[1] / words[0] == pytest.approx(1.5, abs=0.03)
-    assert packed == mixed and assert_gapless(docs.collect(), 2048)
+    pieces, tokens = docs.collect(), dict(zip(mixed, plain_ids(texts[id] for id in mixed)))
+    assert packed == mixed and assert_gapless(pieces, 2048)
+    for row in pieces:
+        assert np.frombuffer(row.ids, "<u4").tolist() == [*tokens[row.doc_id][:-1], 0][row.start :][:2048]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
