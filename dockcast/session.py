@@ -79,8 +79,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 class Scratch:
     """Intermediate results that live only as long as a ``with`` block, in a new folder of their own.
 
-    Nothing needs a step's shuffle once its result is stored. So within the block Spark is asked to drop a query's
-    shuffle files when it ends, instead of whenever garbage happens to be collected.
+    Nothing needs a step's shuffle once its result is stored. So Spark is asked to drop those files when the step
+    ends, instead of whenever garbage happens to be collected.
     """
 
     def __init__(self, spark: SparkSession):
@@ -88,12 +88,9 @@ class Scratch:
         self._folder = fresh_folder(spark, "scratch")
 
     def __enter__(self) -> "Scratch":
-        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
         system, path = locate(self._spark, self._folder)
         system.delete(path, True)
 
@@ -104,7 +101,13 @@ class Scratch:
     def materialize_measured(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
         """Like :func:`materialize_measured`."""
         folder = f"{self._folder}/step-{uuid.uuid4().hex}"
-        figures = write_measured(frame, folder, **aggregates)
+        conf = frame.sparkSession.conf
+        cleanup_before = conf.get(_SHUFFLE_CLEANUP)
+        conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            figures = write_measured(frame, folder, **aggregates)
+        finally:
+            conf.set(_SHUFFLE_CLEANUP, cleanup_before)
         return self._spark.read.schema(frame.schema).parquet(folder), figures
 
 

@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -37,3 +38,11 @@ def test_scratch_releases_its_own_files_and_no_others(spark):
         files, kept = passing.inputFiles(), materialize(passing)
     assert files and not any(exists(spark, file) for file in files)
     assert kept.count() == 3
+
+
+def test_scratches_that_overlap_leave_the_settings_as_they_were(spark):
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    with ExitStack() as longer:
+        with Scratch(spark) as first:
+            longer.enter_context(Scratch(spark)).materialize(first.materialize(spark.range(3).distinct()))
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before == "false"
