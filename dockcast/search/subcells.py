@@ -44,7 +44,7 @@ class Probing:
     fan_out: int = 1_024
     crowded: int = 8_192
     trial_requests: int = 128
-    trial_results: int = 1_000
+    trial_results: int = 200
     largest_k: int = 1_000
     limits: exact.Limits = exact.Limits()
 
