@@ -1,4 +1,4 @@
-"""Files that tasks write and read themselves, at any absolute path or URI that Arrow's file systems reach."""
+"""Files that tasks write and read themselves, at any URI that Arrow's file systems reach."""
 
 import posixpath
 import uuid
@@ -9,8 +9,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 from dockcast.llm.words import spans
+from dockcast.sources.files import locate
+
+
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The URI that a location means to Spark. Arrow would take a bare path for a local one, also on a cluster."""
+    system, path = locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
 
 
 def claim_folder(folder: str) -> None:

@@ -54,10 +54,10 @@ class TokenStore:
     """A complete store in a folder. A dictionary that is not the one it was written with is an error."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        with files.open_file(f"{folder}/store.json") as stream:
+        self.spark, self.folder, self._uri = spark, folder, files.uri_of(spark, folder)
+        with files.open_file(f"{self._uri}/store.json") as stream:
             self.description = json.loads(stream.read())
-        with files.open_file(f"{folder}/dictionary.zstd") as stream:
+        with files.open_file(f"{self._uri}/dictionary.zstd") as stream:
             self._dictionary = stream.read()
         if hashlib.sha256(self._dictionary).hexdigest() != self.description["dictionary_sha256"]:
             raise ValueError(f"The dictionary in {folder} is not the one that the store was written with.")
@@ -81,16 +81,17 @@ class TokenStore:
         store. A task that runs again replaces its shard with the same bytes.
         """
         spark = documents.sparkSession
-        files.claim_folder(folder)
+        uri = files.uri_of(spark, folder)
+        files.claim_folder(uri)
         texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.make_valid_utf8(text_col).alias("text"))
         texts = one_per_id(texts, "doc_id", "text")
         id_type = "<u2" if encoder.highest_id < 2**16 else "<u4"
         dictionary = _train_dictionary(texts, encoder, id_type, compression)
-        with files.create(f"{folder}/dictionary.zstd") as stream:
+        with files.create(f"{uri}/dictionary.zstd") as stream:
             stream.write(dictionary)
 
         ranges = texts.repartitionByRange(n_shards, "doc_id") if n_shards else texts.repartitionByRange("doc_id")
-        writer = _ShardWriter(folder, encoder, id_type, dictionary, compression.level)
+        writer = _ShardWriter(uri, encoder, id_type, dictionary, compression.level)
         ranges.sortWithinPartitions("doc_id").mapInArrow(writer.write, _INDEX).write.parquet(f"{folder}/index")
         _describe_shards(spark.read.schema(_INDEX).parquet(f"{folder}/index")).write.parquet(f"{folder}/shards")
 
@@ -100,7 +101,7 @@ class TokenStore:
             "end_id": encoder.end_id,
             "tokenizer_sha256": encoder.digest,
         }
-        with files.create(f"{folder}/store.json") as stream:
+        with files.create(f"{uri}/store.json") as stream:
             stream.write(json.dumps(description, indent=2).encode())
         return cls(spark, folder)
 
@@ -118,7 +119,7 @@ class TokenStore:
 
         ``ids`` holds little-endian unsigned 32-bit integers. A damaged frame or a foreign shard is an error.
         """
-        folder, dictionary, id_type = self.folder, self._dictionary, self.description["id_type"]
+        folder, dictionary, id_type = self._uri, self._dictionary, self.description["id_type"]
         header = _header(dictionary)
 
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

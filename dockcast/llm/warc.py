@@ -66,6 +66,7 @@ def write_archives(
     and control characters in a url are percent-encoded. Rows without an id are left out, and of rows that share
     one the greatest by html and url is written. Other columns are ignored, and no rows give no archives.
     """
+    folder = files.uri_of(pages.sparkSession, folder)
     files.claim_folder(folder)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
@@ -109,6 +110,7 @@ def normalise_archives(archives: DataFrame, folder: str, *, level: int = 4, salv
     and only one compressed record is in memory at a time. Null and repeated paths are ignored. A damaged archive is
     an error; with ``salvage`` its records before the damage are kept. Returns ``source, path, n_records, damage``.
     """
+    folder = files.uri_of(archives.sparkSession, folder)
     files.claim_folder(folder)
     sources, figures = materialize_measured(archives.select("path").dropna().distinct())
     schema = StructType.fromDDL("source string, path string, n_records long, damage string")
@@ -134,11 +136,11 @@ def read_records(spark: SparkSession, folder: str, where: Column | str = "true")
     The payload is the block as stored, less its HTTP head if it has one. Its size and base32 SHA-1 are computed from
     these bytes, except for a revisit, which has no payload and states those of the one that it refers to.
     """
-    schema = StructType.fromDDL(_RECORDS)
+    uri, schema = files.uri_of(spark, folder), StructType.fromDDL(_RECORDS)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (member for batch in batches for _, some in files.read_ranges(folder, batch) for member in some)
+        members = (member for batch in batches for _, some in files.read_ranges(uri, batch) for member in some)
         records, size = [], 0
         for member in members:
             record = zlib.decompress(member, _GZIP_WINDOW)

@@ -65,7 +65,7 @@ def test_pages_come_back_with_revisits_of_the_largest_id(spark, tmp_path, large_
 
 def test_urls_cannot_break_a_head(spark, tmp_path):
     pages = table(spark, PAGES, [(1, None, "a"), (2, "http://é.example/a b\r\nWARC-Type: x", "b")])
-    assert rows_of(round_trip(spark, tmp_path, pages).select("target_uri", "record_type")) == [
+    assert rows_of(round_trip(spark, tmp_path / "é b", pages).select("target_uri", "record_type")) == [
         ("about:blank", "response"),
         ("http://é.example/a%20b%0D%0AWARC-Type:%20x", "response"),
     ]
