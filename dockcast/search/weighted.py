@@ -12,9 +12,9 @@ from dockcast.functions.text import tokens
 from dockcast.schemas import FILTER_COLUMNS
 from dockcast.search import exact
 from dockcast.search.scoring import Scoring
-from dockcast.session import materialize, materialize_measured
+from dockcast.session import materialize_measured
 
-# So many of the commonest words, if no longer than 64 bytes, are broadcast. No other word is a hot key.
+# A word of up to 64 bytes is broadcast if it makes up more than one in so many of all, so fewer than so many are.
 COMMON_WORDS = 100_000
 
 
@@ -25,8 +25,8 @@ def weighted_search(questions: DataFrame, documents: DataFrame, limits: exact.Li
         with_words="count_if(size(word_counts) > 0)",
     )
     asked = _with_word_counts(questions.drop("embedding"), "question").drop("question")
-    vocabulary = materialize(_vocabulary(counted, size["with_words"], asked))
-    common = materialize(vocabulary.where("octet_length(word) <= 64").orderBy("rarity", "word").limit(COMMON_WORDS))
+    vocabulary, held = materialize_measured(_vocabulary(counted, size["with_words"], asked), n="nvl(sum(n_holding), 0)")
+    common = vocabulary.where(f"octet_length(word) <= 64 AND n_holding > {held['n'] // COMMON_WORDS}")
     requests = exact.as_requests(_weighted(asked, "query_id", vocabulary, common))
     return exact.nearest(requests, _weighted(counted, "id", vocabulary, common), Scoring(positive_only=True), limits)
 
@@ -44,7 +44,7 @@ def _vocabulary(documents: DataFrame, n_documents: int, questions: DataFrame) ->
         .groupBy("word")
         .agg(F.expr("count_if(NOT asked) AS n_holding"), F.expr("bool_or(asked) AS asked"))
         .where("n_holding > 0")
-        .selectExpr("word", "asked", f"1 + ln({n_documents + 1}D / (n_holding + 1)) AS rarity")
+        .selectExpr("word", "asked", "n_holding", f"1 + ln({n_documents + 1}D / (n_holding + 1)) AS rarity")
     )
 
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockcast.portable_sql import statement
-from dockcast.search import approximate, cells, exact, queries, subcells
+from dockcast.search import approximate, cells, exact, queries, subcells, weighted
 from dockcast.search.cell_index import CellIndex
 from dockcast.search.exact import Limits
 from dockcast.search.index import MissingIndexError
@@ -59,6 +59,12 @@ def test_both_exact_plans_give_the_same_hits(spark, awkward_dir, store, large_pl
         assert_same_rows(hits, run_sql(awkward_dir, statement(name)))
 
 
+def test_weighted_hits_are_the_same_when_only_some_words_are_broadcast(spark, awkward_dir, large_plans, monkeypatch):
+    monkeypatch.setattr(weighted, "COMMON_WORDS", 20)
+    hits = queries.weighted_text_search(spark, awkward_dir)
+    assert_same_rows(hits, run_sql(awkward_dir, statement("weighted_text_search")))
+
+
 def test_responses_decode_to_the_hits_that_they_were_made_from(spark, awkward_dir):
     log = queries.search_responses(spark, awkward_dir).selectExpr("query_id AS request_id", "0 AS asked_at", "response")
     expected = run_sql(awkward_dir, statement("batch_search"))
