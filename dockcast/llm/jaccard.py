@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from dockcast.llm.components import connected_components, lowest_reachable
 from dockcast.llm.count_tree import GROUPS, CountTree, count_vector, overlaps, reaches
 from dockcast.llm.frames import filter_by_ids, one_per_id
-from dockcast.llm.words import Words, offsets_of, small_batches, window_hashes
+from dockcast.llm.words import Words, limit_batches, offsets_of, small_batches, window_hashes
 from dockcast.operators.skew import running_sum, scan
 from dockcast.session import Scratch, materialize
 
@@ -108,6 +108,7 @@ class JaccardJoin:
         return F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
 
     def _classes_and_tiles(self, documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        limit_batches(documents.sparkSession)
         texts = documents.select(F.col(self.id_col).cast("long").alias("doc_id"), F.col(self.text_col).alias("text"))
         texts = one_per_id(texts, "doc_id", "text")
         with Scratch(documents.sparkSession) as early:

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm import attention
 from dockcast.llm.frames import sample_labelled, spare_name
 from dockcast.llm.passages import N_FEATURES, encode_passages
-from dockcast.llm.words import offsets_of, small_batches, text_spans
+from dockcast.llm.words import limit_batches, offsets_of, small_batches, text_spans
 
 
 @dataclass(frozen=True)
@@ -71,18 +71,19 @@ class QualityClassifier:
         The key passage, counted from 0, has the most attention; the first such if several tie.
         """
         name = spare_name()
-        judged = documents.withColumn(name, self._judgement(text_col))
+        judged = documents.withColumn(name, self._judgement(documents, text_col))
         fields = judged.schema[name].dataType.names
         return judged.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
     def keep(self, documents: DataFrame, min_score: float = 0.5, text_col: str = "text") -> DataFrame:
         """The rows that score at least ``min_score``, unchanged."""
-        return documents.filter(self._judgement(text_col)["score"] >= min_score)
+        return documents.filter(self._judgement(documents, text_col)["score"] >= min_score)
 
-    def _judgement(self, text_col: str):
+    def _judgement(self, documents: DataFrame, text_col: str) -> Column:
         def judge(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._judge(texts[span]) for span in text_spans(texts)])
 
+        limit_batches(documents.sparkSession)
         return F.arrow_udf(judge, "score double, n_passages long, key_passage long")(text_col)
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:

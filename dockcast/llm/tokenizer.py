@@ -14,14 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from dockcast.llm.words import Words, offsets_of
+from dockcast.llm.words import Words, limit_batches, offsets_of
 
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The most words whose ids a Python worker remembers, in some 130 MB, and the longest such word.
-REMEMBERED_WORDS = 800_000
-_LONGEST_REMEMBERED = 40
+# The most words whose ids a Python worker remembers, in some 50 MB. Long words seldom come again, and a word with
+# capitals or marks is quickly put together from its parts, so only those up to these lengths are remembered.
+REMEMBERED_WORDS = 300_000
+_LONGEST_REMEMBERED = 14
+_LONGEST_VARIANT = 7
 
 _PROBE = " It's  a\ttest,\r\n\n12 345 é ́a (ΟΔΟΣ Σ) 语 言\x0b\x0cin the end . "
 _LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -40,6 +42,7 @@ class TokenEncoder:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
+        limit_batches(spark)
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         tokenizer = _load(definition)
         self.end_id = end_id
@@ -90,6 +93,8 @@ class _WordIds(dict[str, bytes]):
             ids = _encode(self._tokenizer, word)
         elif (letters := plain[1].lower()) != word:
             ids = self[letters] + self[plain[2]]
+            if len(word) > _LONGEST_VARIANT:
+                return ids
         else:
             ids = _serialize([token.id for token in self._model.tokenize(word.translate(self._spelling))])
         if len(word) <= _LONGEST_REMEMBERED:

@@ -8,12 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Work on a text takes many times its size in memory, so a batch is handled in slices of about this many bytes.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -66,8 +69,18 @@ def spans(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_spans(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into runs of about ``SLICE_BYTES``."""
-    return spans(pc.binary_length(texts).fill_null(0).to_numpy())
+    """Cut texts into runs of about ``SLICE_BYTES``. Afterwards Arrow gives back the memory that their work took."""
+    yield from spans(pc.binary_length(texts).fill_null(0).to_numpy())
+    pa.default_memory_pool().release_unused()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few slices at a time from now on, unless it sets a batch size of its own.
+
+    A batch exists in several copies outside the heap, which at Spark's default size take hundreds of MB per task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 3 * SLICE_BYTES)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
