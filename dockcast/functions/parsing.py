@@ -13,8 +13,11 @@ _WHOLE_NUMBER = r"\A *(-?[0-9]+)(?:\.0+)? *\z"
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
 
-# A JSON string, or a JSON number where a value may stand.
-_JSON_SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)'
+# A JSON string, even one that is cut off, or a JSON number where a value may stand.
+_JSON_SCALAR = (
+    r'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
 
 

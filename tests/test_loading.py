@@ -46,11 +46,12 @@ def test_only_standard_json_is_accepted(spark):
 def test_a_value_of_another_type_is_null_and_weeks_are_read_exactly(spark):
     # Made-up payloads.
     payloads = ['{"id": "a", "text": {"x": 1, "x": 2}}', '{"id": 7, "text": ":1 \\"2\\" \\\\", "more": [1e999]}']
-    parsed = parse_payloads(frame(spark, "document_imports", enumerate([*payloads, "{1: 2}"])))
+    parsed = parse_payloads(frame(spark, "document_imports", enumerate([*payloads, "{1: 2}", '{"id": "\\1}'])))
     assert rows_of(parsed.select("import_id", "rejected", "given_id", "text")) == [
         (0, False, "a", None),
         (1, False, None, ':1 "2" \\'),
         (2, True, None, None),
+        (3, True, None, None),
     ]
     weeks = {"3e1": 30, "300E-1": 30, "-0.5e+1": -5, "0e-400": 0, '" 4.0"': 4, "-2147483648": -(2**31)}
     weeks |= dict.fromkeys(["1e-400", "30.000000000000000000001", "1e400", "2147483648", '"3e1"', "true", "[3]"])
