@@ -94,7 +94,7 @@ class SearchIndex:
         if counts := self._build(source.read(), head):
             return counts
         self._check()
-        seen = self.table.notes["source"]
+        seen = self.table.create().notes["source"]
         if seen == head:
             return {"rows": 0, "deleted": 0, "embedded": 0}
         feed = source.changes_since(seen)
