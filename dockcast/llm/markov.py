@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.arrays import let
 from dockcast.operators.skew import splittable_join
-from dockcast.session import materialize
+from dockcast.session import materialize, materialize_measured
 
 CLASSES = ("accepted", "rejected")
 
@@ -26,15 +26,15 @@ _UNIT = 1_000_000
 class MarkovRatio:
     """Both models. ``grams`` counts each context with a next character, and ``contexts`` each context alone.
 
-    When scoring, the ``broadcast_windows`` commonest windows are looked up in place and only the others, which
-    cannot be hot keys, go through a shuffle. No score depends on that number.
+    When scoring, a window that makes up more than one in ``broadcast_windows`` of all is looked up in place; there
+    are fewer than that many. Only the others, which cannot be hot keys, are shuffled. No score depends on the number.
     """
 
     order: int
     min_context: int
     grams: DataFrame
     contexts: DataFrame
-    broadcast_windows: int = 200_000
+    broadcast_windows: int = 100_000
 
     @classmethod
     def fit(cls, examples: DataFrame, order: int = 4, min_context: int = 3) -> "MarkovRatio":
@@ -58,8 +58,8 @@ class MarkovRatio:
         one, per character. ``texts`` is read three times.
         """
         windows = texts.select("key", F.explode(_windows(self.order)).alias("window"))
-        ratios = materialize(self._ratios(windows.groupBy("window").count()))
-        common = materialize(ratios.orderBy(F.desc("count"), "window").limit(self.broadcast_windows))
+        ratios, seen = materialize_measured(self._ratios(windows.groupBy("window").count()), total="nvl(sum(count), 0)")
+        common = ratios.filter(F.col("count") > seen["total"] // self.broadcast_windows)
         rare = splittable_join(windows.join(F.broadcast(common), "window", "left_anti"), ratios, ["window"])
         scored = windows.join(F.broadcast(common), "window").unionByName(rare)
         return scored.groupBy("key").agg(F.expr(f"sum(ratio) / count(*) / {_UNIT} AS log_ratio"))

@@ -58,7 +58,7 @@ def test_a_block_wins_among_equally_long_rules(spark):
     assert apply_rules(table(spark, PAGES, [(1, "http://a.net/xyz")]), rules).first().verdict == BLOCK
 
 
-@pytest.mark.parametrize("broadcast_windows", [5, 10_000])
+@pytest.mark.parametrize("broadcast_windows", [1, 50, 10_000])
 def test_log_ratios_equal_plain_witten_bell_models(spark, large_plans, broadcast_windows):
     rng = random.Random(1)
     accepted, rejected = (["".join(rng.choices(letters, k=12)) for _ in range(30)] for letters in ("aab./𠮷", "bc.-1"))
