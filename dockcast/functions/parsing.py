@@ -3,7 +3,7 @@
 These return SQL fragments rather than columns, so that they also compose inside lambda expressions.
 """
 
-from collections.abc import Sequence
+import re
 
 from dockcast.functions.arrays import let
 
@@ -47,64 +47,50 @@ def csv_fields(line: str, count: int) -> str:
     return f"if({line} RLIKE r'{record}', array({', '.join(unquoted)}), NULL)"
 
 
-def json_object(text: str, keys: Sequence[str]) -> str:
-    """A struct of the values under ``keys``, as variants; null unless the text is exactly one JSON object."""
-    return _one_object(text, text, ", ".join(f"{key}: variant" for key in keys))
+def json_object(text: str, fields: str) -> str:
+    """A struct of ``fields``, such as ``a: string, b: struct<c: string>``; null unless the text is one such object.
 
+    Each ``string`` stands for a JSON value of any type, which the other ``json_`` functions read. A variant would
+    refuse a nested object with a repeated key, and round a number with an exponent. So every scalar, keys included, is
+    first rewritten as the string ``"<number>:<string>"``.
 
-def json_scalars(text: str, keys: Sequence[str]) -> str:
-    """Like :func:`json_object`, with a struct of ``string`` and ``number`` per key, the latter as it was written.
-
-    Both are null for a value of another type. A variant would refuse a nested object with a repeated key, and round a
-    number with an exponent. So every scalar is first rewritten as the string ``"<number>:<string>"``.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element of
+    a list, and it was one complete value only if the second element is its own hash.
     """
     tagged = f"""regexp_replace({text}, r'{_JSON_SCALAR}', '"$2:$1"')"""
-
-    def scalar(value: str) -> str:
-        string = f"if(startswith({value}, ':'), substr({value}, 2), NULL)"
-        return f"named_struct('string', {string}, 'number', nullif(regexp_extract({value}, '^([-0-9][^:]*):'), ''))"
-
-    values = ", ".join(f"{scalar(f'found.`:{key}`')} AS {key}" for key in keys)
-    found = _one_object(text, tagged, ", ".join(f"`:{key}`: string" for key in keys))
-    return let("found", found, f"if(found IS NULL, NULL, struct({values}))")
+    tagged_fields = re.sub(r"(\w+):", r"`:\1`:", fields)
+    mark = f"string(xxhash64({text}))"
+    wrapped = f"""concat('{{"items":[', {tagged}, ',{{"_mark":"', {mark}, '"}}]}}')"""
+    schema = f"items array<struct<{tagged_fields}, _mark: string>>, _corrupt_record string"
+    complete = f"parsed._corrupt_record IS NULL AND get(parsed.items, 1)._mark = {mark}"
+    renamed = f"cast(parsed.items[0] AS struct<{fields}, _mark: string>)"
+    return let("parsed", f"from_json({wrapped}, '{schema}', {_STRICT_JSON})", f"if({complete}, {renamed}, NULL)")
 
 
-def exact_integer(number: str) -> str:
-    """The 32-bit integer that the text of a JSON number equals exactly, as ``30.0`` and ``3e1`` do."""
-    digits = f"regexp_replace({number}, '[-.]|[eE].*', '')"
-    decimals = rf"length(regexp_extract({number}, r'\.([0-9]+)'))"
-    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS double), 0)"
-    significant = f"length(trim(TRAILING '0' FROM {digits}))"
-    whole = f"{significant} = 0 OR {exponent} + length({digits}) - {significant} >= {decimals}"
-    return f"if({whole}, try_cast(try_cast({number} AS double) AS int), NULL)"
+def json_items(value: str) -> str:
+    """The values in a value that is a JSON array."""
+    return f"from_json({value}, 'array<string>', {_STRICT_JSON})"
 
 
 def json_string(value: str) -> str:
-    """The content of a variant that is a JSON string."""
-    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    """The content of a value that is a JSON string."""
+    return f"if(startswith({value}, ':'), substr({value}, 2), NULL)"
 
 
 def json_number(value: str) -> str:
-    """The value of a variant that is a JSON number, as a double."""
-    return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS double))"
+    """A value that is a JSON number, as a double."""
+    return f"try_cast({_number_as_written(value)} AS double)"
 
 
 def json_integer(value: str) -> str:
-    """The value of a variant that is a whole JSON number within 32 bits; ``30.0`` counts."""
-    number = json_number(value)
-    # A double would swallow the fraction of 30.0000000000000000001, which the variant still has.
-    return f"if({number} % 1 = 0 AND try_cast({value} AS decimal(38, 28)) % 1 = 0, try_cast({number} AS int), NULL)"
-
+    """The 32-bit integer that a JSON number equals exactly, as ``30.0`` and ``3e1`` do."""
+    digits = "regexp_replace(number, '[-.]|[eE].*', '')"
+    decimals = r"length(regexp_extract(number, r'\.([0-9]+)'))"
+    exponent = "if(number RLIKE '[eE]', double(regexp_extract(number, '[eE](.*)')), 0)"
+    significant = f"length(trim(TRAILING '0' FROM {digits}))"
+    whole = f"{significant} = 0 OR {exponent} + length({digits}) - {significant} >= {decimals}"
+    return let("number", _number_as_written(value), f"if({whole}, try_cast(double(number) AS int), NULL)")
 
-def _one_object(original: str, text: str, fields: str) -> str:
-    """Spark's parser stops after the first value and ignores what follows.
 
-    So the text is parsed as the first element of a list, and it was one complete value only if the second element
-    is the original's own hash.
-    """
-    mark = f"string(xxhash64({original}))"
-    wrapped = f"""concat('{{"items":[', {text}, ',{{"_mark":"', {mark}, '"}}]}}')"""
-    schema = f"items array<struct<{fields}, _mark: string>>, _corrupt_record string"
-    complete = f"parsed._corrupt_record IS NULL AND get(parsed.items, 1)._mark = {mark}"
-    parsed = f"from_json({wrapped}, '{schema}', {_STRICT_JSON})"
-    return let("parsed", parsed, f"if({complete}, parsed.items[0], NULL)")
+def _number_as_written(value: str) -> str:
+    return f"if({value} RLIKE '^[-0-9]', substring_index({value}, ':', 1), NULL)"

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.parsing import exact_integer, json_scalars, whole_number
+from dockcast.functions.parsing import json_integer, json_object, json_string, whole_number
 from dockcast.operators.changes import FIELDS
 from dockcast.schemas import DOCUMENT
 from dockcast.session import materialize
@@ -23,15 +23,17 @@ def parse_payloads(imports: DataFrame) -> DataFrame:
 
     A document without a ``given_id`` gets an ``id`` derived from its import, the same on every attempt.
     """
+    document = json_object("payload", ", ".join(f"{name}: string" for name in DOCUMENT))
+    strings = {name: json_string(f"document.{name}") for name in DOCUMENT}
     return (
-        imports.selectExpr("*", f"{json_scalars('payload', list(DOCUMENT))} AS document")
+        imports.selectExpr("*", f"{document} AS document")
         .selectExpr(
             "import_id",
             "payload",
             "document IS NULL AS rejected",
-            "nullif(document.id.string, '') AS given_id",
-            f"coalesce({exact_integer('document.week.number')}, {whole_number('document.week.string')}) AS week",
-            *(f"document.{name}.string AS {name}" for name in ("warehouse", "doc_type", "text")),
+            f"nullif({strings['id']}, '') AS given_id",
+            f"coalesce({json_integer('document.week')}, {whole_number(strings['week'])}) AS week",
+            *(f"{strings[name]} AS {name}" for name in ("warehouse", "doc_type", "text")),
         )
         .withColumn("id", F.expr("coalesce(given_id, concat_ws('-', 'import', string(import_id), md5(payload)))"))
         .withColumn("payload", F.expr("if(rejected, payload, NULL)"))

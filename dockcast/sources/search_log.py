@@ -7,7 +7,7 @@ first. A field that is missing or has another type is null.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.parsing import json_integer, json_number, json_object, json_string
+from dockcast.functions.parsing import json_integer, json_items, json_number, json_object, json_string
 
 # The fields of a hit, in the order in which the service sends them, and how to read each.
 _HIT_FIELDS = {
@@ -30,15 +30,16 @@ def decode_requests(search_log: DataFrame) -> DataFrame:
     fields = ", ".join(
         read(f"get(hit, {place})") + f" AS {name}" for place, (name, read) in enumerate(_HIT_FIELDS.items())
     )
-    result = f"try_cast({json_object('response', ['result'])}.result AS struct<data_array: array<array<variant>>>)"
+    response = json_object("response", "result: struct<data_array: string>")
+    rows = f"transform(coalesce({json_items('result.data_array')}, array()), row -> {json_items('row')})"
     hit = f"(hit, place) -> struct(place + 1 AS rank, {fields})"
     return (
         distinct_requests(search_log)
-        .selectExpr("* EXCEPT (response)", f"{result} AS result")
+        .selectExpr("* EXCEPT (response)", f"{response}.result AS result")
         .selectExpr(
             "* EXCEPT (result)",
             "result IS NULL AS failed",
-            f"transform(coalesce(result.data_array, array()), {hit}) AS hits",
+            f"transform({rows}, {hit}) AS hits",
         )
     )
 

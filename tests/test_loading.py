@@ -8,6 +8,7 @@ from dockcast.operators.queries import current_forecasts
 from dockcast.sources.catalog import KNOWLEDGE_BASE
 from dockcast.sources.export import export_sorted
 from dockcast.sources.imports import IMPORT_QUARANTINE, load_imports, parse_payloads
+from dockcast.sources.search_log import decode_hits
 from dockcast.sources.uploads import UPLOAD_QUARANTINE, UPLOADED_FORECASTS, load_uploads
 from tests.helpers import frame, rows_of
 
@@ -59,6 +60,16 @@ def test_a_value_of_another_type_is_null_and_weeks_are_read_exactly(spark):
     assert [row[1:] for row in rows_of(parsed["import_id", "rejected", "week"])] == [(False, n) for n in weeks.values()]
 
 
+def test_a_hit_keeps_its_other_fields_beside_one_of_another_type_or_an_inexact_week(spark):
+    # A made-up response.
+    weeks = {"3e1": 30, "30.0": 30, "0e-400": 0, "1e-400": None, "30." + "0" * 60 + "1": None, '"30"': None}
+    hits = ", ".join(f'["7:", {{"x": 1, "x": 2}}, "[1]", {week}, "\\ud842\\udfb7", -25e-2]' for week in weeks)
+    log = frame(spark, "search_log", [(1, None, None, None, None, None, f'{{"result": {{"data_array": [{hits}]}}}}')])
+    assert rows_of(decode_hits(log).drop("request_id", "asked_at")) == [
+        (rank, "7:", None, "[1]", week, "𠮷", -0.25) for rank, week in enumerate(weeks.values(), 1)
+    ]
+
+
 def test_the_audit_quarantines_each_unusable_revision_once(spark, store):
     feed = [(1, "A", 1, 5), (2, "A", 1, 6), (3, None, 1, 5), (3, None, 1, 5), (4, "A", None, 5), (5, "A", 1, -1)]
     feed += [(6, "B", 1, 5), (7, "B", 1, 8)]
