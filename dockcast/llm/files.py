@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import pairwise
 
 import numpy as np
@@ -31,11 +31,19 @@ def claim_folder(folder: str) -> None:
 
 @contextmanager
 def create(file: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only when it is complete, so that a task can safely run twice."""
+    """Write a file that appears under its name only when it is complete, so that a task can safely run twice.
+
+    Until then it is a hidden draft, which is removed if the writing fails.
+    """
     system, path = fs.FileSystem.from_uri(file)
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
-    with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-        yield stream
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
     system.move(draft, path)
 
 
