@@ -7,6 +7,8 @@ in which an earlier stage may have left no bad example.
 Every stage takes texts of any length whole, turns no rows into no rows, and is not disturbed by further columns.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.llm.jaccard import JaccardJoin
@@ -22,7 +24,7 @@ from dockcast.llm.queries import (
     tokenized_pieces,
     training_labels,
 )
-from dockcast.session import materialize
+from dockcast.session import Scratch, materialize
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +77,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, writing each result to the shared folder and reading it back."""
+    """Apply the stages to the table ``documents``, writing each result to the shared folder and reading it back.
+
+    A stage's copy of the corpus is released as soon as the next stage has stored its own.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in earlier:
+            with held.pop_all():
+                docs = held.enter_context(Scratch(spark)).materialize(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))

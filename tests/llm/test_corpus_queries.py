@@ -15,6 +15,7 @@ import corpus_pipeline
 from dockcast.llm import queries
 from dockcast.portable_sql import statement
 from dockcast.session import materialize
+from dockcast.sources.files import exists
 from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, table, words_of
 from tests.llm.test_jaccard import brute_force
@@ -154,6 +155,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, held_ou
         assert np.frombuffer(row.ids, "<u4").tolist() == [*tokens[row.doc_id][:-1], 0][row.start :][:2048]
 
 
+def test_the_pipeline_releases_each_copy_once_the_next_is_stored(spark, data_dir, texts, monkeypatch):
+    read, still_stored = [], []
+
+    def stage(spark, docs, _):
+        read.append(docs.inputFiles()[0])
+        still_stored.append([exists(spark, file) for file in read])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    assert corpus_pipeline.run(spark, data_dir).count() == len(texts)
+    assert still_stored[-1] == [True, False, False, True]
+    assert [exists(spark, file) for file in read] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_extra_columns(spark, data_dir, texts, held_out, name, stage):
     clean = next(texts[id] for id, label in held_out.items() if label and not plain_counts(texts[id])[-1])
