@@ -12,8 +12,8 @@ the statistics of the corpus while it stays one small read. A store is a folder
 ``index/``, ``shards/``
     Parquet tables: where each document's frame is, and how many tokens come before each shard.
 ``store.json``
-    The dictionary's hash, the id type, the end id and the tokenizer's hash. It is written last, so a store that
-    has it is complete.
+    The dictionary's hash, the id type, the end id, the tokenizer's hash and the number of shards. It is written
+    last, so a store that has it is complete.
 """
 
 import hashlib
@@ -34,6 +34,10 @@ from dockcast.llm.frames import one_per_id, sample_texts
 from dockcast.llm.tokenizer import ID_TYPE, TokenEncoder
 from dockcast.llm.words import offsets_of, small_batches
 from dockcast.operators.skew import running_sum, scan
+from dockcast.session import write_measured
+
+# The most shards whose names and first tokens are sent to every executor; more are joined through a shuffle.
+BROADCAST_SHARDS = 500_000
 
 MAGIC = b"TOKZSTD1"
 _INDEX = "doc_id long, file string, offset long, length long, n_tokens long, tokens_before long"
@@ -93,13 +97,15 @@ class TokenStore:
         ranges = texts.repartitionByRange(n_shards, "doc_id") if n_shards else texts.repartitionByRange("doc_id")
         writer = _ShardWriter(uri, encoder, id_type, dictionary, compression.level)
         ranges.sortWithinPartitions("doc_id").mapInArrow(writer.write, _INDEX).write.parquet(f"{folder}/index")
-        _describe_shards(spark.read.schema(_INDEX).parquet(f"{folder}/index")).write.parquet(f"{folder}/shards")
+        shards = _describe_shards(spark.read.schema(_INDEX).parquet(f"{folder}/index"))
+        figures = write_measured(shards, f"{folder}/shards")
 
         description = {
             "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
             "id_type": id_type,
             "end_id": encoder.end_id,
             "tokenizer_sha256": encoder.digest,
+            "n_shards": figures["rows"],
         }
         with files.create(f"{uri}/store.json") as stream:
             stream.write(json.dumps(description, indent=2).encode())
@@ -108,9 +114,10 @@ class TokenStore:
     def index(self) -> DataFrame:
         """Per document ``doc_id, start, n_tokens, file, offset, length``; ``start`` counts all tokens before it."""
         entries = self.spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
-        # One row for each task that wrote the store.
-        shards = F.broadcast(self.spark.read.schema(_SHARDS).parquet(f"{self.folder}/shards"))
-        return entries.join(shards, "file").selectExpr(
+        shards = self.spark.read.schema(_SHARDS).parquet(f"{self.folder}/shards")
+        # Either hash join leaves the entries in runs of their file's order, which are then fetched in few reads.
+        strategy = "broadcast" if self.description["n_shards"] <= BROADCAST_SHARDS else "shuffle_hash"
+        return entries.join(shards.hint(strategy), "file").selectExpr(
             "doc_id", "first_token + tokens_before AS start", "n_tokens", "file", "offset", "length"
         )
 
