@@ -72,10 +72,14 @@ class WordEmbedder(Embedder):
     name = "hashed-words"
     vector_type = "map<int, double>"
 
+    def tokens(self, word: str) -> list[str]:
+        """What is counted for a word."""
+        return TOKEN.findall(word.lower())
+
     def encoder(self) -> Encoder:
         @lru_cache(maxsize=200_000)
         def slots_of(word: str) -> list[int]:
-            digests = (hashlib.md5(token.encode(), usedforsecurity=False) for token in TOKEN.findall(word.lower()))
+            digests = (hashlib.md5(token.encode(), usedforsecurity=False) for token in self.tokens(word))
             return [int(digest.hexdigest()[:12], 16) % self.dimension for digest in digests]
 
         def encode(texts: pa.Array) -> pa.Array:

@@ -4,6 +4,8 @@ Words that occur in the same documents end up close together, and words that occ
 so a question can find a document with which it shares no word. The main directions of the table of documents and
 words are found by subspace iteration (Halko et al., 2011): a few scans, each of which sums a matrix whose size is
 bounded by the settings and not by the corpus.
+
+Every word also counts as its stem, so its forms share what is learned, even a form that no document has.
 """
 
 import hashlib
@@ -23,15 +25,25 @@ from dockcast.sources.workspace import Store
 
 WORD_VECTORS = TableSpec("word_vectors", {"slot": "int", "vector": "array<float>"}, ("slot",))
 
-# Every word is hashed into one of these slots, so the model covers any vocabulary at a fixed size.
-_WORDS = WordEmbedder(dimension=2**16)
+# A stem is this many first characters of a word, which needs no rules for any one language (McNamee et al., 2009).
+STEM_LENGTH = 4
 # The iteration converges faster if it follows a few more directions than are kept.
 _SPARE_DIRECTIONS = 8
 
 
+class _WordsAndStems(WordEmbedder):
+    def tokens(self, word: str) -> list[str]:
+        tokens = super().tokens(word)
+        return tokens + [f"{token[:STEM_LENGTH]}-" for token in tokens if not token.isdigit()]
+
+
+# Every word and stem is hashed into one of these slots, so the model covers any vocabulary at a fixed size.
+_WORDS = _WordsAndStems(dimension=2**16)
+
+
 @dataclass(frozen=True)
 class LatentEmbedder(Embedder):
-    """Embeds a text as the sum of the learned vectors of its distinct words."""
+    """Embeds a text as the sum of the learned vectors of its distinct words and stems."""
 
     name: str
     dimension: int
