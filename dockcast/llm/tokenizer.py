@@ -19,16 +19,14 @@ from dockcast.llm.words import Words, limit_batches, offsets_of
 # Token ids travel in binary columns, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The most words whose ids a Python worker remembers, in some 50 MB. Long words seldom come again, and a word with
-# capitals or marks is quickly put together from its parts, so only those up to these lengths are remembered.
+# The most words whose ids a Python worker remembers, in some 50 MB. Long words seldom come again and are not kept.
 REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 14
-_LONGEST_VARIANT = 7
 
 _PROBE = " It's  a\ttest,\r\n\n12 345 é ́a (ΟΔΟΣ Σ) 语 言\x0b\x0cin the end . "
 _LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _CLOSING_MARKS = '.,;:!?)"#$%&*'
-_PLAIN_WORD = re.compile(f"([{_LATIN_1_LETTERS}]+)([{re.escape(_CLOSING_MARKS)}]*)")
+_LETTERS = re.compile(f"[{_LATIN_1_LETTERS}]+")
 
 
 class TokenEncoder:
@@ -74,7 +72,7 @@ class TokenEncoder:
 class _WordIds(dict[str, bytes]):
     """The ids of words, each worked out when it is first asked for.
 
-    Most new words are letters followed by a few marks. If a probe shows that the tokenizer lower-cases these letters
+    Most words are plain: letters followed by a few marks. If a probe shows that the tokenizer lower-cases these letters
     and cuts the marks off, both parts are looked up alone, and new letters go straight to the tokenizer's model.
     """
 
@@ -83,20 +81,15 @@ class _WordIds(dict[str, bytes]):
         self._spelling = _letter_spelling(tokenizer)
         probes = [_LATIN_1_LETTERS + _CLOSING_MARKS, *(f"Word{mark}" for mark in _CLOSING_MARKS)]
         probes += [f"{letter}a{letter}" for letter in _LATIN_1_LETTERS]
-        if any(self[word] != _encode(tokenizer, word) for word in probes):
+        if self._of_words(pa.array(probes)).to_pylist() != [_encode(tokenizer, word) for word in probes]:
             self._spelling = None
             self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        plain = self._spelling and _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = _encode(self._tokenizer, word)
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters] + self[plain[2]]
-            if len(word) > _LONGEST_VARIANT:
-                return ids
-        else:
+        if self._spelling and _LETTERS.fullmatch(word):
             ids = _serialize([token.id for token in self._model.tokenize(word.translate(self._spelling))])
+        else:
+            ids = _encode(self._tokenizer, word)
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = ids
         return ids
@@ -104,16 +97,29 @@ class _WordIds(dict[str, bytes]):
     def of_texts(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         words = Words.of(texts)
-        distinct = list(map(self.__getitem__, words.vocabulary.to_numpy(zero_copy_only=False)))
+        in_order = self._of_words(words.vocabulary).take(words.codes)
+        # Frequent words turn up early, so the latest arrivals are the ones to forget.
         if len(self) > REMEMBERED_WORDS:
-            # Frequent words turn up early, so the latest arrivals are the ones to forget.
             for _ in range(len(self) - REMEMBERED_WORDS * 7 // 8):
                 self.popitem()
-        in_order = pa.array(distinct, pa.large_binary()).take(words.codes)
         ends = offsets_of(pc.binary_length(in_order).to_numpy())[words.offsets] // ID_TYPE.itemsize
         ids = np.frombuffer(in_order.buffers()[2] or b"", ID_TYPE, ends[-1])
         return [ids[start:end] for start, end in pairwise(ends.tolist())]
 
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        if not self._spelling:
+            return self._looked_up(words)
+        letters, marks = pc.ascii_rtrim(words, _CLOSING_MARKS), pc.utf8_ltrim(words, _LATIN_1_LETTERS)
+        plain = pc.equal(pc.add(pc.binary_length(letters), pc.binary_length(marks)), pc.binary_length(words))
+        heads = self._looked_up(pc.if_else(plain, pc.utf8_lower(letters), words))
+        tails = self._looked_up(pc.if_else(plain, marks, pa.scalar("", words.type)))
+        return pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
+
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        distinct = words.dictionary_encode()
+        ids = list(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
+        return pa.array(ids, pa.large_binary()).take(distinct.indices)
+
 
 def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
     """What the model sees of each letter; None if that is unknown or an added token may lie in a plain word."""
