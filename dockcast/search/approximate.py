@@ -138,12 +138,17 @@ def _closeness(centres: Centres, embeddings: pa.Array, empty_cells: pa.Array) ->
     return cosines
 
 
+def _nearest_cells(centres: Centres, embeddings: pa.Array, empty_cells: pa.Array, counts: pa.Array) -> pa.Array:
+    nearest_first = np.argsort(-_closeness(centres, embeddings, empty_cells), axis=1)
+    chosen = (cells[:count].tolist() or [WHOLE_SCOPE] for cells, count in zip(nearest_first, counts.to_pylist()))
+    return pa.array(chosen, pa.list_(pa.int32()))
+
+
 def _cells_to_visit(centres: Centres, n_cells: int) -> Column:
     @F.arrow_udf("array<int>")
     def visits(embeddings: pa.Array, empty_cells: pa.Array, counts: pa.Array) -> pa.Array:
-        nearest_first = np.argsort(-_closeness(centres, embeddings, empty_cells), axis=1)
-        chosen = (cells[:count].tolist() or [WHOLE_SCOPE] for cells, count in zip(nearest_first, counts.to_pylist()))
-        return pa.array(chosen, pa.list_(pa.int32()))
+        parts = centres.slices(len(embeddings))
+        return pa.concat_arrays([_nearest_cells(centres, embeddings[at], empty_cells[at], counts[at]) for at in parts])
 
     count = f"if(empty_cells IS NULL, 0, least(greatest(k, {n_cells}), {centres.count} - size(empty_cells)))"
     return visits("embedding", "empty_cells", F.expr(count))

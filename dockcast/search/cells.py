@@ -21,7 +21,9 @@ from dockcast.session import Scratch, materialize, materialize_measured
 # The most numbers in a broadcast of centres, 256 MB. More centres than that are an error.
 MAX_CENTRE_ELEMENTS = 2**25
 
-_MATRIX_CELLS = 2**22
+_MATRIX_CELLS = 2**18
+# With fewer rows, a product would spend its time on reading the centres.
+_FEWEST_ROWS = 16
 
 
 class TrainingSet(NamedTuple):
@@ -64,10 +66,14 @@ class Centres:
         """One row per unit vector and one column per cell."""
         return _on_grid(vectors) @ self.directions.T
 
+    def slices(self, n_vectors: int) -> list[slice]:
+        """A batch in parts whose :meth:`cosines` stay small: the more cells, the fewer vectors."""
+        step = max(_FEWEST_ROWS, _MATRIX_CELLS // self.count)
+        return [slice(at, at + step) for at in range(0, n_vectors, step)]
+
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each unit vector."""
-        steps = range(0, len(vectors), max(1, _MATRIX_CELLS // self.count))
-        return np.concatenate([self.cosines(vectors[at : at + steps.step]).argmax(axis=1) for at in steps])
+        return np.concatenate([self.cosines(vectors[part]).argmax(axis=1) for part in self.slices(len(vectors))])
 
     def cell_of(self, embedding: str = "embedding") -> Column:
         """The cell of each vector of a column."""

@@ -1,7 +1,9 @@
 import math
+import tracemalloc
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -218,3 +220,25 @@ def test_questions_may_omit_optional_columns_but_not_invent_filters(spark):
     assert rows_of(exact.as_requests(questions)) == [(1, 5, None, None, None, [1.0])]
     with pytest.raises(ValueError, match="tier"):
         exact.as_requests(questions.selectExpr("*", "struct('large' AS tier) AS filters"))
+
+
+@pytest.mark.parametrize("n_cells", [128, 1_024])
+def test_choosing_cells_takes_little_memory_however_many_there_are(spark, n_cells):
+    rng = np.random.default_rng(3)
+    centres = cells.Centres(spark, rng.standard_normal((n_cells, 64)))
+    vectors = rng.standard_normal((10_000, 64))
+    empty, counts = [[n % n_cells] for n in range(len(vectors))], [n % 7 for n in range(len(vectors))]
+    batch = pa.array(vectors.tolist()), pa.array(empty), pa.array(counts)
+    with mock.patch.object(approximate.F, "arrow_udf") as as_udf:
+        approximate._cells_to_visit(centres, 4)
+    (visits,) = as_udf.return_value.call_args.args
+    tracemalloc.start()
+    try:
+        chosen, (_, peak) = visits(*batch), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * 2**20
+    cosines = centres.cosines(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    np.put_along_axis(cosines, np.array(empty), -np.inf, axis=1)
+    expected = [np.argsort(-row)[:count].tolist() or [subcells.WHOLE_SCOPE] for row, count in zip(cosines, counts)]
+    assert chosen.to_pylist() == expected
