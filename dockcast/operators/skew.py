@@ -21,6 +21,8 @@ from dockcast.session import checkpoint, materialize, materialize_measured, shuf
 PUSHED_VALUES = 128
 # Spark cannot hold a value of 2 GiB; this leaves room for the rest of its row.
 LARGEST_TEXT_BYTES = 2**31 - 2**20
+# The most 64-bit words in the broadcast filter of a sieve.
+SIEVE_WORDS = 2**20
 
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -173,6 +175,22 @@ def splittable_join(frame: DataFrame, table: DataFrame, keys: Sequence[str], how
     return joined.select(*dict.fromkeys([*frame.columns, *joined.columns]))
 
 
+def sieve(frame: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """Split a stored table, without shuffling it, into the rows that may agree with one of ``keys`` and the rest.
+
+    Only the first part needs a join with the keys. They are broadcast as a blocked Bloom filter (Putze et al., 2007),
+    sized for ``n_keys`` up to a bound. A filter that is too small sends more rows to the first part and loses none.
+    """
+    # As text, so that equal numbers of different widths get the same hash.
+    key = ", ".join(f"string({name})" for name in keys.columns)
+    word = f"pmod(xxhash64({key}), {min(n_keys // 4 + 1, SIEVE_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (46, 52, 58))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = frame.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    unset = f"({bits}) & ~nvl(_bits, 0L)"
+    return marked.where(f"({unset}) = 0").select(*frame.columns), marked.where(f"({unset}) != 0").select(*frame.columns)
+
+
 def only_matching(frame: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``frame`` that agree with some row of ``keys`` in all its columns.
 

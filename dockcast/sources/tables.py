@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.text import quoted
 from dockcast.operators.changes import compare
-from dockcast.operators.skew import read_matching
+from dockcast.operators.skew import read_matching, sieve
 from dockcast.schemas import Columns, ddl
 from dockcast.session import Scratch, write_measured
 from dockcast.sources.files import exists, publish_text, read_text
@@ -184,13 +184,13 @@ class Table:
         """Replace the rows, the schema and the notes. Returns ``rows``, and how many meet each named SQL condition."""
         latest = self._latest()
         before = self._comparable_rows(latest) if self.spec.change_feed or self.has_change_feed else None
-        if before is None:
-            entries = rows.withColumn("change_type", F.lit("insert"))
-        else:
-            entries = self.arrange(compare(before, rows, self.spec.key, self._values()))
         conditions = {"rows": "true", **counters}
         counts = {name: f"count_if(change_type != 'delete' AND ({sql}))" for name, sql in conditions.items()}
-        folder, written = self._write(entries, latest, **counts)
+        if before is None:
+            folder, written = self._write(rows.withColumn("change_type", F.lit("insert")), latest, **counts)
+        else:
+            with Scratch(self._spark) as scratch:
+                folder, written = self._write(self._compared(before, rows, scratch), latest, **counts)
         release = self._replacement(latest, folder, written["rows"], notes or {})
         if before is not None and not self.is_adopted:
             release = release._replace(feed_start=latest.feed_start)
@@ -241,6 +241,14 @@ class Table:
             stored = self.entries(places, self.spec.key).where("change_type != 'delete'")
             return self.merge(compare(stored, rows, self.spec.key, self._values(), deletes=False).where(wanted), notes)
 
+    def _compared(self, before: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """The entries that replace ``before``. Rows whose key is certainly new keep their order, unshuffled."""
+        columns = {**self.spec.columns, **self.spec.hidden}
+        rows = scratch.materialize(conform(rows, columns))
+        maybe_known, new = sieve(rows, before.select(*self.spec.key), before.count())
+        compared = compare(before, maybe_known, self.spec.key, self._values()).drop("before")
+        return self.arrange(compared).unionByName(new.withColumn("change_type", F.lit("insert")))
+
     def _comparable_rows(self, latest: Release) -> DataFrame | None:
         """The present rows, if there are any and they have this table's columns."""
         if self.is_adopted:

@@ -4,6 +4,8 @@ from unittest import mock
 import pytest
 from pyspark.errors import PySparkException
 
+from dockcast.operators import skew
+from dockcast.operators.changes import compare
 from dockcast.plans.incremental import merge_revisions
 from dockcast.plans.refresh import store_documents, store_forecasts
 from dockcast.sources.catalog import KNOWLEDGE_BASE, bootstrap, fresh_schema
@@ -155,3 +157,22 @@ def test_conform_is_strict_unless_asked(spark):
     assert rows_of(conform(texts, COLUMNS, lenient=True)) == [(None, "b"), (31, "a")]
     with pytest.raises(PySparkException):
         conform(texts, COLUMNS).collect()
+
+
+@pytest.mark.parametrize("sieve_words, most_joined", [(2**20, 400), (1, 5_000)], ids=["roomy", "full"])
+def test_a_replacement_joins_only_rows_whose_key_may_be_stored(spark, store, monkeypatch, sieve_words, most_joined):
+    table, joined = store.table(ITEMS), []
+
+    def counting(old, new, *arguments):
+        joined.append(new.count())
+        return compare(old, new, *arguments)
+
+    monkeypatch.setattr(skew, "SIEVE_WORDS", sieve_words, raising=False)
+    monkeypatch.setattr("dockcast.sources.tables.compare", counting)
+    table.replace(frame(spark, COLUMNS, [(id, "a") for id in range(-100, 200)]))
+    rows = [(id, "a" if id % 2 else None) for id in range(5_000)]
+    assert table.replace(frame(spark, COLUMNS, rows)) == {"rows": 5_000}
+    assert 200 <= sum(joined) <= most_joined
+    assert rows_of(table.read()) == replayed(table) == rows
+    counts = table.changes(after=1).groupBy("change_type").count()
+    assert rows_of(counts) == [("delete", 100), ("insert", 4_800), ("update", 100)]
