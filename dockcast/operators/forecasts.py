@@ -5,6 +5,8 @@ combines rows before the shuffle, so a warehouse that revises all day costs no m
 windows that follow see one row per week of the calendar.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,10 +58,16 @@ def with_status(forecasts: DataFrame) -> DataFrame:
     return forecasts.withColumn("utilization", capacity.utilization()).withColumn("status", capacity.status())
 
 
-def features(forecasts: DataFrame, capacities: DataFrame) -> DataFrame:
-    """The columns of the forecast table, followed by any others that ``forecasts`` has."""
+def features(
+    forecasts: DataFrame, capacities: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The columns of the forecast table, followed by any others that ``forecasts`` has.
+
+    ``arrange`` orders the rows before they get their ratios and status, which thus stay out of its shuffle.
+    """
     others = [name for name in forecasts.columns if name not in FORECAST]
-    return with_status(with_change(attach_capacity(forecasts, capacities))).select(*FORECAST, *others)
+    series = arrange(with_previous(attach_capacity(forecasts, capacities)))
+    return with_status(series.withColumn("change_pct", capacity.change())).select(*FORECAST, *others)
 
 
 def loads(forecasts: DataFrame, capacities: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def store_forecasts(store: Store, forecasts: DataFrame, capacities: DataFrame, r
     if "revision_id" not in forecasts.columns:
         forecasts = forecasts.withColumn("revision_id", F.expr("bigint(NULL)"))
     table = store.table(FORECAST_DATA)
-    n_rows = table.replace(table.arrange(features(forecasts, capacities)), {"run": run and asdict(run)})["rows"]
+    n_rows = table.replace(features(forecasts, capacities, table.arrange), {"run": run and asdict(run)})["rows"]
     log.info("Wrote %d rows to %s", n_rows, table.name)
     return n_rows
 

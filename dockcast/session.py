@@ -47,14 +47,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/dockcast/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def write_measured(frame: DataFrame, folder: str, **aggregates: str) -> dict[str, Any]:
+def write_measured(frame: DataFrame, folder: str, codec: str | None = None, /, **aggregates: str) -> dict[str, Any]:
     """Write ``frame`` to a new folder and evaluate SQL aggregates over its rows in the same pass.
 
-    The result always holds the row count under ``rows``.
+    The result always holds the row count under ``rows``. Without a ``codec``, the session's compression applies.
     """
     observation = Observation()
     named = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(*)", **aggregates}.items()]
-    frame.observe(observation, *named).write.parquet(folder)
+    frame.observe(observation, *named).write.parquet(folder, compression=codec)
     return observation.get
 
 
@@ -83,8 +83,9 @@ class Scratch:
     ends, instead of whenever garbage happens to be collected.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, codec: str | None = None):
         self._spark = spark
+        self._codec = codec
         self._folder = fresh_folder(spark, "scratch")
 
     def __enter__(self) -> "Scratch":
@@ -105,7 +106,7 @@ class Scratch:
         cleanup_before = conf.get(_SHUFFLE_CLEANUP)
         conf.set(_SHUFFLE_CLEANUP, "true")
         try:
-            figures = write_measured(frame, folder, **aggregates)
+            figures = write_measured(frame, folder, self._codec, **aggregates)
         finally:
             conf.set(_SHUFFLE_CLEANUP, cleanup_before)
         return self._spark.read.schema(frame.schema).parquet(folder), figures

@@ -32,6 +32,9 @@ if TYPE_CHECKING:
 
 Notes = Mapping[str, Any]
 
+# Snappy, the default, only removes repeats, and so saves nothing on hexadecimal ids or the digits in a text.
+_CODEC = "zstd"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -189,7 +192,7 @@ class Table:
         if before is None:
             folder, written = self._write(rows.withColumn("change_type", F.lit("insert")), latest, **counts)
         else:
-            with Scratch(self._spark) as scratch:
+            with Scratch(self._spark, _CODEC) as scratch:
                 folder, written = self._write(self._compared(before, rows, scratch), latest, **counts)
         release = self._replacement(latest, folder, written["rows"], notes or {})
         if before is not None and not self.is_adopted:
@@ -289,7 +292,7 @@ class Table:
     def _write(self, entries: DataFrame, latest: Release, **aggregates: str) -> tuple[str, Mapping[str, int]]:
         folder = uuid.uuid4().hex
         stamped = conform(entries, self._stored).selectExpr("*", f"{latest.version + 1}L AS written_in")
-        return folder, write_measured(stamped, f"{self.folder}/{folder}", **aggregates)
+        return folder, write_measured(stamped, f"{self.folder}/{folder}", _CODEC, **aggregates)
 
     def _commit(self, release: Release) -> None:
         if not publish_text(self._spark, self._release_file(release.version), json.dumps(release._asdict())):

@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from dockcast.operators import documents, forecasts, generation, scenarios
@@ -13,9 +14,10 @@ from dockcast.search.embedders import WordEmbedder
 from dockcast.search.index import SearchIndex
 from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE
 from dockcast.sources.inputs import read_inputs
+from dockcast.sources.tables import Table
 from dockcast.sources.workspace import Workspace
 from dockcast.streaming.queries import stream_knowledge_base
-from tests.helpers import Stopped, assert_same_rows, frame, rows_of, stop_before_commit, write_tables
+from tests.helpers import Stopped, assert_same_rows, frame, plan_of, rows_of, stop_before_commit, write_tables
 
 FIRST_FEED = [(1, "A", 50, 50), (2, "A", 51, 95), (3, "B", 51, 60), (4, "B", 49, 10)]
 SECOND_FEED = [(1, "A", 50, 50), (2, "A", 51, 95), (5, "A", 52, 80), (6, "B", 51, 120)]
@@ -153,3 +155,13 @@ def test_a_revision_rewrites_only_its_own_part_of_the_summary(spark, store):
     update_knowledge_base(store)
     assert rows_of(stored.changes(after=1).select("doc_type")) == [("network_summary",), ("warehouse",)]
     assert_same_rows(stored.read(), documents.knowledge_base(store.table(FORECAST_DATA).read(), summary_parts=4))
+
+
+def test_a_refresh_shuffles_no_derived_column_and_stores_compact_files(spark, workspace, store):
+    with mock.patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replace:
+        run(spark, workspace, FIRST_FEED)
+    _, sorting, shuffled = plan_of(replace.call_args_list[0].args[1]).partition("Exchange rangepartitioning(week")
+    assert sorting and not any(name in shuffled for name in ("change_pct", "utilization", "status"))
+    for table in (store.table(FORECAST_DATA), store.table(KNOWLEDGE_BASE), SearchIndex(store).table):
+        footers = [pq.read_metadata(file) for file in table.read().inputFiles()]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
