@@ -204,7 +204,7 @@ def read_matching(stored: DataFrame, wanted: DataFrame, on: Sequence[str] | None
     """Like :func:`only_matching` in the columns ``on``, by default all, for Parquet files that are kept in order.
 
     The values of all columns of ``wanted`` are also pushed into the scan, which skips the row groups and pages
-    that lie outside them.
+    that lie outside them. An empty ``on`` asks for that alone, for a caller whose own join drops the other rows.
     """
     bounds = {f"{end}_{name}": f"string({end}({name}))" for name in wanted.columns for end in ("min", "max")}
     missing = {f"null_{name}": f"bool_or({name} IS NULL)" for name in wanted.columns}
@@ -223,8 +223,8 @@ def read_matching(stored: DataFrame, wanted: DataFrame, on: Sequence[str] | None
         # Malformed bytes do not survive the way through Python, so such a value could not be named.
         if "\ufffd" not in condition:
             stored = stored.where(condition)
-    on = list(on or wanted.columns)
-    return splittable_join(stored, wanted.select(*on), on, "left_semi")
+    on = list(wanted.columns if on is None else on)
+    return splittable_join(stored, wanted.select(*on), on, "left_semi") if on else stored
 
 
 def _in_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:

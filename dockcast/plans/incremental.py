@@ -78,7 +78,7 @@ def _stored_around(table: Table, latest: DataFrame) -> DataFrame:
     spans = latest.groupBy("warehouse").agg(F.expr("min(week) AS low"), F.expr("max(week) AS high"))
     values = ("forecast", "capacity", "prev_forecast", "revision_id")
     return (
-        table.entries(latest.select("warehouse"))
+        table.entries(latest.select("warehouse"), on=[])
         .join(spans, "warehouse")
         .selectExpr("*", "least(greatest(week, low - 1L), high + 1L) AS slot", "week < low AS precedes")
         .groupBy("warehouse", "slot", "precedes")

@@ -127,8 +127,7 @@ def upsert_forecast_data(spark: SparkSession, data_dir: str, stored_until: str =
     store_forecasts(store, latest_revisions(feed.where(early)), capacities)
     first_store = table.version
     merge_revisions(store, feed.where(f"NOT {early}"), capacities)
-    merged = table.changes(after=first_store).select(*CELL, "change_type")
-    return table.read().join(merged, CELL, "left").selectExpr(*FORECAST, f"{_ACTION} AS merge_action")
+    return table.read_with_changes(after=first_store).selectExpr(*FORECAST, f"{_ACTION} AS merge_action")
 
 
 def _store_with_adjusted_forecasts(spark: SparkSession, data_dir: str) -> Store:

@@ -34,6 +34,8 @@ Notes = Mapping[str, Any]
 
 # Snappy, the default, only removes repeats, and so saves nothing on hexadecimal ids or the digits in a text.
 _CODEC = "zstd"
+# Spark can broadcast the keys of so many recent rows, which is cheaper than a sieve's second scan of the base.
+_FEW_RECENT = 50_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,7 @@ class Release(NamedTuple):
     """A version of a table: its folders, and the ``notes`` that its job keeps with the rows.
 
     The ``changes`` of all versions after ``feed_start`` are complete. Merges may write ``allowance`` more rows into
-    ``recent`` before that has cost as much as a new base.
+    ``recent``, which has ``n_recent``, before that has cost as much as a new base.
     """
 
     version: int
@@ -68,6 +70,7 @@ class Release(NamedTuple):
     allowance: int = 0
     feed_start: int = 0
     cleared_in: int = 0
+    n_recent: int = 0
 
 
 class Table:
@@ -145,7 +148,20 @@ class Table:
         """The rows as they are now. Later writes do not alter the result, unless the table is adopted."""
         if self.is_adopted:
             return self._spark.table(self.name)
-        return self.entries().where("change_type != 'delete'").selectExpr(*self.spec.columns)
+        return self._visible(self.entries())
+
+    def read_with_changes(self, after: int) -> DataFrame:
+        """:meth:`read`, left-joined with the ``change_type`` of each of the :meth:`changes` after a version.
+
+        While the base is still that version's, only recent rows can have changed, and only they are joined.
+        """
+        latest, key = self._latest(), list(self.spec.key)
+        changed = self.changes(after).select(*key, "change_type")
+        if not (latest.recent and 0 < after <= latest.version and self._release(after).base == latest.base):
+            return self.read().join(changed, key, "left")
+        recent = self._read(latest.recent)
+        others = self._visible(self._without(self._read(latest.base), recent, latest.n_recent))
+        return self._visible(recent).join(changed, key, "left").unionByName(others, allowMissingColumns=True)
 
     def entries(self, matching: DataFrame | None = None, on: Sequence[str] | None = None) -> DataFrame:
         """What jobs last wrote for each key, with the hidden columns and ``change_type``, deleted keys included.
@@ -153,7 +169,7 @@ class Table:
         ``matching`` and ``on`` choose some of them, as in :func:`dockcast.operators.skew.read_matching`.
         """
         release = self._latest()
-        entries = self._overlaid(release.base, release.recent)
+        entries = self._overlaid(release.base, release.recent, n_newer=release.n_recent)
         return entries if matching is None or not release.base else read_matching(entries, matching, on)
 
     def changes(self, after: int = 0) -> DataFrame:
@@ -270,20 +286,32 @@ class Table:
         if not release.base:
             return release._replace(base=release.changes, allowance=n_rows)
         if not release.recent:
-            return release._replace(recent=release.changes)
+            return release._replace(recent=release.changes, n_recent=n_rows)
         if release.allowance > 0:
             folder, written = self._write(self.arrange(self._overlaid(release.recent, release.changes)), release)
-            return release._replace(recent=folder, allowance=release.allowance - written["rows"])
+            n_recent = written["rows"]
+            return release._replace(recent=folder, n_recent=n_recent, allowance=release.allowance - n_recent)
         everything = self._overlaid(release.base, release.recent, release.changes)
         folder, written = self._write(self.arrange(everything), release)
-        return release._replace(base=folder, recent=None, allowance=written["rows"])
+        return release._replace(base=folder, recent=None, n_recent=0, allowance=written["rows"])
 
-    def _overlaid(self, oldest: str | None, *newer: str | None) -> DataFrame:
+    def _overlaid(self, oldest: str | None, *newer: str | None, n_newer: int = 0) -> DataFrame:
         entries = self._read(oldest)
         for rows in map(self._read, filter(None, newer)):
-            entries = rows.unionByName(entries.join(rows, list(self.spec.key), "left_anti"))
+            entries = rows.unionByName(self._without(entries, rows, n_newer))
         return entries
 
+    def _without(self, entries: DataFrame, newer: DataFrame, n_newer: int) -> DataFrame:
+        """The entries whose key is not in ``newer``. If that has many, only those that it may hold are shuffled."""
+        key = list(self.spec.key)
+        if n_newer <= _FEW_RECENT:
+            return entries.join(newer, key, "left_anti")
+        maybe_replaced, kept = sieve(entries, newer.select(*key), n_newer)
+        return maybe_replaced.join(newer, key, "left_anti").unionByName(kept)
+
+    def _visible(self, entries: DataFrame) -> DataFrame:
+        return entries.where("change_type != 'delete'").selectExpr(*self.spec.columns)
+
     def _read(self, *folders: str | None, **more_columns: str) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders if folder]
         columns = {**self._stored, **more_columns}

@@ -1,12 +1,13 @@
 """The batch jobs over tables that earlier runs, finished or not, have left."""
 
+from datetime import datetime
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from dockcast.operators import documents, forecasts, generation, scenarios
-from dockcast.plans import queries
+from dockcast.plans import incremental, queries
 from dockcast.plans.incremental import catch_up, merge_revisions, update_knowledge_base
 from dockcast.plans.refresh import refresh, refresh_from_seed, store_documents
 from dockcast.schemas import DOCUMENT, FORECAST
@@ -17,7 +18,7 @@ from dockcast.sources.inputs import read_inputs
 from dockcast.sources.tables import Table
 from dockcast.sources.workspace import Workspace
 from dockcast.streaming.queries import stream_knowledge_base
-from tests.helpers import Stopped, assert_same_rows, frame, plan_of, rows_of, stop_before_commit, write_tables
+from tests.helpers import Stopped, assert_same_rows, frame, plan_of, rows_of, settings, stop_before_commit, write_tables
 
 FIRST_FEED = [(1, "A", 50, 50), (2, "A", 51, 95), (3, "B", 51, 60), (4, "B", 49, 10)]
 SECOND_FEED = [(1, "A", 50, 50), (2, "A", 51, 95), (5, "A", 52, 80), (6, "B", 51, 120)]
@@ -165,3 +166,36 @@ def test_a_refresh_shuffles_no_derived_column_and_stores_compact_files(spark, wo
     for table in (store.table(FORECAST_DATA), store.table(KNOWLEDGE_BASE), SearchIndex(store).table):
         footers = [pq.read_metadata(file) for file in table.read().inputFiles()]
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def shuffled_rows(result):
+    """Run a query, and count the rows that its shuffles wrote."""
+
+    def count(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if node.nodeName() == "Exchange" else 0
+        return own + sum(count(children.apply(place)) for place in range(children.size()))
+
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+        return count(result._jdf.queryExecution().executedPlan())
+
+
+def test_a_large_merge_shuffles_the_table_once_and_reading_it_does_not(spark, tmp_path, workspace, store, large_plans):
+    names, early, late = [f"Site {number}" for number in range(50)], datetime(2026, 1, 1), datetime(2026, 12, 1)
+    cells = [(name, week, 50, early) for name in names for week in range(100)]
+    cells += [(name, week, 70, late) for name in names for week in (40, 100)]
+    feed = [(number, *cell) for number, cell in enumerate(cells)]
+    folder = write_tables(tmp_path, forecasts=feed, capacities=[(name, 100) for name in names])
+    with (
+        mock.patch.object(Workspace, "fresh", return_value=workspace),
+        mock.patch("dockcast.sources.tables._FEW_RECENT", 0, create=True),
+    ):
+        merged = queries.upsert_forecast_data(spark, folder)
+        revised = forecasts.latest_revisions(frame(spark, "forecasts", feed[-100:]))
+        around = incremental._stored_around(store.table(FORECAST_DATA), revised)
+    actions = {40: "updated", 41: "updated", 100: "inserted"}
+    expected = sorted((name, week, actions.get(week, "unchanged")) for name in names for week in range(101))
+    assert rows_of(merged.select("warehouse", "week", "merge_action")) == expected
+    assert shuffled_rows(merged) < 1_000 and shuffled_rows(around) < 6_000

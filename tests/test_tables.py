@@ -176,3 +176,15 @@ def test_a_replacement_joins_only_rows_whose_key_may_be_stored(spark, store, mon
     assert rows_of(table.read()) == replayed(table) == rows
     counts = table.changes(after=1).groupBy("change_type").count()
     assert rows_of(counts) == [("delete", 100), ("insert", 4_800), ("update", 100)]
+
+
+def test_rows_come_with_their_changes_also_after_a_new_base(spark, store, monkeypatch):
+    monkeypatch.setattr("dockcast.sources.tables._FEW_RECENT", 0)
+    table, expected = store.table(ITEMS), {id: (id, "a", None) for id in range(3)}
+    table.replace(frame(spark, COLUMNS, expected.values()))
+    first_base = table._latest().base
+    for change in [(0, "b", "update"), (1, "a", "delete"), (7, "c", "insert"), (8, None, "insert")]:
+        table.merge(frame(spark, {**COLUMNS, "change_type": "string"}, [change]))
+        expected[change[0]] = change
+        assert rows_of(table.read_with_changes(after=1)) == [row for row in expected.values() if row[2] != "delete"]
+    assert table._latest().base != first_base
