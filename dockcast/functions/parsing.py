@@ -18,6 +18,9 @@ _JSON_SCALAR = (
     r'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
     r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
 )
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The keys of a boxed value. No tagged key looks like them.
+_BOX_KEYS = {"_scalar": "=", "_items": "=["}
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647')"
 
 
@@ -47,7 +50,7 @@ def csv_fields(line: str, count: int) -> str:
     return f"if({line} RLIKE r'{record}', array({', '.join(unquoted)}), NULL)"
 
 
-def json_object(text: str, fields: str) -> str:
+def json_object(text: str, fields: str, boxed: bool = False) -> str:
     """A struct of ``fields``, such as ``a: string, b: struct<c: string>``; null unless the text is one such object.
 
     Each ``string`` stands for a JSON value of any type, which the other ``json_`` functions read. A variant would
@@ -56,9 +59,14 @@ def json_object(text: str, fields: str) -> str:
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element of
     a list, and it was one complete value only if the second element is its own hash.
+
+    If ``boxed``, every scalar is read as a struct with the field ``_scalar`` and every array as one with ``_items``.
+    Nested arrays can then be read in the same parse, and a value of the wrong type only leaves its own field null.
     """
     tagged = f"""regexp_replace({text}, r'{_JSON_SCALAR}', '"$2:$1"')"""
-    tagged_fields = re.sub(r"(\w+):", r"`:\1`:", fields)
+    if boxed:
+        tagged = _in_boxes(tagged)
+    tagged_fields = re.sub(r"(\w+):", lambda name: f"`{_BOX_KEYS.get(name[1], ':' + name[1])}`:", fields)
     mark = f"string(xxhash64({text}))"
     wrapped = f"""concat('{{"items":[', {tagged}, ',{{"_mark":"', {mark}, '"}}]}}')"""
     schema = f"items array<struct<{tagged_fields}, _mark: string>>, _corrupt_record string"
@@ -67,11 +75,6 @@ def json_object(text: str, fields: str) -> str:
     return let("parsed", f"from_json({wrapped}, '{schema}', {_STRICT_JSON})", f"if({complete}, {renamed}, NULL)")
 
 
-def json_items(value: str) -> str:
-    """The values in a value that is a JSON array."""
-    return f"from_json({value}, 'array<string>', {_STRICT_JSON})"
-
-
 def json_string(value: str) -> str:
     """The content of a value that is a JSON string."""
     return f"if(startswith({value}, ':'), substr({value}, 2), NULL)"
@@ -94,3 +97,11 @@ def json_integer(value: str) -> str:
 
 def _number_as_written(value: str) -> str:
     return f"if({value} RLIKE '^[-0-9]', substring_index({value}, ':', 1), NULL)"
+
+
+def _in_boxes(tagged: str) -> str:
+    """Tagged JSON with an object around each scalar value and each array. What was invalid stays so."""
+    key, scalar = rf"{_JSON_STRING}(?=\s*+:)", f"{_JSON_STRING}|true|false"
+    start = rf'(?s)\G((?:[^"tf\[]++|{key})*+)((\[)|{scalar})'
+    end = rf'(?s)\G(?:[^"tf\]]++|{key})*+(?:\]|{scalar})'
+    return f"""regexp_replace(regexp_replace({tagged}, r'{start}', '$1{{"=$3":$2'), r'{end}', '$0}}')"""

@@ -7,7 +7,8 @@ first. A field that is missing or has another type is null.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.parsing import json_integer, json_items, json_number, json_object, json_string
+from dockcast.functions.arrays import let
+from dockcast.functions.parsing import json_integer, json_number, json_object, json_string
 
 # The fields of a hit, in the order in which the service sends them, and how to read each.
 _HIT_FIELDS = {
@@ -18,6 +19,8 @@ _HIT_FIELDS = {
     "doc_type": json_string,
     "score": json_number,
 }
+_HIT = "struct<_items: array<struct<_scalar: string>>>"
+_RESPONSE = f"result: struct<_scalar: string, _items: string, data_array: struct<_items: array<{_HIT}>>>"
 
 
 def distinct_requests(search_log: DataFrame) -> DataFrame:
@@ -28,14 +31,15 @@ def distinct_requests(search_log: DataFrame) -> DataFrame:
 def decode_requests(search_log: DataFrame) -> DataFrame:
     """One row per request, with ``failed`` and the array of its ranked ``hits``, which is never null."""
     fields = ", ".join(
-        read(f"get(hit, {place})") + f" AS {name}" for place, (name, read) in enumerate(_HIT_FIELDS.items())
+        read(f"get(hit, {place})._scalar") + f" AS {name}" for place, (name, read) in enumerate(_HIT_FIELDS.items())
     )
-    response = json_object("response", "result: struct<data_array: string>")
-    rows = f"transform(coalesce({json_items('result.data_array')}, array()), row -> {json_items('row')})"
+    response = json_object("response", _RESPONSE, boxed=True)
+    result = let("found", f"{response}.result", "if(coalesce(found._scalar, found._items) IS NULL, found, NULL)")
+    rows = "transform(coalesce(result.data_array._items, array()), row -> row._items)"
     hit = f"(hit, place) -> struct(place + 1 AS rank, {fields})"
     return (
         distinct_requests(search_log)
-        .selectExpr("* EXCEPT (response)", f"{response}.result AS result")
+        .selectExpr("* EXCEPT (response)", f"{result} AS result")
         .selectExpr(
             "* EXCEPT (result)",
             "result IS NULL AS failed",
