@@ -22,6 +22,8 @@ TOKEN = re.compile(r"[^\W_]+")
 
 # Turns ASCII punctuation and control characters into spaces and leaves all other UTF-8 bytes alone.
 _BLANK_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+# Counting words takes many times the memory of their text, so a batch of long texts is counted in parts of this size.
+_PART_BYTES = 4 * 2**20
 
 
 class Embedder(ABC):
@@ -91,7 +93,7 @@ class WordEmbedder(Embedder):
             rows = pc.list_parent_indices(words).to_numpy()[pc.list_parent_indices(slots).to_numpy()]
             return self._unit_counts(rows, slots.flatten().to_numpy(), len(texts))
 
-        return encode
+        return lambda texts: pa.concat_arrays([encode(part) for part in _in_parts(texts)])
 
     def _unit_counts(self, rows: np.ndarray, slots: np.ndarray, n_texts: int) -> pa.Array:
         cells, counts = np.unique(rows * self.dimension + slots, return_counts=True)
@@ -150,6 +152,13 @@ def _computed_once(function: Callable, result_type: str, text: Column | str) ->
     return call(F.make_valid_utf8(text))
 
 
+def _in_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, each in a buffer of its own."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    parts = (np.cumsum(sizes, dtype=np.int64) - sizes) // _PART_BYTES
+    return map(texts.take, np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1))
+
+
 def _split_at_ascii_separators(texts: pa.Array) -> pa.Array:
     validity, offsets, data = texts.buffers()
     blanked = pa.py_buffer(data.to_pybytes().translate(_BLANK_SEPARATORS) if data else b"")
