@@ -46,7 +46,8 @@ class SearchIndex:
     def __init__(self, store: Store, embedder: Embedder = WordEmbedder(), name: str = INDEX_NAME) -> None:
         self.embedder = embedder
         columns = {**DOCUMENT, "embedding": embedder.vector_type}
-        self.table = store.table(TableSpec(name, columns, ("id",), _HIDDEN, order=(*KNOWLEDGE_BASE.order, "id")))
+        order = (*KNOWLEDGE_BASE.order, "id")
+        self.table = store.table(TableSpec(name, columns, ("id",), _HIDDEN, order=order, codec=KNOWLEDGE_BASE.codec))
 
     def exists(self) -> bool:
         """Whether a build has finished."""

@@ -15,8 +15,9 @@ from dockcast.sources.workspace import Store
 FORECAST_DATA = TableSpec(
     "forecast_data", FORECAST, ("warehouse", "week"), hidden={"revision_id": "bigint"}, order=("week", "warehouse")
 )
+# Snappy, the default, only removes repeats, and so saves nothing on hexadecimal ids or the digits in a text.
 KNOWLEDGE_BASE = TableSpec(
-    "knowledge_base", DOCUMENT, ("id",), change_feed=True, order=("doc_type", "week", "warehouse")
+    "knowledge_base", DOCUMENT, ("id",), change_feed=True, order=("doc_type", "week", "warehouse"), codec="zstd"
 )
 
 

@@ -32,8 +32,6 @@ if TYPE_CHECKING:
 
 Notes = Mapping[str, Any]
 
-# Snappy, the default, only removes repeats, and so saves nothing on hexadecimal ids or the digits in a text.
-_CODEC = "zstd"
 # Spark can broadcast the keys of so many recent rows, which is cheaper than a sieve's second scan of the base.
 _FEW_RECENT = 50_000
 
@@ -43,6 +41,7 @@ class TableSpec:
     """A table's name, visible columns and key, and the columns that only the jobs themselves read.
 
     A table that is merged into is kept in an ``order``, so that a look-up by those columns skips most of it.
+    Its files are compressed with ``codec``, by default the session's.
     """
 
     name: str
@@ -51,6 +50,7 @@ class TableSpec:
     hidden: Columns = field(default_factory=dict)
     change_feed: bool = False
     order: tuple[str, ...] = ()
+    codec: str | None = None
 
 
 class Release(NamedTuple):
@@ -208,7 +208,7 @@ class Table:
         if before is None:
             folder, written = self._write(rows.withColumn("change_type", F.lit("insert")), latest, **counts)
         else:
-            with Scratch(self._spark, _CODEC) as scratch:
+            with Scratch(self._spark, self.spec.codec) as scratch:
                 folder, written = self._write(self._compared(before, rows, scratch), latest, **counts)
         release = self._replacement(latest, folder, written["rows"], notes or {})
         if before is not None and not self.is_adopted:
@@ -320,7 +320,7 @@ class Table:
     def _write(self, entries: DataFrame, latest: Release, **aggregates: str) -> tuple[str, Mapping[str, int]]:
         folder = uuid.uuid4().hex
         stamped = conform(entries, self._stored).selectExpr("*", f"{latest.version + 1}L AS written_in")
-        return folder, write_measured(stamped, f"{self.folder}/{folder}", _CODEC, **aggregates)
+        return folder, write_measured(stamped, f"{self.folder}/{folder}", self.spec.codec, **aggregates)
 
     def _commit(self, release: Release) -> None:
         if not publish_text(self._spark, self._release_file(release.version), json.dumps(release._asdict())):

@@ -163,9 +163,10 @@ def test_a_refresh_shuffles_no_derived_column_and_stores_compact_files(spark, wo
         run(spark, workspace, FIRST_FEED)
     _, sorting, shuffled = plan_of(replace.call_args_list[0].args[1]).partition("Exchange rangepartitioning(week")
     assert sorting and not any(name in shuffled for name in ("change_pct", "utilization", "status"))
-    for table in (store.table(FORECAST_DATA), store.table(KNOWLEDGE_BASE), SearchIndex(store).table):
+    tables = store.table(FORECAST_DATA), store.table(KNOWLEDGE_BASE), SearchIndex(store).table
+    for table, codec in zip(tables, ("SNAPPY", "ZSTD", "ZSTD")):
         footers = [pq.read_metadata(file) for file in table.read().inputFiles()]
-        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {codec}
 
 
 def shuffled_rows(result):
