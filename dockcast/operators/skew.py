Write new documents once in adopt_existing_tables

Symptom: Replacing a table that has a change feed wrote every new row to scratch, scanned that copy twice and wrote the rows again.
Evidence: On the large input those two scans were 4.75 million of the 27.4 million rows that adopt_existing_tables read, to find 19,227 rows whose id might be stored already.
Fix: Mark the rows while they are first written. Those with a certainly new key become part of the new version as they are, and only the others are read back and compared. The filter that marks them is sized from a plain row count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1105 -> 956 s, shuffle 3.82 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 6.19 -> 3.42 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 521 -> 521 MB; at 6 GB of input CPU 5056 -> 4198 s, shuffle 24.07 -> 20.78 GB, spill 0.00 -> 0.00 GB, read 38.07 -> 20.45 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 970 -> 1038 s, shuffle 3.35 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.14 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 521 -> 521 MB.

@@ -175,11 +175,11 @@ def splittable_join(frame: DataFrame, table: DataFrame, keys: Sequence[str], how
     return joined.select(*dict.fromkeys([*frame.columns, *joined.columns]))
 
 
-def sieve(frame: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
-    """Split a stored table, without shuffling it, into the rows that may agree with one of ``keys`` and the rest.
+def sieve(frame: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """Mark as ``_unmatched``, without shuffling them, rows that certainly agree with none of ``keys``.
 
-    Only the first part needs a join with the keys. They are broadcast as a blocked Bloom filter (Putze et al., 2007),
-    sized for ``n_keys`` up to a bound. A filter that is too small sends more rows to the first part and loses none.
+    Only the others need a join with the keys. Those are broadcast as a blocked Bloom filter (Putze et al., 2007),
+    sized for ``n_keys`` up to a bound. A filter that is too small marks fewer rows, and never a wrong one.
     """
     # As text, so that equal numbers of different widths get the same hash.
     key = ", ".join(f"string({name})" for name in keys.columns)
@@ -187,8 +187,7 @@ def sieve(frame: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, Da
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (46, 52, 58))
     words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     marked = frame.join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
-    unset = f"({bits}) & ~nvl(_bits, 0L)"
-    return marked.where(f"({unset}) = 0").select(*frame.columns), marked.where(f"({unset}) != 0").select(*frame.columns)
+    return marked.select(*frame.columns, F.expr(f"(({bits}) & ~nvl(_bits, 0L)) != 0 AS _unmatched"))
 
 
 def only_matching(frame: DataFrame, keys: DataFrame) -> DataFrame:

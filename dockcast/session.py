@@ -3,12 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.sources.files import locate
+from dockcast.sources.files import exists, locate, move
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +22,8 @@ SETTINGS = {
 }
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_ROW_GROUP_BYTES = "parquet.block.size"
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,14 +49,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/dockcast/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def write_measured(frame: DataFrame, folder: str, codec: str | None = None, /, **aggregates: str) -> dict[str, Any]:
+def write_measured(
+    frame: DataFrame, folder: str, codec: str | None = None, options: Mapping | None = None, /, **aggregates: str
+) -> dict[str, Any]:
     """Write ``frame`` to a new folder and evaluate SQL aggregates over its rows in the same pass.
 
     The result always holds the row count under ``rows``. Without a ``codec``, the session's compression applies.
+    ``options`` are passed on to Spark's writer.
     """
     observation = Observation()
     named = [F.expr(f"{sql} AS `{name}`") for name, sql in {"rows": "count(*)", **aggregates}.items()]
-    frame.observe(observation, *named).write.parquet(folder, compression=codec)
+    options = {**(options or {}), **({"compression": codec} if codec else {})}
+    frame.observe(observation, *named).write.save(folder, "parquet", **options)
     return observation.get
 
 
@@ -76,17 +82,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class Finished(NamedTuple):
+    """The rows of a step that need no more work: those whose column ``flag`` is true. They go to the new ``folder``."""
+
+    flag: str
+    folder: str
+
+
 class Scratch:
     """Intermediate results that live only as long as a ``with`` block, in a new folder of their own.
 
+    That folder is made in ``parent``, by default in the shared folder.
+
     Nothing needs a step's shuffle once its result is stored. So Spark is asked to drop those files when the step
     ends, instead of whenever garbage happens to be collected.
     """
 
-    def __init__(self, spark: SparkSession, codec: str | None = None):
+    def __init__(self, spark: SparkSession, codec: str | None = None, parent: str | None = None):
         self._spark = spark
         self._codec = codec
-        self._folder = fresh_folder(spark, "scratch")
+        self._folder = f"{parent}/scratch-{uuid.uuid4().hex}" if parent else fresh_folder(spark, "scratch")
 
     def __enter__(self) -> "Scratch":
         return self
@@ -95,23 +110,43 @@ class Scratch:
         system, path = locate(self._spark, self._folder)
         system.delete(path, True)
 
-    def materialize(self, frame: DataFrame) -> DataFrame:
-        """Like :func:`materialize`."""
-        return self.materialize_measured(frame)[0]
+    def materialize(self, frame: DataFrame, finished: Finished | None = None) -> DataFrame:
+        """Like :func:`materialize`.
 
-    def materialize_measured(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-        """Like :func:`materialize_measured`."""
+        The same pass sets the ``finished`` rows apart. They are not in the result and outlive the block. Their folder
+        must be on the file system of this one.
+        """
+        return self.materialize_measured(frame, finished)[0]
+
+    def materialize_measured(
+        self, frame: DataFrame, finished: Finished | None = None, /, **aggregates: str
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`materialize`, also returning the figures of :func:`write_measured` for all rows."""
         folder = f"{self._folder}/step-{uuid.uuid4().hex}"
-        conf = frame.sparkSession.conf
-        cleanup_before = conf.get(_SHUFFLE_CLEANUP)
-        conf.set(_SHUFFLE_CLEANUP, "true")
+        conf, settings, options = frame.sparkSession.conf, {_SHUFFLE_CLEANUP: "true"}, {}
+        if finished:
+            # A task fills two files at once, each with half the buffer. It would sort its rows on reaching the limit.
+            settings[_OPEN_FILES] = "3"
+            options = {"partitionBy": finished.flag, _ROW_GROUP_BYTES: _row_group_bytes(frame.sparkSession) // 2}
+        settings_before = {key: conf.get(key) for key in settings}
         try:
-            figures = write_measured(frame, folder, self._codec, **aggregates)
+            for key, value in settings.items():
+                conf.set(key, value)
+            figures = write_measured(frame, folder, self._codec, options, **aggregates)
         finally:
-            conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+            for key, value in settings_before.items():
+                conf.set(key, value)
+        if finished and exists(self._spark, apart := f"{folder}/{finished.flag}=true"):
+            move(self._spark, apart, finished.folder)
         return self._spark.read.schema(frame.schema).parquet(folder), figures
 
 
+def _row_group_bytes(spark: SparkSession) -> int:
+    """How much a task buffers for each Parquet file that it has open."""
+    default = spark._jsc.hadoopConfiguration().get(_ROW_GROUP_BYTES, str(128 * 2**20))
+    return int(spark.conf.get(_ROW_GROUP_BYTES, default))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks to spread work over. Unlike the number of cores, it is known before executors have started."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can reach."""
+"""Folders and small text files on any file system that Spark can reach."""
 
 import posixpath
 import uuid
@@ -39,6 +39,13 @@ def publish_text(spark: SparkSession, file: str, text: str) -> bool:
     return read_text(spark, file) == text
 
 
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Give a folder a location that is still free, on the same file system."""
+    system, path = locate(spark, folder)
+    if exists(spark, target) or not system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"Could not move {folder} to {target}.")
+
+
 def locate(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -16,14 +16,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import TYPE_CHECKING, Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dockcast.functions.text import quoted
 from dockcast.operators.changes import compare
 from dockcast.operators.skew import read_matching, sieve
 from dockcast.schemas import Columns, ddl
-from dockcast.session import Scratch, write_measured
+from dockcast.session import Finished, Scratch, write_measured
 from dockcast.sources.files import exists, publish_text, read_text
 from dockcast.sources.inputs import conform
 
@@ -204,12 +204,11 @@ class Table:
         latest = self._latest()
         before = self._comparable_rows(latest) if self.spec.change_feed or self.has_change_feed else None
         conditions = {"rows": "true", **counters}
-        counts = {name: f"count_if(change_type != 'delete' AND ({sql}))" for name, sql in conditions.items()}
+        inserts = rows.withColumn("change_type", F.lit("insert"))
         if before is None:
-            folder, written = self._write(rows.withColumn("change_type", F.lit("insert")), latest, **counts)
+            folder, written = self._write(inserts, latest, **_counts(conditions))
         else:
-            with Scratch(self._spark, self.spec.codec) as scratch:
-                folder, written = self._write(self._compared(before, rows, scratch), latest, **counts)
+            folder, written = self._compared(before, inserts, latest, conditions)
         release = self._replacement(latest, folder, written["rows"], notes or {})
         if before is not None and not self.is_adopted:
             release = release._replace(feed_start=latest.feed_start)
@@ -260,13 +259,22 @@ class Table:
             stored = self.entries(places, self.spec.key).where("change_type != 'delete'")
             return self.merge(compare(stored, rows, self.spec.key, self._values(), deletes=False).where(wanted), notes)
 
-    def _compared(self, before: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        """The entries that replace ``before``. Rows whose key is certainly new keep their order, unshuffled."""
-        columns = {**self.spec.columns, **self.spec.hidden}
-        rows = scratch.materialize(conform(rows, columns))
-        maybe_known, new = sieve(rows, before.select(*self.spec.key), before.count())
-        compared = compare(before, maybe_known, self.spec.key, self._values()).drop("before")
-        return self.arrange(compared).unionByName(new.withColumn("change_type", F.lit("insert")))
+    def _compared(
+        self, before: DataFrame, inserts: DataFrame, latest: Release, conditions: Mapping[str, str]
+    ) -> tuple[str, Mapping[str, int]]:
+        """A new folder with the entries that replace ``before``, and how many of its rows meet each condition.
+
+        Rows whose key is certainly new are written once, in their order. Only the others are read back and compared.
+        """
+        folder, n_new = uuid.uuid4().hex, Observation()
+        marked = sieve(self._stamped(inserts, latest), before.select(*self.spec.key), self.read().count()).observe(
+            n_new, *(F.expr(sql).alias(name) for name, sql in _counts(conditions, among="_unmatched").items())
+        )
+        with Scratch(self._spark, self.spec.codec, parent=self.folder) as scratch:
+            maybe_known = scratch.materialize(marked, Finished("_unmatched", f"{self.folder}/{folder}"))
+            compared = compare(before, maybe_known, self.spec.key, self._values()).drop("before")
+            _, n_compared = self._write(self.arrange(compared), latest, folder, **_counts(conditions))
+        return folder, {name: n_new.get[name] + n_compared[name] for name in conditions}
 
     def _comparable_rows(self, latest: Release) -> DataFrame | None:
         """The present rows, if there are any and they have this table's columns."""
@@ -306,8 +314,9 @@ class Table:
         key = list(self.spec.key)
         if n_newer <= _FEW_RECENT:
             return entries.join(newer, key, "left_anti")
-        maybe_replaced, kept = sieve(entries, newer.select(*key), n_newer)
-        return maybe_replaced.join(newer, key, "left_anti").unionByName(kept)
+        marked = sieve(entries, newer.select(*key), n_newer)
+        maybe_replaced, kept = marked.where("NOT _unmatched"), marked.where("_unmatched")
+        return maybe_replaced.join(newer, key, "left_anti").unionByName(kept).drop("_unmatched")
 
     def _visible(self, entries: DataFrame) -> DataFrame:
         return entries.where("change_type != 'delete'").selectExpr(*self.spec.columns)
@@ -317,10 +326,16 @@ class Table:
         columns = {**self._stored, **more_columns}
         return self._spark.read.schema(ddl(columns)).parquet(*paths) if paths else self._spark.sql(_no_rows(columns))
 
-    def _write(self, entries: DataFrame, latest: Release, **aggregates: str) -> tuple[str, Mapping[str, int]]:
-        folder = uuid.uuid4().hex
-        stamped = conform(entries, self._stored).selectExpr("*", f"{latest.version + 1}L AS written_in")
-        return folder, write_measured(stamped, f"{self.folder}/{folder}", self.spec.codec, **aggregates)
+    def _stamped(self, entries: DataFrame, latest: Release) -> DataFrame:
+        return conform(entries, self._stored).selectExpr("*", f"{latest.version + 1}L AS written_in")
+
+    def _write(
+        self, entries: DataFrame, latest: Release, begun: str | None = None, /, **aggregates: str
+    ) -> tuple[str, Mapping[str, int]]:
+        """Store entries in a new folder, or add them to an unpublished one that this write has ``begun``."""
+        folder, stamped = begun or uuid.uuid4().hex, self._stamped(entries, latest)
+        options = {"mode": "append"} if begun else None
+        return folder, write_measured(stamped, f"{self.folder}/{folder}", self.spec.codec, options, **aggregates)
 
     def _commit(self, release: Release) -> None:
         if not publish_text(self._spark, self._release_file(release.version), json.dumps(release._asdict())):
@@ -374,5 +389,9 @@ class Table:
         return f"{self.folder}/_releases/{version}/release.json"
 
 
+def _counts(conditions: Mapping[str, str], among: str = "change_type != 'delete'") -> dict[str, str]:
+    return {name: f"count_if({among} AND ({sql}))" for name, sql in conditions.items()}
+
+
 def _no_rows(columns: Columns) -> str:
     return f"SELECT {', '.join(f'cast(NULL AS {kind}) AS {name}' for name, kind in columns.items())} WHERE false"

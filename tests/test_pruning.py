@@ -72,6 +72,19 @@ def test_a_small_batch_reads_little_and_equals_a_rebuild(spark, store):
     assert_same_rows(store.table(NETWORK_BANDS).read(), band_totals(table.read()))
 
 
+def test_a_replacement_does_not_read_its_new_documents_back(spark, workspace):
+    columns = "md5(string(id)) AS id", "int(id % 40) AS week", "'A' AS warehouse", "'memo' AS doc_type"
+    few, many = (spark.range(n).selectExpr(*columns, "sha2(string(id), 512) AS text") for n in (100, 50_000))
+    table, rebuilt = (workspace.store(environment).table(KNOWLEDGE_BASE) for environment in ("dev", "acc"))
+    table.replace(few)
+    rebuilt.replace(many)
+    with reading(spark, rebuilt) as replacing:
+        assert table.replace(many) == {"rows": 50_000}
+    assert 0 < replacing.share < 0.3
+    assert fingerprint(table.read()) == fingerprint(rebuilt.read())
+    assert fingerprint(table.changes(after=1).select(*many.columns)) == fingerprint(many.exceptAll(few))
+
+
 def test_a_week_filter_and_a_small_sync_read_little_of_the_index(spark, store):
     text = "concat_ws(' ', transform(sequence(1, 40), n -> hex(xxhash64(id, n)))) AS text"
     columns = "md5(string(id)) AS id", "int(id % 40) AS week", "'A' AS warehouse", "'memo' AS doc_type", text

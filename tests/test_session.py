@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from dockcast.session import Scratch, materialize, shared_folder
+from dockcast.session import Finished, Scratch, materialize, shared_folder
 from dockcast.sources.files import exists
 
 
@@ -40,6 +40,16 @@ def test_scratch_releases_its_own_files_and_no_others(spark):
     assert kept.count() == 3
 
 
+def test_finished_rows_are_set_apart_and_outlive_the_scratch(spark, tmp_path):
+    finished = Finished("even", f"{tmp_path}/even")
+    with Scratch(spark, parent=str(tmp_path)) as scratch:
+        others = scratch.materialize(spark.range(6, numPartitions=1).selectExpr("id", "id % 2 = 0 AS even"), finished)
+        assert others.collect() == [(1, False), (3, False), (5, False)]
+    assert [folder.name for folder in tmp_path.iterdir()] == ["even"]
+    assert spark.read.parquet(finished.folder).collect() == [(0,), (2,), (4,)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_scratches_that_overlap_leave_the_settings_as_they_were(spark):
     before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     with ExitStack() as longer:

@@ -1,5 +1,7 @@
 import random
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -178,6 +180,38 @@ def test_a_replacement_joins_only_rows_whose_key_may_be_stored(spark, store, mon
     assert rows_of(counts) == [("delete", 100), ("insert", 4_800), ("update", 100)]
 
 
+def test_a_replacement_counts_new_and_known_rows_and_leaves_no_scratch(spark, store):
+    table = store.table(ITEMS)
+    table.replace(frame(spark, COLUMNS, [(id, "a") for id in range(-10, 10)]))
+    rows = [(id, "b") for id in range(200)]
+    counts = table.replace(frame(spark, COLUMNS, rows), even="id % 2 = 0", updated="change_type = 'update'")
+    assert counts == {"rows": 200, "even": 100, "updated": 10}
+    assert rows_of(spark.table(table.name)) == replayed(table) == rows
+    folders = {folder.name for folder in Path(urlparse(table.folder).path).iterdir()}
+    assert folders == {"_releases", table._release(1).base, table._release(2).base}
+
+
+@pytest.mark.parametrize(
+    "old, new, changes",
+    [
+        ([], [], []),
+        ([], [(1, "a")], [(1, "a", "insert")]),
+        ([(1, "a")], [], [(1, "a", "delete")]),
+        ([(1, None), (2, "a")], [(1, None), (2, None)], [(2, None, "update")]),
+        ([(None, "a"), (1, "a")], [(None, "a"), (1, "a")], [(None, "a", "insert")]),
+        ([(1, "a")] * 2, [(1, ""), (2, "b")] * 2, [(1, "", "update")] * 2 + [(2, "b", "insert")] * 2),
+    ],
+    ids=["both empty", "old empty", "new empty", "null labels", "null ids", "repeated ids"],
+)
+def test_odd_rows_replace_those_of_an_ordinary_table(spark, old, new, changes):
+    schema = fresh_schema(spark)
+    frame(spark, COLUMNS, old).write.saveAsTable(f"{schema}.items")
+    table = Workspace.fresh(spark, dev=schema).store().table(ITEMS)
+    assert table.replace(frame(spark, COLUMNS, new)) == {"rows": len(new)}
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == rows_of(frame(spark, COLUMNS, new))
+    assert rows_of(table.changes().drop("version")) == changes
+
+
 def test_rows_come_with_their_changes_also_after_a_new_base(spark, store, monkeypatch):
     monkeypatch.setattr("dockcast.sources.tables._FEW_RECENT", 0)
     table, expected = store.table(ITEMS), {id: (id, "a", None) for id in range(3)}
