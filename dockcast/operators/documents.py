@@ -79,15 +79,16 @@ def band_lists(featured: DataFrame) -> DataFrame:
     return lists.withColumnRenamed("n_rows", "n_warehouses")
 
 
-def network_summaries(featured: DataFrame, n_parts: int = 1) -> DataFrame:
+def network_summaries(featured: DataFrame, n_parts: int = 1, stored_block: str | None = None) -> DataFrame:
     """Per week and ``part``, one ``text`` that names the warehouses in each capacity band.
 
     There is one part at any size unless the caller asks for more. A warehouse is then always in the same one, so a
-    revision rewrites only that part.
+    revision rewrites only that part. ``stored_block`` is for rows that are stored in order of week and warehouse, as in
+    :func:`dockcast.operators.skew.join_in_order`.
     """
     members = _band_members(featured).withColumn("part", summary_part(n_parts))
     advice = "Pass a larger summary_parts (--summary-parts)."
-    names = join_in_order(members, ["week", "part"], ["warehouse"], ", ", advice, **_BAND_MEMBERS)
+    names = join_in_order(members, ["week", "part"], ["warehouse"], ", ", advice, stored_block, **_BAND_MEMBERS)
     return _summary_texts(names, fill(PART_LAYOUT, n_parts=str(n_parts)) if n_parts > 1 else F.lit(""))
 
 
@@ -128,17 +129,17 @@ def warehouse_documents(featured: DataFrame) -> DataFrame:
     return texts.withColumn("id", document_id()).select(*DOCUMENT)
 
 
-def summary_documents(featured: DataFrame, n_parts: int = 1) -> DataFrame:
+def summary_documents(featured: DataFrame, n_parts: int = 1, stored_block: str | None = None) -> DataFrame:
     """One knowledge base row per week of the forecast table, or per week and part."""
-    texts = network_summaries(featured, n_parts).selectExpr(
+    texts = network_summaries(featured, n_parts, stored_block).selectExpr(
         "*", f"'{SUMMARY_TYPE}' AS doc_type", "string(NULL) AS warehouse"
     )
     return texts.withColumn("id", document_id("string(nullif(part, 1))")).select(*DOCUMENT)
 
 
-def knowledge_base(featured: DataFrame, summary_parts: int = 1) -> DataFrame:
+def knowledge_base(featured: DataFrame, summary_parts: int = 1, stored_block: str | None = None) -> DataFrame:
     """Both kinds of document. ``featured`` is read more than once, so it should be a stored table."""
-    return warehouse_documents(featured).unionByName(summary_documents(featured, summary_parts))
+    return warehouse_documents(featured).unionByName(summary_documents(featured, summary_parts, stored_block))
 
 
 def filter_documents(documents: DataFrame, filters: Mapping[str, object]) -> DataFrame:

@@ -131,11 +131,20 @@ def list_in_order(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *
 
 
 def join_in_order(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], separator: str, advice: str = "", **values: str
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    separator: str,
+    advice: str = "",
+    stored_block: str | None = None,
+    **values: str,
 ) -> DataFrame:
     """Like :func:`list_in_order`, with each list joined into a text; null if the list is empty.
 
     Texts that together are too large for a row are an error, which ends with the caller's ``advice``.
+
+    Rows that are stored in order need not be sampled and shuffled into blocks. ``stored_block`` is then SQL for a value
+    that divides each group into ranges of ``order`` that do not overlap, each small enough for one task.
     """
 
     def joined(items: str) -> str:
@@ -147,7 +156,7 @@ def join_in_order(
     def connected(pieces: str) -> str:
         return f"if({n_bytes} > {LARGEST_TEXT_BYTES}, raise_error({message}), {joined(pieces)})"
 
-    return _gather(frame, keys, order, values, joined, connected)
+    return _gather(frame, keys, order, values, joined, connected, stored_block)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -226,8 +235,10 @@ def read_matching(stored: DataFrame, wanted: DataFrame, on: Sequence[str] | None
     return splittable_join(stored, wanted.select(*on), on, "left_semi") if on else stored
 
 
-def _in_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number the ranges of a sort order. The ranges are sampled, so use the result in one place only."""
+def _in_blocks(frame: DataFrame, order: Sequence[str], stored_block: str | None = None) -> DataFrame:
+    """Label the ranges of a sort order. Unless stored they are sampled and numbered, so use the result only once."""
+    if stored_block:
+        return frame.selectExpr("*", f"{stored_block} AS _block")
     return frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _block")
 
 
@@ -238,6 +249,7 @@ def _gather(
     values: Mapping[str, str],
     make_piece: Callable[[str], str],
     connect_pieces: Callable[[str], str],
+    stored_block: str | None = None,
 ) -> DataFrame:
     """Sort and assemble each block on its own; the task that emits a group only appends finished pieces."""
 
@@ -246,14 +258,15 @@ def _gather(
         return f"sort_array(collect_list({item})).item"
 
     pieces = (
-        _in_blocks(frame, [*keys, *order])
+        _in_blocks(frame, [*keys, *order], stored_block)
         .groupBy(*keys, "_block")
         .agg(
             F.expr("count(*) AS n_rows"),
+            F.expr(f"min(struct({', '.join(order)})) AS _first"),
             *(F.expr(f"{make_piece(sorted_items(sql, order))} AS {name}") for name, sql in values.items()),
         )
     )
     return pieces.groupBy(*keys).agg(
         F.expr("sum(n_rows) AS n_rows"),
-        *(F.expr(f"{connect_pieces(sorted_items(name, ['_block']))} AS {name}") for name in values),
+        *(F.expr(f"{connect_pieces(sorted_items(name, ['_first', '_block']))} AS {name}") for name in values),
     )

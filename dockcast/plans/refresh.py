@@ -103,7 +103,8 @@ def store_forecasts(store: Store, forecasts: DataFrame, capacities: DataFrame, r
     if "revision_id" not in forecasts.columns:
         forecasts = forecasts.withColumn("revision_id", F.expr("bigint(NULL)"))
     table = store.table(FORECAST_DATA)
-    n_rows = table.replace(features(forecasts, capacities, table.arrange), {"run": run and asdict(run)})["rows"]
+    rows = features(forecasts, capacities, table.arrange)
+    n_rows = table.replace(rows, {"run": run and asdict(run)}, arranged=True)["rows"]
     log.info("Wrote %d rows to %s", n_rows, table.name)
     return n_rows
 
@@ -111,12 +112,12 @@ def store_forecasts(store: Store, forecasts: DataFrame, capacities: DataFrame, r
 def store_documents(store: Store, summary_parts: int = 1) -> Mapping[str, int]:
     """Replace the knowledge base with the documents of the stored forecasts. Returns their number by type.
 
-    The documents inherit the order of the forecast table, so they need no sorting of their own.
+    The documents, and the blocks of names in a summary, inherit the order of the forecast table.
     """
     forecasts, table = store.table(FORECAST_DATA), store.table(KNOWLEDGE_BASE)
     notes = {"source": forecasts.bookmark(), "summary_parts": summary_parts}
     by_type = {doc_type: f"doc_type = '{doc_type}'" for doc_type in (WAREHOUSE_TYPE, SUMMARY_TYPE)}
-    written = table.replace(knowledge_base(forecasts.read(), summary_parts), notes, **by_type)
+    written = table.replace(knowledge_base(forecasts.read(), summary_parts, forecasts.stored_block), notes, **by_type)
     counts = {doc_type: written[doc_type] for doc_type in by_type}
     log.info("Wrote %s documents to %s", counts, table.name)
     return counts

@@ -57,7 +57,8 @@ class Release(NamedTuple):
     """A version of a table: its folders, and the ``notes`` that its job keeps with the rows.
 
     The ``changes`` of all versions after ``feed_start`` are complete. Merges may write ``allowance`` more rows into
-    ``recent``, which has ``n_recent``, before that has cost as much as a new base.
+    ``recent``, which has ``n_recent``, before that has cost as much as a new base. ``arranged`` tells that the files
+    of the base are known to be sorted and not to overlap.
     """
 
     version: int
@@ -71,6 +72,7 @@ class Release(NamedTuple):
     feed_start: int = 0
     cleared_in: int = 0
     n_recent: int = 0
+    arranged: bool = False
 
 
 class Table:
@@ -130,6 +132,16 @@ class Table:
         """What the last replacement noted, as updated by the merges since."""
         return self._latest().notes
 
+    @property
+    def stored_block(self) -> str | None:
+        """SQL for the stretch of a file that a row of :meth:`read` comes from, if each is its own range of the order.
+
+        None for a table that is adopted, has recent rows or was not stored as ``arranged``.
+        """
+        latest = self._latest()
+        in_order = latest.arranged and not latest.recent and not self.is_adopted
+        return "struct(_metadata.file_name, _metadata.file_block_start)" if in_order else None
+
     def bookmark(self) -> str | None:
         """The present state, for a follower to note. An adopted table has none, since it can change unseen."""
         return None if self.is_adopted else f"{self.folder}@{self.version}"
@@ -199,8 +211,13 @@ class Table:
             return None
         return written["rows"]
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None, **counters: str) -> Mapping[str, int]:
-        """Replace the rows, the schema and the notes. Returns ``rows``, and how many meet each named SQL condition."""
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, arranged: bool = False, **counters: str
+    ) -> Mapping[str, int]:
+        """Replace the rows, the schema and the notes. Returns ``rows``, and how many meet each named SQL condition.
+
+        ``arranged`` states that the rows still have the partitions and the order that :meth:`arrange` gave them.
+        """
         latest = self._latest()
         before = self._comparable_rows(latest) if self.spec.change_feed or self.has_change_feed else None
         conditions = {"rows": "true", **counters}
@@ -210,7 +227,9 @@ class Table:
         else:
             folder, written = self._compared(before, inserts, latest, conditions)
         release = self._replacement(latest, folder, written["rows"], notes or {})
-        if before is not None and not self.is_adopted:
+        if before is None:
+            release = release._replace(arranged=arranged)
+        elif not self.is_adopted:
             release = release._replace(feed_start=latest.feed_start)
         self._commit(release)
         return written

@@ -9,7 +9,7 @@ import pytest
 from dockcast.operators import documents, forecasts, generation, scenarios
 from dockcast.plans import incremental, queries
 from dockcast.plans.incremental import catch_up, merge_revisions, update_knowledge_base
-from dockcast.plans.refresh import refresh, refresh_from_seed, store_documents
+from dockcast.plans.refresh import refresh, refresh_from_seed, store_documents, store_forecasts
 from dockcast.schemas import DOCUMENT, FORECAST
 from dockcast.search.embedders import WordEmbedder
 from dockcast.search.index import SearchIndex
@@ -169,6 +169,64 @@ def test_a_refresh_shuffles_no_derived_column_and_stores_compact_files(spark, wo
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {codec}
 
 
+def test_a_refresh_does_not_sample_and_sort_the_forecast_table_again(spark, workspace, store):
+    with mock.patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replace:
+        run(spark, workspace, FIRST_FEED)
+    table, texts = replace.call_args_list[1].args[:2]
+    assert table.spec == KNOWLEDGE_BASE and "rangepartitioning" not in plan_of(texts)
+    assert_consistent(store)
+
+
+def crowded_week(spark):
+    """Forecasts and capacities in all bands, with most rows in week 1."""
+    sites = spark.range(3_000).selectExpr("id", "md5(string(id)) AS warehouse")
+    volumes = sites.selectExpr("warehouse", "if(id % 10 = 0, 2, 1) AS week", "int(id % 131) AS forecast")
+    return volumes, sites.selectExpr("warehouse", "100 AS capacity")
+
+
+@pytest.mark.parametrize("n_parts", [1, 3])
+def test_summaries_keep_their_order_across_files_and_row_groups(spark, store, large_plans, n_parts):
+    table = store.table(FORECAST_DATA)
+    spark.conf.set("parquet.block.size", "2048")
+    try:
+        store_forecasts(store, *crowded_week(spark))
+    finally:
+        spark.conf.unset("parquet.block.size")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"}):
+        store_documents(store, n_parts)
+        n_blocks = table.read().where("week = 1").selectExpr(table.stored_block).distinct().count()
+    assert n_blocks > len(table.read().inputFiles()) > 1
+    assert_same_rows(store.table(KNOWLEDGE_BASE).read(), documents.knowledge_base(table.read(), n_parts))
+
+
+@pytest.mark.parametrize("step", ["merged", "unsorted", "compared"])
+def test_summaries_do_not_rely_on_an_order_that_the_table_has_lost(spark, store, step):
+    table, (volumes, capacities) = store.table(FORECAST_DATA), crowded_week(spark)
+    store_forecasts(store, volumes.where("forecast % 2 = 0"), capacities)
+    if step == "merged":
+        merge_revisions(store, volumes.selectExpr("*", "1L AS revision_id"), capacities)
+    elif step == "unsorted":
+        table.replace(table.read().selectExpr("*", "1L AS revision_id").repartition(3))
+    else:
+        spark.sql(f"ALTER VIEW {table.name} SET TBLPROPERTIES ('change_feed' = 'true')")
+        store_forecasts(store, volumes, capacities)
+    store_documents(store)
+    assert_same_rows(store.table(KNOWLEDGE_BASE).read(), documents.knowledge_base(table.read()))
+
+
+def test_summaries_of_odd_rows_name_every_stored_row(spark, workspace, store):
+    feed = [(1, None, 1, 5), (2, "A", None, 5), (3, "A", 1, None), *[(4, "", 1, 5)] * 2, (5, "\u00c9", 1, 5)]
+    feed += [(6, "B", 1, 5), (7, "Closed", 2, 5)]
+    capacities = [("A", 100), ("", 100), ("\u00c9", 100), *[("B", 100)] * 2, ("Closed", 0), (None, 100)]
+    inputs = {"forecasts": feed, "capacities": capacities, "scenario_rules": []}
+    refresh(workspace, "dev", *(frame(spark, name, rows) for name, rows in inputs.items()))
+    empty = {"part": "", "over_capacity": "None", "near_capacity": "None"}
+    assert rows_of(store.table(KNOWLEDGE_BASE).read().where("warehouse IS NULL").select("text")) == [
+        (documents.SUMMARY_LAYOUT.format(week=1, underutilised=", B, B, \u00c9", **empty),),
+        (documents.SUMMARY_LAYOUT.format(week=2, underutilised="None", **empty),),
+    ]
+
+
 def shuffled_rows(result):
     """Run a query, and count the rows that its shuffles wrote."""
 
