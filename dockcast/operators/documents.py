@@ -88,7 +88,9 @@ def network_summaries(featured: DataFrame, n_parts: int = 1, stored_block: str |
     """
     members = _band_members(featured).withColumn("part", summary_part(n_parts))
     advice = "Pass a larger summary_parts (--summary-parts)."
-    names = join_in_order(members, ["week", "part"], ["warehouse"], ", ", advice, stored_block, **_BAND_MEMBERS)
+    names = join_in_order(
+        members, ["week", "part"], ["warehouse"], ", ", advice, stored_block, self_sorting=True, **_BAND_MEMBERS
+    )
     return _summary_texts(names, fill(PART_LAYOUT, n_parts=str(n_parts)) if n_parts > 1 else F.lit(""))
 
 

@@ -137,6 +137,7 @@ def join_in_order(
     separator: str,
     advice: str = "",
     stored_block: str | None = None,
+    self_sorting: bool = False,
     **values: str,
 ) -> DataFrame:
     """Like :func:`list_in_order`, with each list joined into a text; null if the list is empty.
@@ -145,6 +146,8 @@ def join_in_order(
 
     Rows that are stored in order need not be sampled and shuffled into blocks. ``stored_block`` is then SQL for a value
     that divides each group into ranges of ``order`` that do not overlap, each small enough for one task.
+
+    ``self_sorting`` states that the values sort just as their rows do, so they need not carry ``order`` along.
     """
 
     def joined(items: str) -> str:
@@ -156,7 +159,7 @@ def join_in_order(
     def connected(pieces: str) -> str:
         return f"if({n_bytes} > {LARGEST_TEXT_BYTES}, raise_error({message}), {joined(pieces)})"
 
-    return _gather(frame, keys, order, values, joined, connected, stored_block)
+    return _gather(frame, keys, order, values, joined, connected, stored_block, self_sorting)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -250,20 +253,24 @@ def _gather(
     make_piece: Callable[[str], str],
     connect_pieces: Callable[[str], str],
     stored_block: str | None = None,
+    self_sorting: bool = False,
 ) -> DataFrame:
     """Sort and assemble each block on its own; the task that emits a group only appends finished pieces."""
 
     def sorted_items(value: str, by: Sequence[str]) -> str:
+        if not by:
+            return f"sort_array(collect_list({value}))"
         item = f"if(({value}) IS NOT NULL, struct({', '.join(by)}, {value} AS item), NULL)"
         return f"sort_array(collect_list({item})).item"
 
+    within = [] if self_sorting else order
     pieces = (
         _in_blocks(frame, [*keys, *order], stored_block)
         .groupBy(*keys, "_block")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr(f"min(struct({', '.join(order)})) AS _first"),
-            *(F.expr(f"{make_piece(sorted_items(sql, order))} AS {name}") for name, sql in values.items()),
+            *(F.expr(f"{make_piece(sorted_items(sql, within))} AS {name}") for name, sql in values.items()),
         )
     )
     return pieces.groupBy(*keys).agg(

@@ -1,5 +1,8 @@
 """The streams over shuffled deliveries with repeats, stopped once in the middle of a batch."""
 
+import re
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,8 +15,10 @@ from dockcast.search.index import SearchIndex
 from dockcast.search.queries import SLOTS, snapshot_index
 from dockcast.sources.catalog import FORECAST_DATA, KNOWLEDGE_BASE
 from dockcast.sources.inputs import read_input, read_inputs, stream_inbox
+from dockcast.sources.tables import Table
 from dockcast.streaming import revisions, searches
-from tests.helpers import assert_same_rows, rows_of, run_sql, settings, stop_before_commit
+from dockcast.streaming.queries import stream_knowledge_base
+from tests.helpers import assert_same_rows, plan_of, rows_of, run_sql, settings, stop_before_commit
 
 
 @pytest.fixture
@@ -58,6 +63,15 @@ def test_revisions_reach_every_derived_table(spark, awkward_dir, store, deliver,
     assert_same_rows(index.read().select(*DOCUMENT), documents.read())
 
 
+def test_the_first_batch_gathers_bare_names_without_sampling_the_table(spark, awkward_dir, expected):
+    with mock.patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replace:
+        assert_same_rows(stream_knowledge_base(spark, awkward_dir), expected("stream_knowledge_base"))
+    table, texts = replace.call_args.args[:2]
+    plan = plan_of(texts)
+    assert table.spec == KNOWLEDGE_BASE and "rangepartitioning" not in plan
+    assert re.search(r"collect_list\(if \(\(band#\d+ = over\)\) warehouse#\d+ else null", plan)
+
+
 def test_each_alert_is_raised_once(spark, awkward_dir, store, deliver, expected):
     capacities = read_input(spark, awkward_dir, "capacities")
     deliver("forecasts", lambda stream: revisions.raise_alerts(store, stream, capacities), "overflow_alerts")
